@@ -1,0 +1,77 @@
+"""The standard normal quantile function, which Spark lacks, as a column expression.
+
+It follows M. J. Wichura, "Algorithm AS 241: The Percentage Points of the Normal Distribution",
+Applied Statistics 37 (1988), and is accurate to about sixteen digits.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The paper's coefficients as (numerator, denominator) pairs, from the constant term upwards.
+CENTER = (
+    (3.3871328727963666080, 1.0),
+    (133.14166789178437745, 42.313330701600911252),
+    (1971.5909503065514427, 687.18700749205790830),
+    (13731.693765509461125, 5394.1960214247511077),
+    (45921.953931549871457, 21213.794301586595867),
+    (67265.770927008700853, 39307.895800092710610),
+    (33430.575583588128105, 28729.085735721942674),
+    (2509.0809287301226727, 5226.4952788528545610),
+)
+NEAR_TAIL = (
+    (1.42343711074968357734, 1.0),
+    (4.63033784615654529590, 2.05319162663775882187),
+    (5.76949722146069140550, 1.67638483018380384940),
+    (3.64784832476320460504, 6.89767334985100004550e-1),
+    (1.27045825245236838258, 1.48103976427480074590e-1),
+    (2.41780725177450611770e-1, 1.51986665636164571966e-2),
+    (2.27238449892691845833e-2, 5.47593808499534494600e-4),
+    (7.74545014278341407640e-4, 1.05075007164441684324e-9),
+)
+FAR_TAIL = (
+    (6.65790464350110377720, 1.0),
+    (5.46378491116411436990, 5.99832206555887937690e-1),
+    (1.78482653991729133580, 1.36929880922735805310e-1),
+    (2.96560571828504891230e-1, 1.48753612908506148525e-2),
+    (2.65321895265761230930e-2, 7.86869131145613259100e-4),
+    (1.24266094738807843860e-3, 1.84631831751005468180e-5),
+    (2.71155556874348757815e-5, 1.42151175831644588870e-7),
+    (2.01033439929228813265e-7, 2.04426310338993978564e-15),
+)
+
+
+def _rational(x: Column, coefficients: Sequence[tuple[float, float]]) -> Column:
+    numerator, denominator = coefficients[-1]
+    for above, below in reversed(coefficients[:-1]):
+        numerator = x * numerator + above
+        denominator = x * denominator + below
+    return numerator / denominator
+
+
+def normal_quantile(probability: Column) -> Column:
+    """The value below which a standard normal variable falls with the given probability.
+
+    The expression repeats its argument many times, so pass a plain column.
+    """
+    offset = probability - 0.5
+    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
+    return (
+        F.when(F.abs(offset) <= 0.425, offset * _rational(0.180625 - offset * offset, CENTER))
+        .when(depth <= 5, F.signum(offset) * _rational(depth - 1.6, NEAR_TAIL))
+        .otherwise(F.signum(offset) * _rational(depth - 5, FAR_TAIL))
+    )
+
+
+def filliben_position(place: Column, count: Column) -> Column:
+    """Filliben's (1975) estimate of the median of the ``place``-th of ``count`` uniform values."""
+    last = F.pow(0.5, 1 / count)
+    return (
+        F.when(2 * place == count + 1, 0.5)
+        .when(place == count, last)
+        .when(place == 1, 1 - last)
+        .otherwise((place - 0.3175) / (count + 0.365))
+    )

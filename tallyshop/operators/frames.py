@@ -1,0 +1,81 @@
+"""Small reshaping steps that many reports share."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def column(name: str) -> Column:
+    """The column with exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def named(**expressions: Column) -> list[Column]:
+    """The expressions, each aliased to its keyword."""
+    return [expression.alias(name) for name, expression in expressions.items()]
+
+
+def stack_reports(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null."""
+    union = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
+    return functools.reduce(union, frames)
+
+
+def labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of all frames, each led by the name of its frame in the column ``label``."""
+    return stack_reports(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
+
+
+def to_long(df: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """One ``(*keep, column_name, value)`` row per row and expression, in a single pass."""
+    row = F.array(*values.values()) if values else F.array().cast("array<double>")
+    cells = df.select(*keep, F.posexplode(row).alias("_position", "value"))
+    name = F.get(F.lit(list(values)).cast("array<string>"), F.col("_position"))
+    return cells.select(*keep, name.alias("column_name"), "value")
+
+
+def profile_to_rows(
+    df: DataFrame, aggregates: Mapping[str, Sequence[Column]], label: str = "column_name"
+) -> DataFrame:
+    """Compute all aggregates in one pass over ``df`` and give one row per key of the mapping."""
+    rows = [F.struct(F.lit(name).alias(label), *figures) for name, figures in aggregates.items()]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def with_every_label(
+    report: DataFrame, label: str, labels: Iterable[str], counts: Sequence[str]
+) -> DataFrame:
+    """Complete a report of at most one row per label: added rows have 0 counts and null figures."""
+    wanted = F.lit(list(labels)).cast("array<string>")
+    frame = report.sparkSession.range(1, numPartitions=1).select(F.explode(wanted).alias(label))
+    return frame.join(F.broadcast(report), label, "left").fillna(0, subset=list(counts))
+
+
+def whole_table(df: DataFrame, **aggregates: Column) -> Column:
+    """A struct of aggregates over all of ``df``, usable in expressions on any DataFrame.
+
+    It is a scalar subquery: Spark computes the one row first and hands it to every task.
+    """
+    return df.agg(F.struct(*named(**aggregates))).scalar()
+
+
+def top_k(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
+    """The first ``k`` rows in the given order, led by their ``place`` from 1.
+
+    Each task keeps only its own best ``k`` rows, and only the winners are numbered.
+    """
+    place = F.row_number().over(Window.orderBy(*order))
+    return df.orderBy(*order).limit(k).select(place.alias("place"), "*")
+
+
+def top_k_per_group(df: DataFrame, by: Sequence[str], k: int, *order: Column | str) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``place`` from 1.
+
+    Spark applies a small limit before the shuffle, so a hot group sends only ``k`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn("place", place).where(F.col("place") <= k)

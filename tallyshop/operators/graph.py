@@ -1,0 +1,45 @@
+"""Connected components of a graph of any size and shape."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyshop.workspace import materialize
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats."""
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
+
+
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each vertex, the one among itself and its neighbours that draws the lowest lot."""
+    lots = [F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("id")) for end in "ab"]
+    ends = edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*lots).alias("best"))
+    return ends.groupBy("vertex").agg(F.min("best")["id"].alias("component"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One ``(vertex, component)`` row for each vertex with a neighbour, given two-column edges.
+
+    A component is named after one of its vertices. This is randomised contraction (Bögeholz, Brand
+    and Todor, 2020): every vertex merges into its leader, until no edge is left. Each step removes
+    a fixed share of the vertices, so a chain takes logarithmically many steps on shrinking tables,
+    and a hub's neighbours are only ever aggregated, never gathered.
+    """
+    edges = materialize(_simple(edges.toDF("a", "b")))
+    merges = []
+    while not merges or not edges.isEmpty():
+        leaders = materialize(_leaders(edges, step=len(merges)))
+        merges.append(leaders)
+        for end in "ab":
+            edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
+        edges = materialize(_simple(edges.select("leader_a", "leader_b").toDF("a", "b")))
+
+    components = merges.pop()
+    for earlier in reversed(merges):
+        followed = earlier.join(components.toDF("component", "final"), "component", "left")
+        components = followed.select("vertex", F.coalesce("final", "component").alias("component"))
+    return components

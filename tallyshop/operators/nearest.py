@@ -1,0 +1,70 @@
+"""The exact distance from each of many positions on the globe to the nearest of some sites."""
+
+from __future__ import annotations
+
+import itertools
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyshop.functions.geo import EARTH_RADIUS_KM, great_circle_km
+from tallyshop.operators.frames import stack_reports, whole_table
+from tallyshop.workspace import materialize
+
+# Up to this many sites are handed to every task; more are searched through a grid.
+MAX_LISTED_SITES = 256
+
+_FINEST_CUBE_KM = 0.1
+_CUBE_GROWTH = 4
+
+
+def _cube(place: Column, edge_km: float) -> Column:
+    """The cube of a spatial grid that holds a position. Cubes have no poles and no date line."""
+    north, east = F.radians(place["latitude"]), F.radians(place["longitude"])
+    axes = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    return F.array(*(F.floor(axis * (EARTH_RADIUS_KM / edge_km)) for axis in axes))
+
+
+def _search_grid(points: DataFrame, place: str, sites: DataFrame) -> DataFrame:
+    """Compare each point with the sites in its own and the adjoining cubes, in ever coarser grids.
+
+    A site no farther than a cube's edge must lie in one of those cubes, so such a find is final.
+    """
+    steps = F.lit([list(step) for step in itertools.product((-1, 0, 1), repeat=3)])
+    sites = materialize(sites.distinct()).withColumn("_step", F.explode(steps))
+    distance = F.when(F.isnotnull("_site"), great_circle_km(F.col(place), F.col("_site")))
+    settled, open_points, edge_km = [], points, _FINEST_CUBE_KM
+    while True:
+        cubes = sites.withColumn("_cube", F.zip_with(_cube(F.col("_site"), edge_km), "_step", _add))
+        searched = materialize(
+            open_points.withColumn("_cube", _cube(F.col(place), edge_km))
+            .join(cubes, "_cube", "left")
+            .groupBy(points.columns)
+            .agg(F.min(distance).alias("nearest_km"))
+        )
+        is_final = (F.col("nearest_km") <= edge_km).eqNullSafe(True)
+        settled.append(searched.where(is_final))
+        open_points = searched.where(~is_final).drop("nearest_km")
+        if edge_km > math.pi * EARTH_RADIUS_KM or open_points.isEmpty():
+            return stack_reports(settled)
+        edge_km *= _CUBE_GROWTH
+
+
+def _add(left: Column, right: Column) -> Column:
+    return left + right
+
+
+def nearest_site_km(
+    points: DataFrame, place: str, sites: DataFrame, max_listed: int = MAX_LISTED_SITES
+) -> DataFrame:
+    """Add ``nearest_km`` to ``points``, whose rows must be different and have a position.
+
+    ``sites`` has a single column of positions. Without sites the distance is null.
+    """
+    sites = sites.toDF("_site")
+    if sites.count() > max_listed:
+        return _search_grid(points, place, sites)
+    listed = points.withColumn("_sites", whole_table(sites, all=F.collect_list("_site"))["all"])
+    distances = F.transform("_sites", lambda site: great_circle_km(F.col(place), site))
+    return listed.withColumn("nearest_km", F.array_min(distances)).drop("_sites")

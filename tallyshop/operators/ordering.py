@@ -1,0 +1,95 @@
+"""Ranks and running sums over groups of any size.
+
+A window function sends a whole group to one task. Here the rows are instead range-partitioned into
+slices of about equal size. Each slice is numbered on its own and then shifted by the totals of the
+slices before it. The slices are stored first: their borders come from a sample, and both the
+totals and the rows have to see the same borders, also after a task is retried.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyshop.workspace import materialize
+
+
+class SortedSlices:
+    """The rows of ``df``, sorted by ``order`` within the groups ``by`` and stored in slices.
+
+    Rows that tie in the whole order share a slice, so end the order with a key.
+    """
+
+    def __init__(self, df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()):
+        self._by = list(by)
+        self._columns = df.columns
+        ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+        tags = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+        self._tagged = materialize(ordered.withColumns(tags))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The stored rows, for readers that do not need their order."""
+        return self._tagged.select(self._columns)
+
+    def _pieces(self, weights: Mapping[str, Column]) -> DataFrame:
+        """One row per group and slice, with each weight's sum before it, in it and in the group.
+
+        The windows here see at most one row per slice.
+        """
+        sums = [F.sum(weight).alias(f"{name}_within") for name, weight in weights.items()]
+        pieces = self._tagged.groupBy(*self._by, "_slice").agg(F.min("_row").alias("_first"), *sums)
+        in_order = Window.partitionBy(*self._by).orderBy("_slice")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        figures = {"_pieces": F.count("*").over(group)}
+        for name in weights:
+            within = F.sum(f"{name}_within")
+            figures[f"{name}_before"] = F.coalesce(within.over(earlier), F.lit(0))
+            figures[f"{name}_total"] = within.over(group)
+        return pieces.withColumns(figures)
+
+    def _beside(self, pieces: DataFrame) -> DataFrame:
+        """Every row with the figures of its piece, or with nulls if ``pieces`` lacks it."""
+        keys = {key: f"_piece_{key}" for key in (*self._by, "_slice")}
+        same_piece = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
+        return self._tagged.join(pieces.withColumnsRenamed(keys), same_piece, "left")
+
+    def ranks(self, name: str) -> DataFrame:
+        """The rows with their rank from 1 in ``name`` and the group's size in ``<name>_total``."""
+        pieces = self._pieces({name: F.lit(1)})
+        if not self._by:
+            pieces = F.broadcast(pieces)  # One row per slice.
+        rank = F.col(f"{name}_before") + (F.col("_row") - F.col("_first")) + 1
+        return self._beside(pieces).select(*self._columns, rank.alias(name), f"{name}_total")
+
+    def running_sums(self, weights: Mapping[str, Column], needed: Column | None = None) -> DataFrame:
+        """The rows with the running sum of each non-null weight, and its ``<name>_total``.
+
+        ``needed`` spares work where only a few rows matter. It is a condition on the columns
+        ``<name>_before``, ``<name>_within`` and ``<name>_total`` of a group's share of a slice;
+        the rows of a share that fails it may be left out.
+        """
+        # Only a slice's first and last group can reach into another slice: two rows per slice.
+        spanning = F.broadcast(self._pieces(weights).where(F.col("_pieces") > 1))
+        rows = self._beside(spanning)
+        if needed is not None:
+            rows = rows.where(F.isnull("_pieces") | needed)
+        in_order = Window.partitionBy("_slice", *self._by).orderBy("_row")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        piece = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        figures = []
+        for name, weight in weights.items():
+            running = F.coalesce(f"{name}_before", F.lit(0)) + F.sum(weight).over(so_far)
+            whole = F.coalesce(f"{name}_total", F.sum(weight).over(piece))
+            figures += [running.alias(name), whole.alias(f"{name}_total")]
+        return rows.select(*self._columns, *figures)
+
+
+def ordinal_rank(
+    df: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add a gapless rank from 1 as ``name``, and the size of the group as ``<name>_total``."""
+    return SortedSlices(df, order, by).ranks(name)

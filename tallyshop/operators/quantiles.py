@@ -1,0 +1,84 @@
+"""Exact quantiles for groups with any number of different values.
+
+Spark's ``percentile`` holds all different values of a group in one buffer. Here the values are
+counted, the counts are sorted across the cluster, and only the slices that hold a wanted position
+are looked at closely.
+"""
+
+from __future__ import annotations
+
+import functools
+import operator
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyshop.operators.ordering import SortedSlices
+
+QUARTILES = {"q1": 0.25, "q3": 0.75}
+
+# Tukey's fences lie this many interquartile ranges beyond the quartiles.
+FENCE_REACH = Decimal("1.5")
+
+
+def _position(probability: float, count: Column) -> Column:
+    """Where a quantile lies among ``count`` sorted values, from 0, as an exact decimal."""
+    return F.lit(Decimal(str(probability))) * (count - 1)
+
+
+class Distribution:
+    """How often each non-null value occurs in each group, counted and sorted once.
+
+    Decimal values stay decimals, so that comparing a value with a quantile is exact. With
+    ``weight``, a row stands for that many occurrences.
+    """
+
+    def __init__(
+        self, df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
+    ):
+        self._by = list(by)
+        occurrences = F.sum(weight) if weight else F.count("*")
+        groups = df.where(F.isnotnull(value)).groupBy(*by, F.col(value).alias("value"))
+        self._sorted = SortedSlices(groups.agg(occurrences.alias("occurrences")), ["value"], by)
+
+    @property
+    def counts(self) -> DataFrame:
+        """One row per group and different ``value``, with its ``occurrences``."""
+        return self._sorted.rows
+
+    def _cumulative(self, needed: Column | None) -> DataFrame:
+        sums = self._sorted.running_sums({"seen": F.col("occurrences")}, needed)
+        below = F.col("seen") - F.col("occurrences")
+        size = F.col("seen_total")
+        return sums.select(*self._by, "value", "occurrences", below.alias("below"), size.alias("n"))
+
+    def cumulative(self) -> DataFrame:
+        """``counts`` with the number of smaller values, ``below``, and of all values, ``n``."""
+        return self._cumulative(None)
+
+    def quantiles(self, probabilities: Mapping[str, float]) -> DataFrame:
+        """One row per group with ``n`` and the named, linearly interpolated quantiles."""
+        first = F.col("seen_before")
+        reach = (first - 1, first + F.col("seen_within"))
+        holds = [_position(p, F.col("seen_total")).between(*reach) for p in probabilities.values()]
+        nearby = self._cumulative(functools.reduce(operator.or_, holds))
+
+        value, below = F.col("value"), F.col("below")
+        last_copy = below + F.col("occurrences") - 1
+        figures = [F.max("n").alias("n")]
+        for name, probability in probabilities.items():
+            position = _position(probability, F.col("n"))
+            lower = F.max(F.when(below <= position, value))
+            upper = F.min(F.when(last_copy >= position, value))
+            fraction = _position(probability, F.max("n")) % 1
+            figures.append((lower + (upper - lower) * fraction).alias(name))
+        return nearby.groupBy(*self._by).agg(*figures)
+
+
+def fences(q1: str = "q1", q3: str = "q3") -> dict[str, Column]:
+    """The columns ``iqr``, ``lower_bound`` and ``upper_bound``, given those of two quartiles."""
+    iqr = F.col(q3) - F.col(q1)
+    reach = iqr * F.lit(FENCE_REACH)
+    return {"iqr": iqr, "lower_bound": F.col(q1) - reach, "upper_bound": F.col(q3) + reach}

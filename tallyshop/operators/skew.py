@@ -1,0 +1,54 @@
+"""Joins and row generators that stay parallel when one key holds a large share of all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyshop.operators.frames import named, whole_table
+
+ROWS_PER_CHUNK = 4096
+
+
+def lookup(
+    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table that was just aggregated or deduplicated by the join key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of the join come
+    straight from a shuffle. An aggregate is already partitioned by its key, so Spark would skip
+    that shuffle and leave the hot key to one task. Recomputing the key makes Spark forget the
+    partitioning. A summary that turns out small is broadcast all the same.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(summary.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
+
+
+def with_group_figures(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group without gathering the group in one task, as a window does.
+
+    Without ``by``, the group is the whole table. Keys must not be null. ``df`` is read twice, so
+    store a costly one first.
+    """
+    if by:
+        return lookup(df, df.groupBy(*by).agg(*named(**aggregates)), by)
+    figures = whole_table(df, **aggregates)
+    return df.withColumns({name: figures[name] for name in aggregates})
+
+
+def repeat_rows(df: DataFrame, times: Column, number: str) -> DataFrame:
+    """Each row ``times`` times, its copies numbered from 1 in the column ``number``.
+
+    The count is first cut into chunks, which are spread over the cluster, so that a row with
+    billions of copies is not expanded by a single task.
+    """
+    counted = df.withColumn("_times", times.cast("long")).where(F.col("_times") > 0)
+    starts = F.sequence(F.lit(1).cast("long"), "_times", F.lit(ROWS_PER_CHUNK))
+    chunks = counted.withColumn("_start", F.explode(starts))
+    # The number of tasks is fixed, as chunks are so small that Spark would merge the partitions.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.least(F.col("_start") + (ROWS_PER_CHUNK - 1), F.col("_times"))
+    copies = chunks.repartition(tasks).withColumn(number, F.explode(F.sequence("_start", last)))
+    return copies.drop("_times", "_start")

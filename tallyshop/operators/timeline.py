@@ -1,0 +1,87 @@
+"""Operators on the timed events of a key, for keys that may own a large share of all events.
+
+A window by key would sort a hot key's events in one task. These operators cut time into slots,
+work within ``(key, slot)``, and pass on only what one slot needs to know of the earlier ones. A
+window by key alone then sees at most one row per slot, which the calendar bounds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyshop.functions.times import HOUR, MICROSECOND, epoch_micros, time_slot
+from tallyshop.workspace import materialize
+
+# A slot of a sliding count is this many spans long, so that few rows are copied to the next slot.
+SPANS_PER_SLOT = 10
+
+
+def carry_forward(
+    df: DataFrame, key: str, time: str, tiebreak: str, mark: str, name: str, slot: timedelta = HOUR
+) -> DataFrame:
+    """Add as ``name`` the greatest ``mark`` among the key's earlier rows, null marks aside.
+
+    Rows are ordered by ``time`` and ``tiebreak``; keys and times must not be null. If the mark
+    starts with the time, the greatest is the latest, which gives a lag or an as-of join.
+    """
+    within = Window.partitionBy(key, "_slot").orderBy(time, tiebreak)
+    across = Window.partitionBy(key).orderBy("_slot")
+    earlier = (Window.unboundedPreceding, -1)
+
+    rows = materialize(df).withColumns({"_slot": time_slot(F.col(time), slot), "_mark": F.col(mark)})
+    slots = rows.groupBy(key, "_slot").agg(F.max("_mark").alias("_mark"))
+    # Each slot gets an opening row with the mark that it inherits. It has no time and sorts first.
+    openings = slots.withColumn("_mark", F.max("_mark").over(across.rowsBetween(*earlier)))
+    return (
+        rows.unionByName(openings.where(F.isnotnull("_mark")), allowMissingColumns=True)
+        .withColumn(name, F.max("_mark").over(within.rowsBetween(*earlier)))
+        .where(F.isnotnull(time))
+        .drop("_slot", "_mark")
+    )
+
+
+def sliding_sum(
+    df: DataFrame, key: str, time: str, weight: str, span: timedelta, name: str
+) -> DataFrame:
+    """Add as ``name`` the key's total weight in the ``span`` that ends with each row's time.
+
+    The span includes its end but not its start. It is the difference of two running sums, because
+    Spark would add up a sliding frame anew for every row.
+    """
+    slot = span * SPANS_PER_SLOT
+    own_slot, reached_slot = time_slot(F.col(time), slot), time_slot(F.col(time) + span, slot)
+    in_order = Window.partitionBy(key, "_slot").orderBy("_micros")
+    so_far = F.sum(weight).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+    too_old = in_order.rangeBetween(Window.unboundedPreceding, -(span // MICROSECOND))
+    return (
+        df.withColumn("_slot", F.explode(F.sequence(own_slot, reached_slot)))
+        .withColumn("_micros", epoch_micros(F.col(time)))
+        .withColumn(name, so_far - F.coalesce(F.sum(weight).over(too_old), F.lit(0)))
+        .where(F.col("_slot") == own_slot)
+        .drop("_slot", "_micros")
+    )
+
+
+def merge_spans(
+    spans: DataFrame, key: str, start: str, end: str, gap: timedelta, sums: Sequence[str]
+) -> DataFrame:
+    """Join the time spans of a key that lie at most ``gap`` apart, adding up the ``sums`` columns.
+
+    Spans that start in the same slot of that length always belong together, so they are merged by
+    a plain aggregation before the window.
+    """
+    merged = [F.min(start).alias(start), F.max(end).alias(end), *(F.sum(c).alias(c) for c in sums)]
+    slots = spans.groupBy(key, time_slot(F.col(start), gap)).agg(*merged)
+    in_order = Window.partitionBy(key).orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        slots.withColumn("_opens", F.col(start) > reached + gap)
+        .withColumn("_run", F.count_if("_opens").over(in_order))
+        .groupBy(key, "_run")
+        .agg(*merged)
+        .drop("_run")
+    )

@@ -1,0 +1,90 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the file system that its path names. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._to_path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _entry(self, name: str):
+        return self._to_path(self._location, name)
+
+    def _new_child(self, label: str) -> Folder:
+        child = Folder(self.spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
+        child.create()
+        return child
+
+    def create(self) -> None:
+        """Make the folder and its parents if they are missing."""
+        self._files.mkdirs(self._location)
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries."""
+        if not self._files.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def size(self, name: str) -> int:
+        """The bytes in an entry and everything below it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def new_temporary_child(self, label: str) -> Folder:
+        """Make a subfolder with an unused name that is removed when the application ends."""
+        child = self._new_child(label)
+        self._files.deleteOnExit(child._location)
+        return child
+
+    @contextmanager
+    def staging(self) -> Iterator[Folder]:
+        """Make a hidden subfolder with an unused name, and remove it when the block ends."""
+        child = self._new_child("_staging")
+        try:
+            yield child
+        finally:
+            self._files.delete(child._location, True)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small text file, which appears whole or not at all. The name must be free."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move_in(f"{self.path}/{draft}", name)
+
+    def move_in(self, source: str, name: str) -> None:
+        """Move a file or folder of the same file system here in one step. The name must be free."""
+        target = self._entry(name)
+        if self._files.exists(target) or not self._files.rename(self._to_path(source), target):
+            raise FileExistsError(f"Cannot move {source} to {self.path}/{name}.")
+
+    def publish(self, source: str, name: str) -> None:
+        """Move a finished file here as the current edition of ``name``."""
+        jvm = self.spark._jvm
+        rename_option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        file_util = getattr(jvm, "org.apache.hadoop.fs.FileUtil")
+        file_util.rename(self._files, self._to_path(source), self._entry(name), options)

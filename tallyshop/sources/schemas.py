@@ -1,0 +1,164 @@
+"""Declared schemas of the shop's tables, and the keys that link them.
+
+Times are ``timestamp_ntz`` values that hold UTC. Money has twelve decimals, because catalogue
+prices carry digits below the cent. Every column may be null, so that audits can see defects.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import types as T
+
+ID = T.LongType()
+COUNT = T.LongType()
+INTEGER = T.IntegerType()
+REAL = T.DoubleType()
+TEXT = T.StringType()
+DATE = T.DateType()
+TIME = T.TimestampNTZType()
+MONEY = T.DecimalType(28, 12)
+MONEY_SUM = T.DecimalType(38, 12)
+
+
+def schema_of(**columns: T.DataType) -> T.StructType:
+    """A schema with the given nullable columns, in order."""
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+_LIFECYCLE = dict(
+    status=TEXT, created_at=TIME, shipped_at=TIME, delivered_at=TIME, returned_at=TIME
+)
+_ITEM_STATE = dict(order_id=ID, user_id=ID, product_id=ID, inventory_item_id=ID, **_LIFECYCLE)
+
+# The first column of each raw table is its primary key.
+RAW_SCHEMAS = {
+    "shop_users": schema_of(
+        id=ID,
+        first_name=TEXT,
+        last_name=TEXT,
+        email=TEXT,
+        age=INTEGER,
+        gender=TEXT,
+        city=TEXT,
+        state=TEXT,
+        country=TEXT,
+        postal_code=TEXT,
+        latitude=REAL,
+        longitude=REAL,
+        traffic_source=TEXT,
+        created_at=TIME,
+    ),
+    "shop_orders": schema_of(order_id=ID, user_id=ID, **_LIFECYCLE),
+    "order_items": schema_of(id=ID, **_ITEM_STATE),
+    "products": schema_of(
+        id=ID,
+        name=TEXT,
+        brand=TEXT,
+        category=TEXT,
+        department=TEXT,
+        sku=TEXT,
+        cost=MONEY,
+        retail_price=MONEY,
+        distribution_center_id=ID,
+    ),
+    "inventory_items": schema_of(id=ID, product_id=ID, created_at=TIME, sold_at=TIME),
+    "web_events": schema_of(
+        id=ID,
+        user_id=ID,
+        session_id=TEXT,
+        device_id=ID,
+        sequence_number=INTEGER,
+        created_at=TIME,
+        received_at=TIME,
+        event_type=TEXT,
+        product_id=ID,
+        traffic_source=TEXT,
+        uri=TEXT,
+    ),
+    "distribution_centers": schema_of(id=ID, name=TEXT, latitude=REAL, longitude=REAL),
+}
+
+FEED_SCHEMAS = {
+    "order_item_updates": schema_of(
+        update_id=ID, item_id=ID, change_type=TEXT, changed_at=TIME, received_at=TIME, **_ITEM_STATE
+    ),
+    "sales_csv_lines": schema_of(line_id=ID, file_name=TEXT, line_text=TEXT),
+}
+
+SCHEMAS = RAW_SCHEMAS | FEED_SCHEMAS
+
+_SALE_KEYS_AND_TIMES = dict(
+    order_item_id=ID,
+    order_id=ID,
+    user_id=ID,
+    product_id=ID,
+    inventory_item_id=ID,
+    order_created_at=TIME,
+    item_created_at=TIME,
+    item_shipped_at=TIME,
+    item_delivered_at=TIME,
+    item_returned_at=TIME,
+)
+_SALE_MEASURES = dict(
+    quantity=INTEGER,
+    unit_price=MONEY,
+    unit_cost=MONEY,
+    revenue=MONEY,
+    cogs=MONEY,
+    gross_margin=MONEY,
+    is_shipped=INTEGER,
+    is_delivered=INTEGER,
+    is_returned=INTEGER,
+)
+
+FACT_SCHEMA = schema_of(
+    **_SALE_KEYS_AND_TIMES, order_status=TEXT, item_status=TEXT, status=TEXT, **_SALE_MEASURES
+)
+
+SALES_SCHEMA = schema_of(
+    **_SALE_KEYS_AND_TIMES,
+    status=TEXT,
+    user_gender=TEXT,
+    user_age=INTEGER,
+    user_city=TEXT,
+    user_state=TEXT,
+    user_country=TEXT,
+    user_traffic_source=TEXT,
+    user_created_at=TIME,
+    product_name=TEXT,
+    product_brand=TEXT,
+    product_category=TEXT,
+    product_department=TEXT,
+    product_sku=TEXT,
+    product_cost=MONEY,
+    product_retail_price=MONEY,
+    distribution_center_id=ID,
+    distribution_center_name=TEXT,
+    dc_latitude=REAL,
+    dc_longitude=REAL,
+    **_SALE_MEASURES,
+)
+
+# A sales export is split into text fields first, so that one bad value cannot spoil its row.
+SALES_TEXT_SCHEMA = schema_of(**dict.fromkeys(SALES_SCHEMA.names, TEXT))
+
+
+class ForeignKey(NamedTuple):
+    """A column of a child table that should hold the primary key of a parent table."""
+
+    child: str
+    column: str
+    parent: str
+
+
+FOREIGN_KEYS = (
+    ForeignKey("order_items", "order_id", "shop_orders"),
+    ForeignKey("order_items", "user_id", "shop_users"),
+    ForeignKey("order_items", "product_id", "products"),
+    ForeignKey("order_items", "inventory_item_id", "inventory_items"),
+    ForeignKey("shop_orders", "user_id", "shop_users"),
+    ForeignKey("inventory_items", "product_id", "products"),
+    ForeignKey("products", "distribution_center_id", "distribution_centers"),
+    ForeignKey("web_events", "user_id", "shop_users"),
+)
