@@ -1,0 +1,45 @@
+"""Catching a streaming job up on history that is already stored in the shop's tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyshop.sources.folders import Folder
+from tallyshop.sources.tables import scan_table
+from tallyshop.streaming.job import StreamJob, table_stream
+
+DELIVERIES = 3
+
+
+class _Feed:
+    """One stored table, dealt into deliveries that are moved to the job's inbox one at a time."""
+
+    def __init__(self, job: StreamJob, name: str, deliveries: int):
+        self._backlog = Folder(job.spark, f"{job.folder}/backlog/{name}")
+        self._inbox = Folder(job.spark, f"{job.folder}/inbox/{name}")
+        if "_SUCCESS" not in self._backlog.names():
+            table = scan_table(job.spark, job.shop.folder, name)
+            dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+            dealt.write.partitionBy("delivery").mode("overwrite").parquet(self._backlog.path)
+        self._inbox.create()
+        self.stream = table_stream(job.spark, self._inbox.path, name)
+
+    def deliver(self, number: int) -> None:
+        entry = f"delivery={number}"
+        if entry in self._backlog.names():
+            self._inbox.move_in(f"{self._backlog.path}/{entry}", f"backfill-{number}")
+
+
+def backfill(job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
+    """Stream the job's whole input tables through it, and return its result.
+
+    The job is resumed from its checkpoint for each delivery and stops when it has taken it in. An
+    interrupted backfill goes on where it was, and live files can follow in ``<folder>/inbox``.
+    """
+    feeds = [_Feed(job, name, deliveries) for name in job.inputs]
+    for number in range(deliveries):
+        for feed in feeds:
+            feed.deliver(number)
+        job.start(*(feed.stream for feed in feeds)).awaitTermination()
+    return job.result()
