@@ -42,12 +42,14 @@ def parse_double(text: Column) -> Column:
 def parse_decimal(text: Column, kind: T.DecimalType) -> Column:
     """A number rounded half up to the scale of ``kind``; null if it is too large for it."""
     digits = _in_form(text, NUMBER_FORM)
-    # The magnitude is looked at first, because the cast would expand an absurd exponent in full.
+    # With an exponent the magnitude is checked first, as the cast would expand an absurd one.
     magnitude = F.abs(digits.try_cast("double"))
-    negligible = 10.0 ** -(kind.scale + 1)
-    too_large = 10.0 ** (kind.precision - kind.scale + 1)
-    safe_digits = F.when(magnitude < negligible, "0").when(magnitude < too_large, digits)
-    return safe_digits.try_cast(kind)
+    return (
+        F.when(~digits.contains("e") & ~digits.contains("E"), digits)
+        .when(magnitude < 10.0 ** -(kind.scale + 1), "0")
+        .when(magnitude < 10.0 ** (kind.precision - kind.scale + 1), digits)
+        .try_cast(kind)
+    )
 
 
 def parse_time(text: Column) -> Column:

@@ -62,10 +62,3 @@ def month_from_number(number: Column) -> Column:
 def hour_start(time: Column) -> Column:
     """The time cut to its hour."""
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
-
-
-def time_text(time: Column) -> Column:
-    """The time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
-    text = time.cast("string")
-    fraction = F.split_part(text, F.lit("."), F.lit(2))
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))

@@ -11,6 +11,7 @@ from tallyshop.operators import model
 from tallyshop.operators.cleaning import add_order_month
 from tallyshop.operators.returns import return_rate_columns
 from tallyshop.operators.revenue import add_trend, dated, monthly_totals
+from tallyshop.operators.skew import full_width
 from tallyshop.shop import Shop
 from tallyshop.sources.schemas import (
     COUNT,
@@ -71,7 +72,9 @@ class MonthlyMart:
     def build(self) -> None:
         """Fill the three tables from the shop's items, unless that was done before."""
         self.items.load(self._shop.items)
-        self.sales.replace_partitions(INITIAL_BATCH, [], self._sales_of(self.items.read()))
+        # Rebalancing writes few files for a small month and splits a hot one between tasks.
+        sales = self._sales_of(self.items.read()).hint("rebalance", "order_month")
+        self.sales.replace_partitions(INITIAL_BATCH, [], sales)
         self._store_mart(INITIAL_BATCH, monthly_totals(self.sales.read()))
 
     def refresh(self, batch: int, updates: DataFrame) -> None:
@@ -85,6 +88,7 @@ class MonthlyMart:
         kept = self.sales.read_partitions(touched, before=batch)
         kept = kept.join(changes, "order_item_id", "left_anti")
         added = changes.where(F.col("sign") > 0).drop("sign")
+        added = added.repartitionByRange(full_width(added), "order_month", "order_item_id")
         self.sales.replace_partitions(batch, touched, kept.unionByName(added))
 
         untouched = self.mart.read().where(~F.col("order_month").cast("string").isin(touched))

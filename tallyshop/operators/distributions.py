@@ -12,9 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshop.functions.normal import filliben_position, normal_quantile
-from tallyshop.functions.numbers import as_double, ratio
-from tallyshop.operators.frames import column, named
+from tallyshop.functions.numbers import as_double, is_finite, ratio
+from tallyshop.operators.frames import column, named, whole_table
+from tallyshop.operators.normal import filliben_position, with_normal_quantile
 from tallyshop.operators.quantiles import Distribution
 from tallyshop.operators.skew import repeat_rows
 from tallyshop.operators.statistics import (
@@ -45,13 +45,10 @@ def _bin_number() -> Column:
     return F.least(F.floor(ratio(bins * (F.col("value") - lo), hi - lo)), bins - 1).alias("bin_no")
 
 
-def _bin_totals(tallies: DataFrame) -> DataFrame:
-    """Sum ``n`` by bin and add the bin's edges."""
-    start, number = F.col("lo"), F.col("bin_no")
-    width = (F.col("hi") - start) / F.col("bins")
-    edges = named(bin_start=start + number * width, bin_end=start + (number + 1) * width)
-    totals = tallies.groupBy("column_name", "bins", "bin_no", "lo", "hi").agg(F.sum("n").alias("n"))
-    return totals.select("column_name", "bins", "bin_no", *edges, "n")
+def _bin_edges() -> list[Column]:
+    lo, number = F.col("lo"), F.col("bin_no")
+    width = (F.col("hi") - lo) / F.col("bins")
+    return named(bin_start=lo + number * width, bin_end=lo + (number + 1) * width)
 
 
 def histogram(df: DataFrame, bins: int | Mapping[str, Sequence[int]] = 30) -> DataFrame:
@@ -59,20 +56,34 @@ def histogram(df: DataFrame, bins: int | Mapping[str, Sequence[int]] = 30) -> Da
 
     ``bins`` is one number of bins for all columns, or lists for each column the numbers wanted.
     """
-    wanted = [[bins] if isinstance(bins, int) else list(bins[name]) for name in df.columns]
-    position = F.array_position(F.lit(df.columns), F.col("column_name")).cast("int")
-    cells = numeric_cells(df)
-    grids = (
-        cells.groupBy("column_name")
-        .agg(*_span(F.min("value"), F.max("value")))
-        .withColumn("bins", F.explode(F.element_at(F.lit(wanted), position)))
+    values, grids = [], []
+    for name in df.columns:
+        value = as_double(column(name))
+        finite = F.when(is_finite(value), value)
+        for count in [bins] if isinstance(bins, int) else bins[name]:
+            values.append(finite)
+            title = named(column_name=F.lit(name), bins=F.lit(count))
+            grids.append(F.struct(*title, *_span(F.min(finite), F.max(finite))))
+    grid = F.get(whole_table(df, grids=F.array(*grids))["grids"], F.col("grid_no"))
+
+    filled_bins = (
+        df.select(F.posexplode(F.array(*values)).alias("grid_no", "value"))
+        .where(F.isnotnull("value"))
+        .withColumn("grid", grid)
+        .select("grid_no", "value", "grid.*")
+        .groupBy("grid_no", _bin_number())
+        .count()
     )
-    every_bin = F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin_no")
-    empty = grids.select("*", every_bin, F.lit(0).alias("n"))
-    placed = beside_column_figures(cells, grids).select(
-        *grids.columns, _bin_number().cast("int").alias("bin_no"), F.lit(1).alias("n")
+    counts = F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts")
+    count = F.coalesce(F.try_element_at("counts", "bin_no"), F.lit(0))
+    return (
+        filled_bins.groupBy("grid_no")
+        .agg(counts)
+        .withColumn("grid", grid)
+        .select("counts", "grid.*")
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
+        .select("column_name", "bins", "bin_no", *_bin_edges(), count.alias("n"))
     )
-    return _bin_totals(placed.unionByName(empty))
 
 
 def log_histogram(df: DataFrame, bins: int = 50) -> DataFrame:
@@ -93,8 +104,12 @@ def auto_histogram(df: DataFrame) -> DataFrame:
     grids = values.quantiles(FIVE_NUMBERS).select(
         "column_name", *_span(smallest, largest), bins.alias("bins")
     )
-    placed = beside_column_figures(values.counts, grids).select("*", _bin_number())
-    return _bin_totals(placed.withColumnRenamed("occurrences", "n"))
+    return (
+        beside_column_figures(values.counts, grids)
+        .groupBy(*grids.columns, _bin_number())
+        .agg(F.sum("occurrences").alias("n"))
+        .select("column_name", "bins", "bin_no", *_bin_edges(), "n")
+    )
 
 
 def density_curve(df: DataFrame, points: int = 200) -> DataFrame:
@@ -142,16 +157,9 @@ def density_curve(df: DataFrame, points: int = 200) -> DataFrame:
 def normal_qq(df: DataFrame) -> DataFrame:
     """Every sorted value beside its normal quantile, with the least-squares line of its column."""
     copies = repeat_rows(_values(df).cumulative(), F.col("occurrences"), "copy")
-    pairs = (
-        copies.withColumn("place", F.col("below") + F.col("copy"))
-        .withColumn("probability", filliben_position(F.col("place"), F.col("n")))
-        .select(
-            "column_name",
-            "place",
-            F.col("value").alias("observed"),
-            normal_quantile(F.col("probability")).alias("theoretical"),
-        )
-    )
+    placed = copies.withColumn("place", F.col("below") + F.col("copy"))
+    pairs = with_normal_quantile(placed, "theoretical", filliben_position(F.col("place"), F.col("n")))
+    pairs = pairs.select("column_name", "place", F.col("value").alias("observed"), "theoretical")
     lines = pairs.groupBy("column_name").agg(
         F.regr_slope("observed", "theoretical").alias("slope"),
         F.regr_intercept("observed", "theoretical").alias("intercept"),

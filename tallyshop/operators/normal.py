@@ -1,4 +1,4 @@
-"""The standard normal quantile function, which Spark lacks, as a column expression.
+"""The standard normal quantile function, which Spark lacks, from built-in expressions.
 
 It follows M. J. Wichura, "Algorithm AS 241: The Percentage Points of the Normal Distribution",
 Applied Statistics 37 (1988), and is accurate to about sixteen digits.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The paper's coefficients as (numerator, denominator) pairs, from the constant term upwards.
@@ -52,17 +52,27 @@ def _rational(x: Column, coefficients: Sequence[tuple[float, float]]) -> Column:
     return numerator / denominator
 
 
-def normal_quantile(probability: Column) -> Column:
-    """The value below which a standard normal variable falls with the given probability.
+def with_normal_quantile(df: DataFrame, name: str, probability: Column) -> DataFrame:
+    """Add as ``name`` the value that a standard normal variable stays below with ``probability``.
 
-    The expression repeats its argument many times, so pass a plain column.
+    Each step is a column of its own. As one expression, the generated code is too long for the JVM
+    to compile, and runs several times slower.
     """
-    offset = probability - 0.5
-    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
+    p, depth, x = F.col("_p"), F.col("_depth"), F.col("_x")
+    offset = p - 0.5
+    in_center, in_near_tail = F.abs(offset) <= 0.425, depth <= 5
+    argument = F.when(in_center, 0.180625 - offset * offset).when(in_near_tail, depth - 1.6)
+    quantile = (
+        F.when(in_center, offset * _rational(x, CENTER))
+        .when(in_near_tail, F.signum(offset) * _rational(x, NEAR_TAIL))
+        .otherwise(F.signum(offset) * _rational(x, FAR_TAIL))
+    )
     return (
-        F.when(F.abs(offset) <= 0.425, offset * _rational(0.180625 - offset * offset, CENTER))
-        .when(depth <= 5, F.signum(offset) * _rational(depth - 1.6, NEAR_TAIL))
-        .otherwise(F.signum(offset) * _rational(depth - 5, FAR_TAIL))
+        df.withColumn("_p", probability)
+        .withColumn("_depth", F.sqrt(-F.log(F.least(p, 1 - p))))
+        .withColumn("_x", argument.otherwise(depth - 5))
+        .withColumn(name, quantile)
+        .drop("_p", "_depth", "_x")
     )
 
 

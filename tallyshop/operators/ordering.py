@@ -8,13 +8,19 @@ totals and the rows have to see the same borders, also after a task is retried.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshop.operators.frames import named
 from tallyshop.workspace import materialize
 
+# Running sums work on finer slices: of this many rows, or more if that would give too many slices.
+FINE_SLICE_ROWS = 20_000
+MAX_FINE_SLICES = 50_000
+
 
 class SortedSlices:
     """The rows of ``df``, sorted by ``order`` within the groups ``by`` and stored in slices.
@@ -34,13 +40,13 @@ class SortedSlices:
         """The stored rows, for readers that do not need their order."""
         return self._tagged.select(self._columns)
 
-    def _pieces(self, weights: Mapping[str, Column]) -> DataFrame:
+    def _pieces(self, rows: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
         """One row per group and slice, with each weight's sum before it, in it and in the group.
 
         The windows here see at most one row per slice.
         """
         sums = [F.sum(weight).alias(f"{name}_within") for name, weight in weights.items()]
-        pieces = self._tagged.groupBy(*self._by, "_slice").agg(F.min("_row").alias("_first"), *sums)
+        pieces = rows.groupBy(*self._by, "_slice").agg(F.min("_row").alias("_first"), *sums)
         in_order = Window.partitionBy(*self._by).orderBy("_slice")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -51,39 +57,65 @@ class SortedSlices:
             figures[f"{name}_total"] = within.over(group)
         return pieces.withColumns(figures)
 
-    def _beside(self, pieces: DataFrame) -> DataFrame:
+    def _beside(self, rows: DataFrame, pieces: DataFrame) -> DataFrame:
         """Every row with the figures of its piece, or with nulls if ``pieces`` lacks it."""
         keys = {key: f"_piece_{key}" for key in (*self._by, "_slice")}
         same_piece = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
-        return self._tagged.join(pieces.withColumnsRenamed(keys), same_piece, "left")
+        return rows.join(pieces.withColumnsRenamed(keys), same_piece, "left")
 
     def ranks(self, name: str) -> DataFrame:
         """The rows with their rank from 1 in ``name`` and the group's size in ``<name>_total``."""
-        pieces = self._pieces({name: F.lit(1)})
-        if not self._by:
-            pieces = F.broadcast(pieces)  # One row per slice.
-        rank = F.col(f"{name}_before") + (F.col("_row") - F.col("_first")) + 1
-        return self._beside(pieces).select(*self._columns, rank.alias(name), f"{name}_total")
-
-    def running_sums(self, weights: Mapping[str, Column], needed: Column | None = None) -> DataFrame:
+        if self._by:
+            # The pieces are stored, so that they are broadcast only if there are few groups.
+            pieces = materialize(self._pieces(self._tagged, {name: F.lit(1)}))
+            rows = self._beside(self._tagged, pieces)
+            shift, size = F.col(f"{name}_before") - F.col("_first"), F.col(f"{name}_total")
+        else:
+            rows = self._tagged
+            shift, size = self._overall_shift_and_size()
+        figures = {name: F.col("_row") + shift + 1, f"{name}_total": size}
+        return rows.select(*self._columns, *named(**figures))
+
+    def _overall_shift_and_size(self) -> tuple[Column, Column]:
+        """What turns ``_row`` into a rank from 0, and the number of rows, from one row per slice."""
+        slices = self._tagged.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()
+        shifts, seen = {}, 0
+        for number, first_row, rows in sorted(slices):
+            shifts[number] = seen - first_row
+            seen += rows
+        listed = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
+        return F.expr(f"array({listed})[_slice]"), F.lit(seen).cast("long")
+
+    def running_sums(
+        self, weights: Mapping[str, Column], needed: Column | None = None
+    ) -> DataFrame:
         """The rows with the running sum of each non-null weight, and its ``<name>_total``.
 
         ``needed`` spares work where only a few rows matter. It is a condition on the columns
-        ``<name>_before``, ``<name>_within`` and ``<name>_total`` of a group's share of a slice;
-        the rows of a share that fails it may be left out.
+        ``<name>_before``, ``<name>_within`` and ``<name>_total`` of a group's piece of a slice;
+        the rows of a piece that fails it may be left out.
         """
-        # Only a slice's first and last group can reach into another slice: two rows per slice.
-        spanning = F.broadcast(self._pieces(weights).where(F.col("_pieces") > 1))
-        rows = self._beside(spanning)
-        if needed is not None:
-            rows = rows.where(F.isnull("_pieces") | needed)
-        in_order = Window.partitionBy("_slice", *self._by).orderBy("_row")
+        count = self._tagged.count()
+        slice_rows = max(FINE_SLICE_ROWS, math.ceil(count / MAX_FINE_SLICES))
+        is_split = count > slice_rows
+        rows, piece_key = self._tagged, self._by
+        if is_split:
+            rows = rows.withColumn("_slice", F.expr(f"_row div {slice_rows}"))
+            piece_key = ["_slice", *self._by]
+            # Only the first and last group of a slice can reach into another: two rows per slice.
+            spanning = self._pieces(rows, weights).where(F.col("_pieces") > 1)
+            spanning = spanning.withColumn("_needed", F.lit(True) if needed is None else needed)
+            rows = self._beside(rows, F.broadcast(spanning)).where("_needed IS NOT FALSE")
+
+        in_order = Window.partitionBy(*piece_key).orderBy("_row")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         piece = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         figures = []
         for name, weight in weights.items():
-            running = F.coalesce(f"{name}_before", F.lit(0)) + F.sum(weight).over(so_far)
-            whole = F.coalesce(f"{name}_total", F.sum(weight).over(piece))
+            running, whole = F.sum(weight).over(so_far), F.sum(weight).over(piece)
+            if is_split:
+                running = running + F.coalesce(f"{name}_before", F.lit(0))
+                whole = F.coalesce(f"{name}_total", whole)
             figures += [running.alias(name), whole.alias(f"{name}_total")]
         return rows.select(*self._columns, *figures)
 

@@ -1,6 +1,6 @@
 """Profiles of any flat table. The number of passes does not grow with the number of columns.
 
-NaN counts as missing throughout, and empty text counts as a value.
+NaN counts as missing, and empty text counts as a value.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyshop.functions.numbers import ratio, total
-from tallyshop.functions.times import time_text
 from tallyshop.operators.cleaning import MISSING_LABELS
 from tallyshop.operators.frames import (
     column,
@@ -47,23 +46,26 @@ def present_value(field: T.StructField) -> Column:
     return F.when(~F.isnan(value), value) if isinstance(field.dataType, _FLOATING_TYPES) else value
 
 
-def _exact_text(field: T.StructField) -> Column:
+def _exact_text(field: T.StructField, keep_nan: bool) -> Column:
     """Text that is equal just when the values are. Adding zero merges -0.0 with 0.0."""
-    value = present_value(field)
+    value = column(field.name) if keep_nan else present_value(field)
     return (value + 0.0 if isinstance(field.dataType, _FLOATING_TYPES) else value).cast("string")
 
 
 def _display_text(field: T.StructField) -> Column:
-    """Text for people: no exponents, doubles to six places and times with microseconds."""
+    """Text for people: numbers without exponents, and doubles rounded to six places."""
     value = present_value(field)
-    if isinstance(field.dataType, _TIMESTAMP_TYPES):
-        return time_text(value)
     if isinstance(field.dataType, _FLOATING_TYPES):
         beyond_decimals = F.when(value.isNotNull(), F.format_string("%.6f", value))
         return F.coalesce(value.try_cast("decimal(38, 6)").try_cast("string"), beyond_decimals)
     return value.try_cast("string")
 
 
+def _with_microseconds(time_text: Column) -> Column:
+    fraction = F.rpad(F.split_part(time_text, F.lit("."), F.lit(2)), 6, "0")
+    return F.concat_ws(".", F.substring_index(time_text, ".", 1), fraction)
+
+
 def _schema_columns(df: DataFrame) -> list[Column]:
     """``column_no``, ``kind`` and ``data_type`` for a report that has a ``column_name``."""
     number = F.array_position(F.lit(df.columns), F.col("column_name")).cast("int")
@@ -122,9 +124,9 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     return repeat_rows(_repeats(df), F.col("_repeats"), "_copy").drop("_repeats", "_copy")
 
 
-def distinct_profile(df: DataFrame) -> DataFrame:
+def distinct_profile(df: DataFrame, keep_nan: bool = False) -> DataFrame:
     """One row per column: ``total_rows``, ``non_null`` and the exact ``distinct_values``."""
-    cells = to_long(df, {field.name: _exact_text(field) for field in df.schema})
+    cells = to_long(df, {field.name: _exact_text(field, keep_nan) for field in df.schema})
     figures = dict(
         total_rows=F.sum("count"),
         non_null=total(F.when(F.isnotnull("value"), F.col("count"))),
@@ -158,8 +160,12 @@ def profile_report(df: DataFrame, filled: Iterable[str] = tuple(MISSING_LABELS))
 def value_counts(df: DataFrame) -> DataFrame:
     """How often, ``n``, each non-null value of each column occurs, the value shown as text."""
     cells = to_long(df, {field.name: _display_text(field) for field in df.schema})
-    text = F.col("value").cast("string").alias("value_text")
-    return cells.where(F.isnotnull("value")).groupBy("column_name", text).agg(F.count("*").alias("n"))
+    counts = cells.where(F.isnotnull("value")).groupBy("column_name", "value").count()
+    # Times are padded only now, once for each different one.
+    times = [field.name for field in df.schema if isinstance(field.dataType, _TIMESTAMP_TYPES)]
+    text = F.col("value").cast("string")
+    shown = F.when(F.col("column_name").isin(times), _with_microseconds(text)).otherwise(text)
+    return counts.select("column_name", *named(value_text=shown, n=F.col("count")))
 
 
 def top_values(df: DataFrame, k: int = 10) -> DataFrame:

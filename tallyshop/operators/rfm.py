@@ -1,8 +1,8 @@
 """Customer scores by recency, frequency and monetary value (RFM).
 
 Where a function takes ``by``, each group of those columns is a population that is scored on its
-own, such as the customers known at one date. ``monetary`` stays an exact decimal until the end, so
-that ranks do not depend on the order of summation.
+own, such as the customers known at one date; there must be few of them. ``monetary`` stays an exact
+decimal until the end, so that ranks do not depend on the order of summation.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tallyshop.functions.times import DAY, whole_periods
 from tallyshop.operators.frames import named, top_k_per_group
 from tallyshop.operators.ordering import ordinal_rank
 from tallyshop.operators.revenue import dated
-from tallyshop.operators.skew import lookup, with_group_figures
+from tallyshop.operators.skew import with_group_figures
 from tallyshop.workspace import materialize
 
 # The least sum of the three scores that each segment needs, best segment first.
@@ -28,9 +28,11 @@ LAPSED_CODES = ("144", "134")
 
 
 def customer_totals(sales: DataFrame) -> DataFrame:
-    """Each buyer's latest order time, different orders, exact spend, items and returned items."""
-    buyers = sales.where(F.isnotnull("user_id")).groupBy("user_id")
-    return buyers.agg(
+    """Each buyer's latest order time, different orders, exact spend, items and returned items.
+
+    Sales without a buyer make a row of their own, which ``add_recency`` needs and then drops.
+    """
+    return sales.groupBy("user_id").agg(
         F.max("order_created_at").alias("last_order_at"),
         F.count_distinct("order_id").alias("frequency"),
         total("revenue").alias("monetary"),
@@ -40,13 +42,14 @@ def customer_totals(sales: DataFrame) -> DataFrame:
 
 
 def add_recency(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``recency``: whole days from the last order to one day after anyone's last order.
+    """Add ``recency``: whole days from the last order to one day after the latest of all sales.
 
     ``customers`` is read twice, so store a costly one first.
     """
     days = whole_periods(F.col("last_order_at"), F.col("_latest"), DAY) + 1
-    compared = with_group_figures(customers, by, _latest=F.max("last_order_at"))
-    return compared.withColumn("recency", days.cast("int")).drop("_latest")
+    compared = with_group_figures(customers, by, few_groups=True, _latest=F.max("last_order_at"))
+    buyers = compared.where(F.isnotnull("user_id"))
+    return buyers.withColumn("recency", days.cast("int")).drop("_latest")
 
 
 def rfm_base(sales: DataFrame) -> DataFrame:
@@ -66,7 +69,8 @@ def quartile_by_value(df: DataFrame, value: str, score: str, by: Sequence[str] =
     """Add a score from 4, up to the first quartile of ``value``, down to 1. Null scores 1.
 
     A value is at most the k-th quartile just if no more than k(n - 1)/4 values are smaller. The
-    window sees one row per different value, so this is meant for a bounded range such as days.
+    window and the broadcast hold one row per different value, so this is meant for a bounded range,
+    such as days.
     """
     counts = df.where(F.isnotnull(value)).groupBy(*by, value).count()
     in_order = Window.partitionBy(*by).orderBy(value)
@@ -74,7 +78,7 @@ def quartile_by_value(df: DataFrame, value: str, score: str, by: Sequence[str] =
     lowest_rank = F.sum("count").over(in_order) - F.col("count") + 1
     quartile = quartile_by_rank(lowest_rank, F.sum("count").over(everyone))
     scores = counts.select(*by, value, (5 - quartile).alias(score))
-    return lookup(df, scores, [*by, value], "left").fillna(1, subset=[score])
+    return df.join(F.broadcast(scores), [*by, value], "left").fillna(1, subset=[score])
 
 
 def quartile_by_rank(rank: Column, count: Column) -> Column:
@@ -96,9 +100,10 @@ def score_customers(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Ties in frequency or spend are broken by user id. That also spreads the many one-time buyers
     over all tasks.
     """
+    customers = add_recency(materialize(customers), by)
     ranked = ordinal_rank(customers, "f_rank", ["frequency", "user_id"], by)
     ranked = ordinal_rank(ranked, "m_rank", ["monetary", "user_id"], by)
-    scored = quartile_by_value(add_recency(ranked, by), "recency", "r_score", by).withColumns(
+    scored = quartile_by_value(ranked, "recency", "r_score", by).withColumns(
         {
             "f_score": quartile_by_rank(F.col("f_rank"), F.col("f_rank_total")),
             "m_score": quartile_by_rank(F.col("m_rank"), F.col("m_rank_total")),

@@ -7,6 +7,8 @@ view, quoted as RFC 4180 asks, and then keeps its row even if none of its values
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +47,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """The accepted lines with ``line_text`` split into text fields. Empty fields are null."""
-    fields = F.from_csv("line_text", SALES_TEXT_SCHEMA.simpleString(), {"escape": '"'})
+    # Spark's CSV parser loses NUL characters beside quotes, so they pass it as an unused text.
+    nul, stand_in = F.lit("\0"), F.lit(f"<{uuid.uuid4()}>")
+    line = F.replace("line_text", nul, stand_in)
+    fields = F.from_csv(line, SALES_TEXT_SCHEMA.simpleString(), {"escape": '"'})
+    restored = {name: F.replace(f"_fields.{name}", stand_in, nul) for name in SALES_SCHEMA.names}
     split = _with_verdict(lines, "accepted").withColumn("_fields", fields)
-    return split.select("*", "_fields.*").drop("line_text", "_fields")
+    return split.withColumns(restored).drop("line_text", "_fields")
 
 
 def parse_fields(fields: DataFrame) -> DataFrame:

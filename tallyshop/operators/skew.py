@@ -8,10 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.operators.frames import named, whole_table
+from tallyshop.workspace import materialize
 
 ROWS_PER_CHUNK = 4096
 
 
+def full_width(df: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -26,16 +32,20 @@ def lookup(
     return rows.join(summary.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
-def with_group_figures(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group without gathering the group in one task, as a window does.
+def with_group_figures(
+    df: DataFrame, by: Sequence[str], few_groups: bool = False, **aggregates: Column
+) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this gathers no group in one task.
 
     Without ``by``, the group is the whole table. Keys must not be null. ``df`` is read twice, so
-    store a costly one first.
+    store a costly one first. With ``few_groups`` the figures are stored before the join, so that
+    Spark sees their size in time to spare ``df`` the shuffle.
     """
-    if by:
-        return lookup(df, df.groupBy(*by).agg(*named(**aggregates)), by)
-    figures = whole_table(df, **aggregates)
-    return df.withColumns({name: figures[name] for name in aggregates})
+    if not by:
+        overall = whole_table(df, **aggregates)
+        return df.withColumns({name: overall[name] for name in aggregates})
+    figures = df.groupBy(*by).agg(*named(**aggregates))
+    return df.join(materialize(figures), list(by)) if few_groups else lookup(df, figures, by)
 
 
 def repeat_rows(df: DataFrame, times: Column, number: str) -> DataFrame:
@@ -47,8 +57,6 @@ def repeat_rows(df: DataFrame, times: Column, number: str) -> DataFrame:
     counted = df.withColumn("_times", times.cast("long")).where(F.col("_times") > 0)
     starts = F.sequence(F.lit(1).cast("long"), "_times", F.lit(ROWS_PER_CHUNK))
     chunks = counted.withColumn("_start", F.explode(starts))
-    # The number of tasks is fixed, as chunks are so small that Spark would merge the partitions.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.least(F.col("_start") + (ROWS_PER_CHUNK - 1), F.col("_times"))
-    copies = chunks.repartition(tasks).withColumn(number, F.explode(F.sequence("_start", last)))
-    return copies.drop("_times", "_start")
+    spread = chunks.repartition(full_width(df))
+    return spread.withColumn(number, F.explode(F.sequence("_start", last))).drop("_times", "_start")

@@ -17,11 +17,12 @@ def _cells(names: Iterable[str]) -> str:
         f"""
         SELECT '{name}' AS column_name,
                {"epoch" if SALES_SCHEMA[name].dataType == TIME else ""}({name})::DOUBLE AS number
-        FROM sales_view
+        FROM sales_view UNION ALL VALUES ('{name}', NULL)
         """
         for name in names
     )
-    return f"{SALES}, cells AS (SELECT column_name, if(isfinite(number), number, NULL) x FROM ({numbers}))"
+    finite = f"SELECT column_name, if(isfinite(number), number, NULL) AS x FROM ({numbers})"
+    return f"{SALES}, cells AS ({finite})"
 
 
 def _ranges(cells: str) -> str:

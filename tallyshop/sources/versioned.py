@@ -115,12 +115,13 @@ class PartitionedTable(VersionedTable):
         return self._scan(folders, self.schema)
 
     def replace_partitions(self, batch: int, names: Collection[str], rows: DataFrame) -> None:
-        """Drop the named partitions and put in those of ``rows``, unless the batch is committed."""
+        """Drop the named partitions and put in those of ``rows``, unless the batch is committed.
+
+        Every task writes a file for each partition that it holds, so cluster the rows first.
+        """
         if self.has(batch):
             return
-        # Rebalancing writes few files for a small partition and splits a hot one between tasks.
-        tagged = rows.to(self.schema).withColumn("part", F.col(self.column))
-        root = self._write(tagged.hint("rebalance", "part"), "part")
+        root = self._write(rows.to(self.schema).withColumn("part", F.col(self.column)), "part")
         written = {
             entry.removeprefix("part="): f"{root}/{entry}"
             for entry in Folder(self.spark, f"{self.path}/{root}").names()
