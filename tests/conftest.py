@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyshop.session import build_session
+from tallyshop.operators import ordering
+from tallyshop.session import apply_job_settings, build_session
+from tests.odd_shop import odd_tables
+from tests.support import write_shop
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +29,29 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def wide_spark(spark, monkeypatch):
+    """A session that treats small tables as a cluster does large ones: in many shuffled pieces."""
+    monkeypatch.setattr(ordering, "FINE_SLICE_ROWS", 16)
+    session = apply_job_settings(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory) -> str:
+    """Tables full of nulls, repeats, ties and hot keys."""
+    return write_shop(tmp_path_factory.mktemp("odd_shop"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory) -> str:
+    """Tables without rows."""
+    return write_shop(tmp_path_factory.mktemp("empty_shop"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

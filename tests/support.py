@@ -3,7 +3,6 @@
 import importlib.util
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -91,17 +90,12 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_rows(actual, tuples(expected))
 
 
-@contextmanager
-def settings(spark, values: Mapping[str, str]):
-    """Change settings of the session for the length of a block."""
-    previous = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def final_plan(result: DataFrame) -> str:
+    """Run the query and return the physical plan that it ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def frame(spark, table: str, *rows: Mapping) -> DataFrame:
+    """Rows of one of the shop's tables; columns that are not given are null."""
+    return spark.createDataFrame(list(rows), SCHEMAS[table])
