@@ -1,4 +1,4 @@
-"""The command line. Every job is a subcommand, and its keyword arguments are its options."""
+"""The command line. Every job is a subcommand, and its arguments are those of its function."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from tallyshop.plans.catalog import JOBS
+from tallyshop.plans.catalog import JOBS, TOOLS
 from tallyshop.session import build_session
 from tallyshop.sources.tables import store_table
 
+COMMANDS = TOOLS | JOBS
+
 _CONVERTERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
@@ -20,11 +22,13 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     description = inspect.getdoc(job)
     summary = description.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(name, help=summary, description=description)
-    command.add_argument("data_dir", help="folder that holds the shop's Parquet tables")
     command.add_argument("--save", metavar="FOLDER", help="store the result as a Parquet table")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     hints = typing.get_type_hints(job)
-    for option in list(inspect.signature(job).parameters.values())[2:]:
+    for option in list(inspect.signature(job).parameters.values())[1:]:
+        if option.default is option.empty:
+            command.add_argument(option.name)
+            continue
         kind = (*typing.get_args(hints[option.name]), hints[option.name])[0]
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
@@ -38,7 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser, with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tallyshop", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         _add_job(commands, name, job)
     return parser
 
@@ -49,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, save_folder, rows = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyshop").setLevel(logging.INFO)
-    result = JOBS[name](build_session(), **options)
+    result = COMMANDS[name](build_session(), **options)
     if save_folder:
         result = store_table(result, save_folder, name)
     result.show(rows, truncate=40)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyshop.functions.times import MICROSECOND, moment, time_slot
-from tallyshop.operators.frames import stack_reports
 from tallyshop.sources.schemas import ID, RAW_SCHEMAS, TIME, schema_of
 from tallyshop.sources.versioned import INITIAL_BATCH, KeyedTable
 
@@ -77,6 +76,7 @@ class ItemStore:
         """
         changed = self.table.upserts_of(batch)
         previous = self.table.matching(changed.select("id"), before=batch)
-        signed = [_live(df).withColumn("sign", F.lit(n)) for df, n in ((previous, -1), (changed, 1))]
-        net = stack_reports(signed).groupBy(*SALE_FACTS).agg(F.sum("sign").alias("sign"))
+        gone = _live(previous).withColumn("sign", F.lit(-1))
+        come = _live(changed).withColumn("sign", F.lit(1))
+        net = gone.union(come).groupBy(*SALE_FACTS).agg(F.sum("sign").alias("sign"))
         return net.where(F.col("sign") != 0).to(T.StructType([*ITEM_SCHEMA, net.schema["sign"]]))

@@ -24,7 +24,7 @@ from tallyshop.sources.schemas import (
     TIME,
     schema_of,
 )
-from tallyshop.sources.versioned import INITIAL_BATCH, PartitionedTable, SummaryTable
+from tallyshop.sources.versioned import INITIAL_BATCH, PartitionedTable, SnapshotTable
 from tallyshop.workspace import materialize
 
 _SALES_SCHEMA = schema_of(
@@ -60,7 +60,7 @@ class MonthlyMart:
         self._shop = shop
         self.items = ItemStore(shop.spark, f"{folder}/order_items")
         self.sales = PartitionedTable(shop.spark, f"{folder}/sales", _SALES_SCHEMA, "order_month")
-        self.mart = SummaryTable(shop.spark, f"{folder}/monthly_mart", _MART_SCHEMA)
+        self.mart = SnapshotTable(shop.spark, f"{folder}/monthly_mart", _MART_SCHEMA)
 
     def _sales_of(self, items: DataFrame, *kept: str) -> DataFrame:
         sales = model.sales(items, self._shop.orders, self._shop.products, self._shop.users)

@@ -69,12 +69,15 @@ def customer_histories(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataF
     return customers.where(F.col("days_back") > 0), customers.where(F.col("days_back") == 0)
 
 
-def predict_churn(sales: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """Each customer's probability of buying nothing, with the outcome and the ``idle_days`` so far."""
+def predict_churn(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
+    """Each customer's probability of buying nothing, with the outcome and their ``idle_days``.
+
+    The model is saved in ``folder``.
+    """
     earlier, current = customer_histories(sales, cutoff)
     churned = (F.col("next_orders") == 0).cast("int")
     stages = [_assembler(), LogisticRegression(regParam=1e-3, maxIter=40, tol=1e-4)]
-    model = fit_and_save(stages, earlier.withColumn("label", churned), model_path)
+    model = fit_and_save(stages, earlier.withColumn("label", churned), folder, "churn_model")
     return model.transform(current).select(
         "user_id",
         churned.alias("churned"),
@@ -83,15 +86,16 @@ def predict_churn(sales: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     )
 
 
-def predict_value(sales: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def predict_value(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Each customer's expected revenue, with the actual one.
 
-    A Poisson regression predicts the number of orders, which is far less noisy than revenue.
+    A Poisson regression predicts the number of orders, which is far less noisy than revenue. It is
+    saved in ``folder``.
     """
     earlier, current = customer_histories(sales, cutoff)
     regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3)
     examples = earlier.withColumnRenamed("next_orders", "label")
-    model = fit_and_save([_assembler(), regression], examples, model_path)
+    model = fit_and_save([_assembler(), regression], examples, folder, "value_model")
 
     spent = F.greatest("past_revenue", F.lit(0.0))
     usual = whole_table(current, value=F.sum(spent) / F.sum("orders"))["value"]

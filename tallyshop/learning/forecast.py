@@ -40,8 +40,8 @@ def _with_season(months: DataFrame, seasons: DataFrame) -> DataFrame:
 def _seasons(shop_months: DataFrame) -> DataFrame:
     """For each month of the year, the shop's revenue in it over what its trend expected."""
     trended = with_group_figures(shop_months, [], **_line(F.col("revenue")))
-    seasons = trended.withColumn("trend", _trend()).groupBy(F.pmod("month", 12).alias("month_of_year"))
-    factors = seasons.agg(ratio(F.sum("revenue"), F.sum("trend")).alias("season"))
+    seasons = trended.groupBy(F.pmod("month", 12).alias("month_of_year"))
+    factors = seasons.agg(ratio(F.sum("revenue"), F.sum(_trend())).alias("season"))
     return factors.where(F.col("season") > 0)
 
 
@@ -52,11 +52,8 @@ def forecast_revenue(sales: DataFrame, cutoff: date, months: int = 6) -> DataFra
     """
     key = ["product_category", "month"]
     start = month_number(F.lit(cutoff))
-    sold = materialize(
-        category_months(sales).select(
-            "product_category", *named(month=month_number("order_month"), revenue=as_double("revenue"))
-        )
-    )
+    figures = named(month=month_number("order_month"), revenue=as_double("revenue"))
+    sold = materialize(category_months(sales).select("product_category", *figures))
     past = sold.where(F.col("month") < start)
     shop_months = past.groupBy("month").agg(F.sum("revenue").alias("revenue"))
     seasons = materialize(_seasons(shop_months))
@@ -69,8 +66,8 @@ def forecast_revenue(sales: DataFrame, cutoff: date, months: int = 6) -> DataFra
         .join(past, key, "left")
         .fillna(0.0, subset=["revenue"])
     )
-    adjusted = F.col("revenue") / F.col("season")
-    lines = _with_season(history, seasons).groupBy("product_category").agg(*named(**_line(adjusted)))
+    line = named(**_line(F.col("revenue") / F.col("season")))
+    lines = _with_season(history, seasons).groupBy("product_category").agg(*line)
 
     ahead = lines.withColumn("month", F.explode(F.sequence(start, start + (months - 1))))
     a_year_on = sold.withColumn("month", F.col("month") + 12)

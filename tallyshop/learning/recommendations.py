@@ -30,11 +30,12 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     ordered = SortedSlices(products, [F.desc("buyers"), "product_id"], by=["shelf"])
     buyers, is_category = F.col("buyers"), F.col("shelf") != _WHOLE_SHOP
     shop = whole_table(ordered.rows.where(~is_category), purchases=F.sum(buyers))
+    category_share = F.when(is_category, buyers / F.col("purchases_total")).otherwise(0.0)
     return ordered.running_sums({"rank": F.lit(1), "purchases": buyers}).select(
         "shelf",
         "rank",
         "product_id",
-        F.when(is_category, buyers / F.col("purchases_total")).otherwise(0.0).alias("category_share"),
+        category_share.alias("category_share"),
         (buyers / shop["purchases"]).alias("shop_share"),
     )
 

@@ -45,15 +45,17 @@ def _delivered_items(sales: DataFrame) -> DataFrame:
     known = ["order_item_id", "order_created_at", *LABEL_FEATURES, "is_returned"]
     inputs = dated(sales).select(*known, "order_id", "unit_price", "user_age", "is_delivered")
     # The basket counts undelivered items too, as leaving them out would tell of later events.
-    items = with_group_figures(materialize(inputs.distinct()), ["order_id"], basket_items=F.count("*"))
+    items = materialize(inputs.distinct())
+    items = with_group_figures(items, ["order_id"], basket_items=F.count("*"))
     delivered = items.where(F.col("is_delivered") == 1)
     return materialize(delivered.select(*known, *named(**_number_features())).fillna(0.0))
 
 
-def predict_returns(sales: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def predict_returns(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Fit a logistic regression to items ordered before ``cutoff``, and score the later ones.
 
-    ``baseline_probability`` is the earlier return rate of the item's category, for comparison.
+    The model is saved in ``folder``. For comparison, ``baseline_probability`` is the earlier return
+    rate of the item's category.
     """
     items = _delivered_items(sales)
     is_earlier = F.col("order_created_at") < moment(cutoff)
@@ -63,11 +65,12 @@ def predict_returns(sales: DataFrame, cutoff: date, model_path: str) -> DataFram
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_WEIGHTS)
     penalty = PRIOR_PRECISION / max(examples.count(), 1)
     regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    model = fit_and_save([hasher, regression], examples, model_path)
+    model = fit_and_save([hasher, regression], examples, folder, "return_model")
 
     categories = examples.groupBy("product_category").agg(F.avg("label").alias("category_rate"))
     overall_rate = whole_table(examples, rate=F.avg("label"))["rate"]
-    return model.transform(lookup(items.where(~is_earlier), categories, "product_category", "left")).select(
+    later = lookup(items.where(~is_earlier), categories, "product_category", "left")
+    return model.transform(later).select(
         "order_item_id",
         "is_returned",
         positive_probability().alias("return_probability"),

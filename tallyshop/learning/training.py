@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tallyshop.functions.numbers import as_double, ratio
 from tallyshop.operators.frames import named, stack_reports, to_long
 from tallyshop.operators.ordering import SortedSlices
+from tallyshop.sources.folders import Folder
 
 
 def fit_and_save(
-    stages: Sequence[Estimator | Transformer], examples: DataFrame, path: str
+    stages: Sequence[Estimator | Transformer], examples: DataFrame, folder: str, name: str
 ) -> PipelineModel:
     """Fit the stages to examples with a ``label``, save the model, and return it as loaded again.
 
@@ -24,7 +25,9 @@ def fit_and_save(
     """
     prior = examples.sparkSession.range(2, numPartitions=1).toDF("label")
     smoothed = stack_reports([examples, prior]).fillna(0)
-    Pipeline(stages=list(stages)).fit(smoothed).write().overwrite().save(path)
+    model = Pipeline(stages=list(stages)).fit(smoothed)
+    path = Folder(examples.sparkSession, folder).make_room(name)
+    model.save(path)
     return PipelineModel.load(path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import total
+from tallyshop.functions.times import month_start
 from tallyshop.operators.frames import labelled, named, stack_reports, with_every_label
 from tallyshop.operators.skew import lookup
 from tallyshop.sources.schemas import FOREIGN_KEYS, ForeignKey
@@ -140,7 +141,9 @@ def audit_report(tables: Tables) -> DataFrame:
         "products": price_validity(tables["products"]),
     }
     key_checks = {check: df.toDF("subject", "n") for check, df in by_check.items()}
-    value_checks = {name: df.unpivot([], None, "check_name", "n") for name, df in by_subject.items()}
+    value_checks = {
+        subject: df.unpivot([], None, "check_name", "n") for subject, df in by_subject.items()
+    }
     return labelled(key_checks, "check_name").unionByName(labelled(value_checks, "subject"))
 
 
@@ -173,7 +176,8 @@ def join_losses(
         .join(headers, "order_id", "left")
         .fillna(0, subset=["order_rows", "product_rows", "user_rows"])
     )
-    item, order, product, user = (F.col(f"{of}_rows") for of in ("item", "order", "product", "user"))
+    item, order = F.col("item_rows"), F.col("order_rows")
+    product, user = F.col("product_rows"), F.col("user_rows")
     reason = (
         F.when(order == 0, "no_order")
         .when(product == 0, "no_product")
@@ -185,3 +189,29 @@ def join_losses(
     fact_rows = item * order * product
     figures = named(fact_rows=fact_rows, view_rows=fact_rows * user, reason=reason)
     return matches.select("order_item_id", "item_rows", *figures).where(F.col("view_rows") != 1)
+
+
+def item_conflicts(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order item that contradicts its order, or shares its unit of stock with another item.
+
+    The model believes the order on buyer and month, and the item on status, so these are the items
+    for which that choice matters. A missing value contradicts nothing.
+    """
+
+    def facts(table: DataFrame, whose: str, *keys: str) -> DataFrame:
+        month, status = month_start("created_at"), F.lower("status")
+        said = F.struct(*named(user=F.col("user_id"), month=month, status=status))
+        return table.select(*keys, said.alias(whose)).distinct()
+
+    lines = facts(items, "item", "id", "order_id", "inventory_item_id")
+    units = items.groupBy("inventory_item_id").agg(F.count_distinct("id").alias("sales_of_unit"))
+    shared_units = units.where(F.col("sales_of_unit") > 1)
+    compared = lookup(lines, facts(orders, "header", "order_id"), "order_id", "left")
+    compared = lookup(compared, shared_units, "inventory_item_id", "left")
+    conflicts = {
+        f"other_{fact}": (F.col(f"item.{fact}") != F.col(f"header.{fact}")).eqNullSafe(True)
+        for fact in ("user", "month", "status")
+    }
+    conflicts["shared_unit"] = F.isnotnull("sales_of_unit")
+    flagged = compared.select(F.col("id").alias("order_item_id"), *named(**conflicts))
+    return flagged.where(F.greatest(*conflicts))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyshop.functions.labels import normalize_gender, or_unknown
 from tallyshop.functions.numbers import as_double, ceil_div, ratio, total
-from tallyshop.functions.times import DAY, elapsed, month_number
+from tallyshop.functions.times import DAY, elapsed, month_number, month_start
+from tallyshop.operators.cleaning import add_order_month
 from tallyshop.operators.frames import named, whole_table
-from tallyshop.operators.ordering import ordinal_rank
+from tallyshop.operators.ordering import SortedSlices, ordinal_rank
 from tallyshop.operators.quantiles import Distribution
 from tallyshop.operators.revenue import dated
-from tallyshop.operators.timeline import carry_forward
 from tallyshop.workspace import materialize
 
 TOP_CUSTOMER_PERCENTS = (1, 10, 20)
@@ -24,9 +24,24 @@ def order_totals(sales: DataFrame) -> DataFrame:
     return orders.agg(total("revenue").alias("revenue"))
 
 
+def order_value_by_month(sales: DataFrame) -> DataFrame:
+    """Each month's orders and their mean value, beside exact quantiles that show its skew."""
+    orders = add_order_month(order_totals(dated(sales)))
+    values = Distribution(orders, "revenue", ["order_month"])
+    weight = F.col("occurrences")
+    means = values.counts.groupBy("order_month").agg(
+        F.sum(weight).alias("orders"),
+        ratio(F.sum(weight * as_double("value")), F.sum(weight)).alias("mean_value"),
+    )
+    wanted = {"median_value": 0.5, "p90_value": 0.9}
+    quantiles = values.quantiles(wanted).withColumns({name: as_double(name) for name in wanted})
+    return means.join(quantiles.drop("n"), "order_month")
+
+
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """For each month's first-time buyers: who of them buys in each later month, and for how much."""
-    buyer_months = dated(sales).groupBy("user_id", "order_month").agg(total("revenue").alias("spend"))
+    """For each month's first-time buyers: how many buy in each later month, and for how much."""
+    spend = total("revenue").alias("spend")
+    buyer_months = dated(sales).groupBy("user_id", "order_month").agg(spend)
     # The window sees one row per month in which the user bought.
     first_month = F.min("order_month").over(Window.partitionBy("user_id"))
     activity = materialize(
@@ -55,12 +70,11 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
 def new_vs_returning(sales: DataFrame) -> DataFrame:
     """Each month's first and repeat orders, their revenue, and the median wait before a repeat."""
-    orders = order_totals(dated(sales))
     time = "order_created_at"
-    orders = carry_forward(orders, "user_id", time, "order_id", mark=time, name="previous_at")
+    histories = SortedSlices(order_totals(dated(sales)), [time, "order_id"], by=["user_id"])
     orders = materialize(
-        orders.select(
-            F.trunc(time, "month").alias("order_month"),
+        histories.greatest_before(time, "previous_at").select(
+            month_start(time).alias("order_month"),
             "user_id",
             "revenue",
             elapsed(F.col("previous_at"), F.col(time), DAY).alias("gap_days"),

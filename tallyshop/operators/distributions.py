@@ -158,7 +158,8 @@ def normal_qq(df: DataFrame) -> DataFrame:
     """Every sorted value beside its normal quantile, with the least-squares line of its column."""
     copies = repeat_rows(_values(df).cumulative(), F.col("occurrences"), "copy")
     placed = copies.withColumn("place", F.col("below") + F.col("copy"))
-    pairs = with_normal_quantile(placed, "theoretical", filliben_position(F.col("place"), F.col("n")))
+    position = filliben_position(F.col("place"), F.col("n"))
+    pairs = with_normal_quantile(placed, "theoretical", position)
     pairs = pairs.select("column_name", "place", F.col("value").alias("observed"), "theoretical")
     lines = pairs.groupBy("column_name").agg(
         F.regr_slope("observed", "theoretical").alias("slope"),

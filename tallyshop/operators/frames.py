@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,11 @@ def named(**expressions: Column) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from without starting a Python worker."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def stack_reports(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     union = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
@@ -51,7 +56,7 @@ def with_every_label(
 ) -> DataFrame:
     """Complete a report of at most one row per label: added rows have 0 counts and null figures."""
     wanted = F.lit(list(labels)).cast("array<string>")
-    frame = report.sparkSession.range(1, numPartitions=1).select(F.explode(wanted).alias(label))
+    frame = one_row(report.sparkSession).select(F.explode(wanted).alias(label))
     return frame.join(F.broadcast(report), label, "left").fillna(0, subset=list(counts))
 
 

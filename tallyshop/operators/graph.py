@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.workspace import materialize
@@ -16,8 +16,12 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """For each vertex, the one among itself and its neighbours that draws the lowest lot."""
-    lots = [F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("id")) for end in "ab"]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("vertex"), F.least(*lots).alias("best"))
+
+    def lot(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("id"))
+
+    best = F.least(lot("a"), lot("b")).alias("best")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("vertex"), best)
     return ends.groupBy("vertex").agg(F.min("best")["id"].alias("component"))
 
 

@@ -83,22 +83,24 @@ def shipping_distance(sales: DataFrame, users: DataFrame, centers: DataFrame) ->
 
 
 def _first_count_from(time: Column) -> Column:
-    """The month of the first stock count at or after ``time``. Counts are on the 1st at midnight."""
+    """The month of the first stock count, at midnight on a 1st, that is not before ``time``."""
     return month_number(time - MICROSECOND) + 1
 
 
-def inventory_aging(inventory: DataFrame, products: DataFrame, first: date, last: date) -> DataFrame:
+def inventory_aging(
+    inventory: DataFrame, products: DataFrame, first: date, last: date
+) -> DataFrame:
     """Units, cost and age of each category's stock at the start of each month of a period.
 
     Units that enter and leave stock in the same months are added up first, so that only these
     totals are repeated for each month of their stay.
     """
-    stocked = F.col("created_at")
+    stocked, sold = F.col("created_at"), F.col("sold_at")
     units = inventory.where(stocked.isNotNull()).distinct()
     units = units.withColumns(
         {
             "first_month": F.greatest(_first_count_from(stocked), month_number(F.lit(first))),
-            "last_month": F.least(_first_count_from(F.col("sold_at")) - 1, month_number(F.lit(last))),
+            "last_month": F.least(_first_count_from(sold) - 1, month_number(F.lit(last))),
             "stale_month": month_number(stocked + STALE_AFTER) + 1,
         }
     ).where(F.col("first_month") <= F.col("last_month"))

@@ -36,10 +36,10 @@ def _search_grid(points: DataFrame, place: str, sites: DataFrame) -> DataFrame:
     distance = F.when(F.isnotnull("_site"), great_circle_km(F.col(place), F.col("_site")))
     settled, open_points, edge_km = [], points, _FINEST_CUBE_KM
     while True:
-        cubes = sites.withColumn("_cube", F.zip_with(_cube(F.col("_site"), edge_km), "_step", _add))
+        reached = F.zip_with(_cube(F.col("_site"), edge_km), "_step", lambda own, step: own + step)
         searched = materialize(
             open_points.withColumn("_cube", _cube(F.col(place), edge_km))
-            .join(cubes, "_cube", "left")
+            .join(sites.withColumn("_cube", reached), "_cube", "left")
             .groupBy(points.columns)
             .agg(F.min(distance).alias("nearest_km"))
         )
@@ -51,10 +51,6 @@ def _search_grid(points: DataFrame, place: str, sites: DataFrame) -> DataFrame:
         edge_km *= _CUBE_GROWTH
 
 
-def _add(left: Column, right: Column) -> Column:
-    return left + right
-
-
 def nearest_site_km(
     points: DataFrame, place: str, sites: DataFrame, max_listed: int = MAX_LISTED_SITES
 ) -> DataFrame:

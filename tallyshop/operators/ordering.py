@@ -1,15 +1,18 @@
-"""Ranks and running sums over groups of any size.
+"""Ranks, running sums and look-backs over groups of any size.
 
 A window function sends a whole group to one task. Here the rows are instead range-partitioned into
-slices of about equal size. Each slice is numbered on its own and then shifted by the totals of the
+slices of about equal size. Each slice is worked on alone and then corrected by a summary of the
 slices before it. The slices are stored first: their borders come from a sample, and both the
-totals and the rows have to see the same borders, also after a task is retried.
+summaries and the rows have to see the same borders, also after a task is retried.
+
+The rows that one group has in one slice are called a piece.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +20,14 @@ from pyspark.sql import functions as F
 from tallyshop.operators.frames import named
 from tallyshop.workspace import materialize
 
-# Running sums work on finer slices: of this many rows, or more if that would give too many slices.
+# Windows run on finer slices: of this many rows, or more if that would give too many slices.
 FINE_SLICE_ROWS = 20_000
 MAX_FINE_SLICES = 50_000
 
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 class SortedSlices:
     """The rows of ``df``, sorted by ``order`` within the groups ``by`` and stored in slices.
@@ -34,40 +41,19 @@ class SortedSlices:
         ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
         tags = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
         self._tagged = materialize(ordered.withColumns(tags))
+        self._rows_of_piece = Window.partitionBy("_slice", *by).orderBy("_row")
+        self._pieces_of_group = Window.partitionBy(*by).orderBy("_slice")
 
     @property
     def rows(self) -> DataFrame:
         """The stored rows, for readers that do not need their order."""
         return self._tagged.select(self._columns)
 
-    def _pieces(self, rows: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
-        """One row per group and slice, with each weight's sum before it, in it and in the group.
-
-        The windows here see at most one row per slice.
-        """
-        sums = [F.sum(weight).alias(f"{name}_within") for name, weight in weights.items()]
-        pieces = rows.groupBy(*self._by, "_slice").agg(F.min("_row").alias("_first"), *sums)
-        in_order = Window.partitionBy(*self._by).orderBy("_slice")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        figures = {"_pieces": F.count("*").over(group)}
-        for name in weights:
-            within = F.sum(f"{name}_within")
-            figures[f"{name}_before"] = F.coalesce(within.over(earlier), F.lit(0))
-            figures[f"{name}_total"] = within.over(group)
-        return pieces.withColumns(figures)
-
-    def _beside(self, rows: DataFrame, pieces: DataFrame) -> DataFrame:
-        """Every row with the figures of its piece, or with nulls if ``pieces`` lacks it."""
-        keys = {key: f"_piece_{key}" for key in (*self._by, "_slice")}
-        same_piece = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
-        return rows.join(pieces.withColumnsRenamed(keys), same_piece, "left")
-
     def ranks(self, name: str) -> DataFrame:
         """The rows with their rank from 1 in ``name`` and the group's size in ``<name>_total``."""
         if self._by:
             # The pieces are stored, so that they are broadcast only if there are few groups.
-            pieces = materialize(self._pieces(self._tagged, {name: F.lit(1)}))
+            pieces = materialize(self._summed_pieces(self._tagged, {name: F.lit(1)}))
             rows = self._beside(self._tagged, pieces)
             shift, size = F.col(f"{name}_before") - F.col("_first"), F.col(f"{name}_total")
         else:
@@ -76,49 +62,83 @@ class SortedSlices:
         figures = {name: F.col("_row") + shift + 1, f"{name}_total": size}
         return rows.select(*self._columns, *named(**figures))
 
-    def _overall_shift_and_size(self) -> tuple[Column, Column]:
-        """What turns ``_row`` into a rank from 0, and the number of rows, from one row per slice."""
-        slices = self._tagged.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()
-        shifts, seen = {}, 0
-        for number, first_row, rows in sorted(slices):
-            shifts[number] = seen - first_row
-            seen += rows
-        listed = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
-        return F.expr(f"array({listed})[_slice]"), F.lit(seen).cast("long")
-
     def running_sums(
         self, weights: Mapping[str, Column], needed: Column | None = None
     ) -> DataFrame:
         """The rows with the running sum of each non-null weight, and its ``<name>_total``.
 
-        ``needed`` spares work where only a few rows matter. It is a condition on the columns
-        ``<name>_before``, ``<name>_within`` and ``<name>_total`` of a group's piece of a slice;
-        the rows of a piece that fails it may be left out.
+        ``needed`` spares work where only a few rows matter. It is a condition on a piece's
+        ``<name>_before``, ``<name>_within`` and ``<name>_total``; the rows of a piece that fails it
+        may be left out.
         """
-        count = self._tagged.count()
-        slice_rows = max(FINE_SLICE_ROWS, math.ceil(count / MAX_FINE_SLICES))
-        is_split = count > slice_rows
-        rows, piece_key = self._tagged, self._by
+        rows, is_split = self._finely_sliced
         if is_split:
-            rows = rows.withColumn("_slice", F.expr(f"_row div {slice_rows}"))
-            piece_key = ["_slice", *self._by]
             # Only the first and last group of a slice can reach into another: two rows per slice.
-            spanning = self._pieces(rows, weights).where(F.col("_pieces") > 1)
+            spanning = self._summed_pieces(rows, weights).where(F.col("_pieces") > 1)
             spanning = spanning.withColumn("_needed", F.lit(True) if needed is None else needed)
             rows = self._beside(rows, F.broadcast(spanning)).where("_needed IS NOT FALSE")
-
-        in_order = Window.partitionBy(*piece_key).orderBy("_row")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        piece = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         figures = []
         for name, weight in weights.items():
-            running, whole = F.sum(weight).over(so_far), F.sum(weight).over(piece)
+            running = F.sum(weight).over(self._rows_of_piece.rowsBetween(*_SO_FAR))
+            whole = F.sum(weight).over(self._rows_of_piece.rowsBetween(*_ALL))
             if is_split:
                 running = running + F.coalesce(f"{name}_before", F.lit(0))
                 whole = F.coalesce(f"{name}_total", whole)
             figures += [running.alias(name), whole.alias(f"{name}_total")]
         return rows.select(*self._columns, *figures)
 
+    def greatest_before(self, mark: str, name: str) -> DataFrame:
+        """The rows with, as ``name``, the greatest ``mark`` among their group's earlier rows.
+
+        If the order and the mark both start with a time, this is a lag or an as-of join.
+        """
+        rows, is_split = self._finely_sliced
+        greatest = F.max(mark).over(self._rows_of_piece.rowsBetween(*_EARLIER))
+        if is_split:
+            inherited = F.max(F.max(mark)).over(self._pieces_of_group.rowsBetween(*_EARLIER))
+            pieces = rows.groupBy(*self._by, "_slice").agg(inherited.alias("_inherited"))
+            # Only the first group of a slice can inherit anything: one row per slice.
+            rows = self._beside(rows, F.broadcast(pieces.where(F.isnotnull("_inherited"))))
+            greatest = F.greatest(greatest, "_inherited")
+        return rows.select(*self._columns, greatest.alias(name))
+
+    @cached_property
+    def _finely_sliced(self) -> tuple[DataFrame, bool]:
+        """The rows with a finer ``_slice``, and whether they fill more than one."""
+        count, last_row = self._tagged.agg(F.count("*"), F.max("_row")).first()
+        slice_rows = max(FINE_SLICE_ROWS, math.ceil(count / MAX_FINE_SLICES))
+        rows = self._tagged.withColumn("_slice", F.expr(f"_row div {slice_rows}"))
+        return rows, count > 0 and last_row >= slice_rows
+
+    def _summed_pieces(self, rows: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
+        """One row per piece, with each weight's sum before it, in it and in its whole group."""
+        sums = [F.sum(weight).alias(f"{name}_within") for name, weight in weights.items()]
+        pieces = rows.groupBy(*self._by, "_slice").agg(F.min("_row").alias("_first"), *sums)
+        earlier = self._pieces_of_group.rowsBetween(*_EARLIER)
+        group = self._pieces_of_group.rowsBetween(*_ALL)
+        figures = {"_pieces": F.count("*").over(group)}
+        for name in weights:
+            within = F.sum(f"{name}_within")
+            figures[f"{name}_before"] = F.coalesce(within.over(earlier), F.lit(0))
+            figures[f"{name}_total"] = within.over(group)
+        return pieces.withColumns(figures)
+
+    def _beside(self, rows: DataFrame, pieces: DataFrame) -> DataFrame:
+        """Every row with the figures of its piece, or with nulls if ``pieces`` lacks it."""
+        keys = {key: f"_piece_{key}" for key in (*self._by, "_slice")}
+        same_piece = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
+        return rows.join(pieces.withColumnsRenamed(keys), same_piece, "left")
+
+    def _overall_shift_and_size(self) -> tuple[Column, Column]:
+        """What turns ``_row`` into a rank from 0, and the number of rows."""
+        one_row_per_slice = self._tagged.groupBy("_slice").agg(F.min("_row"), F.count("*"))
+        shifts, seen = {}, 0
+        for number, first_row, rows in sorted(one_row_per_slice.collect()):
+            shifts[number] = seen - first_row
+            seen += rows
+        listed = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
+        return F.expr(f"array({listed})[_slice]"), F.lit(seen).cast("long")
+
 
 def ordinal_rank(
     df: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()

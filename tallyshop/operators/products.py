@@ -122,9 +122,8 @@ def price_band_summary(sales: DataFrame) -> DataFrame:
     limits = whole_table(quartiles, low=F.max("q1"), premium=F.max(fences()["upper_bound"]))
     price = F.col("unit_price")
     band = F.when(price <= limits["low"], "low").when(price > limits["premium"], "premium")
-    banded = materialize(
-        offers.where(F.isnotnull("product_category")).withColumn("price_band", band.otherwise("mid"))
-    )
+    categorized = offers.where(F.isnotnull("product_category"))
+    banded = materialize(categorized.withColumn("price_band", band.otherwise("mid")))
 
     group = ["product_category", "price_band"]
     medians = Distribution(banded, "gross_margin", group, weight="items").quantiles({"median": 0.5})

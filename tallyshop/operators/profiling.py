@@ -5,7 +5,7 @@ NaN counts as missing, and empty text counts as a value.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from tallyshop.operators.frames import (
     top_k_per_group,
     with_every_label,
 )
-from tallyshop.operators.skew import repeat_rows
+from tallyshop.operators.skew import repeat_rows, with_group_figures
+from tallyshop.workspace import materialize
 
 _FLOATING_TYPES = (T.FloatType, T.DoubleType)
 _TIMESTAMP_TYPES = (T.TimestampNTZType, T.TimestampType)
@@ -37,7 +38,7 @@ def kind_of(data_type: T.DataType) -> str:
 
 def select_by_type(df: DataFrame, *kinds: str) -> DataFrame:
     """The columns whose ``kind_of`` is one of ``kinds``."""
-    return df.select([column(field.name) for field in df.schema if kind_of(field.dataType) in kinds])
+    return df.select([column(f.name) for f in df.schema if kind_of(f.dataType) in kinds])
 
 
 def present_value(field: T.StructField) -> Column:
@@ -141,7 +142,8 @@ def profile_report(df: DataFrame, filled: Iterable[str] = tuple(MISSING_LABELS))
     """The full profile of each column, where ``filled`` names those that cleaning will fill."""
     profile = distinct_profile(df).select("*", *_schema_columns(df), *_missing_columns())
     ranked = top_k(profile, len(df.columns), F.desc("missing_count"), "column_name")
-    after_fill = F.when(F.col("column_name").isin(list(filled)), 0).otherwise(F.col("missing_count"))
+    is_filled = F.col("column_name").isin(list(filled))
+    after_fill = F.when(is_filled, 0).otherwise(F.col("missing_count"))
     return ranked.select(
         "column_name",
         "column_no",
@@ -175,12 +177,26 @@ def top_values(df: DataFrame, k: int = 10) -> DataFrame:
     return best.select("column_name", "place", "value_text", "n")
 
 
+def _most_frequent() -> Column:
+    """An aggregate over ``value_counts``: the most frequent text, ties going to the smaller."""
+    return F.min(F.struct(-F.col("n"), "value_text"))["value_text"]
+
+
 def describe_categorical(df: DataFrame) -> DataFrame:
     """For each text column: its values, different values, and most frequent value."""
     texts = select_by_type(df, "text")
-    most_frequent = F.min(F.struct(-F.col("n"), "value_text"))["value_text"]
     figures = named(
-        n=F.sum("n"), distinct_values=F.count("*"), top_value=most_frequent, top_count=F.max("n")
+        n=F.sum("n"), distinct_values=F.count("*"), top_value=_most_frequent(), top_count=F.max("n")
     )
     summary = value_counts(texts).groupBy("column_name").agg(*figures)
     return with_every_label(summary, "column_name", texts.columns, ["n", "distinct_values"])
+
+
+def label_variants(df: DataFrame) -> DataFrame:
+    """Texts that differ only in case or outer spaces from a more frequent ``usual_text``."""
+    counts = value_counts(select_by_type(df, "text"))
+    spellings = materialize(counts.withColumn("label", F.lower(F.trim("value_text"))))
+    compared = with_group_figures(
+        spellings, ["column_name", "label"], usual_text=_most_frequent(), usual_n=F.max("n")
+    )
+    return compared.where(F.col("value_text") != F.col("usual_text")).drop("label")

@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double, ratio, total
+from tallyshop.functions.times import DAY, elapsed
 from tallyshop.operators.cleaning import MIN_ITEMS, min_volume, returned_from_status
 from tallyshop.operators.frames import named, top_k
 from tallyshop.operators.model import FLAG_TIMES
+from tallyshop.operators.quantiles import Distribution
 from tallyshop.operators.revenue import dated
 from tallyshop.operators.skew import with_group_figures
 from tallyshop.workspace import materialize
 
 
 def return_rate_columns() -> dict[str, Column]:
-    """``return_rate`` and ``return_rate_pct`` of rows with ``returned_items`` and ``total_items``."""
+    """The return rate, also in percent, of rows with ``returned_items`` and ``total_items``."""
     rate = ratio("returned_items", "total_items")
     return {"return_rate": rate, "return_rate_pct": 100 * rate}
 
@@ -76,6 +78,24 @@ def return_rate_by_brand(sales: DataFrame, k: int = 10) -> DataFrame:
     return brands.withColumn("return_rate_pct", 100 * F.col("return_rate"))
 
 
+def top_brand_return_trend(sales: DataFrame, k: int = 10) -> DataFrame:
+    """The yearly return rate of each of the ``top_brands``."""
+    years = dated(keep_top_brands(sales, k)).groupBy(
+        "product_brand", F.year("order_created_at").alias("order_year")
+    )
+    counts = years.agg(*named(total_items=F.count("*"), returned_items=F.sum("is_returned")))
+    return counts.withColumns(return_rate_columns())
+
+
+def return_delay_by_category(sales: DataFrame) -> DataFrame:
+    """Exact quantiles of the days from delivery to return, where the two are in that order."""
+    days = elapsed(F.col("item_delivered_at"), F.col("item_returned_at"), DAY)
+    timed = sales.where(F.isnotnull("product_category") & (days >= 0)).withColumn("days", days)
+    wanted = {"median_days": 0.5, "p90_days": 0.9, "max_days": 1}
+    delays = Distribution(timed, "days", ["product_category"]).quantiles(wanted)
+    return delays.withColumnRenamed("n", "timed_returns")
+
+
 def compare_return_flags(sales: DataFrame) -> DataFrame:
     """By month, how returns according to the status agree with returns according to the times."""
     flagged = returned_from_status(dated(sales).withColumnRenamed("is_returned", "has_return_time"))

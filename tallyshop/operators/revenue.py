@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshop.functions.labels import is_label
 from tallyshop.functions.numbers import as_double, ratio, total
 from tallyshop.functions.times import month_number
 from tallyshop.operators.audit import reconcile_counts
@@ -96,9 +97,8 @@ def growth_pct(value: str, by: Sequence[str] = ()) -> Column:
 
 def add_trend(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``revenue_ma3`` and ``mom_growth_pct``. Months without a row are skipped, not filled."""
-    return monthly.withColumns(
-        {"revenue_ma3": moving_average("revenue", 3, by), "mom_growth_pct": growth_pct("revenue", by)}
-    )
+    average, growth = moving_average("revenue", 3, by), growth_pct("revenue", by)
+    return monthly.withColumns({"revenue_ma3": average, "mom_growth_pct": growth})
 
 
 def monthly_totals(sales: DataFrame) -> DataFrame:
@@ -129,6 +129,29 @@ def mom_revenue_growth(months: DataFrame) -> DataFrame:
     return growth.where(F.isnotnull("previous_month")).drop("previous_month")
 
 
+def net_revenue_by_month(sales: DataFrame) -> DataFrame:
+    """Each month's catalogue revenue, split into cancelled, returned and kept, with kept margin.
+
+    A sale that is marked cancelled counts as that even if it has a return time.
+    """
+    is_cancelled = is_label(F.trim("status"), "cancelled")
+    is_returned = ~is_cancelled & (F.col("is_returned") == 1)
+    is_kept = ~is_cancelled & ~is_returned
+
+    def amount(condition: Column, name: str = "revenue") -> Column:
+        return as_double(total(F.when(condition, F.col(name))))
+
+    figures = named(
+        gross_revenue=as_double(total("revenue")),
+        cancelled_revenue=amount(is_cancelled),
+        returned_revenue=amount(is_returned),
+        net_revenue=amount(is_kept),
+        net_margin=amount(is_kept, "gross_margin"),
+        kept_share=ratio(amount(is_kept), total("revenue")),
+    )
+    return dated(sales).groupBy("order_month").agg(*figures)
+
+
 def _ranked_months(months: DataFrame, k: int, order: Column) -> DataFrame:
     ranked = top_k(months, k, order, "order_month")
     return ranked.select("place", "order_month", as_double("revenue").alias("revenue"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.operators.cleaning import (
@@ -32,8 +32,12 @@ _WHOLE_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(SALES_SCHEMA) - 1}}}\z"
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the ``verdict`` on each ``line_text``: ``header``, ``accepted`` or ``rejected``."""
     text = F.col("line_text")
-    verdict = F.when(text.startswith(HEADER_START), "header").when(text.rlike(_WHOLE_LINE), "accepted")
-    return lines.withColumn("verdict", verdict.otherwise("rejected"))
+    verdict = (
+        F.when(text.startswith(HEADER_START), "header")
+        .when(text.rlike(_WHOLE_LINE), "accepted")
+        .otherwise("rejected")
+    )
+    return lines.withColumn("verdict", verdict)
 
 
 def _with_verdict(lines: DataFrame, verdict: str) -> DataFrame:
@@ -78,7 +82,7 @@ def load_report(lines: DataFrame) -> DataFrame:
     parsed = parse_fields(split_fields(lines).withColumn("_text", F.struct(*names)))
     rows = repair_sales(parsed.withColumn("_read", F.struct(*names)))
 
-    def figures(name: str):
+    def figures(name: str) -> list[Column]:
         text, read = F.count(f"_text.{name}"), F.count(f"_read.{name}")
         is_changed = ~F.equal_null(name, f"_read.{name}") if name in repairable else F.lit(False)
         return named(

@@ -1,11 +1,11 @@
-"""One-pass estimates from mergeable summaries of bounded size, for when exact answers cost too much."""
+"""One-pass estimates from mergeable summaries of bounded size."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double
@@ -32,7 +32,7 @@ def approx_quantile_table(df: DataFrame, group: str, names: Sequence[str]) -> Da
     """
     inner = [percent / 100 for percent in PERCENTS[1:-1]]
 
-    def summary(name: str):
+    def summary(name: str) -> Column:
         value = as_double(column(name))
         middle = F.percentile_approx(value, inner, QUANTILE_ACCURACY)
         estimates = F.concat(F.array(F.min(value)), middle, F.array(F.max(value)))
@@ -72,13 +72,11 @@ def buyer_summaries(sales: DataFrame) -> DataFrame:
 
 
 def rolling_buyers(summaries: DataFrame, spans: Sequence[int] = (1, 3, 12)) -> DataFrame:
-    """Estimated different buyers in the calendar months that end with each ``buyer_summaries`` row."""
+    """Estimated different buyers in the spans of calendar months that end with each summary."""
     age = F.col("age")
     reach = summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
-    estimates = {
-        f"buyers_{span}m": F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("buyers"))))
-        for span in spans
-    }
+    merged = {span: F.hll_union_agg(F.when(age < span, F.col("buyers"))) for span in spans}
+    estimates = {f"buyers_{span}m": F.hll_sketch_estimate(merged[span]) for span in spans}
     return (
         reach.groupBy("product_category", F.add_months("order_month", age).alias("order_month"))
         .agg(*named(total_items=F.sum(F.when(age == 0, F.col("total_items"))), **estimates))

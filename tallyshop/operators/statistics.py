@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,7 +60,7 @@ def beside_column_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(figures), "column_name")
 
 
-def _regrouped(values: Distribution, figures: DataFrame):
+def _regrouped(values: Distribution, figures: DataFrame) -> GroupedData:
     """The counted values grouped by column, with that column's ``figures`` in reach."""
     return beside_column_figures(values.counts, figures).groupBy(figures.columns)
 

@@ -13,37 +13,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshop.functions.times import HOUR, MICROSECOND, epoch_micros, time_slot
-from tallyshop.workspace import materialize
+from tallyshop.functions.times import MICROSECOND, epoch_micros, time_slot
 
 # A slot of a sliding count is this many spans long, so that few rows are copied to the next slot.
 SPANS_PER_SLOT = 10
 
 
-def carry_forward(
-    df: DataFrame, key: str, time: str, tiebreak: str, mark: str, name: str, slot: timedelta = HOUR
-) -> DataFrame:
-    """Add as ``name`` the greatest ``mark`` among the key's earlier rows, null marks aside.
-
-    Rows are ordered by ``time`` and ``tiebreak``; keys and times must not be null. If the mark
-    starts with the time, the greatest is the latest, which gives a lag or an as-of join.
-    """
-    within = Window.partitionBy(key, "_slot").orderBy(time, tiebreak)
-    across = Window.partitionBy(key).orderBy("_slot")
-    earlier = (Window.unboundedPreceding, -1)
-
-    rows = materialize(df).withColumns({"_slot": time_slot(F.col(time), slot), "_mark": F.col(mark)})
-    slots = rows.groupBy(key, "_slot").agg(F.max("_mark").alias("_mark"))
-    # Each slot gets an opening row with the mark that it inherits. It has no time and sorts first.
-    openings = slots.withColumn("_mark", F.max("_mark").over(across.rowsBetween(*earlier)))
-    return (
-        rows.unionByName(openings.where(F.isnotnull("_mark")), allowMissingColumns=True)
-        .withColumn(name, F.max("_mark").over(within.rowsBetween(*earlier)))
-        .where(F.isnotnull(time))
-        .drop("_slot", "_mark")
-    )
-
-
 def sliding_sum(
     df: DataFrame, key: str, time: str, weight: str, span: timedelta, name: str
 ) -> DataFrame:

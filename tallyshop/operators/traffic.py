@@ -17,8 +17,9 @@ from tallyshop.functions.times import month_start
 from tallyshop.operators.customers import order_totals
 from tallyshop.operators.frames import named, stack_reports
 from tallyshop.operators.graph import connected_components
+from tallyshop.operators.ordering import SortedSlices
 from tallyshop.operators.skew import lookup, with_group_figures
-from tallyshop.operators.timeline import carry_forward, sliding_sum
+from tallyshop.operators.timeline import sliding_sum
 from tallyshop.workspace import materialize
 
 
@@ -104,6 +105,7 @@ def anonymous_event_causes(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
     logged_out = events.where(F.isnull("user_id")).withColumn("events", F.lit(1))
+    logged_out = lookup(logged_out, member_devices, "device_id", "left")
     device_cause = (
         F.when(F.isnull("device_id"), "no_device")
         .when(F.isnull("has_members"), "never_registered")
@@ -113,7 +115,7 @@ def anonymous_event_causes(events: DataFrame, users: DataFrame) -> DataFrame:
     explained = stack_reports(
         [
             logins.where(F.isnull("is_member")).withColumn("cause", F.lit("unknown_account")),
-            lookup(logged_out, member_devices, "device_id", "left").withColumn("cause", device_cause),
+            logged_out.withColumn("cause", device_cause),
         ]
     )
     figures = named(n_events=F.sum("events"), devices=F.count_distinct("device_id"))
@@ -145,16 +147,18 @@ def order_attribution(
     sales: DataFrame, events: DataFrame, lookback: timedelta = timedelta(days=30)
 ) -> DataFrame:
     """Each order with the buyer's last event that has a channel and lies within ``lookback``."""
-    touches = (
-        events.dropna(subset=["user_id", "created_at", "traffic_source"])
-        .groupBy("user_id", F.col("created_at").alias("at"))
-        .agg(F.max(F.struct("created_at", "id", "traffic_source")).alias("touch"))
+    touches = events.dropna(subset=["user_id", "created_at", "traffic_source"]).select(
+        "user_id",
+        F.col("created_at").alias("at"),
+        F.struct("created_at", "id", "traffic_source").alias("touch"),
+        F.spark_partition_id().alias("input_split"),
     )
-    orders = materialize(order_totals(sales)).withColumnRenamed("order_created_at", "at")
-    # Events have no order id and so sort before an order of the same instant.
-    timeline = stack_reports([orders.where(F.isnotnull("at")), touches])
-    timeline = carry_forward(timeline, "user_id", "at", "order_id", mark="touch", name="last_touch")
-    credited = stack_reports([timeline.where(F.isnotnull("order_id")), orders.where(F.isnull("at"))])
+    orders = order_totals(sales).withColumnRenamed("order_created_at", "at")
+    # Nulls sort first: an undated order before all events, and an event before an order of the same
+    # instant. The input split spreads the copies of one event.
+    order = ["at", "order_id", "input_split"]
+    timeline = SortedSlices(stack_reports([orders, touches]), order, by=["user_id"])
+    credited = timeline.greatest_before("touch", "last_touch").where(F.isnotnull("order_id"))
     last = F.col("last_touch")
     winner = F.when(last["created_at"] >= F.col("at") - lookback, last)
     return credited.select(
@@ -169,7 +173,8 @@ def order_attribution(
 
 def identity_groups(events: DataFrame, users: DataFrame) -> DataFrame:
     """Every device with the group of devices and users that chains of logins tie it to."""
-    seen = materialize(events.where(F.isnotnull("device_id")).select("device_id", "user_id").distinct())
+    on_devices = events.where(F.isnotnull("device_id"))
+    seen = materialize(on_devices.select("device_id", "user_id").distinct())
     logins = materialize(lookup(seen, accounts(users).toDF("user_id"), "user_id"))
     # Tying each device of a user to that user's first one connects them without listing pairs.
     ties = with_group_figures(logins, ["user_id"], first_device=F.min("device_id"))

@@ -1,4 +1,4 @@
-"""Ready-made jobs. Each takes a session and the folder of the shop's tables, and returns a DataFrame.
+"""Ready-made jobs. Each takes a session and the folder of the shop's tables and gives a DataFrame.
 
 A job that writes also takes ``output_dir``; without one it writes to a new folder under
 ``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states in plain DuckDB SQL what its

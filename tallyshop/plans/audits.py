@@ -66,3 +66,9 @@ def sales_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order items that the sales view loses or repeats, each with the reason."""
     shop = Shop(spark, data_dir)
     return audit.join_losses(shop.items, shop.orders, shop.products, shop.users)
+
+
+def item_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items whose buyer, month or status is not their order's, or whose unit sold twice."""
+    shop = Shop(spark, data_dir)
+    return audit.item_conflicts(shop.items, shop.orders)

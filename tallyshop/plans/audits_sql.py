@@ -15,7 +15,8 @@ DUPLICATE_KEYS = " UNION ALL ".join(
 _ORPHANS = {
     link: f"""
     FROM {link.child} child
-    ANTI JOIN {link.parent} parent ON child.{link.column} = parent.{RAW_SCHEMAS[link.parent].names[0]}
+    ANTI JOIN {link.parent} parent
+      ON child.{link.column} = parent.{RAW_SCHEMAS[link.parent].names[0]}
     """
     for link in FOREIGN_KEYS
 }
@@ -97,3 +98,14 @@ SELECT id AS order_item_id, item_rows, fact_rows, view_rows,
 FROM counted
 WHERE view_rows <> 1
 """
+
+ITEM_ORDER_CONFLICTS = """
+SELECT DISTINCT id AS order_item_id,
+       (item.user_id <> header.user_id) IS TRUE AS other_user,
+       (date_diff('month', item.created_at, header.created_at) <> 0) IS TRUE AS other_month,
+       (lower(item.status) <> lower(header.status)) IS TRUE AS other_status,
+       inventory_item_id IS NOT NULL AND min(id) OVER unit < max(id) OVER unit AS shared_unit
+FROM order_items item LEFT JOIN shop_orders header USING (order_id)
+WINDOW unit AS (PARTITION BY inventory_item_id)
+QUALIFY other_user OR other_month OR other_status OR shared_unit
+"""

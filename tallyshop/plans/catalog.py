@@ -1,9 +1,10 @@
-"""All ready-made jobs by name, for the command line."""
+"""All ready-made jobs and tools by name, for the command line."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,7 @@ from tallyshop.plans import (
     revenue,
     statistics,
     streams,
+    tools,
     traffic,
 )
 
@@ -47,11 +49,17 @@ MODULES = (
     predictions,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+JOBS = _public_functions(*MODULES)
+TOOLS = _public_functions(tools)

@@ -12,12 +12,13 @@ from tallyshop.workspace import materialize, output_folder
 
 def sales_csv_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse and repair raw sales CSV lines, store the clean sales and quarantine the bad lines."""
+    folder = output_folder(spark, output_dir, "sales_csv")
     lines = sales_csv.classify_lines(Shop(spark, data_dir).csv_lines)
     outputs = {
         "clean_sales": sales_csv.clean_lines(lines).drop("file_name"),
         "rejected_lines": sales_csv.rejected_lines(lines),
     }
-    return store_tables(spark, outputs, output_folder(spark, output_dir, "sales_csv"))["clean_sales"]
+    return store_tables(spark, outputs, folder)["clean_sales"]
 
 
 def sales_csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ _READERS = {
         END""",
 }
 
+_CELL_TEXT = """nullif(if(CELL LIKE '"%', replace(CELL[2:-2], '""', '"'), CELL), '')"""
 _UNQUOTED = ", ".join(
-    f"""nullif(if(cells[{n}] LIKE '"%', replace(cells[{n}][2:-2], '""', '"'), cells[{n}]), '') {name}"""
+    f"{_CELL_TEXT.replace('CELL', f'cells[{n}]')} AS {name}"
     for n, name in enumerate(SALES_SCHEMA.names, start=1)
 )
 _PARSED = ", ".join(

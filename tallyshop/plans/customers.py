@@ -52,6 +52,11 @@ def reactivation_targets(
     return read_csv(spark, export_csv(targets, folder, "reactivation_targets"), targets.schema)
 
 
+def order_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median order value by month: whether growth comes from more orders or larger."""
+    return customers.order_value_by_month(Shop(spark, data_dir).sales)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month's first-time buyers, how many buy again in each later month."""
     return customers.cohort_retention(Shop(spark, data_dir).clean_sales)

@@ -96,6 +96,17 @@ SELECT user_id, (SELECT any_value(email) FROM shop_users WHERE id = user_id) AS
 FROM ({scored_customers("sales")}) scored WHERE rfm_code IN ('144', '134')
 """
 
+ORDER_VALUE_BY_MONTH = f"""
+WITH {SALES},
+placed AS (
+    SELECT order_month, sum(amount)::DOUBLE AS worth
+    FROM sales WHERE order_month IS NOT NULL GROUP BY order_month, order_id
+)
+SELECT order_month, count(*) AS orders, avg(worth) AS mean_value, median(worth) AS median_value,
+       quantile_cont(worth, 0.9) AS p90_value
+FROM placed GROUP BY order_month
+"""
+
 COHORT_RETENTION = f"""
 WITH {SALES},
 placed AS (

@@ -11,7 +11,8 @@ timed AS (
         NULL
     ) AS delivery_hours
     FROM sales
-    WHERE order_month IS NOT NULL AND distribution_center_id IN (SELECT id FROM distribution_centers)
+    WHERE order_month IS NOT NULL
+      AND distribution_center_id IN (SELECT id FROM distribution_centers)
 )
 SELECT distribution_center_id, order_month, count(*) AS total_items,
        count(item_shipped_at) AS shipped_items, count(item_delivered_at) AS delivered_items,

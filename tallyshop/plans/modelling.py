@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tallyshop.operators import audit, model
+from tallyshop.operators import model
+from tallyshop.operators.frames import one_row
 from tallyshop.shop import Shop
 from tallyshop.sources.csv_files import export_csv, read_csv
 from tallyshop.sources.schemas import SALES_SCHEMA
 from tallyshop.sources.tables import store_table
 from tallyshop.workspace import concurrently, output_folder
 
-EXPORTED_TABLES = ("fact_order_items", "sales_view")
+# Each exported table with the column that reports its rows, which are counted as they are written.
+EXPORTED_TABLES = {"fact_order_items": "n_fact", "sales_view": "n_sales_view"}
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +40,15 @@ def star_schema_build(
     Returns the sales view as read back from its export.
     """
     folder = output_folder(spark, output_dir, "star_schema")
-    shop = Shop(spark, data_dir)
-    tables = shop.star_schema
+    tables = Shop(spark, data_dir).star_schema
     model.register_views(tables)
-    paths = concurrently(spark, lambda name: export_csv(tables[name], folder, name), EXPORTED_TABLES)
-    store_table(audit.reconcile_counts(shop.fact, shop.sales_view), folder, "reconciliation")
-    return read_csv(spark, paths["sales_view"], SALES_SCHEMA)
+
+    def export(name: str) -> int:
+        written = Observation()
+        export_csv(tables[name].observe(written, F.count("*").alias("rows")), folder, name)
+        return written.get["rows"]
+
+    rows = concurrently(spark, export, EXPORTED_TABLES)
+    counts = [F.lit(rows[name]).cast("long").alias(EXPORTED_TABLES[name]) for name in rows]
+    store_table(one_row(spark).select(counts), folder, "reconciliation")
+    return read_csv(spark, f"{folder}/sales_view", SALES_SCHEMA)

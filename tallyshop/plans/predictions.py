@@ -24,7 +24,7 @@ CUTOFF = date(2024, 7, 1)
 def customer_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn three customer groups from recency, frequency and spend; store their means and sizes."""
+    """Learn three customer groups from recency, frequency and spend, and store their means."""
     members, clusters = cluster_customers(Shop(spark, data_dir).sales)
     store_table(clusters, output_folder(spark, output_dir, "clusters"), "cluster_means")
     return members
@@ -35,7 +35,7 @@ def return_prediction(
 ) -> DataFrame:
     """Score the return risk of later delivered items; store the model, scores and their quality."""
     folder = output_folder(spark, output_dir, "return_risk")
-    scored = predict_returns(Shop(spark, data_dir).sales, cutoff, f"{folder}/return_model")
+    scored = predict_returns(Shop(spark, data_dir).sales, cutoff, folder)
     scored = store_table(scored, folder, "return_scores")
     scores = {"model": F.col("return_probability"), "baseline": F.col("baseline_probability")}
     store_table(ranking_quality(scored, "is_returned", scores), folder, "return_quality")
@@ -47,7 +47,7 @@ def churn_prediction(
 ) -> DataFrame:
     """Score each customer's risk of not buying again; store the model, scores and their quality."""
     folder = output_folder(spark, output_dir, "churn")
-    scored = predict_churn(Shop(spark, data_dir).sales, cutoff, f"{folder}/churn_model")
+    scored = predict_churn(Shop(spark, data_dir).sales, cutoff, folder)
     scored = store_table(scored, folder, "churn_scores")
     scores = {"model": F.col("churn_probability"), "baseline": F.col("idle_days")}
     store_table(ranking_quality(scored, "churned", scores), folder, "churn_quality")
@@ -59,7 +59,7 @@ def customer_future_value(
 ) -> DataFrame:
     """Predict each customer's revenue in the 180 days from the cutoff, and store the model."""
     folder = output_folder(spark, output_dir, "customer_value")
-    return predict_value(Shop(spark, data_dir).sales, cutoff, f"{folder}/value_model")
+    return predict_value(Shop(spark, data_dir).sales, cutoff, folder)
 
 
 def revenue_forecast(

@@ -31,7 +31,7 @@ def sales_profile_report(
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and number of values of each sales column, from one pass without a distinct count."""
+    """The type and number of values of each sales column, from a single cheap pass."""
     return profiling.table_overview(Shop(spark, data_dir).sales_view)
 
 
@@ -62,3 +62,8 @@ def top_values(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, different values and most frequent value of each text column of the sales view."""
     return profiling.describe_categorical(Shop(spark, data_dir).sales_view)
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split one brand, category, city or status in two, with the usual one."""
+    return profiling.label_variants(Shop(spark, data_dir).sales_view)

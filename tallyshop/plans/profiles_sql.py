@@ -37,7 +37,10 @@ SELECT column_name, missing_after_fill AS missing_count,
 FROM ({_COLUMN_FACTS})
 """
 
-DUPLICATE_ROWS = f"WITH {SALES} SELECT * FROM sales_view EXCEPT ALL SELECT DISTINCT * FROM sales_view"
+DUPLICATE_ROWS = f"""
+WITH {SALES}
+SELECT * FROM sales_view EXCEPT ALL SELECT DISTINCT * FROM sales_view
+"""
 
 SALES_PROFILE_REPORT = f"""
 WITH {SALES}
@@ -80,3 +83,10 @@ DESCRIBE_CATEGORICAL = f"WITH {SALES}" + " UNION ALL ".join(
     """
     for name in _TEXT_COLUMNS
 )
+
+LABEL_VARIANTS = f"""
+SELECT *, first(value_text) OVER label AS usual_text, first(n) OVER label AS usual_n
+FROM ({VALUE_COUNTS}) WHERE column_name IN {tuple(_TEXT_COLUMNS)}
+WINDOW label AS (PARTITION BY column_name, lower(trim(value_text, ' ')) ORDER BY n DESC, value_text)
+QUALIFY value_text <> usual_text
+"""

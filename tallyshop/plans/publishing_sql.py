@@ -112,7 +112,8 @@ _RANKINGS = " UNION ALL BY NAME ".join(
 
 DASHBOARD_LEADERBOARDS = f"""
 WITH {SALES}, {PUBLISHED_MARTS}
-SELECT board, place, label, repaired AS return_rate_pct, coalesce(revenue, total_revenue) AS revenue,
+SELECT board, place, label, repaired AS return_rate_pct,
+       coalesce(revenue, total_revenue) AS revenue,
        total_items, customers, avg_frequency, avg_recency
 FROM ({_RANKINGS})
 """

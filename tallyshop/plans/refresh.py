@@ -78,7 +78,8 @@ class Refresh:
         def measured(output: DataFrame, stage: int) -> DataFrame:
             output = output.withColumnRenamed("total_revenue", "revenue")
             revenue = as_double(F.sum("revenue") if "revenue" in output.columns else F.lit(None))
-            return output.agg(*named(stage_no=F.lit(stage), row_count=F.count("*"), revenue=revenue))
+            totals = named(stage_no=F.lit(stage), row_count=F.count("*"), revenue=revenue)
+            return output.agg(*totals)
 
         figures = {
             name: measured(output, stage)

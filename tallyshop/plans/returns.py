@@ -37,6 +37,16 @@ def return_rate_by_brand(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return returns.return_rate_by_brand(Shop(spark, data_dir).clean_sales, k)
 
 
+def top_brand_return_trend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The yearly return rate of the best-selling brands, to tell a bad year from a bad brand."""
+    return returns.top_brand_return_trend(Shop(spark, data_dir).clean_sales, k)
+
+
+def return_delay_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after delivery returns come, and so how long a month's return rate keeps rising."""
+    return returns.return_delay_by_category(Shop(spark, data_dir).sales)
+
+
 def returned_from_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month, how well the status can stand in for a missing return flag."""
     return returns.compare_return_flags(Shop(spark, data_dir).clean_sales)

@@ -27,6 +27,26 @@ RETURN_RATE_BY_CATEGORY = f"WITH {SALES} {CATEGORY_RETURNS_OF_SALES}"
 
 RETURN_RATE_BY_BRAND = f"WITH {SALES} {BRAND_RETURNS_OF_SALES}"
 
+TOP_BRAND_RETURN_TREND = f"""
+WITH {SALES}
+SELECT product_brand, year(order_month)::INT AS order_year, count(*) AS total_items,
+       count(item_returned_at) AS returned_items, avg(is_returned) AS return_rate,
+       100 * return_rate AS return_rate_pct
+FROM sales SEMI JOIN ({BRAND_RETURNS_OF_SALES}) USING (product_brand)
+WHERE order_month IS NOT NULL GROUP BY product_brand, order_year
+"""
+
+RETURN_DELAY_BY_CATEGORY = f"""
+WITH {SALES},
+timed AS (
+    SELECT *, (epoch_us(item_returned_at) - epoch_us(item_delivered_at)) / 864e8 AS delay
+    FROM sales WHERE item_delivered_at <= item_returned_at AND product_category IS NOT NULL
+)
+SELECT product_category, count(*) AS timed_returns, median(delay) AS median_days,
+       quantile_cont(delay, 0.9) AS p90_days, max(delay) AS max_days
+FROM timed GROUP BY product_category
+"""
+
 FLAG_RATES = f"""
 WITH {SALES}
 SELECT count(*) AS total_items, avg(is_shipped) AS shipped_rate,

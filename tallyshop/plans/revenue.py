@@ -19,6 +19,11 @@ def mom_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.mom_revenue_growth(revenue.monthly_totals(Shop(spark, data_dir).clean_sales))
 
 
+def net_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue and margin is left after cancellations and returns."""
+    return revenue.net_revenue_by_month(Shop(spark, data_dir).clean_sales)
+
+
 def peak_and_low_months(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The months with the highest revenue and those with the lowest."""
     months = revenue.monthly_totals(Shop(spark, data_dir).clean_sales)

@@ -27,6 +27,22 @@ REVENUE_BY_MONTH = f"WITH {SALES} {MONTHLY_REVENUE_OF_SALES}"
 
 MOM_REVENUE_GROWTH = f"WITH {SALES} {GROWTH_OF_SALES}"
 
+NET_REVENUE_BY_MONTH = f"""
+WITH {SALES},
+fated AS (
+    SELECT *, CASE WHEN trim(status, ' ') = 'cancelled' THEN 'cancelled'
+                   WHEN is_returned = 1 THEN 'returned' ELSE 'kept' END AS fate
+    FROM sales WHERE order_month IS NOT NULL
+)
+SELECT order_month, sum(amount)::DOUBLE AS gross_revenue,
+       sum(if(fate = 'cancelled', amount, 0))::DOUBLE AS cancelled_revenue,
+       sum(if(fate = 'returned', amount, 0))::DOUBLE AS returned_revenue,
+       sum(if(fate = 'kept', amount, 0))::DOUBLE AS net_revenue,
+       coalesce(sum(gross_margin) FILTER (fate = 'kept'), 0)::DOUBLE AS net_margin,
+       net_revenue / nullif(gross_revenue, 0) AS kept_share
+FROM fated GROUP BY order_month
+"""
+
 PEAK_AND_LOW_MONTHS = " UNION ALL ".join(
     f"""
     SELECT '{kind}' AS kind,

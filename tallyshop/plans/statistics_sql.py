@@ -36,7 +36,9 @@ def _ranges(cells: str) -> str:
 
 
 _BIN_OF_X = "least(floor(bins * (x - lo) / (hi - lo)), bins - 1)"
-_EDGES = "lo + bin_no * (hi - lo) / bins AS bin_start, lo + (bin_no + 1) * (hi - lo) / bins AS bin_end"
+_EDGES = """
+lo + bin_no * (hi - lo) / bins AS bin_start, lo + (bin_no + 1) * (hi - lo) / bins AS bin_end
+"""
 
 
 def _all_bins(cells: str) -> str:
@@ -58,7 +60,10 @@ quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.
 max(x) AS max_value
 """
 
-DESCRIBE_NUMERIC = f"WITH {_cells(_NUMBERS)} SELECT column_name, {SUMMARY_OF_X} FROM cells GROUP BY 1"
+DESCRIBE_NUMERIC = f"""
+WITH {_cells(_NUMBERS)}
+SELECT column_name, {SUMMARY_OF_X} FROM cells GROUP BY column_name
+"""
 
 QUANTILE_TABLE = f"""
 WITH {_cells(MONEY_COLUMNS)}

@@ -58,7 +58,8 @@ FROM bursts GROUP BY device_id HAVING peak_events >= 20
 ORDER_ATTRIBUTION = f"""
 WITH {SALES},
 placed AS (
-    SELECT order_id, user_id, order_created_at, sum(amount)::DOUBLE AS revenue FROM sales GROUP BY ALL
+    SELECT order_id, user_id, order_created_at, sum(amount)::DOUBLE AS revenue
+    FROM sales GROUP BY ALL
 )
 SELECT order_id, placed.user_id, revenue, id AS event_id, created_at AS event_at, traffic_source
 FROM placed

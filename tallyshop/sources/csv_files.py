@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyshop.sources.folders import Folder
 from tallyshop.sources.schemas import SALES_TEXT_SCHEMA
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -47,9 +48,9 @@ def export_csv(df: DataFrame, folder: str, name: str) -> str:
         for field in df.schema
         if isinstance(field.dataType, T.DecimalType)
     }
-    path = f"{folder.rstrip('/')}/{name}"
+    path = Folder(df.sparkSession, folder).make_room(name)
     writer = csv_writer(df.withColumns(without_exponents))
-    writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).mode("overwrite").save(path)
+    writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).save(path)
     return path
 
 

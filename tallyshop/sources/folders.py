@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The subfolder that keeps outputs which a later run has replaced.
+ARCHIVE = "_replaced"
+
 
 class Folder:
     """A folder on the file system that its path names. It need not exist yet."""
@@ -23,10 +26,14 @@ class Folder:
         return self._to_path(self._location, name)
 
     def _new_child(self, label: str) -> Folder:
-        child = Folder(self.spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
+        child = Folder(self.spark, self.unused_path(label))
         child.create()
         return child
 
+    def unused_path(self, label: str) -> str:
+        """A path in this folder that nothing has yet."""
+        return f"{self.path}/{label}-{uuid.uuid4().hex}"
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._location)
@@ -66,13 +73,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all. The name must be free."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._entry(draft), False)
+        draft = self.unused_path("_draft")
+        stream = self._files.create(self._to_path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move_in(f"{self.path}/{draft}", name)
+        self.move_in(draft, name)
 
     def move_in(self, source: str, name: str) -> None:
         """Move a file or folder of the same file system here in one step. The name must be free."""
@@ -80,11 +87,13 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._to_path(source), target):
             raise FileExistsError(f"Cannot move {source} to {self.path}/{name}.")
 
-    def publish(self, source: str, name: str) -> None:
-        """Move a finished file here as the current edition of ``name``."""
-        jvm = self.spark._jvm
-        rename_option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
-        options[0] = rename_option.OVERWRITE
-        file_util = getattr(jvm, "org.apache.hadoop.fs.FileUtil")
-        file_util.rename(self._files, self._to_path(source), self._entry(name), options)
+    def make_room(self, name: str) -> str:
+        """The path for a new edition of the output ``name``.
+
+        An earlier edition is kept in the ``ARCHIVE``. So a rerun replaces an output without ever
+        deleting anything in a folder that the caller named, and a failed rerun destroys nothing.
+        """
+        path = f"{self.path}/{name}"
+        if self._files.exists(self._entry(name)):
+            Folder(self.spark, f"{self.path}/{ARCHIVE}")._new_child(name).move_in(path, name)
+        return path

@@ -91,21 +91,23 @@ LAYOUTS = {
 }
 
 
+def _printed(name: str, places: int) -> Column:
+    """The column with fixed decimals. Adding zero turns a rounded -0.0 into a plain zero."""
+    return F.when(F.isnotnull(name), F.format_string(f"%.{places}f", F.col(name) + 0.0))
+
+
 def write_mart(mart: DataFrame, folder: str, name: str) -> None:
     """Order, round and publish one mart. Readers never see a half-written file."""
     layout = LAYOUTS[name]
     ordered = mart.select(layout.schema.names).repartition(1).sortWithinPartitions(layout.order)
     rounded = round_for_bi(ordered, {c: ROUNDED_PLACES.get(c, 2) for c in layout.fractions})
-    pattern = f"%.{layout.printed_places}f"
-    # Adding zero turns a negative zero, left by rounding a tiny loss, into a plain one.
-    printed = rounded.withColumns(
-        {c: F.when(F.isnotnull(c), F.format_string(pattern, F.col(c) + 0.0)) for c in layout.fractions}
-    )
+    printed = rounded.withColumns({c: _printed(c, layout.printed_places) for c in layout.fractions})
     target = Folder(mart.sparkSession, folder)
     with target.staging() as staging:
         csv_writer(printed).option("maxRecordsPerFile", 0).mode("append").save(staging.path)
         [part] = [entry for entry in staging.names() if entry.startswith("part-")]
-        target.publish(f"{staging.path}/{part}", f"{name}.csv")
+        target.make_room(f"{name}.csv")
+        target.move_in(f"{staging.path}/{part}", f"{name}.csv")
 
 
 def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], folder: str) -> None:

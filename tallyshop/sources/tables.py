@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyshop.sources.folders import Folder
 from tallyshop.sources.schemas import SCHEMAS
 from tallyshop.workspace import concurrently
 
@@ -22,8 +23,8 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``df`` as the current edition of the table ``name``, and return the stored rows."""
-    path = table_path(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    path = Folder(df.sparkSession, folder).make_room(f"{name}.parquet")
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

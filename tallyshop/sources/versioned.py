@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyshop.operators.frames import stack_reports
+from tallyshop.operators.frames import one_row, stack_reports
 from tallyshop.sources.folders import Folder
 
 # The batch that loads a table's starting rows. Streams number their own batches from 0.
@@ -71,7 +71,7 @@ class VersionedTable:
     def _scan(self, folders: Iterable[str], schema: T.StructType) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
-            return self.spark.range(1).where(F.lit(False)).select().to(schema)
+            return one_row(self.spark).where(F.lit(False)).to(schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
@@ -90,8 +90,8 @@ class AppendTable(VersionedTable):
         return self._scan([self.parts()[str(batch)]], self.schema)
 
 
-class SummaryTable(VersionedTable):
-    """A table so small that every batch writes it anew."""
+class SnapshotTable(VersionedTable):
+    """A table that every batch writes anew, which suits summaries and queues."""
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the table's whole content, unless the batch is committed."""

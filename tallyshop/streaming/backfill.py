@@ -21,7 +21,8 @@ class _Feed:
         if "_SUCCESS" not in self._backlog.names():
             table = scan_table(job.spark, job.shop.folder, name)
             dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-            dealt.write.partitionBy("delivery").mode("overwrite").parquet(self._backlog.path)
+            path = Folder(job.spark, f"{job.folder}/backlog").make_room(name)
+            dealt.write.partitionBy("delivery").parquet(path)
         self._inbox.create()
         self.stream = table_stream(job.spark, self._inbox.path, name)
 

@@ -23,6 +23,7 @@ from tallyshop.sources.schemas import (
 from tallyshop.sources.versioned import AppendTable, KeyedTable
 from tallyshop.streaming.job import StreamJob, add_up
 
+_LINE_SCHEMA = SCHEMAS["sales_csv_lines"]
 _CLEAN_SCHEMA = T.StructType(
     [*schema_of(line_id=ID, file_name=TEXT), *SALES_SCHEMA, *schema_of(order_month=DATE)]
 )
@@ -45,7 +46,7 @@ class CsvIngest(StreamJob):
     def __init__(self, shop: Shop, folder: str):
         super().__init__(shop, folder)
         self.clean = AppendTable(self.spark, f"{folder}/clean_sales", _CLEAN_SCHEMA)
-        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", SCHEMAS["sales_csv_lines"])
+        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", _LINE_SCHEMA)
         self.ledger = KeyedTable(self.spark, f"{folder}/ledger", _LEDGER_SCHEMA, ["file_name"])
 
     def prepare(self, lines: DataFrame) -> DataFrame:

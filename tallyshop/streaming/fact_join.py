@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyshop.operators import model
 from tallyshop.operators.frames import stack_reports
 from tallyshop.shop import Shop
 from tallyshop.sources.schemas import FACT_SCHEMA, schema_of
-from tallyshop.sources.versioned import AppendTable, SummaryTable
+from tallyshop.sources.versioned import AppendTable, SnapshotTable
 from tallyshop.streaming.job import StreamJob, remembered
 
 
-def _fact_columns(*names: str):
+def _fact_columns(*names: str) -> T.StructType:
     return schema_of(**{name: FACT_SCHEMA[name].dataType for name in names})
 
 
@@ -45,16 +46,17 @@ class FactJoin(StreamJob):
     def __init__(self, shop: Shop, folder: str):
         super().__init__(shop, folder)
         self.fact = AppendTable(self.spark, f"{folder}/fact_order_items", _STREAMED_FACT_SCHEMA)
-        self.waiting = SummaryTable(self.spark, f"{folder}/waiting_items", _WAITING_SCHEMA)
+        self.waiting = SnapshotTable(self.spark, f"{folder}/waiting_items", _WAITING_SCHEMA)
 
     def prepare(self, orders: DataFrame, items: DataFrame) -> DataFrame:
         header = F.struct("user_id", "order_created_at", "order_status").alias("header")
         line_and_request = F.explode(F.array(F.struct(*_LINE_COLUMNS), F.lit(None))).alias("line")
-        lines = model.fulfilment_flags(model.order_lines(items))
+        usable = items.dropna(subset=["order_id", "product_id"])
+        lines = model.fulfilment_flags(model.order_lines(usable))
         arrivals = stack_reports(
             [
                 model.order_headers(orders).select("order_id", header),
-                lines.dropna(subset=["order_id", "product_id"]).select("order_id", line_and_request),
+                lines.select("order_id", line_and_request),
             ]
         )
         return remembered(arrivals, ["order_id", "line"], F.max("header").alias("header"))
@@ -63,7 +65,8 @@ class FactJoin(StreamJob):
         headers = rows.where(F.isnotnull("header")).select("order_id", "header.*")
         arrived = rows.where(F.isnotnull("line") & F.col("is_new")).select("order_id", "line.*")
         lines = self.waiting.read(before=batch).unionByName(arrived)
-        sold = lines.join(headers, "order_id").join(model.dim_products(self.shop.products), "product_id")
+        products = model.dim_products(self.shop.products)
+        sold = lines.join(headers, "order_id").join(products, "product_id")
         self.fact.append(batch, model.item_measures(model.resolve_status(sold)))
         self.waiting.replace(batch, lines.join(headers, "order_id", "left_anti"))
 

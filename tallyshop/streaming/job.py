@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyshop.shop import Shop
 from tallyshop.sources.schemas import SCHEMAS
-from tallyshop.workspace import materialize
+from tallyshop.workspace import short_lived_tables
 
 
 def table_stream(spark: SparkSession, inbox: str, name: str, **options: str) -> DataFrame:
@@ -80,11 +80,12 @@ class StreamJob(ABC):
         """The job's result as of the last committed batch."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at intervals such as ``every="1 minute"``, or until the input is done."""
+        """Start or resume, to run ``every`` interval such as "1 minute", or until caught up."""
 
         def on_batch(rows: DataFrame, batch: int) -> None:
             # The stream's own session has adaptive execution turned off, so the batch moves over.
-            self.apply(batch, materialize(rows, reader=self.spark))
+            with short_lived_tables(self.spark) as hold:
+                self.apply(batch, hold(rows))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

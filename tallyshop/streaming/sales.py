@@ -22,7 +22,7 @@ from tallyshop.operators.skew import lookup
 from tallyshop.operators.traffic import accounts
 from tallyshop.shop import Shop
 from tallyshop.sources.schemas import COUNT, DATE, ID, MONEY_SUM, TEXT, TIME, schema_of
-from tallyshop.sources.versioned import INITIAL_BATCH, AppendTable, KeyedTable, SummaryTable
+from tallyshop.sources.versioned import INITIAL_BATCH, AppendTable, KeyedTable, SnapshotTable
 from tallyshop.streaming.job import StreamJob, add_up, first_arrivals
 from tallyshop.workspace import materialize
 
@@ -100,7 +100,7 @@ class MonthlyRevenue(_NewItemsJob):
 
     def __init__(self, shop: Shop, folder: str):
         super().__init__(shop, folder)
-        self.months = SummaryTable(self.spark, f"{folder}/revenue_by_month", _MONTH_SCHEMA)
+        self.months = SnapshotTable(self.spark, f"{folder}/revenue_by_month", _MONTH_SCHEMA)
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         orders, earlier = map(dated, self._record(batch, rows))
@@ -166,7 +166,7 @@ class CategoryReturns(_SalesJob):
     def __init__(self, shop: Shop, folder: str):
         super().__init__(shop, folder)
         self.items = ItemStore(self.spark, f"{folder}/order_items")
-        self.categories = SummaryTable(self.spark, f"{folder}/category_returns", _CATEGORY_SCHEMA)
+        self.categories = SnapshotTable(self.spark, f"{folder}/category_returns", _CATEGORY_SCHEMA)
         self.items.load(shop.items)
         self._count(INITIAL_BATCH, self.items.read().withColumn("sign", F.lit(1)))
 

@@ -14,9 +14,9 @@ from tallyshop.operators.timeline import merge_spans
 from tallyshop.operators.traffic import accounts, tag_event_users
 from tallyshop.shop import Shop
 from tallyshop.sources.schemas import COUNT, ID, TEXT, TIME, schema_of
-from tallyshop.sources.versioned import KeyedTable, SummaryTable
+from tallyshop.sources.versioned import KeyedTable, SnapshotTable
 from tallyshop.streaming.job import StreamJob, add_up, first_arrivals
-from tallyshop.workspace import materialize
+from tallyshop.workspace import short_lived_tables
 
 LATE_AFTER = timedelta(minutes=10)
 VISIT_GAP = timedelta(minutes=30)
@@ -36,7 +36,7 @@ class HourlyTraffic(StreamJob):
 
     def __init__(self, shop: Shop, folder: str):
         super().__init__(shop, folder)
-        self.hours = SummaryTable(self.spark, f"{folder}/hourly_traffic", _HOUR_SCHEMA)
+        self.hours = SnapshotTable(self.spark, f"{folder}/hourly_traffic", _HOUR_SCHEMA)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         happened = F.col("created_at")
@@ -85,13 +85,13 @@ class UserVisits(StreamJob):
         instants = rows.withColumns(
             {"visit_start": time, "visit_end": time, "n_events": one, "new_events": one}
         )
-        known = self.visits.matching(rows.select("user_id").distinct(), before=batch)
-        known = materialize(known)
-        spans = stack_reports([known, instants])
         sums = ["n_events", "purchases", "new_events"]
-        visits = materialize(merge_spans(spans, "user_id", "visit_start", "visit_end", VISIT_GAP, sums))
-        outdated = known.join(visits, self.visits.key, "left_anti")
-        self.visits.merge(batch, visits.where(F.col("new_events") > 0), deletes=outdated)
+        with short_lived_tables(self.spark) as hold:
+            known = hold(self.visits.matching(rows.select("user_id").distinct(), before=batch))
+            spans = stack_reports([known, instants])
+            visits = hold(merge_spans(spans, *self.visits.key, "visit_end", VISIT_GAP, sums))
+            outdated = known.join(visits, self.visits.key, "left_anti")
+            self.visits.merge(batch, visits.where(F.col("new_events") > 0), deletes=outdated)
 
     def result(self) -> DataFrame:
         return self.visits.read()

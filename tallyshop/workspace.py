@@ -10,8 +10,9 @@ import functools
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,15 +41,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _scratch_root(spark: SparkSession) -> str:
+def _scratch_in(spark: SparkSession, shared: str) -> Folder:
+    return Folder(spark, shared).new_temporary_child("tallyshop-scratch")
+
+
+def _scratch(spark: SparkSession) -> Folder:
     """A folder made for this session alone, which goes away when the application ends."""
-    root = Folder(spark, shared_folder(spark)).new_temporary_child("tallyshop-scratch")
-    return root.path
+    return _scratch_in(spark, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path for data that is needed only until the application ends."""
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return _scratch(spark).unused_path(label)
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
@@ -58,17 +62,29 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return folder.rstrip("/")
 
 
-def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def _store_in(folder: Folder, df: DataFrame) -> DataFrame:
+    path = folder.unused_path("table")
+    df.write.parquet(path)
+    return folder.spark.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of that table.
 
     This cuts the lineage, lets several readers share one computation, and tells the planner the
-    true size of the result, so that it is broadcast only if it really is small. The scan belongs to
-    the session ``reader``, by default that of ``df``.
+    true size of the result, so that it is broadcast only if it really is small.
     """
-    spark = reader or df.sparkSession
-    path = scratch_path(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store_in(_scratch(df.sparkSession), df)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables belong to ``spark`` and are removed when the block ends.
+
+    Jobs that run batch after batch use it, so that their scratch space does not grow.
+    """
+    with _scratch(spark).staging() as folder:
+        yield functools.partial(_store_in, folder)
 
 
 def concurrently(

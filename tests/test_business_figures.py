@@ -66,5 +66,6 @@ def test_value_quartiles_agree_with_pandas_and_score_null_lowest(spark):
 
 
 def test_segments_start_at_seven_and_ten(spark):
-    segments = spark.createDataFrame(zip([6, 7, 9, 10]), "s int").select(rfm.rfm_segment(F.col("s")))
-    assert [name for (name,) in tuples(segments)] == [f"{s} Value" for s in ("Low", "Mid", "Mid", "High")]
+    expected = [(6, "Low Value"), (7, "Mid Value"), (9, "Mid Value"), (10, "High Value")]
+    scores = spark.createDataFrame([row[:1] for row in expected], "score int")
+    assert_rows(scores.withColumn("segment", rfm.rfm_segment(F.col("score"))), expected)

@@ -11,12 +11,14 @@ from tallyshop.operators.dashboard import DateRange
 from tallyshop.plans.publishing import bi_marts_export, dashboard_kpis
 from tallyshop.shop import Shop
 from tallyshop.sources.csv_files import export_csv, read_csv, read_sales_csv
+from tallyshop.sources.folders import ARCHIVE
 from tallyshop.sources.loading import load_csv_dump
 from tallyshop.sources.mart_files import LAYOUTS, read_mart, read_marts, write_mart
 from tallyshop.sources.schemas import SALES_SCHEMA, SCHEMAS
 from tests.support import assert_rows, at, tuples
 
-AWKWARD_TEXTS = [None, "", " a ", '"', '""', "a,b", "a\\", "\\\"", "a\nb", "a\r\nb", "\r", "#", "007"]
+SPACES_AND_BREAKS = [None, "", " a ", "a\nb", "a\r\nb", "\r"]
+AWKWARD_TEXTS = [*SPACES_AND_BREAKS, '"', '""', "a,b", "a\\", '\\"', "#", "007"]
 
 
 def test_an_export_reads_back_unchanged(spark, tmp_path):
@@ -74,20 +76,21 @@ def test_a_rerun_replaces_the_marts_and_empty_ones_keep_their_header(
     (tmp_path / "notes.txt").write_text("not ours")
     bi_marts_export(spark, small_shop, str(tmp_path))
     bi_marts_export(spark, empty_shop, str(tmp_path))
-    files = {path.name: path.read_text() for path in tmp_path.glob("[!.]*")}
-    headers = {f"{name}.csv": ",".join(layout.schema.names) + "\n" for name, layout in LAYOUTS.items()}
+    files = {path.name: path.read_text() for path in tmp_path.glob("[!._]*")}
+    headers = {f"{name}.csv": ",".join(LAYOUTS[name].schema.names) + "\n" for name in LAYOUTS}
     assert files == headers | {"notes.txt": "not ours"}
+    assert [path.name for path in tmp_path.glob("_*")] == [ARCHIVE]
+    [earlier] = (tmp_path / ARCHIVE).glob("*/revenue_by_month.csv")
+    assert len(earlier.read_text().splitlines()) > 1
 
 
 @pytest.fixture
 def edited_marts(tmp_path):
     """Monthly marts as if edited by hand; the bad values are made up for the test."""
-    files = {
-        "revenue_by_month": "revenue,order_month\n10,2023-01-01\nn/a,2023-02-01\n30,2023-03-01\n5,May",
-        "mom_revenue_growth": "order_month,mom_growth_pct\n2023-01-01,10\n2023-02-01,-20\n2023-03-01,40",
-        "return_rate_by_month": "order_month,return_rate,total_items\n2023-02-01,0.25,12.0",
-    }
-    for name, text in files.items():
+    revenue = "revenue,order_month\n10,2023-01-01\nn/a,2023-02-01\n30,2023-03-01\n5,May"
+    growth = "order_month,mom_growth_pct\n2023-01-01,10\n2023-02-01,-20\n2023-03-01,40"
+    returns = "order_month,return_rate,total_items\n2023-02-01,0.25,12.0"
+    for name, text in zip(dashboard.MONTHLY_MARTS, (revenue, growth, returns)):
         (tmp_path / f"{name}.csv").write_text(text)
     return str(tmp_path)
 

@@ -18,7 +18,10 @@ def folder(tmp_path):
     return write_shop(
         tmp_path / "shop",
         shop_users=[{"id": 2}],
-        shop_orders=[{"order_id": 1, "user_id": 2, "status": "Cancelled"}, {"order_id": 2, "user_id": 9}],
+        shop_orders=[
+            {"order_id": 1, "user_id": 2, "status": "Cancelled"},
+            {"order_id": 2, "user_id": 9},
+        ],
         products=[{"id": 1, "cost": Decimal(20), "retail_price": Decimal(50)}],
         order_items=[{"id": n, "order_id": n, "user_id": n, "product_id": 1} for n in (1, 2)],
     )
@@ -36,11 +39,13 @@ def test_a_sale_takes_its_buyer_from_the_order_and_counts_though_cancelled(spark
     assert_rows(Shop(spark, folder).sales_view.select(*columns), [(2, "cancelled", 50, 30, None)])
 
 
-def test_the_build_publishes_views_exports_and_counts_and_can_be_rerun(spark, folder, tmp_path, odd_shop):
+def test_the_build_publishes_views_exports_and_counts_and_can_be_rerun(
+    spark, folder, tmp_path, odd_shop
+):
     modelling.star_schema_build(spark, odd_shop, str(tmp_path))
     assert modelling.star_schema_build(spark, folder, str(tmp_path)).count() == 1
-    sizes = {name: spark.sql(f"FROM {name} SELECT *").count() for name in Shop(spark, folder).star_schema}
-    assert list(sizes.values()) == [1, 1, 0, 2, 1]
+    views = Shop(spark, folder).star_schema
+    assert [spark.sql(f"SELECT * FROM {name}").count() for name in views] == [1, 1, 0, 2, 1]
     exported = read_csv(spark, f"{tmp_path}/fact_order_items", FACT_SCHEMA)
     assert_rows(exported, tuples(Shop(spark, folder).fact))
     assert_rows(spark.read.parquet(f"{tmp_path}/reconciliation.parquet"), [(2, 1)])

@@ -33,6 +33,6 @@ def test_the_nearest_site_is_found_across_poles_and_the_date_line(spark, max_lis
         return table.select(position(F.col("north"), F.col("east")).alias("place"))
 
     found = nearest_site_km(places(points), "place", places(sites), max_listed)
-    distances = {(north, east): km for north, east, km in tuples(found.select("place.*", "nearest_km"))}
+    distances = {row[:2]: row[2] for row in tuples(found.select("place.*", "nearest_km"))}
     expected = {point: min(arc_km(point, site) for site in sites) for point in points}
     assert distances == pytest.approx(expected, abs=1e-6)

@@ -18,7 +18,8 @@ GROUPS = ["hot"] * 6 + ["a", "b", "", None]
 @pytest.fixture
 def rows():
     draw = random.Random(5)
-    return [(draw.choice(GROUPS), draw.choice([1, 1, draw.randint(-50, 400)]), n) for n in range(900)]
+    values = [draw.choice([1, 1, draw.randint(-50, 400)]) for _ in range(900)]
+    return [(draw.choice(GROUPS), value, number) for number, value in enumerate(values)]
 
 
 @pytest.fixture(params=["spark", "wide_spark"])
@@ -58,6 +59,17 @@ def test_running_sums_carry_over_between_slices(table, rows):
     assert_rows(SortedSlices(table, ["x", "id"], ["g"]).running_sums({"sum": F.col("x")}), expected)
 
 
+def test_a_look_back_passes_through_slices_that_have_no_mark(table, rows):
+    expected = []
+    for group, members in by_group(rows).items():
+        for place, row in enumerate(members):
+            marks = [number for _, number in members[:place] if number % 40 == 0]
+            expected.append((group, *row, max(marks, default=None)))
+    marked = table.withColumn("mark", F.expr("if(id % 40 = 0, id, NULL)"))
+    found = SortedSlices(marked, ["x", "id"], ["g"]).greatest_before("mark", "greatest")
+    assert_rows(found.drop("mark"), expected)
+
+
 def test_quantiles_are_exact(table, rows):
     probabilities = [0, 0.01, 0.25, 0.5, 0.7, 0.75, 0.875, 0.99, 1]
     expected = [

@@ -106,7 +106,8 @@ def test_flags_are_rebuilt_from_the_times_that_could_be_read(spark, tmp_path):
     sale = {"item_shipped_at": "2023-01-01", "item_delivered_at": "junk", "is_returned": "1"}
     lines = [",".join(SALES_SCHEMA.names), csv_line(map(sale.get, SALES_SCHEMA.names))]
     (tmp_path / "export.csv").write_text("\r\n".join(lines))
-    [row] = records(sales_csv.clean_lines(sales_csv.classify_lines(read_lines(spark, str(tmp_path)))))
+    read = sales_csv.classify_lines(read_lines(spark, str(tmp_path)))
+    [row] = records(sales_csv.clean_lines(read))
     assert (row["is_shipped"], row["is_delivered"], row["is_returned"]) == (1, 0, 0)
     assert (row["file_name"], row["product_brand"]) == ("export.csv", "Unbranded")
 
@@ -116,4 +117,5 @@ def test_rejected_lines_are_kept_in_quarantine(spark, tmp_path):
     lines = [{"line_id": n, "file_name": "a.csv", "line_text": t} for n, t in enumerate(texts)]
     shop = write_shop(tmp_path / "shop", sales_csv_lines=lines)
     assert sales_csv_clean(spark, shop, str(tmp_path)).count() == 1
-    assert_rows(spark.read.parquet(f"{tmp_path}/rejected_lines.parquet"), [(2, "a.csv", "cut,line")])
+    quarantine = spark.read.parquet(f"{tmp_path}/rejected_lines.parquet")
+    assert_rows(quarantine, [(2, "a.csv", "cut,line")])

@@ -17,6 +17,7 @@ from tests.odd_shop import odd_tables
 from tests.support import assert_rows, at, run_sql, tuples, write_shop
 
 CUTOFF = datetime.combine(predictions.CUTOFF, datetime.min.time())
+LEARNING_JOBS = [name for name, job in JOBS.items() if job.__module__ == predictions.__name__]
 
 
 def table(result) -> pd.DataFrame:
@@ -64,7 +65,7 @@ def test_clusters_are_tighter_than_the_rule_based_segments(spark, folder, tmp_pa
     assert list(means.index) == [1, 2, 3] and means.z_monetary.is_monotonic_increasing
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert (distances.argmin(axis=1) + 1 == members.cluster_no).mean() >= 0.95
-    stored = pd.read_parquet(tmp_path / "cluster_means.parquet").set_index("cluster_no").sort_index()
+    stored = pd.read_parquet(tmp_path / "cluster_means.parquet").sort_values("cluster_no")
     np.testing.assert_allclose(stored[list(AXES)], means)
     assert stored.customers.sum() == len(members)
 
@@ -119,7 +120,8 @@ def test_predicted_value_finds_better_customers_than_past_spend(spark, folder):
     past, future = past_and_future(folder, days=180)
     spent = past.groupby("user_id").amount.sum()
     actual = future.groupby("user_id").amount.sum().reindex(spent.index, fill_value=0)
-    scored = table(predictions.customer_future_value(spark, folder)).set_index("user_id").sort_index()
+    scored = table(predictions.customer_future_value(spark, folder))
+    scored = scored.set_index("user_id").sort_index()
     np.testing.assert_allclose(scored.actual_revenue, actual)
     tenth = -(-len(spent) // 10)
     chosen = scored.predicted_revenue.nlargest(tenth).index
@@ -186,7 +188,8 @@ def assert_same_predictions(spark, job, first: str, second: str, outcome: str) -
 )
 def test_orders_from_the_cutoff_on_change_no_prediction(spark, odd_shop, tmp_path, job, outcome):
     tables = odd_tables(seed=1)
-    tables["shop_orders"] = [o for o in tables["shop_orders"] if (o["created_at"] or CUTOFF) < CUTOFF]
+    dated = [order for order in tables["shop_orders"] if order["created_at"]]
+    tables["shop_orders"] = [order for order in dated if order["created_at"] < CUTOFF]
     assert_same_predictions(spark, job, odd_shop, write_shop(tmp_path, **tables), outcome)
 
 
@@ -201,6 +204,6 @@ def test_the_fate_of_scored_items_changes_no_return_risk(spark, odd_shop, tmp_pa
     assert_same_predictions(spark, "return_prediction", odd_shop, altered, "is_returned")
 
 
-@pytest.mark.parametrize("job", [n for n, f in JOBS.items() if f.__module__ == predictions.__name__])
+@pytest.mark.parametrize("job", LEARNING_JOBS)
 def test_a_shop_without_sales_gets_no_predictions(spark, empty_shop, job):
     assert JOBS[job](spark, empty_shop).isEmpty()

@@ -38,7 +38,7 @@ def test_a_table_without_text_has_no_top_values(spark):
     assert profiling.top_values(numbers(spark, 1.0)).isEmpty()
 
 
-def test_the_profile_comes_with_a_preview_and_the_most_incomplete_columns(spark, odd_shop, tmp_path):
+def test_a_profile_comes_with_a_preview_and_the_emptiest_columns(spark, odd_shop, tmp_path):
     profile = records(sales_profile_report(spark, odd_shop, str(tmp_path)))
     for report, count in (("before_fill", "missing_count"), ("after_fill", "missing_after_fill")):
         worst = sorted(profile, key=lambda row: (-row[count], row["column_name"]))[:10]

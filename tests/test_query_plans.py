@@ -34,4 +34,5 @@ def test_whole_table_figures_need_no_cross_join_and_no_python(spark, small_shop,
 
 
 def test_top_values_are_cut_before_the_shuffle(wide_spark, small_shop):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(JOBS["top_values"](wide_spark, small_shop)))
+    plan = final_plan(JOBS["top_values"](wide_spark, small_shop))
+    assert re.search("WindowGroupLimit.*Partial", plan)

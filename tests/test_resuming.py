@@ -86,7 +86,8 @@ def test_a_refresh_rewrites_only_months_whose_sales_change(spark, tmp_path):
     mart.build()
     february = mart.sales.parts()["2023-02-01"]
     moved = change(1, "upsert", "2025-01-01", order_id=3, product_id=1)
-    shipped = change(2, "upsert", "2025-01-01", item_id=2, order_id=2, product_id=1, status="Shipped")
+    shipped = change(2, "upsert", "2025-01-01", item_id=2, order_id=2, product_id=1)
+    shipped["shipped_at"] = at("2025-01-01")
     mart.refresh(0, frame(spark, "order_item_updates", moved, shipped))
     assert mart.sales.parts()["2023-02-01"] == february
     figures = mart.read().selectExpr("month(order_month)", "revenue", "mom_growth_pct")

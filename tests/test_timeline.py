@@ -5,10 +5,10 @@ from datetime import timedelta
 
 import pytest
 
-from tallyshop.operators.timeline import carry_forward, merge_spans, sliding_sum
+from tallyshop.operators.timeline import merge_spans, sliding_sum
 from tests.support import assert_rows, at
 
-SCHEMA = "key int, time timestamp_ntz, id int, mark int"
+SCHEMA = "key int, time timestamp_ntz, id int"
 
 
 def events(start: str, step: timedelta, steps: int):
@@ -20,23 +20,11 @@ def events(start: str, step: timedelta, steps: int):
             draw.choice([1, 1, 2, 3]),
             at(start) + draw.randrange(steps) * step + draw.choice(nudges),
             number,
-            draw.choice([None, None, draw.randrange(1000)]),
         )
         for number in range(300)
     ]
 
 
-@pytest.mark.parametrize("start", ["1969-12-31 12:00", "2023-03-11 20:00"])
-def test_carry_forward_looks_through_all_earlier_slots(wide_spark, start):
-    rows = events(start, timedelta(minutes=30), 80)
-
-    def earlier_marks(row):
-        return [r[3] for r in rows if r[0] == row[0] and r[1:3] < row[1:3] and r[3] is not None]
-
-    carried = carry_forward(wide_spark.createDataFrame(rows, SCHEMA), "key", "time", "id", "mark", "x")
-    assert_rows(carried, [(*row, max(earlier_marks(row), default=None)) for row in rows])
-
-
 @pytest.mark.parametrize("start", ["1969-12-31 23:45", "2023-03-12 01:45"])
 def test_sliding_sum_includes_the_end_of_the_span_but_not_its_start(wide_spark, start):
     span = timedelta(seconds=60)
@@ -53,7 +41,7 @@ def test_spans_merge_up_to_and_including_the_gap(wide_spark):
     gap = timedelta(minutes=30)
     spans = [
         (key, time, time + gap * (5 if number % 20 == 0 else 0), 1)
-        for key, time, number, _ in events("2023-03-11", gap, 300)
+        for key, time, number in events("2023-03-11", gap, 300)
     ]
     expected = []
     for key, start, end, count in sorted(spans):

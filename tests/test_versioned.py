@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyshop.sources.schemas import ID, schema_of
 from tallyshop.sources.versioned import AppendTable, CommitLog, KeyedTable, PartitionedTable
@@ -38,7 +37,7 @@ def test_a_replayed_batch_is_not_appended_again(spark, tmp_path, rows):
 def test_readers_never_see_a_batch_that_failed_halfway(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.merge(0, rows((1, 1)))
-    failing = spark.range(8).toDF("key").withColumn("value", F.expr("if(key < 7, 0, raise_error('lost'))"))
+    failing = spark.range(8).selectExpr("id AS key", "if(id < 7, 0, raise_error('lost')) AS value")
     with pytest.raises(Exception, match="lost"):
         table.merge(1, failing)
     assert_rows(table.read(), [(1, 1)])

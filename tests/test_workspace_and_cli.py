@@ -1,14 +1,19 @@
 """Where data is kept, how settings are applied, and the command line."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyshop import cli
-from tallyshop.plans.catalog import JOBS
+from tallyshop.plans.catalog import JOBS, TOOLS
 from tallyshop.session import apply_job_settings
-from tallyshop.workspace import concurrently, materialize, shared_folder
+from tallyshop.shop import Shop
+from tallyshop.sources.csv_files import export_csv
+from tallyshop.workspace import concurrently, materialize, shared_folder, short_lived_tables
+from tests.support import assert_rows, tuples
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -16,6 +21,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_short_lived_tables_are_gone_after_their_block(spark):
+    with short_lived_tables(spark) as hold:
+        files = [Path(urlparse(path).path) for path in hold(spark.range(3)).inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -48,3 +60,19 @@ def test_a_job_prints_and_saves_its_result(spark, small_shop, tmp_path, capsys):
     cli.main(["top_categories", small_shop, "--k", "2", "--save", str(tmp_path)])
     assert "product_category" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/top_categories.parquet").count() == 2
+
+
+def test_sql_sees_raw_tables_and_the_star_schema(spark, small_shop, capsys):
+    statement = "SELECT count(*) = (SELECT count(*) FROM shop_users) AS same FROM dim_users"
+    cli.main(["sql", small_shop, statement])
+    assert "true" in capsys.readouterr().out
+
+
+def test_an_export_gives_the_same_marts_read_whole_or_line_by_line(spark, small_shop, tmp_path):
+    view = Shop(spark, small_shop).sales_view
+    export = export_csv(view.withColumn("product_name", view.product_sku), str(tmp_path), "export")
+    TOOLS["load_sales_lines"](spark, export, str(tmp_path))
+    line_by_line = JOBS["sales_csv_to_marts"](spark, str(tmp_path))
+    whole = TOOLS["marts_from_export"](spark, export, f"{tmp_path}/marts")
+    assert not whole.isEmpty()
+    assert_rows(whole, tuples(line_by_line))
