@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyshop.functions.times import MICROSECOND, moment, time_slot
-from tallyshop.sources.schemas import ID, RAW_SCHEMAS, TIME, schema_of
+from tallyshop.schemas import ID, RAW_SCHEMAS, TIME, schema_of
 from tallyshop.sources.versioned import INITIAL_BATCH, KeyedTable
 
 ITEM_SCHEMA = RAW_SCHEMAS["order_items"]

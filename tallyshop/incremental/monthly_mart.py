@@ -11,19 +11,9 @@ from tallyshop.operators import model
 from tallyshop.operators.cleaning import add_order_month
 from tallyshop.operators.returns import return_rate_columns
 from tallyshop.operators.revenue import add_trend, dated, monthly_totals
-from tallyshop.operators.skew import full_width
+from tallyshop.primitives.skew import full_width
+from tallyshop.schemas import COUNT, DATE, ID, INTEGER, MONEY, MONEY_SUM, REAL, TIME, schema_of
 from tallyshop.shop import Shop
-from tallyshop.sources.schemas import (
-    COUNT,
-    DATE,
-    ID,
-    INTEGER,
-    MONEY,
-    MONEY_SUM,
-    REAL,
-    TIME,
-    schema_of,
-)
 from tallyshop.sources.versioned import INITIAL_BATCH, PartitionedTable, SnapshotTable
 from tallyshop.workspace import materialize
 

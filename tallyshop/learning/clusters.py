@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double
-from tallyshop.operators.frames import top_k, whole_table
 from tallyshop.operators.rfm import rfm_base
+from tallyshop.primitives.frames import top_k, whole_table
 from tallyshop.workspace import materialize
 
 MEASURES = ("recency", "frequency", "monetary")

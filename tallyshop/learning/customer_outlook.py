@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double, total
 from tallyshop.functions.times import DAY, elapsed, moment
-from tallyshop.learning.training import fit_and_save, positive_probability
+from tallyshop.learning.training import fit_and_save
 from tallyshop.operators.customers import order_totals
-from tallyshop.operators.frames import whole_table
 from tallyshop.operators.revenue import dated
+from tallyshop.primitives.frames import whole_table
 from tallyshop.workspace import materialize
 
 HORIZON = timedelta(days=180)
@@ -41,8 +41,11 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(_features()), outputCol="features")
+def _fit(family: str, examples: DataFrame, folder: str, name: str) -> PipelineModel:
+    """Fit and save a generalised linear model, which takes only a handful of passes."""
+    assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
+    regression = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3)
+    return fit_and_save([assembler, regression], examples, folder, name)
 
 
 def customer_histories(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -76,12 +79,11 @@ def predict_churn(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """
     earlier, current = customer_histories(sales, cutoff)
     churned = (F.col("next_orders") == 0).cast("int")
-    stages = [_assembler(), LogisticRegression(regParam=1e-3, maxIter=40, tol=1e-4)]
-    model = fit_and_save(stages, earlier.withColumn("label", churned), folder, "churn_model")
+    model = _fit("binomial", earlier.withColumn("label", churned), folder, "churn_model")
     return model.transform(current).select(
         "user_id",
         churned.alias("churned"),
-        positive_probability().alias("churn_probability"),
+        F.col("prediction").alias("churn_probability"),
         "idle_days",
     )
 
@@ -93,9 +95,8 @@ def predict_value(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
     saved in ``folder``.
     """
     earlier, current = customer_histories(sales, cutoff)
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3)
     examples = earlier.withColumnRenamed("next_orders", "label")
-    model = fit_and_save([_assembler(), regression], examples, folder, "value_model")
+    model = _fit("poisson", examples, folder, "value_model")
 
     spent = F.greatest("past_revenue", F.lit(0.0))
     usual = whole_table(current, value=F.sum(spent) / F.sum("orders"))["value"]

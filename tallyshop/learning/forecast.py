@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double, ratio
 from tallyshop.functions.times import month_from_number, month_number
-from tallyshop.operators.frames import named
 from tallyshop.operators.revenue import category_months
-from tallyshop.operators.skew import with_group_figures
+from tallyshop.primitives.frames import named
+from tallyshop.primitives.skew import with_group_figures
 from tallyshop.workspace import materialize
 
 # With fewer months than this a slope would mostly be season or noise, so the line is flat.

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.times import moment
-from tallyshop.operators.frames import stack_reports, top_k_per_group, whole_table
-from tallyshop.operators.ordering import SortedSlices
-from tallyshop.operators.skew import repeat_rows
+from tallyshop.primitives.frames import stack_reports, top_k_per_group, whole_table
+from tallyshop.primitives.ordering import SortedSlices
+from tallyshop.primitives.skew import repeat_rows
 from tallyshop.workspace import materialize
 
 PRIOR_PURCHASES = 10

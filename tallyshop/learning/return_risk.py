@@ -6,15 +6,16 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double
 from tallyshop.functions.times import moment
-from tallyshop.learning.training import fit_and_save, positive_probability
-from tallyshop.operators.frames import named, whole_table
+from tallyshop.learning.training import fit_and_save
 from tallyshop.operators.revenue import dated
-from tallyshop.operators.skew import lookup, with_group_figures
+from tallyshop.primitives.frames import named, whole_table
+from tallyshop.primitives.skew import lookup, with_group_figures
 from tallyshop.workspace import materialize
 
 LABEL_FEATURES = ("product_category", "product_brand", "product_department", "user_traffic_source")
@@ -64,7 +65,7 @@ def predict_returns(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
     features = [*LABEL_FEATURES, *_number_features()]
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_WEIGHTS)
     penalty = PRIOR_PRECISION / max(examples.count(), 1)
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=20, tol=1e-4)
     model = fit_and_save([hasher, regression], examples, folder, "return_model")
 
     categories = examples.groupBy("product_category").agg(F.avg("label").alias("category_rate"))
@@ -73,6 +74,6 @@ def predict_returns(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
     return model.transform(later).select(
         "order_item_id",
         "is_returned",
-        positive_probability().alias("return_probability"),
+        vector_to_array(F.col("probability"))[1].alias("return_probability"),
         F.coalesce("category_rate", overall_rate).alias("baseline_probability"),
     )

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshop.folders import Folder
 from tallyshop.functions.numbers import as_double, ratio
-from tallyshop.operators.frames import named, stack_reports, to_long
-from tallyshop.operators.ordering import SortedSlices
-from tallyshop.sources.folders import Folder
+from tallyshop.primitives.frames import named, stack_reports, to_long
+from tallyshop.primitives.ordering import SortedSlices
 
 
 def fit_and_save(
@@ -31,11 +30,6 @@ def fit_and_save(
     return PipelineModel.load(path)
 
 
-def positive_probability() -> Column:
-    """The probability of label 1 in the output of a classifier."""
-    return vector_to_array(F.col("probability"))[1]
-
-
 def ranking_quality(df: DataFrame, label: str, scores: Mapping[str, Column]) -> DataFrame:
     """The exact area under the ROC curve of each named score; null without both 0/1 outcomes.
 

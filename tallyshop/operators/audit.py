@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import total
 from tallyshop.functions.times import month_start
-from tallyshop.operators.frames import labelled, named, stack_reports, with_every_label
-from tallyshop.operators.skew import lookup
-from tallyshop.sources.schemas import FOREIGN_KEYS, ForeignKey
+from tallyshop.primitives.frames import labelled, named, stack_reports, with_every_label
+from tallyshop.primitives.skew import lookup
+from tallyshop.schemas import FOREIGN_KEYS, ForeignKey
 
 Tables = Mapping[str, DataFrame]
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double, ratio
-from tallyshop.operators.frames import top_k_per_group, whole_table
-from tallyshop.operators.skew import lookup, with_group_figures
+from tallyshop.primitives.frames import top_k_per_group, whole_table
+from tallyshop.primitives.skew import lookup, with_group_figures
 from tallyshop.workspace import materialize
 
 # In a basket up to this size a product has so few partners that listing them is the cheapest way.
@@ -66,10 +66,11 @@ def cross_sell_pairs(
     """Pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
     lines = materialize(sales.select("order_id", "product_id").distinct())
     baskets = whole_table(lines, n=F.count_distinct("order_id"))["n"]
-    support = lines.groupBy("product_id").count()
-    pairs = _pair_counts(lines, min_orders, small_basket)
+    support = materialize(lines.groupBy("product_id").count().where(F.col("count") >= min_orders))
+    frequent_lines = materialize(lines.join(support, "product_id", "left_semi"))
+    pairs = _pair_counts(frequent_lines, min_orders, small_basket)
     for side in "ab":
-        pairs = lookup(pairs, support.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        pairs = pairs.join(support.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     both = as_double("orders_both")
     return pairs.select(
         "product_a",

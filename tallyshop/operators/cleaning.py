@@ -13,9 +13,9 @@ from tallyshop.functions.labels import is_label
 from tallyshop.functions.numbers import as_double, round_scaled
 from tallyshop.functions.parsing import parse_as
 from tallyshop.functions.times import month_start
-from tallyshop.operators.frames import column, to_long, whole_table
-from tallyshop.operators.quantiles import Distribution
-from tallyshop.sources.schemas import REAL, TEXT, TIME
+from tallyshop.primitives.frames import column, to_long, whole_table
+from tallyshop.primitives.quantiles import Distribution
+from tallyshop.schemas import REAL, TEXT, TIME
 
 # The label that stands in for a missing value in each sales column that gets one.
 MISSING_LABELS = {

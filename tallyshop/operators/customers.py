@@ -9,10 +9,10 @@ from tallyshop.functions.labels import normalize_gender, or_unknown
 from tallyshop.functions.numbers import as_double, ceil_div, ratio, total
 from tallyshop.functions.times import DAY, elapsed, month_number, month_start
 from tallyshop.operators.cleaning import add_order_month
-from tallyshop.operators.frames import named, whole_table
-from tallyshop.operators.ordering import SortedSlices, ordinal_rank
-from tallyshop.operators.quantiles import Distribution
 from tallyshop.operators.revenue import dated
+from tallyshop.primitives.frames import named, whole_table
+from tallyshop.primitives.ordering import SortedSlices, ordinal_rank
+from tallyshop.primitives.quantiles import Distribution
 from tallyshop.workspace import materialize
 
 TOP_CUSTOMER_PERCENTS = (1, 10, 20)

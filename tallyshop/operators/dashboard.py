@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import total
 from tallyshop.operators.cleaning import drop_missing, filter_date, in_date_range, repair_percents
-from tallyshop.operators.frames import labelled, named, profile_to_rows, stack_reports, top_k
 from tallyshop.operators.rfm import SEGMENT_THRESHOLDS
 from tallyshop.operators.statistics import FIVE_NUMBERS
+from tallyshop.primitives.frames import labelled, named, profile_to_rows, stack_reports, top_k
 
 Marts = Mapping[str, DataFrame]
 

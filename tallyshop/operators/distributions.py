@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double, is_finite, ratio
-from tallyshop.operators.frames import column, named, whole_table
-from tallyshop.operators.normal import filliben_position, with_normal_quantile
-from tallyshop.operators.quantiles import Distribution
-from tallyshop.operators.skew import repeat_rows
 from tallyshop.operators.statistics import (
     FIVE_NUMBERS,
     beside_column_figures,
     numeric_cells,
     summarize,
 )
+from tallyshop.primitives.frames import column, named
+from tallyshop.primitives.normal import filliben_position, with_normal_quantile
+from tallyshop.primitives.quantiles import Distribution
+from tallyshop.primitives.skew import repeat_rows
 from tallyshop.workspace import materialize
 
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
@@ -56,33 +56,35 @@ def histogram(df: DataFrame, bins: int | Mapping[str, Sequence[int]] = 30) -> Da
 
     ``bins`` is one number of bins for all columns, or lists for each column the numbers wanted.
     """
-    values, grids = [], []
+    names, values, spans = [], [], []
     for name in df.columns:
         value = as_double(column(name))
         finite = F.when(is_finite(value), value)
         for count in [bins] if isinstance(bins, int) else bins[name]:
+            names.append(name)
             values.append(finite)
-            title = named(column_name=F.lit(name), bins=F.lit(count))
-            grids.append(F.struct(*title, *_span(F.min(finite), F.max(finite))))
-    grid = F.get(whole_table(df, grids=F.array(*grids))["grids"], F.col("grid_no"))
-
+            spans.append(F.struct(*named(bins=F.lit(count), min=F.min(finite), max=F.max(finite))))
+    grids = (
+        df.agg(F.array(*spans).alias("spans"))
+        .select(F.posexplode("spans").alias("grid_no", "span"))
+        .select("grid_no", "span.bins", *_span(F.col("span.min"), F.col("span.max")))
+    )
+    grid = [F.any_value(name).alias(name) for name in ("bins", "lo", "hi")]
     filled_bins = (
         df.select(F.posexplode(F.array(*values)).alias("grid_no", "value"))
         .where(F.isnotnull("value"))
-        .withColumn("grid", grid)
-        .select("grid_no", "value", "grid.*")
+        .join(F.broadcast(grids), "grid_no")
         .groupBy("grid_no", _bin_number())
-        .count()
+        .agg(F.count("*").alias("n"), *grid)
     )
-    counts = F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts")
-    count = F.coalesce(F.try_element_at("counts", "bin_no"), F.lit(0))
+    counts = F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("counts")
+    name = F.get(F.lit(names), F.col("grid_no")).alias("column_name")
+    count = F.coalesce(F.try_element_at("counts", "bin_no"), F.lit(0)).alias("n")
     return (
         filled_bins.groupBy("grid_no")
-        .agg(counts)
-        .withColumn("grid", grid)
-        .select("counts", "grid.*")
+        .agg(counts, *grid)
         .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
-        .select("column_name", "bins", "bin_no", *_bin_edges(), count.alias("n"))
+        .select(name, "bins", "bin_no", *_bin_edges(), count)
     )
 
 

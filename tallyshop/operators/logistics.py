@@ -17,11 +17,11 @@ from tallyshop.functions.times import (
     month_from_number,
     month_number,
 )
-from tallyshop.operators.frames import named
 from tallyshop.operators.model import dim_products
-from tallyshop.operators.nearest import nearest_site_km
-from tallyshop.operators.quantiles import Distribution
 from tallyshop.operators.revenue import dated
+from tallyshop.primitives.frames import named
+from tallyshop.primitives.nearest import nearest_site_km
+from tallyshop.primitives.quantiles import Distribution
 from tallyshop.workspace import materialize
 
 # Another center counts as nearer only if it saves more than this.

@@ -3,6 +3,9 @@
 Revenue is the catalogue price of every unit sold, whatever became of it, so cancelled and returned
 items count. Repeated rows in the raw tables multiply through the joins on purpose: the audits
 exist to show them, and the model hides nothing.
+
+No join has a hint, as every table may be large. Each is a plain equi-join with no aggregation on
+either side, the shape in which adaptive execution splits a hot product, order or user.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.labels import normalize_gender
-from tallyshop.sources.schemas import FACT_SCHEMA, MONEY, SALES_SCHEMA
+from tallyshop.schemas import FACT_SCHEMA, MONEY, SALES_SCHEMA
 
 # Each fulfilment flag with the item time that sets it.
 FLAG_TIMES = {

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double, ratio, total
 from tallyshop.operators.cleaning import fill_missing
-from tallyshop.operators.frames import named, top_k_per_group, whole_table
 from tallyshop.operators.model import dim_products
-from tallyshop.operators.ordering import SortedSlices
-from tallyshop.operators.quantiles import QUARTILES, Distribution, fences
-from tallyshop.operators.skew import lookup
+from tallyshop.primitives.frames import named, top_k_per_group, whole_table
+from tallyshop.primitives.ordering import SortedSlices
+from tallyshop.primitives.quantiles import QUARTILES, Distribution, fences
+from tallyshop.primitives.skew import lookup
 from tallyshop.workspace import materialize
 
 PARETO_SHARE = Decimal("0.8")

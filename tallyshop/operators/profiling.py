@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tallyshop.functions.numbers import ratio, total
 from tallyshop.operators.cleaning import MISSING_LABELS
-from tallyshop.operators.frames import (
+from tallyshop.primitives.frames import (
     column,
     named,
     profile_to_rows,
@@ -22,7 +22,7 @@ from tallyshop.operators.frames import (
     top_k_per_group,
     with_every_label,
 )
-from tallyshop.operators.skew import repeat_rows, with_group_figures
+from tallyshop.primitives.skew import repeat_rows, with_group_figures
 from tallyshop.workspace import materialize
 
 _FLOATING_TYPES = (T.FloatType, T.DoubleType)
@@ -125,22 +125,34 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     return repeat_rows(_repeats(df), F.col("_repeats"), "_copy").drop("_repeats", "_copy")
 
 
-def distinct_profile(df: DataFrame, keep_nan: bool = False) -> DataFrame:
-    """One row per column: ``total_rows``, ``non_null`` and the exact ``distinct_values``."""
-    cells = to_long(df, {field.name: _exact_text(field, keep_nan) for field in df.schema})
+def _distinct_profile(rows: DataFrame, schema: T.StructType, keep_nan: bool) -> DataFrame:
+    """The counts of each column of ``schema``. A row stands for itself and its ``_repeats``."""
+    texts = {field.name: _exact_text(field, keep_nan) for field in schema}
+    values = (
+        to_long(rows, texts, keep=["_repeats"])
+        .groupBy("column_name", "value")
+        .agg(F.sum(F.col("_repeats") + 1).alias("rows"), F.sum("_repeats").alias("repeats"))
+    )
     figures = dict(
-        total_rows=F.sum("count"),
-        non_null=total(F.when(F.isnotnull("value"), F.col("count"))),
+        total_rows=F.sum("rows"),
+        non_null=total(F.when(F.isnotnull("value"), F.col("rows"))),
         distinct_values=F.count("value"),
+        duplicate_rows=F.sum("repeats"),
     )
-    counts = cells.groupBy("column_name", "value").count()
-    profile = counts.groupBy("column_name").agg(*named(**figures))
-    return with_every_label(profile, "column_name", df.columns, list(figures))
+    profile = values.groupBy("column_name").agg(*named(**figures))
+    return with_every_label(profile, "column_name", schema.names, list(figures))
+
+
+def distinct_profile(df: DataFrame, keep_nan: bool = False) -> DataFrame:
+    """One row per column: ``total_rows``, ``non_null`` and the exact ``distinct_values``."""
+    rows = df.withColumn("_repeats", F.lit(0))
+    return _distinct_profile(rows, df.schema, keep_nan).drop("duplicate_rows")
 
 
 def profile_report(df: DataFrame, filled: Iterable[str] = tuple(MISSING_LABELS)) -> DataFrame:
-    """The full profile of each column, where ``filled`` names those that cleaning will fill."""
-    profile = distinct_profile(df).select("*", *_schema_columns(df), *_missing_columns())
+    """Each column's full profile, from one pass. ``filled`` names those that cleaning will fill."""
+    counts = _distinct_profile(_repeats(df), df.schema, keep_nan=False)
+    profile = counts.select("*", *_schema_columns(df), *_missing_columns())
     ranked = top_k(profile, len(df.columns), F.desc("missing_count"), "column_name")
     is_filled = F.col("column_name").isin(list(filled))
     after_fill = F.when(is_filled, 0).otherwise(F.col("missing_count"))
@@ -155,7 +167,7 @@ def profile_report(df: DataFrame, filled: Iterable[str] = tuple(MISSING_LABELS))
         "distinct_values",
         after_fill.alias("missing_after_fill"),
         F.col("place").alias("missing_place"),
-        duplicate_row_count(df).scalar().alias("duplicate_rows"),
+        "duplicate_rows",
     )
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyshop.functions.numbers import as_double, ratio, total
 from tallyshop.functions.times import DAY, elapsed
 from tallyshop.operators.cleaning import MIN_ITEMS, min_volume, returned_from_status
-from tallyshop.operators.frames import named, top_k
 from tallyshop.operators.model import FLAG_TIMES
-from tallyshop.operators.quantiles import Distribution
 from tallyshop.operators.revenue import dated
-from tallyshop.operators.skew import with_group_figures
+from tallyshop.primitives.frames import named, top_k
+from tallyshop.primitives.quantiles import Distribution
+from tallyshop.primitives.skew import with_group_figures
 from tallyshop.workspace import materialize
 
 

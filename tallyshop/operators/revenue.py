@@ -15,8 +15,9 @@ from tallyshop.functions.labels import is_label
 from tallyshop.functions.numbers import as_double, ratio, total
 from tallyshop.functions.times import month_number
 from tallyshop.operators.audit import reconcile_counts
-from tallyshop.operators.frames import labelled, named, top_k, whole_table
-from tallyshop.operators.skew import with_group_figures
+from tallyshop.primitives.frames import labelled, named, top_k, whole_table
+from tallyshop.primitives.ordering import ordinal_rank
+from tallyshop.primitives.skew import with_group_figures
 from tallyshop.workspace import materialize
 
 
@@ -34,14 +35,13 @@ def sales_totals(sales: DataFrame) -> DataFrame:
 
 
 def status_distribution(sales: DataFrame, items: Column | None = None) -> DataFrame:
-    """The number of sales in each status, null included, most frequent first.
+    """The number of sales in each status, null included, with its ``place`` by frequency.
 
     If ``sales`` is already aggregated, ``items`` is the number of sales that a row stands for.
     """
     counts = sales.groupBy("status").agg(F.sum(F.lit(1) if items is None else items).alias("items"))
-    # The window sees one row for each of the handful of statuses.
-    place = F.row_number().over(Window.orderBy(F.desc("items"), F.asc_nulls_last("status")))
-    return counts.select(place.alias("place"), "*")
+    ranked = ordinal_rank(counts, "place", [F.desc("items"), F.asc_nulls_last("status")])
+    return ranked.select(F.col("place").cast("int"), *counts.columns)
 
 
 def top_categories(sales: DataFrame, k: int = 10) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double, ceil_div, ratio, total
 from tallyshop.functions.times import DAY, whole_periods
-from tallyshop.operators.frames import named, top_k_per_group
-from tallyshop.operators.ordering import ordinal_rank
 from tallyshop.operators.revenue import dated
-from tallyshop.operators.skew import with_group_figures
+from tallyshop.primitives.frames import named, top_k_per_group
+from tallyshop.primitives.ordering import ordinal_rank
+from tallyshop.primitives.skew import with_group_figures
 from tallyshop.workspace import materialize
 
 # The least sum of the three scores that each segment needs, best segment first.

@@ -18,9 +18,9 @@ from tallyshop.operators.cleaning import (
     fill_missing,
     parse_columns,
 )
-from tallyshop.operators.frames import named, profile_to_rows
 from tallyshop.operators.model import FLAG_TIMES, fulfilment_flags
-from tallyshop.sources.schemas import SALES_SCHEMA, SALES_TEXT_SCHEMA
+from tallyshop.primitives.frames import named, profile_to_rows
+from tallyshop.schemas import SALES_SCHEMA, SALES_TEXT_SCHEMA
 
 HEADER_START = f"{SALES_SCHEMA.names[0]},"
 

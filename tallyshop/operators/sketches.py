@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double
-from tallyshop.operators.frames import column, named, profile_to_rows
 from tallyshop.operators.profiling import present_value
 from tallyshop.operators.revenue import dated
+from tallyshop.primitives.frames import column, named, profile_to_rows
 
 # A HyperLogLog sketch of 2**14 buckets takes at most 16 KB and has a standard error of 0.8%.
 HLL_BITS = 14

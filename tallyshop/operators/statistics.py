@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 
 from tallyshop.functions.numbers import as_double, is_finite, ratio, total
 from tallyshop.functions.times import EPOCH, SECOND, elapsed, moment
-from tallyshop.operators.frames import column, named, profile_to_rows, to_long, with_every_label
 from tallyshop.operators.profiling import kind_of
-from tallyshop.operators.quantiles import Distribution, fences
+from tallyshop.primitives.frames import column, named, profile_to_rows, to_long, with_every_label
+from tallyshop.primitives.quantiles import Distribution, fences
 from tallyshop.workspace import materialize
 
 FIVE_NUMBERS = {"min_value": 0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_value": 1}

@@ -15,11 +15,11 @@ from tallyshop.functions.labels import is_label, or_unknown
 from tallyshop.functions.numbers import as_double, ratio
 from tallyshop.functions.times import month_start
 from tallyshop.operators.customers import order_totals
-from tallyshop.operators.frames import named, stack_reports
-from tallyshop.operators.graph import connected_components
-from tallyshop.operators.ordering import SortedSlices
-from tallyshop.operators.skew import lookup, with_group_figures
-from tallyshop.operators.timeline import sliding_sum
+from tallyshop.primitives.frames import named, stack_reports
+from tallyshop.primitives.graph import connected_components
+from tallyshop.primitives.ordering import SortedSlices
+from tallyshop.primitives.skew import lookup, with_group_figures
+from tallyshop.primitives.timeline import sliding_sum
 from tallyshop.workspace import materialize
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshop.operators import audit, revenue
+from tallyshop.schemas import FOREIGN_KEYS
 from tallyshop.shop import Shop
-from tallyshop.sources.schemas import FOREIGN_KEYS
 from tallyshop.sources.tables import store_table
 from tallyshop.workspace import concurrently, output_folder
 

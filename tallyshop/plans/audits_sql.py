@@ -1,7 +1,7 @@
 """What the audit jobs return, in DuckDB SQL."""
 
 from tallyshop.plans.modelling_sql import FACT_ORDER_ITEMS, SALES
-from tallyshop.sources.schemas import FOREIGN_KEYS, RAW_SCHEMAS
+from tallyshop.schemas import FOREIGN_KEYS, RAW_SCHEMAS
 
 ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS n FROM {name}" for name in RAW_SCHEMAS

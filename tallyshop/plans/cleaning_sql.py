@@ -1,7 +1,7 @@
 """What the cleaning jobs return, in DuckDB SQL."""
 
 from tallyshop.plans.modelling_sql import FILLED_LABELS, ORDER_MONTH, SALES
-from tallyshop.sources.schemas import ID, INTEGER, MONEY, REAL, SALES_SCHEMA, TEXT, TIME
+from tallyshop.schemas import ID, INTEGER, MONEY, REAL, SALES_SCHEMA, TEXT, TIME
 
 _WHOLE_NUMBER = r"regexp_extract(FIELD, '^ *([+-]?\d+) *$', 1)"
 _NUMBER = r"regexp_extract(FIELD, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1)"

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyshop.operators import model
-from tallyshop.operators.frames import one_row
+from tallyshop.operators import audit, model
+from tallyshop.schemas import FACT_SCHEMA, SALES_SCHEMA
 from tallyshop.shop import Shop
 from tallyshop.sources.csv_files import export_csv, read_csv
-from tallyshop.sources.schemas import SALES_SCHEMA
 from tallyshop.sources.tables import store_table
 from tallyshop.workspace import concurrently, output_folder
 
-# Each exported table with the column that reports its rows, which are counted as they are written.
-EXPORTED_TABLES = {"fact_order_items": "n_fact", "sales_view": "n_sales_view"}
+EXPORTED_TABLES = {"fact_order_items": FACT_SCHEMA, "sales_view": SALES_SCHEMA}
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +40,9 @@ def star_schema_build(
     tables = Shop(spark, data_dir).star_schema
     model.register_views(tables)
 
-    def export(name: str) -> int:
-        written = Observation()
-        export_csv(tables[name].observe(written, F.count("*").alias("rows")), folder, name)
-        return written.get["rows"]
+    def export(name: str) -> DataFrame:
+        return read_csv(spark, export_csv(tables[name], folder, name), EXPORTED_TABLES[name])
 
-    rows = concurrently(spark, export, EXPORTED_TABLES)
-    counts = [F.lit(rows[name]).cast("long").alias(EXPORTED_TABLES[name]) for name in rows]
-    store_table(one_row(spark).select(counts), folder, "reconciliation")
-    return read_csv(spark, f"{folder}/sales_view", SALES_SCHEMA)
+    fact, view = concurrently(spark, export, EXPORTED_TABLES).values()
+    store_table(audit.reconcile_counts(fact, view), folder, "reconciliation")
+    return view

@@ -1,7 +1,7 @@
 """What the profiling jobs return, in DuckDB SQL."""
 
 from tallyshop.plans.modelling_sql import SALES
-from tallyshop.sources.schemas import REAL, SALES_SCHEMA, TEXT, TIME
+from tallyshop.schemas import REAL, SALES_SCHEMA, TEXT, TIME
 
 _KINDS = {TEXT: "text", TIME: "time"}
 _PRINTERS = {TIME: "strftime({}, '%Y-%m-%d %H:%M:%S.%f')", REAL: "printf('%.6f', {})"}

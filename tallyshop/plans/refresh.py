@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double
 from tallyshop.operators import cleaning, marts
-from tallyshop.operators.frames import labelled, named
 from tallyshop.plans.audits import raw_data_audit
-from tallyshop.plans.modelling import star_schema_build
+from tallyshop.plans.modelling import EXPORTED_TABLES, star_schema_build
 from tallyshop.plans.publishing import dashboard_kpis
+from tallyshop.primitives.frames import labelled, named
+from tallyshop.schemas import SALES_SCHEMA
 from tallyshop.sources.csv_files import read_csv
 from tallyshop.sources.mart_files import export_marts, read_marts
-from tallyshop.sources.schemas import FACT_SCHEMA, SALES_SCHEMA
 from tallyshop.sources.tables import store_table, table_path
 from tallyshop.sources.versioned import CommitLog
 from tallyshop.workspace import output_folder
@@ -64,10 +64,10 @@ class Refresh:
     def outputs(self) -> list[dict[str, DataFrame]]:
         """The outputs of each stage of a complete run, read back from their files."""
         spark, folder = self.spark, self.folder
-        exports = {"fact_order_items": FACT_SCHEMA, "sales_view": SALES_SCHEMA}
+        exports = EXPORTED_TABLES.items()
         return [
             {"audit": spark.read.parquet(table_path(folder, "audit"))},
-            {name: read_csv(spark, f"{folder}/{name}", schema) for name, schema in exports.items()},
+            {name: read_csv(spark, f"{folder}/{name}", schema) for name, schema in exports},
             read_marts(spark, f"{folder}/marts"),
             {"kpis": spark.read.parquet(table_path(folder, "kpis"))},
         ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshop.operators import revenue
-from tallyshop.operators.frames import labelled
+from tallyshop.primitives.frames import labelled
 from tallyshop.shop import Shop
 
 

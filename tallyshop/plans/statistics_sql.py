@@ -5,7 +5,7 @@ from itertools import combinations
 
 from tallyshop.operators.model import MONEY_COLUMNS
 from tallyshop.plans.modelling_sql import SALES
-from tallyshop.sources.schemas import SALES_SCHEMA, TEXT, TIME
+from tallyshop.schemas import SALES_SCHEMA, TEXT, TIME
 
 _NUMBERS_AND_TIMES = [field.name for field in SALES_SCHEMA if field.dataType != TEXT]
 _NUMBERS = [name for name in _NUMBERS_AND_TIMES if SALES_SCHEMA[name].dataType != TIME]

@@ -63,7 +63,8 @@ def with_every_label(
 def whole_table(df: DataFrame, **aggregates: Column) -> Column:
     """A struct of aggregates over all of ``df``, usable in expressions on any DataFrame.
 
-    It is a scalar subquery: Spark computes the one row first and hands it to every task.
+    It is a scalar subquery: Spark computes the one row first and hands it to every task. Store
+    a ``df`` that has joins first: Spark splits no hot key in a join that both queries share.
     """
     return df.agg(F.struct(*named(**aggregates))).scalar()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshop.primitives.skew import lookup
 from tallyshop.workspace import materialize
 
 
@@ -15,14 +16,20 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each vertex, the one among itself and its neighbours that draws the lowest lot."""
+    """For each vertex, the one within two edges of it that draws the lowest lot."""
 
     def lot(end: str) -> Column:
         return F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("id"))
 
-    best = F.least(lot("a"), lot("b")).alias("best")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("vertex"), best)
-    return ends.groupBy("vertex").agg(F.min("best")["id"].alias("component"))
+    def lowest_around(rows: DataFrame, of_a: Column, of_b: Column) -> DataFrame:
+        ends = rows.withColumn("vertex", F.explode(F.array("a", "b")))
+        return ends.groupBy("vertex").agg(F.min(F.least(of_a, of_b)).alias("best"))
+
+    near = lowest_around(edges, lot("a"), lot("b"))
+    for end in "ab":
+        edges = lookup(edges, near.toDF(end, f"near_{end}"), end)
+    far = lowest_around(edges, F.col("near_a"), F.col("near_b"))
+    return far.select("vertex", F.col("best.id").alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.geo import EARTH_RADIUS_KM, great_circle_km
-from tallyshop.operators.frames import stack_reports, whole_table
+from tallyshop.primitives.frames import stack_reports, whole_table
 from tallyshop.workspace import materialize
 
 # Up to this many sites are handed to every task; more are searched through a grid.

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshop.operators.frames import named
+from tallyshop.primitives.frames import named
 from tallyshop.workspace import materialize
 
 # Windows run on finer slices: of this many rows, or more if that would give too many slices.

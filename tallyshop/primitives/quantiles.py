@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshop.operators.ordering import SortedSlices
+from tallyshop.primitives.ordering import SortedSlices
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshop.operators.frames import named, whole_table
+from tallyshop.primitives.frames import named, whole_table
 from tallyshop.workspace import materialize
 
 ROWS_PER_CHUNK = 4096

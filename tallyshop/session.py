@@ -27,11 +27,15 @@ STARTUP_SETTINGS = {
 }
 
 
+def _set_unless_chosen(spark: SparkSession, key: str, value: str) -> None:
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def apply_job_settings(spark: SparkSession) -> SparkSession:
     """Add ``JOB_SETTINGS`` to a running session, keeping any value that its owner has chosen."""
     for key, value in JOB_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        _set_unless_chosen(spark, key, value)
     return spark
 
 
@@ -43,4 +47,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return apply_job_settings(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        # The default of 200 would give a stream on one machine as many state stores.
+        _set_unless_chosen(spark, "spark.sql.shuffle.partitions", str(context.defaultParallelism))
+    return apply_job_settings(spark)

@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshop.operators import cleaning, model
+from tallyshop.schemas import RAW_SCHEMAS
 from tallyshop.session import apply_job_settings
-from tallyshop.sources.schemas import RAW_SCHEMAS
 from tallyshop.sources.tables import scan_table
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyshop.sources.folders import Folder
-from tallyshop.sources.schemas import SALES_TEXT_SCHEMA
+from tallyshop.folders import Folder
+from tallyshop.schemas import SALES_TEXT_SCHEMA
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 

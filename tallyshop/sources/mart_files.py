@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyshop.folders import Folder
 from tallyshop.functions.numbers import as_double
 from tallyshop.operators.cleaning import parse_columns, round_for_bi
-from tallyshop.operators.frames import labelled, to_long
+from tallyshop.primitives.frames import labelled, to_long
+from tallyshop.schemas import COUNT, DATE, REAL, TEXT, schema_of
 from tallyshop.sources.csv_files import csv_reader, csv_writer
-from tallyshop.sources.folders import Folder
-from tallyshop.sources.schemas import COUNT, DATE, REAL, TEXT, schema_of
 from tallyshop.workspace import concurrently
 
 # Decimal places that fractions are rounded to; every other fraction gets two.

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyshop.sources.folders import Folder
-from tallyshop.sources.schemas import SCHEMAS
+from tallyshop.folders import Folder
+from tallyshop.schemas import SCHEMAS
 from tallyshop.workspace import concurrently
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyshop.operators.frames import one_row, stack_reports
-from tallyshop.sources.folders import Folder
+from tallyshop.folders import Folder
+from tallyshop.primitives.frames import one_row, stack_reports
 
 # The batch that loads a table's starting rows. Streams number their own batches from 0.
 INITIAL_BATCH = -1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshop.sources.folders import Folder
+from tallyshop.folders import Folder
 from tallyshop.sources.tables import scan_table
 from tallyshop.streaming.job import StreamJob, table_stream
 

@@ -8,18 +8,9 @@ from pyspark.sql import types as T
 
 from tallyshop.functions.numbers import as_double, total
 from tallyshop.operators import sales_csv
-from tallyshop.operators.frames import labelled
+from tallyshop.primitives.frames import labelled
+from tallyshop.schemas import COUNT, DATE, ID, MONEY_SUM, SALES_SCHEMA, SCHEMAS, TEXT, schema_of
 from tallyshop.shop import Shop
-from tallyshop.sources.schemas import (
-    COUNT,
-    DATE,
-    ID,
-    MONEY_SUM,
-    SALES_SCHEMA,
-    SCHEMAS,
-    TEXT,
-    schema_of,
-)
 from tallyshop.sources.versioned import AppendTable, KeyedTable
 from tallyshop.streaming.job import StreamJob, add_up
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyshop.operators import model
-from tallyshop.operators.frames import stack_reports
+from tallyshop.primitives.frames import stack_reports
+from tallyshop.schemas import FACT_SCHEMA, schema_of
 from tallyshop.shop import Shop
-from tallyshop.sources.schemas import FACT_SCHEMA, schema_of
 from tallyshop.sources.versioned import AppendTable, SnapshotTable
 from tallyshop.streaming.job import StreamJob, remembered
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyshop.schemas import SCHEMAS
 from tallyshop.shop import Shop
-from tallyshop.sources.schemas import SCHEMAS
 from tallyshop.workspace import short_lived_tables
 
 

@@ -14,14 +14,14 @@ from tallyshop.functions.numbers import as_double, ratio, total
 from tallyshop.incremental.items import ItemStore
 from tallyshop.operators import model
 from tallyshop.operators.cleaning import add_order_month, min_volume
-from tallyshop.operators.frames import named, stack_reports
 from tallyshop.operators.returns import return_rate_columns
 from tallyshop.operators.revenue import dated
 from tallyshop.operators.rfm import add_recency
-from tallyshop.operators.skew import lookup
 from tallyshop.operators.traffic import accounts
+from tallyshop.primitives.frames import named, stack_reports
+from tallyshop.primitives.skew import lookup
+from tallyshop.schemas import COUNT, DATE, ID, MONEY_SUM, TEXT, TIME, schema_of
 from tallyshop.shop import Shop
-from tallyshop.sources.schemas import COUNT, DATE, ID, MONEY_SUM, TEXT, TIME, schema_of
 from tallyshop.sources.versioned import INITIAL_BATCH, AppendTable, KeyedTable, SnapshotTable
 from tallyshop.streaming.job import StreamJob, add_up, first_arrivals
 from tallyshop.workspace import materialize

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyshop.functions.labels import is_label
 from tallyshop.functions.times import hour_start
-from tallyshop.operators.frames import named, stack_reports
-from tallyshop.operators.timeline import merge_spans
 from tallyshop.operators.traffic import accounts, tag_event_users
+from tallyshop.primitives.frames import named, stack_reports
+from tallyshop.primitives.timeline import merge_spans
+from tallyshop.schemas import COUNT, ID, TEXT, TIME, schema_of
 from tallyshop.shop import Shop
-from tallyshop.sources.schemas import COUNT, ID, TEXT, TIME, schema_of
 from tallyshop.sources.versioned import KeyedTable, SnapshotTable
 from tallyshop.streaming.job import StreamJob, add_up, first_arrivals
 from tallyshop.workspace import short_lived_tables

@@ -18,7 +18,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyshop.sources.folders import Folder
+from tallyshop.folders import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyshop.operators import ordering
+from tallyshop.primitives import ordering
 from tallyshop.session import apply_job_settings, build_session
 from tests.odd_shop import odd_tables
 from tests.support import write_shop

@@ -11,7 +11,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tallyshop.sources.schemas import ID, INTEGER, SALES_SCHEMA, TEXT, TIME
+from tallyshop.schemas import ID, INTEGER, SALES_SCHEMA, TEXT, TIME
 
 LABELS = ["Knits", "knits", "Knits ", "", 'A, "B"', "Äpfel", "😀", "Ａ", "a\\", "two\nlines"]
 STATUSES = ["Returned", "RETURNED", " returned", "Complete", "Cancelled", ""]

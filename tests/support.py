@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyshop.plans.catalog import JOBS
-from tallyshop.sources.schemas import SCHEMAS
+from tallyshop.schemas import SCHEMAS
 
 at = datetime.fromisoformat
 

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tallyshop.operators import returns, revenue, rfm
-from tallyshop.sources.schemas import SALES_SCHEMA
+from tallyshop.schemas import SALES_SCHEMA
 from tests.support import assert_rows, at, tuples
 
 

@@ -6,15 +6,15 @@ from decimal import Decimal
 
 import pytest
 
+from tallyshop.folders import ARCHIVE
 from tallyshop.operators import dashboard, sales_csv
 from tallyshop.operators.dashboard import DateRange
 from tallyshop.plans.publishing import bi_marts_export, dashboard_kpis
+from tallyshop.schemas import SALES_SCHEMA, SCHEMAS
 from tallyshop.shop import Shop
 from tallyshop.sources.csv_files import export_csv, read_csv, read_sales_csv
-from tallyshop.sources.folders import ARCHIVE
 from tallyshop.sources.loading import load_csv_dump
 from tallyshop.sources.mart_files import LAYOUTS, read_mart, read_marts, write_mart
-from tallyshop.sources.schemas import SALES_SCHEMA, SCHEMAS
 from tests.support import assert_rows, at, tuples
 
 SPACES_AND_BREAKS = [None, "", " a ", "a\nb", "a\r\nb", "\r"]

@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tallyshop.operators.graph import connected_components
 from tallyshop.operators.traffic import identity_groups
+from tallyshop.primitives.graph import connected_components
 from tests.support import assert_rows, frame
 
 

@@ -6,9 +6,9 @@ import pytest
 
 from tallyshop.operators import audit, model, traffic
 from tallyshop.plans import audits, modelling
+from tallyshop.schemas import FACT_SCHEMA
 from tallyshop.shop import Shop
 from tallyshop.sources.csv_files import read_csv
-from tallyshop.sources.schemas import FACT_SCHEMA
 from tests.support import assert_rows, at, frame, records, tuples, write_shop
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyshop.functions.geo import EARTH_RADIUS_KM, position
-from tallyshop.operators.nearest import nearest_site_km
+from tallyshop.primitives.nearest import nearest_site_km
 from tests.support import tuples
 
 

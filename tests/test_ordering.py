@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyshop.operators.ordering import SortedSlices, ordinal_rank
-from tallyshop.operators.quantiles import QUARTILES, Distribution, fences
+from tallyshop.primitives.ordering import SortedSlices, ordinal_rank
+from tallyshop.primitives.quantiles import QUARTILES, Distribution, fences
 from tests.support import assert_rows, final_plan
 
 GROUPS = ["hot"] * 6 + ["a", "b", "", None]

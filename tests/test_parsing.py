@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyshop.functions.parsing import parse_as
 from tallyshop.operators import sales_csv
 from tallyshop.plans.cleaning import sales_csv_clean
+from tallyshop.schemas import ID, INTEGER, MONEY, REAL, SALES_SCHEMA, TIME
 from tallyshop.sources.csv_files import read_lines
-from tallyshop.sources.schemas import ID, INTEGER, MONEY, REAL, SALES_SCHEMA, TIME
 from tests.support import assert_rows, at, records, tuples, write_shop
 
 READINGS = {

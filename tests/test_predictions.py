@@ -12,7 +12,7 @@ from tallyshop.plans import predictions
 from tallyshop.plans.catalog import JOBS
 from tallyshop.plans.customers_sql import RFM_BASE, RFM_SCORES
 from tallyshop.plans.modelling_sql import SALES
-from tallyshop.sources.schemas import SALES_SCHEMA
+from tallyshop.schemas import SALES_SCHEMA
 from tests.odd_shop import odd_tables
 from tests.support import assert_rows, at, run_sql, tuples, write_shop
 

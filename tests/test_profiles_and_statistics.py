@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyshop.operators import distributions, profiling, statistics
-from tallyshop.operators.normal import with_normal_quantile
 from tallyshop.plans.profiles import duplicate_rows, sales_profile_report
 from tallyshop.plans.statistics import normal_qq
+from tallyshop.primitives.normal import with_normal_quantile
 from tallyshop.shop import Shop
 from tests.support import assert_rows, records, tuples
 
@@ -34,6 +34,12 @@ def test_any_flat_table_can_be_profiled(spark):
     )
 
 
+def test_rows_with_nulls_are_repeats_of_each_other(spark):
+    table = spark.createDataFrame([(1, None)] * 3 + [(2, None)], "a int, b int")
+    assert_rows(profiling.duplicate_row_count(table), [(2,)])
+    assert_rows(profiling.duplicate_rows(table), [(1, None)] * 2)
+
+
 def test_a_table_without_text_has_no_top_values(spark):
     assert profiling.top_values(numbers(spark, 1.0)).isEmpty()
 

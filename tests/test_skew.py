@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyshop.operators.profiling import duplicate_rows
-from tallyshop.operators.skew import ROWS_PER_CHUNK, lookup, repeat_rows, with_group_figures
+from tallyshop.primitives.skew import ROWS_PER_CHUNK, lookup, repeat_rows, with_group_figures
 from tests.support import assert_rows, final_plan
 
 

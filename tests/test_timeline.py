@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tallyshop.operators.timeline import merge_spans, sliding_sum
+from tallyshop.primitives.timeline import merge_spans, sliding_sum
 from tests.support import assert_rows, at
 
 SCHEMA = "key int, time timestamp_ntz, id int"

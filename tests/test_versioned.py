@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyshop.sources.schemas import ID, schema_of
+from tallyshop.schemas import ID, schema_of
 from tallyshop.sources.versioned import AppendTable, CommitLog, KeyedTable, PartitionedTable
 from tests.support import assert_rows
 
