@@ -55,9 +55,9 @@ class Folder:
         return child
 
     @contextmanager
-    def staging(self) -> Iterator[Folder]:
+    def staging(self) -> Iterator[Staging]:
         """Make a hidden subfolder with an unused name, and remove it when the block ends."""
-        child = self._new_child("_staging")
+        child = Staging(self.spark, self._new_child("_staging").path)
         try:
             yield child
         finally:
@@ -97,3 +97,14 @@ class Folder:
         if self._files.exists(self._entry(name)):
             Folder(self.spark, f"{self.path}/{ARCHIVE}")._new_child(name).move_in(path, name)
         return path
+
+
+class Staging(Folder):
+    """A folder that this run made for its own work in progress."""
+
+    def publish(self, file: str, target: Folder, name: str) -> None:
+        """Move a finished file to ``target`` as the new edition of ``name``, for people to use."""
+        # A local file has a hidden checksum, with which Spark would refuse it after a hand edit.
+        self._files.delete(self._entry(f".{file}.crc"), False)
+        target.make_room(name)
+        target.move_in(f"{self.path}/{file}", name)

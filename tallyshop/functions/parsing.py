@@ -57,7 +57,8 @@ def parse_time(text: Column) -> Column:
     local = F.regexp_extract(text, TIME_PATTERN, 1).try_cast("timestamp_ntz")
     ending = F.substring(F.rtrim(text), -6, 6)
     shifted = ending.rlike(_OFFSET_FORM) & ~ending.endswith("00:00")
-    return F.when(shifted, local - ending.cast("interval hour to minute")).otherwise(local)
+    utc = local - ending.try_cast("interval hour to minute")
+    return F.when(~shifted, local).when(F.year(utc).between(1, 9999), utc)
 
 
 def parse_as(text: Column, kind: T.DataType) -> Column:

@@ -106,8 +106,7 @@ def write_mart(mart: DataFrame, folder: str, name: str) -> None:
     with target.staging() as staging:
         csv_writer(printed).option("maxRecordsPerFile", 0).mode("append").save(staging.path)
         [part] = [entry for entry in staging.names() if entry.startswith("part-")]
-        target.make_room(f"{name}.csv")
-        target.move_in(f"{staging.path}/{part}", f"{name}.csv")
+        staging.publish(part, target, f"{name}.csv")
 
 
 def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], folder: str) -> None:

@@ -70,6 +70,14 @@ def test_a_mart_is_ordered_before_it_is_rounded(spark, tmp_path):
     assert [row[0] for row in tuples(read_mart(spark, str(tmp_path), name))] == [' B, "b"', ""]
 
 
+def test_a_published_mart_can_be_edited_by_hand(spark, tmp_path):
+    name, month = "mom_revenue_growth", date(2023, 1, 1)
+    write_mart(spark.createDataFrame([(month, 1.0)], LAYOUTS[name].schema), str(tmp_path), name)
+    file = tmp_path / f"{name}.csv"
+    file.write_text(file.read_text().replace("1.00", "2.5"))
+    assert_rows(read_mart(spark, str(tmp_path), name), [(month, 2.5)])
+
+
 def test_a_rerun_replaces_the_marts_and_empty_ones_keep_their_header(
     spark, small_shop, empty_shop, tmp_path
 ):

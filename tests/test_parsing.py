@@ -48,6 +48,7 @@ UNREADABLE = {
         "2023",
         "2023-02-29",
         "0000-01-01",
+        "9999-12-31 23:00:00-05:00",
         "2023-04-05Z",
         "2023-04-05 06:07",
         "2023-04-05 24:00:00",
