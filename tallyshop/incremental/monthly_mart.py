@@ -15,7 +15,7 @@ from tallyshop.primitives.skew import full_width
 from tallyshop.schemas import COUNT, DATE, ID, INTEGER, MONEY, MONEY_SUM, REAL, TIME, schema_of
 from tallyshop.shop import Shop
 from tallyshop.sources.versioned import INITIAL_BATCH, PartitionedTable, SnapshotTable
-from tallyshop.workspace import materialize
+from tallyshop.workspace import short_lived_tables
 
 _SALES_SCHEMA = schema_of(
     order_item_id=ID,
@@ -72,18 +72,22 @@ class MonthlyMart:
         if self.mart.has(batch):
             return
         self.items.apply(batch, updates)
-        changes = materialize(self._sales_of(self.items.sale_changes(batch), "sign"))
-        touched = [str(month) for (month,) in changes.select("order_month").distinct().collect()]
+        with short_lived_tables(self._shop.spark) as hold:
+            changes = hold(self._sales_of(self.items.sale_changes(batch), "sign"))
+            touched = self._update_sales(batch, changes)
+        untouched = self.mart.read().where(~F.col("order_month").cast("string").isin(touched))
+        recomputed = monthly_totals(self.sales.read_partitions(touched))
+        self._store_mart(batch, untouched.select(recomputed.columns).union(recomputed))
 
-        kept = self.sales.read_partitions(touched, before=batch)
-        kept = kept.join(changes, "order_item_id", "left_anti")
+    def _update_sales(self, batch: int, changes: DataFrame) -> list[str]:
+        """Rewrite the months that the signed sales fall in, and return those months."""
+        touched = [str(month) for (month,) in changes.select("order_month").distinct().collect()]
+        stored = self.sales.read_partitions(touched, before=batch)
+        kept = stored.join(changes, "order_item_id", "left_anti")
         added = changes.where(F.col("sign") > 0).drop("sign")
         added = added.repartitionByRange(full_width(added), "order_month", "order_item_id")
         self.sales.replace_partitions(batch, touched, kept.unionByName(added))
-
-        untouched = self.mart.read().where(~F.col("order_month").cast("string").isin(touched))
-        recomputed = monthly_totals(self.sales.read_partitions(touched))
-        self._store_mart(batch, untouched.select(recomputed.columns).union(recomputed))
+        return touched
 
     def read(self) -> DataFrame:
         """The current mart."""

@@ -29,25 +29,34 @@ TIME_RULES = {
 }
 
 
-def _primary_keys(table: DataFrame, name: str = "key") -> DataFrame:
-    return table.select(F.col(table.columns[0]).alias(name))
+def _different_keys(table: DataFrame) -> DataFrame:
+    """Each non-null primary key once. Checks in one query share the shuffle that this takes."""
+    key = table.columns[0]
+    return table.where(F.isnotnull(key)).select(key).distinct()
 
 
-def _all_keys(tables: Tables) -> DataFrame:
-    return labelled({name: _primary_keys(table) for name, table in tables.items()}, "table_name")
+def _sum_by_table(rows: Tables, name: str) -> DataFrame:
+    """The sum of ``weight`` for each table, 0 for an empty one."""
+    sums = labelled(rows, "table_name").groupBy("table_name").agg(F.sum("weight").alias(name))
+    return with_every_label(sums, "table_name", rows, [name])
+
+
+def _weighing(rows: DataFrame, weight: int) -> DataFrame:
+    return rows.select(F.lit(weight).alias("weight"))
 
 
 def row_counts(tables: Tables) -> DataFrame:
     """The number of rows, ``n``, of each table."""
-    counts = _all_keys(tables).groupBy("table_name").agg(F.count("*").alias("n"))
-    return with_every_label(counts, "table_name", tables, ["n"])
+    return _sum_by_table({name: _weighing(table, 1) for name, table in tables.items()}, "n")
 
 
 def duplicate_keys(tables: Tables) -> DataFrame:
     """For each table, ``dup_pk``: its rows minus its different keys, so a null key counts too."""
-    surplus = F.count("*") - F.count_distinct("key")
-    counts = _all_keys(tables).groupBy("table_name").agg(surplus.alias("dup_pk"))
-    return with_every_label(counts, "table_name", tables, ["dup_pk"])
+    surplus = {
+        name: _weighing(table, 1).union(_weighing(_different_keys(table), -1))
+        for name, table in tables.items()
+    }
+    return _sum_by_table(surplus, "dup_pk")
 
 
 def orphan_keys(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
@@ -58,7 +67,7 @@ def orphan_keys(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> D
 
     def missing(link: ForeignKey) -> DataFrame:
         used = tables[link.child].groupBy(F.col(link.column).alias("missing_key"))
-        parents = _primary_keys(tables[link.parent], "missing_key").distinct()
+        parents = _different_keys(tables[link.parent]).toDF("missing_key")
         where = named(child_table=F.lit(link.child), child_column=F.lit(link.column))
         counts = used.agg(F.count("*").alias("child_rows"))
         return counts.join(parents, "missing_key", "left_anti").select(*where, "*")

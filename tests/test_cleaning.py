@@ -1,4 +1,4 @@
-"""Repairs and filters, on hand-made rows."""
+"""Repairs and filters, on rows and bad values that are made up for the tests."""
 
 import math
 from datetime import date

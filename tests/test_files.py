@@ -17,6 +17,7 @@ from tallyshop.sources.loading import load_csv_dump
 from tallyshop.sources.mart_files import LAYOUTS, read_mart, read_marts, write_mart
 from tests.support import assert_rows, at, tuples
 
+# Text that is hard on a CSV dialect, made up for the tests.
 SPACES_AND_BREAKS = [None, "", " a ", "a\nb", "a\r\nb", "\r"]
 AWKWARD_TEXTS = [*SPACES_AND_BREAKS, '"', '""', "a,b", "a\\", '\\"', "#", "007"]
 
