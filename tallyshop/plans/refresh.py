@@ -50,8 +50,7 @@ class Refresh:
         return record["finished"] if record.get("input") == self.data_dir else 0
 
     def _record(self, finished: int) -> None:
-        number = (self._log.last_number() or 0) + 1
-        self._log.add(number, {"input": self.data_dir, "finished": finished})
+        self._log.append({"input": self.data_dir, "finished": finished})
 
     def run(self, stop_after: int = len(STAGES)) -> None:
         """Go on with an unfinished run, skipping its finished stages, or else start a new one."""

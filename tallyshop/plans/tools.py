@@ -1,4 +1,4 @@
-"""Commands around the jobs: bringing outside data in, and asking questions in SQL."""
+"""Commands around the jobs: bringing outside data in, taking snapshots and running SQL."""
 
 from __future__ import annotations
 
@@ -49,6 +49,11 @@ def marts_from_export(spark: SparkSession, csv_path: str, output_dir: str) -> Da
     return mart_cells(spark, output_dir)
 
 
+def snapshot(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Join and store the sales once. Jobs that get this folder as their input skip the joins."""
+    return Shop(spark, data_dir).snapshot(output_dir).sales
+
+
 def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement on the raw tables, the dimensions, the fact and the sales view."""
     shop = Shop(spark, data_dir)

@@ -5,23 +5,35 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from tallyshop.folders import Folder
 from tallyshop.operators import cleaning, model
 from tallyshop.schemas import RAW_SCHEMAS
 from tallyshop.session import apply_job_settings
 from tallyshop.sources.tables import scan_table
+from tallyshop.sources.versioned import CommitLog
 
 
 def _table(name: str) -> cached_property:
     return cached_property(lambda shop: scan_table(shop.spark, shop.folder, name))
 
 
+def _snapshot_log(spark: SparkSession, folder: str) -> CommitLog:
+    return CommitLog(spark, f"{folder}/_snapshots")
+
+
 class Shop:
-    """Lazy access to the Parquet tables in ``folder``. Nothing is read before an action runs."""
+    """Lazy access to the Parquet tables in ``folder``. No row is read before an action runs.
+
+    The folder may also be one that ``snapshot`` wrote. The sales then come from there, already
+    joined, and the other tables from the shop that it was taken of.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_job_settings(spark)
-        self.folder = folder
+        self._snapshot = _snapshot_log(spark, folder).last_record()
+        self.folder = self._snapshot.get("source", folder)
 
     users = _table("shop_users")
     orders = _table("shop_orders")
@@ -46,12 +58,17 @@ class Shop:
     @cached_property
     def sales(self) -> DataFrame:
         """Units sold with their buyer and product, nulls unfilled."""
+        if self._snapshot:
+            schema = T.StructType.fromJson(self._snapshot["schema"])
+            return self.spark.read.schema(schema).parquet(self._snapshot["sales"])
         return model.sales(self.items, self.orders, self.products, self.users)
 
     @cached_property
     def clean_sales(self) -> DataFrame:
         """``sales`` with missing labels filled and the month of the order."""
-        return cleaning.add_order_month(cleaning.fill_missing(self.sales))
+        filled = cleaning.fill_missing(self.sales)
+        # A snapshot has the month as its partition column, so a filter on it skips whole folders.
+        return filled if self._snapshot else cleaning.add_order_month(filled)
 
     @cached_property
     def sales_view(self) -> DataFrame:
@@ -68,3 +85,12 @@ class Shop:
             "fact_order_items": self.fact,
             "sales_view": self.sales_view,
         }
+
+    def snapshot(self, folder: str) -> Shop:
+        """Store the joined sales by month in ``folder``, so that many jobs share one join."""
+        sales = cleaning.add_order_month(self.sales)
+        path = Folder(self.spark, folder).unused_path("sales")
+        sales.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(path)
+        record = {"source": self.folder, "sales": path, "schema": sales.schema.jsonValue()}
+        _snapshot_log(self.spark, folder).append(record)
+        return Shop(self.spark, folder)

@@ -45,6 +45,10 @@ class CommitLog:
         """Add a record under a number that is still free."""
         self._folder.write_text(f"{number}.json", json.dumps(record))
 
+    def append(self, record: dict) -> None:
+        """Add a record under the next number."""
+        self.add((self.last_number() or 0) + 1, record)
+
 
 class VersionedTable:
     """What all versioned tables share. A commit maps the name of each part to its folder."""

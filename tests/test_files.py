@@ -10,10 +10,10 @@ from tallyshop.folders import ARCHIVE
 from tallyshop.operators import dashboard, sales_csv
 from tallyshop.operators.dashboard import DateRange
 from tallyshop.plans.publishing import bi_marts_export, dashboard_kpis
+from tallyshop.plans.tools import load_dump
 from tallyshop.schemas import SALES_SCHEMA, SCHEMAS
 from tallyshop.shop import Shop
 from tallyshop.sources.csv_files import export_csv, read_csv, read_sales_csv
-from tallyshop.sources.loading import load_csv_dump
 from tallyshop.sources.mart_files import LAYOUTS, read_mart, read_marts, write_mart
 from tests.support import assert_rows, at, tuples
 
@@ -37,8 +37,10 @@ def test_a_dump_is_loaded_without_loss_and_a_rerun_replaces_the_tables(spark, od
     tables = Shop(spark, odd_shop).raw_tables
     for name, table in tables.items():
         export_csv(table, f"{tmp_path}/dump", name)
-    load_csv_dump(spark, f"{tmp_path}/dump", f"{tmp_path}/shop")
-    load_csv_dump(spark, f"{tmp_path}/dump", f"{tmp_path}/shop")
+    load_dump(spark, f"{tmp_path}/dump", f"{tmp_path}/shop")
+    receipt = load_dump(spark, f"{tmp_path}/dump", f"{tmp_path}/shop")
+    sizes = [(name, table.count()) for name, table in tables.items()]
+    assert_rows(receipt.select("table_name", "row_count").distinct(), sizes)
     for name, stored in Shop(spark, f"{tmp_path}/shop").raw_tables.items():
         assert_rows(stored, tuples(tables[name]))
 

@@ -45,9 +45,10 @@ def test_a_failure_among_concurrent_actions_is_raised(spark):
         concurrently(spark, lambda divisor: 1 / divisor, [1, 0, 2])
 
 
-def test_every_job_is_listed_in_the_help():
-    text = cli.build_parser().format_help()
-    assert all(name in text for name in JOBS)
+def test_every_job_is_listed_in_the_help_and_in_the_documentation():
+    help_text = cli.build_parser().format_help()
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert all(name in help_text and f"`{name}`" in documentation for name in JOBS)
 
 
 def test_options_get_the_types_of_the_arguments():
