@@ -18,6 +18,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def with_headroom(money_sum: Column) -> Column:
+    """A sum of money with digits to spare. With all 38 in use, Spark rounds further steps."""
+    return money_sum.cast("decimal(35, 12)")
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null where the denominator is 0."""
     return F.try_divide(as_double(numerator), as_double(denominator))

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshop.functions.numbers import as_double, ratio, total
+from tallyshop.functions.numbers import as_double, ratio, total, with_headroom
 from tallyshop.operators.cleaning import fill_missing
 from tallyshop.operators.model import dim_products
 from tallyshop.primitives.frames import named, top_k_per_group, whole_table
@@ -43,10 +43,8 @@ def product_pareto(sales: DataFrame) -> DataFrame:
     ranked = SortedSlices(products, [F.desc("revenue"), "product_id"]).running_sums(
         {"place": F.lit(1), "earned": F.col("revenue")}
     )
-    # A sum has all 38 digits. With a few less, Spark need not round the steps that follow.
-    own, earned, everything = (
-        F.col(name).cast("decimal(35, 12)") for name in ("revenue", "earned", "earned_total")
-    )
+    own, earned = with_headroom(F.col("revenue")), with_headroom(F.col("earned"))
+    everything = with_headroom(F.col("earned_total"))
     return ranked.select(
         "product_id",
         "total_items",

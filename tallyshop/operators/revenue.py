@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshop.functions.labels import is_label
-from tallyshop.functions.numbers import as_double, ratio, total
+from tallyshop.functions.numbers import as_double, ratio, total, with_headroom
 from tallyshop.functions.times import month_number
 from tallyshop.operators.audit import reconcile_counts
 from tallyshop.primitives.frames import labelled, named, top_k, whole_table
@@ -90,9 +90,10 @@ def moving_average(value: str, rows: int = 3, by: Sequence[str] = ()) -> Column:
 
 
 def growth_pct(value: str, by: Sequence[str] = ()) -> Column:
-    """The change from the previous month's row in percent; null without one, or after a zero."""
-    previous = F.lag(value).over(Window.partitionBy(*by).orderBy("order_month"))
-    return ratio(100 * as_double(F.col(value) - previous), previous)
+    """The percent change of money from the previous row; null without one, or after a zero."""
+    amount = with_headroom(F.col(value))
+    previous = F.lag(amount).over(Window.partitionBy(*by).orderBy("order_month"))
+    return ratio(100 * as_double(amount - previous), previous)
 
 
 def add_trend(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -209,7 +210,8 @@ def category_seasonality(sales: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("product_category").orderBy("month")
     # Two years that lie one month apart weigh the outermost of their thirteen months by half.
-    early, late = (F.sum("revenue").over(in_order.rowsBetween(k, k + 11)) for k in (-6, -5))
+    early = with_headroom(F.sum("revenue").over(in_order.rowsBetween(-6, 5)))
+    late = with_headroom(F.sum("revenue").over(in_order.rowsBetween(-5, 6)))
     is_inside = F.count("*").over(in_order.rowsBetween(-6, 6)) == 13
     return (
         calendar.withColumn("trend", F.when(is_inside, as_double(early + late) / 24))

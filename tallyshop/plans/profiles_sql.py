@@ -4,7 +4,7 @@ from tallyshop.plans.modelling_sql import SALES
 from tallyshop.schemas import REAL, SALES_SCHEMA, TEXT, TIME
 
 _KINDS = {TEXT: "text", TIME: "time"}
-_PRINTERS = {TIME: "strftime({}, '%Y-%m-%d %H:%M:%S.%f')", REAL: "printf('%.6f', {})"}
+_PRINTERS = {TIME: "strftime({}, '%Y-%m-%d %H:%M:%S.%f')", REAL: "printf('%.6f', round({}, 6) + 0)"}
 _TEXT_COLUMNS = [field.name for field in SALES_SCHEMA if field.dataType == TEXT]
 _VALUES = {
     field.name: f"nullif({field.name}, 'NaN')" if field.dataType == REAL else field.name

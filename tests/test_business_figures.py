@@ -24,6 +24,12 @@ def test_the_trend_looks_at_rows_and_not_at_the_calendar(spark):
     assert tuples(trend.select("revenue_ma3", "mom_growth_pct")) == expected
 
 
+def test_growth_sees_the_last_decimal_of_a_sum(spark):
+    rows = [(date(2023, month, 1), month * Decimal("1e-12")) for month in (1, 2)]
+    months = spark.createDataFrame(rows, "order_month date, revenue decimal(38, 12)")
+    assert_rows(revenue.mom_revenue_growth(months), [(date(2023, 2, 1), 100.0)])
+
+
 def test_sales_are_kept_for_the_brands_with_most_items(spark):
     sales = sales_of(spark, *({"order_item_id": 1, "product_brand": brand} for brand in "bbaacdd"))
     assert_rows(returns.keep_top_brands(sales, k=2).select("product_brand"), zip("aabb"))
