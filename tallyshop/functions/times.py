@@ -34,11 +34,6 @@ def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
     return whole_periods(start, end, MICROSECOND) / (unit / MICROSECOND)
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970."""
-    return whole_periods(moment(EPOCH), time, MICROSECOND)
-
-
 def time_slot(time: Column, length: timedelta) -> Column:
     """The number of the slot that holds ``time`` when all time is cut into equal slots."""
     return whole_periods(moment(datetime.min), time, length)

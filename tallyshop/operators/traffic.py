@@ -19,7 +19,7 @@ from tallyshop.primitives.frames import named, stack_reports
 from tallyshop.primitives.graph import connected_components
 from tallyshop.primitives.ordering import SortedSlices
 from tallyshop.primitives.skew import lookup, with_group_figures
-from tallyshop.primitives.timeline import sliding_sum
+from tallyshop.primitives.timeline import possibly_busy_keys, sliding_sum
 from tallyshop.workspace import materialize
 
 
@@ -125,9 +125,14 @@ def anonymous_event_causes(events: DataFrame, users: DataFrame) -> DataFrame:
 def bot_devices(
     events: DataFrame, span: timedelta = timedelta(seconds=60), min_burst: int = 20
 ) -> DataFrame:
-    """Devices that made at least ``min_burst`` requests within ``span``, with their peak."""
-    instants = (
-        events.dropna(subset=["device_id", "created_at"])
+    """Devices that made at least ``min_burst`` requests within ``span``, with their peak.
+
+    Coarse counts rule out most devices, so that only the suspects' events are shuffled and sorted.
+    """
+    timed = events.dropna(subset=["device_id", "created_at"])
+    suspects = materialize(possibly_busy_keys(timed, "device_id", "created_at", span, min_burst))
+    instants = materialize(
+        timed.join(suspects, "device_id", "left_semi")
         .select("id", "device_id", "created_at", F.isnotnull("user_id").alias("has_user"))
         .distinct()
         .groupBy("device_id", "created_at")

@@ -13,11 +13,6 @@ from tallyshop.workspace import materialize
 ROWS_PER_CHUNK = 4096
 
 
-def full_width(df: DataFrame) -> int:
-    """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -58,5 +53,6 @@ def repeat_rows(df: DataFrame, times: Column, number: str) -> DataFrame:
     starts = F.sequence(F.lit(1).cast("long"), "_times", F.lit(ROWS_PER_CHUNK))
     chunks = counted.withColumn("_start", F.explode(starts))
     last = F.least(F.col("_start") + (ROWS_PER_CHUNK - 1), F.col("_times"))
-    spread = chunks.repartition(full_width(df))
+    # The number of partitions is named, as Spark would merge these seemingly small ones.
+    spread = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return spread.withColumn(number, F.explode(F.sequence("_start", last))).drop("_times", "_start")

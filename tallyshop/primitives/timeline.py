@@ -1,8 +1,7 @@
 """Operators on the timed events of a key, for keys that may own a large share of all events.
 
-A window by key would sort a hot key's events in one task. These operators cut time into slots,
-work within ``(key, slot)``, and pass on only what one slot needs to know of the earlier ones. A
-window by key alone then sees at most one row per slot, which the calendar bounds.
+A window by key would sort a hot key's events in one task. These operators either sort across the
+cluster, or first reduce the events to one row per time slot, which the calendar bounds.
 """
 
 from __future__ import annotations
@@ -13,10 +12,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshop.functions.times import MICROSECOND, epoch_micros, time_slot
+from tallyshop.functions.times import time_slot
+from tallyshop.primitives.frames import stack_reports
+from tallyshop.primitives.ordering import SortedSlices
 
-# A slot of a sliding count is this many spans long, so that few rows are copied to the next slot.
-SPANS_PER_SLOT = 10
+# Longer slots merge more rows before the shuffle, and let more keys through that only seem busy.
+SPANS_PER_SLOT = 5
+
+
+def possibly_busy_keys(df: DataFrame, key: str, time: str, span: timedelta, rows: int) -> DataFrame:
+    """A cheap superset of the keys that have that many rows within one ``span``.
+
+    A row also counts in the slot that its span reaches into, so some slot sees any span in full.
+    """
+    slot = span * SPANS_PER_SLOT
+    reach = F.sequence(time_slot(F.col(time), slot), time_slot(F.col(time) + span, slot))
+    counts = df.select(key, F.explode(reach).alias("_slot")).groupBy(key, "_slot").count()
+    return counts.where(F.col("count") >= rows).select(key).distinct()
 
 
 def sliding_sum(
@@ -24,21 +36,13 @@ def sliding_sum(
 ) -> DataFrame:
     """Add as ``name`` the key's total weight in the ``span`` that ends with each row's time.
 
-    The span includes its end but not its start. It is the difference of two running sums, because
-    Spark would add up a sliding frame anew for every row.
+    ``df`` has one row per key and time, and is read twice. A span includes its end but not its
+    start: every weight enters a running sum at its time and leaves it one span later.
     """
-    slot = span * SPANS_PER_SLOT
-    own_slot, reached_slot = time_slot(F.col(time), slot), time_slot(F.col(time) + span, slot)
-    in_order = Window.partitionBy(key, "_slot").orderBy("_micros")
-    so_far = F.sum(weight).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
-    too_old = in_order.rangeBetween(Window.unboundedPreceding, -(span // MICROSECOND))
-    return (
-        df.withColumn("_slot", F.explode(F.sequence(own_slot, reached_slot)))
-        .withColumn("_micros", epoch_micros(F.col(time)))
-        .withColumn(name, so_far - F.coalesce(F.sum(weight).over(too_old), F.lit(0)))
-        .where(F.col("_slot") == own_slot)
-        .drop("_slot", "_micros")
-    )
+    entering = df.withColumn("_is_entry", F.lit(True))
+    leaving = df.select(key, (F.col(time) + span).alias(time), (-F.col(weight)).alias(weight))
+    changes = SortedSlices(stack_reports([entering, leaving]), [time, "_is_entry"], by=[key])
+    return changes.running_sums({name: F.col(weight)}).where("_is_entry").select(*df.columns, name)
 
 
 def merge_spans(

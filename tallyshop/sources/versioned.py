@@ -119,13 +119,12 @@ class PartitionedTable(VersionedTable):
         return self._scan(folders, self.schema)
 
     def replace_partitions(self, batch: int, names: Collection[str], rows: DataFrame) -> None:
-        """Drop the named partitions and put in those of ``rows``, unless the batch is committed.
-
-        Every task writes a file for each partition that it holds, so cluster the rows first.
-        """
+        """Drop the named partitions and put in those of ``rows``, unless the batch is committed."""
         if self.has(batch):
             return
-        root = self._write(rows.to(self.schema).withColumn("part", F.col(self.column)), "part")
+        tagged = rows.to(self.schema).withColumn("part", F.col(self.column))
+        # Rebalancing keeps small files from piling up, and splits a hot partition between tasks.
+        root = self._write(tagged.hint("rebalance", "part"), "part")
         written = {
             entry.removeprefix("part="): f"{root}/{entry}"
             for entry in Folder(self.spark, f"{self.path}/{root}").names()

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tallyshop.primitives.timeline import merge_spans, sliding_sum
+from tallyshop.primitives.timeline import merge_spans, possibly_busy_keys, sliding_sum
 from tests.support import assert_rows, at
 
 SCHEMA = "key int, time timestamp_ntz, id int"
@@ -28,7 +28,8 @@ def events(start: str, step: timedelta, steps: int):
 @pytest.mark.parametrize("start", ["1969-12-31 23:45", "2023-03-12 01:45"])
 def test_sliding_sum_includes_the_end_of_the_span_but_not_its_start(wide_spark, start):
     span = timedelta(seconds=60)
-    rows = events(start, timedelta(seconds=20), 100)
+    instants = {row[:2]: row for row in events(start, timedelta(seconds=20), 100)}
+    rows = list(instants.values())
     expected = [
         (*row, sum(r[2] for r in rows if r[0] == row[0] and row[1] - span < r[1] <= row[1]))
         for row in rows
@@ -37,6 +38,14 @@ def test_sliding_sum_includes_the_end_of_the_span_but_not_its_start(wide_spark,
     assert_rows(sliding_sum(table, "key", "time", "id", span, "sum"), expected)
 
 
+def test_a_burst_is_suspected_wherever_it_lies_among_the_slots(spark):
+    start, second = at("2023-01-01"), timedelta(seconds=1)
+    bursts = [(key, start + (key + n) * second, 0) for key in range(400) for n in (0, 30, 59)]
+    calm = [(-1, start + n * 3600 * second, 0) for n in range(50)]
+    table = spark.createDataFrame(bursts + calm, SCHEMA)
+    assert_rows(possibly_busy_keys(table, "key", "time", 60 * second, rows=3), zip(range(400)))
+
+
 def test_spans_merge_up_to_and_including_the_gap(wide_spark):
     gap = timedelta(minutes=30)
     spans = [
