@@ -16,6 +16,11 @@ from tallyshop.sources.tables import store_table
 COMMANDS = TOOLS | JOBS
 
 _CONVERTERS = {int: int, float: float, str: str, date: date.fromisoformat}
+_HELP = {
+    "data_dir": "folder of the shop's Parquet tables",
+    "output_dir": "folder for the files that are written",
+    "marts_dir": "folder of the published marts; if left out, they are computed first",
+}
 
 
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) -> None:
@@ -27,14 +32,14 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     hints = typing.get_type_hints(job)
     for option in list(inspect.signature(job).parameters.values())[1:]:
         if option.default is option.empty:
-            command.add_argument(option.name)
+            command.add_argument(option.name, help=_HELP.get(option.name))
             continue
         kind = (*typing.get_args(hints[option.name]), hints[option.name])[0]
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
             type=_CONVERTERS[kind],
             default=option.default,
-            help="default: %(default)s",
+            help=_HELP.get(option.name, "default: %(default)s"),
         )
 
 
