@@ -1,4 +1,4 @@
-"""Fitting, saving and judging models."""
+"""Fitting, saving and assessing models."""
 
 from __future__ import annotations
 

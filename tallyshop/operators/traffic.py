@@ -87,7 +87,7 @@ def session_funnel(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def anonymous_event_causes(events: DataFrame, users: DataFrame) -> DataFrame:
-    """By month, why events match no user, judging by the members ever seen on their device."""
+    """By month, why events match no user, going by the members ever seen on their device."""
     members = users.groupBy(F.col("id").alias("user_id")).agg(
         F.min("created_at").alias("signed_up_at"), F.lit(True).alias("is_member")
     )

@@ -66,7 +66,7 @@ def density_curve(spark: SparkSession, data_dir: str, points: int = 200) -> Data
 
 
 def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every money value and buyer age against its normal quantile, to judge normality."""
+    """Every money value and buyer age against its normal quantile, to assess normality."""
     return distributions.normal_qq(_money(spark, data_dir, "user_age"))
 
 

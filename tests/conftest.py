@@ -75,5 +75,5 @@ def medium_shop(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_shop(data_root) -> str:
-    """Sample tables with enough sales to judge predictions."""
+    """Sample tables with enough sales to assess predictions."""
     return str(data_root / "sf0.1")

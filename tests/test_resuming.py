@@ -44,6 +44,22 @@ def test_a_crash_right_after_a_commit_loses_and_repeats_nothing(
     assert_matches_sql(JOBS[job](spark, odd_shop, str(tmp_path)), statement_of(job), odd_shop)
 
 
+def lose_everything_on_executors(spark) -> None:
+    """Discard all shuffle files and cached blocks, as if every executor had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
+@pytest.mark.parametrize("job", ["rfm_scores", "order_attribution", "identity_stitching"])
+def test_a_result_is_rebuilt_after_its_executors_are_lost(wide_spark, odd_shop, job):
+    result = JOBS[job](wide_spark, odd_shop)
+    result.collect()
+    lose_everything_on_executors(wide_spark)
+    assert_matches_sql(result, statement_of(job), odd_shop)
+
+
 def change(number, kind, changed, received="2025-01-06", **state):
     times = {"changed_at": at(changed), "received_at": at(received)}
     return {"update_id": number, "item_id": 1, "change_type": kind, **times, **state}
