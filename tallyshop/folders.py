@@ -73,10 +73,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all. The name must be free."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all. The name must be free."""
         draft = self.unused_path("_draft")
         stream = self._files.create(self._to_path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_in(draft, name)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.primitives.frames import named, whole_table
+from tallyshop.session import shuffle_partitions
 from tallyshop.workspace import materialize
 
 ROWS_PER_CHUNK = 4096
@@ -53,6 +54,5 @@ def repeat_rows(df: DataFrame, times: Column, number: str) -> DataFrame:
     starts = F.sequence(F.lit(1).cast("long"), "_times", F.lit(ROWS_PER_CHUNK))
     chunks = counted.withColumn("_start", F.explode(starts))
     last = F.least(F.col("_start") + (ROWS_PER_CHUNK - 1), F.col("_times"))
-    # The number of partitions is named, as Spark would merge these seemingly small ones.
-    spread = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = chunks.repartition(shuffle_partitions(df.sparkSession))
     return spread.withColumn(number, F.explode(F.sequence("_start", last))).drop("_times", "_start")

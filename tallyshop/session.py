@@ -34,13 +34,23 @@ def _set_unless_chosen(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
-def apply_job_settings(spark: SparkSession) -> SparkSession:
-    """Add ``JOB_SETTINGS`` to a running session, keeping any value that its owner has chosen."""
-    for key, value in JOB_SETTINGS.items():
+def apply_job_settings(
+    spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS
+) -> SparkSession:
+    """Add the settings to a running session, keeping any value that its owner has chosen."""
+    for key, value in settings.items():
         _set_unless_chosen(spark, key, value)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Name it in ``repartition`` where few bytes stand for much work, or Spark merges the partitions.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
