@@ -91,24 +91,33 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._to_path(source), target):
             raise FileExistsError(f"Cannot move {source} to {self.path}/{name}.")
 
-    def make_room(self, name: str) -> str:
-        """The path for a new edition of the output ``name``.
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """A hidden folder to write outputs in. If the block succeeds, they replace those here.
+
+        So a run that fails leaves all earlier outputs where they were.
+        """
+        with self.staging() as staging:
+            yield staging.path
+            for name in staging.names():
+                staging.publish(name, self, name)
+
+    def archive(self, name: str) -> None:
+        """Move the output ``name``, if there is one, to the ``ARCHIVE``.
 
-        An earlier edition is kept in the ``ARCHIVE``. So a rerun replaces an output without ever
-        deleting anything in a folder that the caller named, and a failed rerun destroys nothing.
+        So a rerun replaces an output without deleting anything in a folder that the caller named.
         """
-        path = f"{self.path}/{name}"
         if self._files.exists(self._entry(name)):
-            Folder(self.spark, f"{self.path}/{ARCHIVE}")._new_child(name).move_in(path, name)
-        return path
+            shelf = Folder(self.spark, f"{self.path}/{ARCHIVE}")._new_child(name)
+            shelf.move_in(f"{self.path}/{name}", name)
 
 
 class Staging(Folder):
     """A folder that this run made for its own work in progress."""
 
-    def publish(self, file: str, target: Folder, name: str) -> None:
-        """Move a finished file to ``target`` as the new edition of ``name``, for people to use."""
+    def publish(self, entry: str, target: Folder, name: str) -> None:
+        """Move a finished file or folder to ``target`` as the new edition of ``name``."""
         # A local file has a hidden checksum, with which Spark would refuse it after a hand edit.
-        self._files.delete(self._entry(f".{file}.crc"), False)
-        target.make_room(name)
-        target.move_in(f"{self.path}/{file}", name)
+        self._files.delete(self._entry(f".{entry}.crc"), False)
+        target.archive(name)
+        target.move_in(f"{self.path}/{entry}", name)

@@ -25,9 +25,9 @@ def fit_and_save(
     prior = examples.sparkSession.range(2, numPartitions=1).toDF("label")
     smoothed = stack_reports([examples, prior]).fillna(0)
     model = Pipeline(stages=list(stages)).fit(smoothed)
-    path = Folder(examples.sparkSession, folder).make_room(name)
-    model.save(path)
-    return PipelineModel.load(path)
+    with Folder(examples.sparkSession, folder).replacing() as drafts:
+        model.save(f"{drafts}/{name}")
+    return PipelineModel.load(f"{folder}/{name}")
 
 
 def ranking_quality(df: DataFrame, label: str, scores: Mapping[str, Column]) -> DataFrame:

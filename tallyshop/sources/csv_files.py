@@ -48,10 +48,10 @@ def export_csv(df: DataFrame, folder: str, name: str) -> str:
         for field in df.schema
         if isinstance(field.dataType, T.DecimalType)
     }
-    path = Folder(df.sparkSession, folder).make_room(name)
     writer = csv_writer(df.withColumns(without_exponents))
-    writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).save(path)
-    return path
+    with Folder(df.sparkSession, folder).replacing() as drafts:
+        writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).save(f"{drafts}/{name}")
+    return f"{folder}/{name}"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

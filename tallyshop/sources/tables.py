@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshop.folders import Folder
 from tallyshop.schemas import SCHEMAS
-from tallyshop.workspace import concurrently
+from tallyshop.workspace import MAX_CONCURRENT_ACTIONS, concurrently
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,15 +21,31 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``df`` as the current edition of the table ``name``, and return the stored rows."""
-    path = Folder(df.sparkSession, folder).make_room(f"{name}.parquet")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def store_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    partition_by: Sequence[str] = (),
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> dict[str, DataFrame]:
-    """Store several tables side by side, and return the stored rows of each."""
-    return concurrently(spark, lambda name: store_table(tables[name], folder, name), tables)
+    """Store new editions of several tables side by side, and return the stored rows of each.
+
+    None of them replaces its earlier edition until all are written.
+    """
+    with Folder(spark, folder).replacing() as drafts:
+
+        def write(name: str) -> None:
+            tables[name].write.partitionBy(*partition_by).parquet(table_path(drafts, name))
+
+        concurrently(spark, write, tables, at_once)
+    return {
+        name: spark.read.schema(table.schema).parquet(table_path(folder, name))
+        for name, table in tables.items()
+    }
+
+
+def store_table(
+    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Store ``df`` as the current edition of the table ``name``, and return the stored rows."""
+    return store_tables(df.sparkSession, {name: df}, folder, partition_by)[name]

@@ -21,8 +21,8 @@ class _Feed:
         if "_SUCCESS" not in self._backlog.names():
             table = scan_table(job.spark, job.shop.folder, name)
             dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-            path = Folder(job.spark, f"{job.folder}/backlog").make_room(name)
-            dealt.write.partitionBy("delivery").parquet(path)
+            with Folder(job.spark, f"{job.folder}/backlog").replacing() as drafts:
+                dealt.write.partitionBy("delivery").parquet(f"{drafts}/{name}")
         self._inbox.create()
         self.stream = table_stream(job.spark, self._inbox.path, name)
 

@@ -88,10 +88,13 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Da
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> dict[Item, Result]:
     """Run a Spark action for each item, side by side, so that small ones fill the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = {
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
