@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from tallyshop.llm.kernels.classifier_chain import Examples, LinearModel, fit_chain, predict_chain
 from tallyshop.llm.kernels.ragged import Ragged, places_in
-from tallyshop.llm.kernels.words import Words, utf8
+from tallyshop.llm.kernels.words import Words, shingles, utf8
 from tallyshop.llm.tasks import where_derived, with_text_columns
 from tallyshop.primitives.frames import column, whole_table
 from tallyshop.workspace import materialize
 
-STEM_BYTES = 4
+STEM_BYTES = (4, 5, 7)
+# The family of a text is the lowest hash of any run of so many of its words.
+FAMILY_WORDS = 5
 # A cue must lean towards a category by this many standard errors, and by this factor.
 MIN_SIGNIFICANCE = 2.0
 MIN_LIFT = 3.0
@@ -42,7 +44,7 @@ class Training:
     most ``max_cues`` cues."""
 
     max_rows: int = 20_000
-    max_cues: int = 2000
+    max_cues: int = 5000
     folds: int = 5
     seed: int = 0
 
@@ -51,7 +53,7 @@ def _read(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """The cues of each text, and its ``_MEASURES``: shouting, symbol noise and stuttering."""
     words, encoded = Words.without_punctuation(texts), utf8(texts)
     hashes, raw = words.hashes, encoded.values.tobytes()
-    paired = np.column_stack([hashes.values, words.stems(STEM_BYTES).values])
+    cues = np.column_stack([hashes.values, *(words.stems(size).values for size in STEM_BYTES)])
     is_repeat = np.zeros(len(hashes.values) + 1, bool)
     is_repeat[1:-1] = hashes.values[1:] == hashes.values[:-1]
     is_repeat[hashes.offsets] = False
@@ -61,13 +63,18 @@ def _read(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         hashes.where(is_repeat[:-1]).sizes,
     ]
     per_word = np.minimum(counts / np.maximum(hashes.sizes, 1), 1)
-    return Ragged(paired.ravel().view(np.int64), 2 * hashes.offsets), per_word.T
+    return Ragged(cues.ravel().view(np.int64), cues.shape[1] * hashes.offsets), per_word.T
 
 
 def _examples(vocabulary: np.ndarray, texts: pa.Array) -> Examples:
+    """Each cue is two features: that a text holds it, and that it holds it more than once."""
     cues, measures = _read(texts)
     numbers = places_in(vocabulary, cues.values)
-    return Examples(cues.holding(numbers).where(numbers >= 0).distinct(), measures)
+    known = cues.holding(numbers).where(numbers >= 0)
+    _, firsts = np.unique(known.owners * len(vocabulary) + known.values, return_index=True)
+    features = 2 * known.values + 1
+    features[firsts] -= 1
+    return Examples(known.holding(features).distinct(), measures)
 
 
 @dataclass(frozen=True)
@@ -84,10 +91,18 @@ class ToxicityChain:
         return {f"{name}_score": each for name, each in zip(self.categories, probabilities)}
 
 
+def _families(texts: pa.Array) -> dict:
+    runs = shingles(Words.between_spaces(texts).hashes, FAMILY_WORDS)
+    return {"family": [row.view(np.int64).min() if len(row) else 0 for row in runs]}
+
+
 def _sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
 ) -> DataFrame:
-    """At most ``max_rows`` rows of ``(doc_id, text, labels)``."""
+    """At most ``max_rows`` rows of ``(family, labels, text)``.
+
+    Near copies are mostly of one family. Only one of them stays, or their words would pass for cues.
+    """
     verdicts = [F.max(column(name).cast("double") > 0).cast("double") for name in categories]
     labelled = labels.groupBy("doc_id").agg(F.array(*verdicts).alias("labels"))
     labelled = labelled.where(F.exists("labels", F.isnotnull))
@@ -95,7 +110,8 @@ def _sample(
     lot = F.xxhash64("doc_id", F.lit(training.seed))
     chosen = F.broadcast(present.orderBy(lot, "doc_id").limit(training.max_rows))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    return texts.groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
+    families = with_text_columns(texts, _families, "family long").groupBy("family", "labels")
+    return families.agg(F.min("text").alias("text"))
 
 
 def _screen_cues(sample: DataFrame, category_count: int, max_cues: int) -> np.ndarray:
@@ -134,19 +150,19 @@ def train_chain(
     """Learn the categories in order, from the 0 or 1 columns of ``labels`` that they name.
 
     A null label teaches nothing about its category. Of several labels for one ``doc_id`` the
-    highest counts, and of several texts the first. A category without any positive example gets
-    probabilities near 0. Equal texts share a fold.
+    highest counts, and a repeated text counts once. A category without any positive example gets
+    probabilities near 0.
     """
     sample = materialize(_sample(docs, labels, categories, training))
     vocabulary = _screen_cues(sample, len(categories), training.max_cues)
     columns = ", ".join(["cues array<int>", *(f"{name} double" for name in _MEASURES)])
     rows = with_text_columns(sample, functools.partial(_example_columns, vocabulary), columns)
-    fold = F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(training.folds))
-    table = rows.withColumn("fold", fold).drop("text").toArrow().sort_by("doc_id")
+    table = rows.drop("text").orderBy("family", "labels").limit(training.max_rows).toArrow()
     measures = np.column_stack([table[name].to_numpy() for name in _MEASURES])
     examples = Examples(Ragged.from_arrow(table["cues"]), measures)
     verdicts = Ragged.from_arrow(table["labels"]).values.reshape(-1, len(categories))
-    models = fit_chain(examples, list(verdicts.T), table["fold"].to_numpy(), len(vocabulary))
+    folds = table["family"].to_numpy() % training.folds
+    models = fit_chain(examples, list(verdicts.T), folds, 2 * len(vocabulary))
     return ToxicityChain(tuple(categories), vocabulary, models)
 
 
