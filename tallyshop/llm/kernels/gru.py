@@ -83,13 +83,12 @@ class _Reader:
             by_gates[:, position] = by_reset, by_update, by_proposal
             by_carried[:, position] = by_reset, by_update, by_proposal * reset
             by_state = by_state - by_change + (by_carried[:, position] @ self.recurrent.mT).sum(0)
-        occurs = np.zeros((PAD + 1, symbols.size), states.dtype)
-        occurs[symbols.ravel(), np.arange(symbols.size)] = symbols.ravel() != PAD
-        return [
-            occurs @ by_gates.reshape(3, -1, hidden),
-            states[:-1].reshape(-1, hidden).T @ by_carried.reshape(3, -1, hidden),
-            (by_logits @ states[1:]).sum(0),
-        ]
+        by_inputs = np.zeros_like(self.inputs)
+        cells = (hidden * symbols[:, :, None] + np.arange(hidden)).ravel()
+        for by_input, by_gate in zip(by_inputs, by_gates):
+            np.add.at(by_input.reshape(-1), cells, by_gate.ravel())
+        by_inputs[:, PAD] = 0
+        return [by_inputs, (states[:-1].mT @ by_carried).sum(1), (by_logits @ states[1:]).sum(0)]
 
 
 @dataclass(frozen=True)
