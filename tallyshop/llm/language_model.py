@@ -58,7 +58,8 @@ def _held_out_pools(totals: Totals, chunk: Chunk, counts: list[np.ndarray]) -> p
         pools = pools * POWERS + 1 - np.frexp(np.maximum(relative, 2.0 ** (1 - POWERS)))[1]
     encoded = pa.array(pools).dictionary_encode()
     numbers = encoded.indices.to_numpy()
-    sums = {f"order_{order}": np.bincount(numbers, each) for order, each in enumerate(estimates)}
+    sums = (np.bincount(numbers, each).astype(float) for each in estimates)
+    sums = {f"order_{order}": each for order, each in enumerate(sums)}
     return pa.table({"pool": encoded.dictionary, "tokens": np.bincount(numbers), **sums})
 
 
