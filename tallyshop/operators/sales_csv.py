@@ -7,11 +7,10 @@ view, quoted as RFC 4180 asks, and then keeps its row even if none of its values
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshop.functions.csv_text import is_record, raw_fields, unquoted
 from tallyshop.operators.cleaning import (
     MISSING_LABELS,
     add_order_month,
@@ -20,21 +19,17 @@ from tallyshop.operators.cleaning import (
 )
 from tallyshop.operators.model import FLAG_TIMES, fulfilment_flags
 from tallyshop.primitives.frames import named, profile_to_rows
-from tallyshop.schemas import SALES_SCHEMA, SALES_TEXT_SCHEMA
+from tallyshop.schemas import SALES_SCHEMA
 
 HEADER_START = f"{SALES_SCHEMA.names[0]},"
 
-# Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_WHOLE_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(SALES_SCHEMA) - 1}}}\z"
-
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the ``verdict`` on each ``line_text``: ``header``, ``accepted`` or ``rejected``."""
     text = F.col("line_text")
     verdict = (
         F.when(text.startswith(HEADER_START), "header")
-        .when(text.rlike(_WHOLE_LINE), "accepted")
+        .when(is_record(text, len(SALES_SCHEMA)), "accepted")
         .otherwise("rejected")
     )
     return lines.withColumn("verdict", verdict)
@@ -51,13 +46,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """The accepted lines with ``line_text`` split into text fields. Empty fields are null."""
-    # Spark's CSV parser loses NUL characters beside quotes, so they pass it as an unused text.
-    nul, stand_in = F.lit("\0"), F.lit(f"<{uuid.uuid4()}>")
-    line = F.replace("line_text", nul, stand_in)
-    fields = F.from_csv(line, SALES_TEXT_SCHEMA.simpleString(), {"escape": '"'})
-    restored = {name: F.replace(f"_fields.{name}", stand_in, nul) for name in SALES_SCHEMA.names}
-    split = _with_verdict(lines, "accepted").withColumn("_fields", fields)
-    return split.withColumns(restored).drop("line_text", "_fields")
+    raw = {name: F.col("_fields")[place] for place, name in enumerate(SALES_SCHEMA.names)}
+    texts = {name: F.when(field != '""', unquoted(field)) for name, field in raw.items()}
+    split = _with_verdict(lines, "accepted").withColumn("_fields", raw_fields(F.col("line_text")))
+    return split.withColumns(texts).drop("line_text", "_fields")
 
 
 def parse_fields(fields: DataFrame) -> DataFrame:

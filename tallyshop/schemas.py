@@ -140,9 +140,6 @@ SALES_SCHEMA = schema_of(
     **_SALE_MEASURES,
 )
 
-# A sales export is split into text fields first, so that one bad value cannot spoil its row.
-SALES_TEXT_SCHEMA = schema_of(**dict.fromkeys(SALES_SCHEMA.names, TEXT))
-
 
 class ForeignKey(NamedTuple):
     """A column of a child table that should hold the primary key of a parent table."""

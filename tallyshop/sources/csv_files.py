@@ -6,18 +6,20 @@ spaces, line breaks, microseconds and all decimals of money are kept.
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyshop.folders import Folder
-from tallyshop.schemas import SALES_TEXT_SCHEMA
+from tallyshop.functions.csv_text import is_record, raw_fields, unquoted
+from tallyshop.sources.csv_records import first_lines, read_records
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# A file whose values may hold line breaks cannot be split between tasks, so files are kept small.
+# Most readers cannot split a file whose values may hold line breaks, so files are kept small.
 MAX_ROWS_PER_FILE = 1_000_000
 
 
@@ -33,11 +35,16 @@ def csv_writer(df: DataFrame) -> DataFrameWriter:
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader of CSV files with a header, in the lossless dialect."""
+    """A reader of small CSV files with a header, in the lossless dialect. Each takes one task."""
     # Spark also reads "" as null unless the null marker is some other text that no field holds.
     unused_text = uuid.uuid4().hex
+    # Left unset, the character that escapes the escape is NUL, which the parser then swallows.
     return spark.read.format("csv").options(
-        header=True, escape='"', multiLine=True, nullValue=unused_text
+        header=True,
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        multiLine=True,
+        nullValue=unused_text,
     )
 
 
@@ -54,24 +61,34 @@ def export_csv(df: DataFrame, folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files strictly: a header that differs from ``schema`` or a bad value is an error."""
+def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back what ``export_csv`` wrote. Another header or a bad value is an error."""
     return csv_reader(spark).options(enforceSchema=False, mode="FAILFAST").schema(schema).load(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``(line_id, file_name, line_text)`` rows. Ids rise within a file, with gaps."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+def _or_refused(value: Column, is_sound: Column, problem: str) -> Column:
+    message = F.concat(F.lit(f"{problem} in the CSV record: "), F.col("line_text"))
+    return F.when(is_sound, value).otherwise(F.raise_error(message))
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """An export of the sales view from any tool, as text fields. Empty fields are null.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files of any size strictly, each in as many tasks as its size calls for.
 
-    Values may span lines. The fields are meant for the lenient ``sales_csv.parse_fields``.
+    A header that differs from ``schema`` is refused at once. A broken record or a bad value fails
+    the action that meets it. Blank lines and repeats of the header are skipped.
     """
-    reader = csv_reader(spark).options(nullValue="", enforceSchema=False)
-    return reader.schema(SALES_TEXT_SCHEMA).load(path)
+    record = F.col("line_text")
+    names = ",".join(f'"?{re.escape(name)}"?' for name in schema.names)
+    is_header = record.rlike(rf"\A(?i){names}\z")
+    if refused := first_lines(spark, path).where(~is_header).first():
+        raise ValueError(f"The CSV header of {refused['path']} is not {','.join(schema.names)}.")
+
+    def value(place: int, field: T.StructField) -> Column:
+        raw = F.col("fields")[place]
+        typed = unquoted(raw).try_cast(field.dataType)
+        is_sound = typed.isNotNull() | raw.isin("", '""')
+        return _or_refused(typed, is_sound, f"Bad {field.name}").alias(field.name)
+
+    fields = _or_refused(raw_fields(record), is_record(record, len(schema)), "Wrong fields")
+    rows = read_records(spark, path).where(~is_header & (record != "")).withColumn("fields", fields)
+    return rows.select([value(place, field) for place, field in enumerate(schema)])

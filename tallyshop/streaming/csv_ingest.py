@@ -30,7 +30,10 @@ _LEDGER_SCHEMA = schema_of(
 
 
 class CsvIngest(StreamJob):
-    """Appends clean sales to one table and bad lines to another, and keeps a ledger per file."""
+    """Appends clean sales to one table and bad lines to another, and keeps a ledger per file.
+
+    A line that is delivered again counts once.
+    """
 
     inputs = ("sales_csv_lines",)
 
@@ -41,7 +44,10 @@ class CsvIngest(StreamJob):
         self.ledger = KeyedTable(self.spark, f"{folder}/ledger", _LEDGER_SCHEMA, ["file_name"])
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return sales_csv.classify_lines(lines)
+        # The state holds a hash of each line beside its id, so two that share an id both count.
+        hashed = lines.withColumn("_text_hash", F.xxhash64("line_text"))
+        unseen = hashed.dropDuplicates(["line_id", "_text_hash"]).drop("_text_hash")
+        return sales_csv.classify_lines(unseen)
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         stored = {

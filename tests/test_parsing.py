@@ -13,7 +13,7 @@ from tallyshop.functions.parsing import parse_as
 from tallyshop.operators import sales_csv
 from tallyshop.plans.cleaning import sales_csv_clean
 from tallyshop.schemas import ID, INTEGER, MONEY, REAL, SALES_SCHEMA, TIME
-from tallyshop.sources.csv_files import read_lines
+from tallyshop.sources.csv_records import read_lines
 from tests.support import assert_rows, at, records, tuples, write_shop
 
 READINGS = {
@@ -93,7 +93,7 @@ def test_lines_need_exactly_the_fields_of_the_sales_view(spark):
     assert dict(tuples(classified(spark, verdicts))) == verdicts
 
 
-FIELDS = st.lists(st.text(' ,"\\#\t\r\n\0aé😀', max_size=5), min_size=38, max_size=38)
+FIELDS = st.lists(st.text(' ,"\\#\t\r\n\0\uffff\ufeffaé😀', max_size=5), min_size=38, max_size=38)
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)

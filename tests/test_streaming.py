@@ -5,6 +5,7 @@ import itertools
 import pytest
 
 from tallyshop.shop import Shop
+from tallyshop.streaming.csv_ingest import CsvIngest
 from tallyshop.streaming.fact_join import FactJoin
 from tallyshop.streaming.job import table_stream
 from tallyshop.streaming.sales import CustomerTotals
@@ -70,3 +71,10 @@ def test_an_event_that_is_years_late_still_counts_in_a_running_job(deliver):
     hours = deliver(HourlyTraffic, every="1 second", web_events=[event(2, "2020-01-01 10:00")])
     expected = [(at(f"{year}-01-01 10:00"), "registered", 1, 0, 0) for year in (2020, 2024)]
     assert_rows(hours, expected)
+
+
+def test_a_line_that_is_delivered_again_counts_once(deliver):
+    first, second = ({"line_id": n, "file_name": "a.csv", "line_text": "," * 37} for n in (1, 2))
+    deliver(CsvIngest, sales_csv_lines=[first, first])
+    ledger = deliver(CsvIngest, sales_csv_lines=[first, second])
+    assert_rows(ledger, [("a.csv", 2, 2, 0, 2, 0, 0.0)])
