@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyshop.functions.times import MICROSECOND, moment, time_slot
+from tallyshop.functions.times import moment
 from tallyshop.schemas import ID, RAW_SCHEMAS, TIME, schema_of
-from tallyshop.sources.versioned import INITIAL_BATCH, KeyedTable
+from tallyshop.sources.versioned import INITIAL_BATCH, CommitLog, KeyedTable
 
 ITEM_SCHEMA = RAW_SCHEMAS["order_items"]
 
@@ -19,20 +19,39 @@ ITEM_SCHEMA = RAW_SCHEMAS["order_items"]
 SALE_FACTS = ("id", "order_id", "product_id", "returned_at")
 
 # A deleted item keeps its row and the stamp of its deletion, so that no older change revives it.
-_STAMP_SCHEMA = schema_of(changed_at=TIME, update_id=ID, is_live=T.BooleanType())
+# ``replaced`` has the sale facts of the live row, if any, whose place a row took.
+_STAMP_SCHEMA = schema_of(
+    changed_at=TIME,
+    update_id=ID,
+    is_live=T.BooleanType(),
+    replaced=T.StructType([ITEM_SCHEMA[name] for name in SALE_FACTS]),
+)
 
 
-def weekly_batches(updates: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The log cut into the calendar weeks in which its rows were received, each with its number.
+def weekly_batches(updates: DataFrame, folder: str) -> Iterator[tuple[int, DataFrame]]:
+    """The calendar weeks of receipt that the tables in ``folder`` still need, as numbered batches.
 
-    The number is the week's latest time of receipt. A week that has grown since it was applied thus
-    counts as a new batch.
+    A batch is noted with its week's count and checksum before it is handed out. A later run gets
+    the last noted batch again, as that may be unfinished, and then every week that is new or has
+    changed since it was noted.
     """
     received = F.col("received_at")
-    weeks = updates.groupBy(F.trunc(received, "week")).agg(time_slot(F.max(received), MICROSECOND))
-    for monday, number in sorted(weeks.collect()):
-        next_monday = monday + timedelta(weeks=1)
-        yield number, updates.where((received >= moment(monday)) & (received < moment(next_monday)))
+
+    def rows_of(week: str) -> DataFrame:
+        monday = moment(date.fromisoformat(week))
+        return updates.where((received >= monday) & (received < monday + timedelta(weeks=1)))
+
+    log = CommitLog(updates.sparkSession, f"{folder}/_weeks")
+    if last := log.last_record():
+        yield log.last_number(), rows_of(last["week"])
+    noted = last.get("contents", {})
+    checksum = F.sum(F.xxhash64(*updates.columns).cast("decimal(20, 0)")).cast("string")
+    weeks = updates.groupBy(F.trunc(received, "week").cast("string")).agg(F.count("*"), checksum)
+    for week, *content in sorted(weeks.collect()):
+        if noted.get(week) != content:
+            noted[week] = content
+            log.append({"week": week, "contents": noted})
+            yield log.last_number(), rows_of(week)
 
 
 def _live(rows: DataFrame) -> DataFrame:
@@ -60,9 +79,10 @@ class ItemStore:
         latest = by_item.agg(F.max(change).alias("change")).select("id", "change.*")
 
         stamp = F.struct("changed_at", "update_id")
-        stored = self.table.matching(latest.select("id")).select("id", stamp.alias("stored_stamp"))
-        compared = latest.join(stored, "id", "left")
-        is_newer = F.isnull("stored_stamp") | (stamp > F.col("stored_stamp"))
+        replaced = F.when(F.col("is_live"), F.struct(*SALE_FACTS)).alias("replaced")
+        stored = self.table.matching(updates.select(F.col("item_id").alias("id")))
+        compared = latest.join(stored.select("id", stamp.alias("stored"), replaced), "id", "left")
+        is_newer = F.isnull("stored") | (stamp > F.col("stored"))
         self.table.merge(batch, compared.where(is_newer))
 
     def read(self) -> DataFrame:
@@ -75,8 +95,7 @@ class ItemStore:
         Only the ``SALE_FACTS`` are filled in, so a change such as shipping an item cancels out.
         """
         changed = self.table.upserts_of(batch)
-        previous = self.table.matching(changed.select("id"), before=batch)
-        gone = _live(previous).withColumn("sign", F.lit(-1))
-        come = _live(changed).withColumn("sign", F.lit(1))
+        gone = changed.where(F.isnotnull("replaced")).select("replaced.*", F.lit(-1).alias("sign"))
+        come = _live(changed).select(*SALE_FACTS, F.lit(1).alias("sign"))
         net = gone.union(come).groupBy(*SALE_FACTS).agg(F.sum("sign").alias("sign"))
         return net.where(F.col("sign") != 0).to(T.StructType([*ITEM_SCHEMA, net.schema["sign"]]))

@@ -51,8 +51,8 @@ class MonthlyMart:
         self.sales = PartitionedTable(shop.spark, f"{folder}/sales", _SALES_SCHEMA, "order_month")
         self.mart = SnapshotTable(shop.spark, f"{folder}/monthly_mart", _MART_SCHEMA)
 
-    def _sales_of(self, items: DataFrame, *kept: str) -> DataFrame:
-        sales = model.sales(items, self._shop.orders, self._shop.products, self._shop.users)
+    def _sales_of(self, items: DataFrame, orders: DataFrame, *kept: str) -> DataFrame:
+        sales = model.sales(items, orders, self._shop.products, self._shop.users)
         return add_order_month(dated(sales)).select(*_SALES_SCHEMA.names, *kept)
 
     def _store_mart(self, batch: int, months: DataFrame) -> None:
@@ -61,7 +61,8 @@ class MonthlyMart:
     def build(self) -> None:
         """Fill the three tables from the shop's items, unless that was done before."""
         self.items.load(self._shop.items)
-        self.sales.replace_partitions(INITIAL_BATCH, [], self._sales_of(self.items.read()))
+        sales = self._sales_of(self.items.read(), self._shop.orders)
+        self.sales.replace_partitions(INITIAL_BATCH, [], sales)
         self._store_mart(INITIAL_BATCH, monthly_totals(self.sales.read()))
 
     def refresh(self, batch: int, updates: DataFrame) -> None:
@@ -70,8 +71,9 @@ class MonthlyMart:
             return
         self.items.apply(batch, updates)
         with short_lived_tables(self._shop.spark) as hold:
-            changes = hold(self._sales_of(self.items.sale_changes(batch), "sign"))
-            touched = self._update_sales(batch, changes)
+            items = self.items.sale_changes(batch)
+            orders = self._shop.orders.join(items, "order_id", "left_semi")
+            touched = self._update_sales(batch, hold(self._sales_of(items, orders, "sign")))
         untouched = self.mart.read().where(~F.col("order_month").cast("string").isin(touched))
         recomputed = monthly_totals(self.sales.read_partitions(touched))
         self._store_mart(batch, untouched.select(recomputed.columns).union(recomputed))

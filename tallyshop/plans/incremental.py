@@ -1,15 +1,18 @@
-"""Jobs that apply the log of item changes week by week.
+"""Jobs that follow the log of item changes.
 
-Run again with the same ``output_dir``, they go on from the first week that is not yet applied.
+The upsert and the mart go week by week. Run again with the same ``output_dir``, they apply only the
+weeks that are new or have changed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyshop.incremental.history import item_history
 from tallyshop.incremental.items import ItemStore, weekly_batches
 from tallyshop.incremental.monthly_mart import MonthlyMart
 from tallyshop.shop import Shop
+from tallyshop.sources.tables import store_table
 from tallyshop.workspace import output_folder
 
 
@@ -17,10 +20,10 @@ def order_items_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a stored order item table current by merging late, repeated and unordered changes."""
-    shop = Shop(spark, data_dir)
-    store = ItemStore(spark, f"{output_folder(spark, output_dir, 'item_upsert')}/order_items")
+    shop, folder = Shop(spark, data_dir), output_folder(spark, output_dir, "item_upsert")
+    store = ItemStore(spark, f"{folder}/order_items")
     store.load(shop.items)
-    for batch, updates in weekly_batches(shop.item_updates):
+    for batch, updates in weekly_batches(shop.item_updates, folder):
         store.apply(batch, updates)
     return store.read()
 
@@ -29,9 +32,17 @@ def incremental_mart_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the stored monthly mart current as items change, leaving untouched months alone."""
-    shop = Shop(spark, data_dir)
-    mart = MonthlyMart(shop, output_folder(spark, output_dir, "monthly_mart"))
+    shop, folder = Shop(spark, data_dir), output_folder(spark, output_dir, "monthly_mart")
+    mart = MonthlyMart(shop, folder)
     mart.build()
-    for batch, updates in weekly_batches(shop.item_updates):
+    for batch, updates in weekly_batches(shop.item_updates, folder):
         mart.refresh(batch, updates)
     return mart.read()
+
+
+def order_item_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every state of each order item with its period, to reproduce earlier reports."""
+    shop, folder = Shop(spark, data_dir), output_folder(spark, output_dir, "item_history")
+    return store_table(item_history(shop.items, shop.item_updates), folder, "order_item_history")

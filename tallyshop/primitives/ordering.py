@@ -10,12 +10,14 @@ The rows that one group has in one slice are called a piece.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyshop.primitives.frames import named
 from tallyshop.workspace import materialize
@@ -145,3 +147,14 @@ def ordinal_rank(
 ) -> DataFrame:
     """Add a gapless rank from 1 as ``name``, and the size of the group as ``<name>_total``."""
     return SortedSlices(df, order, by).ranks(name)
+
+
+def borders_reached(value: Column, borders: Sequence[int | str], kind: T.DataType) -> Column:
+    """How many of the sorted borders, of type ``kind``, are at most ``value``, by binary search."""
+    listed = F.from_json(F.lit(json.dumps(borders)), T.ArrayType(kind))
+    steps = F.lit([2**power for power in range(len(borders).bit_length(), -1, -1)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

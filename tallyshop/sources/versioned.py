@@ -11,18 +11,24 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect, bisect_left
 from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyshop.folders import Folder
 from tallyshop.primitives.frames import one_row, stack_reports
+from tallyshop.primitives.ordering import borders_reached
 
 # The batch that loads a table's starting rows. Streams number their own batches from 0.
 INITIAL_BATCH = -1
 
+# The least that a lookup reads is one file.
+ROWS_PER_FILE = 1_000_000
+_RANGES = "_ranges.json"
+
 
 class CommitLog:
     """Numbered JSON records in a folder. A record is added in one step and never changed."""
@@ -80,7 +86,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
 
@@ -137,9 +144,10 @@ class PartitionedTable(VersionedTable):
 class KeyedTable(VersionedTable):
     """A table with one row per non-null key, in which a batch inserts, replaces and deletes rows.
 
-    A batch writes only its changes, so its cost does not grow with the table. Readers lay the
-    changes over the base, the first part. When ``max_changes`` parts have piled up they are folded
-    into one, or into the base once they reach a quarter of its size.
+    A batch writes only its changes. Readers lay them over the base, the first part. When
+    ``max_changes`` parts have piled up they are folded into one, or into the base once they reach a
+    quarter of its size. Every part is sorted by the first key column and notes the range of each of
+    its files, so a lookup opens only the files that may hold one of its keys.
     """
 
     def __init__(
@@ -152,6 +160,7 @@ class KeyedTable(VersionedTable):
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._folder = Folder(spark, path)
         self._max_changes = max_changes
         marks = [T.StructField("_batch", T.LongType()), T.StructField("_deleted", T.BooleanType())]
         self._stored_schema = T.StructType(schema.fields + marks)
@@ -173,11 +182,44 @@ class KeyedTable(VersionedTable):
         """The rows, now or as they were before the given batch."""
         return self._current(list(self.parts(before).values())).select(self.schema.names)
 
-    def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``keys``, which holds some or all key columns."""
-        stored = self._stored(self.parts(before).values()).join(keys, keys.columns, "left_semi")
+    def _reach(self) -> tuple[Column, Column]:
+        """The lowest and highest value, an integer or a text, by which a row is looked up."""
+        return F.col(self.key[0]), F.col(self.key[0])
+
+    def _write_sorted(self, rows: DataFrame) -> str:
+        low, high = self._reach()
+        order = [low, *self.key]
+        folder = self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+        files = self._stored([folder]).groupBy("_metadata.file_name").agg(F.min(low), F.max(high))
+        Folder(self.spark, f"{self.path}/{folder}").write_text(_RANGES, json.dumps(files.collect()))
+        return folder
+
+    def _files_reaching(self, values: DataFrame, before: int | None) -> list[str]:
+        """The files whose range holds a value of a single column.
+
+        Between two borders of ranges, the lowest value stands for all, so only those are fetched.
+        """
+        ranges = [
+            (f"{folder}/{file}", low, high)
+            for folder in self.parts(before).values()
+            for file, low, high in json.loads(self._folder.read_text(f"{folder}/{_RANGES}"))
+        ]
+        if not ranges:
+            return []
+        borders = sorted({border for _, *ends in ranges for border in ends})
+        stretch = borders_reached(values[0], borders, values.schema[0].dataType)
+        lowest = values.dropna().groupBy(stretch).agg(F.min(values[0]))
+        hits = sorted(value for _, value in lowest.collect())
+        return [file for file, low, high in ranges if bisect_left(hits, low) < bisect(hits, high)]
+
+    def _live(self, stored: DataFrame) -> DataFrame:
         return self._newest(stored).where(~F.col("_deleted")).select(self.schema.names)
 
+    def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with a row of ``keys``, which holds the first key column or more."""
+        stored = self._stored(self._files_reaching(keys.select(self.key[0]), before))
+        return self._live(stored.join(keys, keys.columns, "left_semi"))
+
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Put in ``upserts`` and take out the keys in ``deletes``, unless the batch is committed.
 
@@ -187,9 +229,15 @@ class KeyedTable(VersionedTable):
             return
         changes = [upserts.withColumn("_deleted", F.lit(False))]
         if deletes is not None:
-            changes.append(deletes.select(self.key).withColumn("_deleted", F.lit(True)))
+            changes.append(deletes.withColumn("_deleted", F.lit(True)))
         rows = stack_reports(changes).withColumn("_batch", F.lit(batch)).to(self._stored_schema)
-        self._log.add(batch, self._compacted_parts() | {str(batch): self._write(rows)})
+        self._log.add(batch, self._compacted_parts() | {str(batch): self._write_sorted(rows)})
+
+    def add_new(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Put in the rows whose keys the table lacked before this batch, and return them."""
+        known = self.matching(rows.select(self.key), before=batch)
+        self.merge(batch, rows.join(known, self.key, "left_anti"))
+        return self.upserts_of(batch)
 
     def upserts_of(self, batch: int) -> DataFrame:
         """The rows that a committed batch put in."""
@@ -201,7 +249,23 @@ class KeyedTable(VersionedTable):
         if len(parts) <= self._max_changes:
             return parts
         base, *changes = parts.values()
-        size = Folder(self.spark, self.path).size
-        if 4 * sum(map(size, changes)) >= size(base):
-            return {"base": self._write(self._current([base, *changes]))}
-        return {"base": base, "changes": self._write(self._newest(self._stored(changes)))}
+        if 4 * sum(map(self._folder.size, changes)) >= self._folder.size(base):
+            return {"base": self._write_sorted(self._current([base, *changes]))}
+        return {"base": base, "changes": self._write_sorted(self._newest(self._stored(changes)))}
+
+
+class SpanTable(KeyedTable):
+    """A keyed table whose rows cover the integers from ``first_slot`` to ``last_slot``, and are
+    stored and looked up by those.
+
+    A row that replaces or deletes another must cover all that one's slots.
+    """
+
+    def _reach(self) -> tuple[Column, Column]:
+        return F.col("first_slot"), F.col("last_slot")
+
+    def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that cover the ``slot`` of a row of ``keys``, and agree in its other columns."""
+        stored = self._stored(self._files_reaching(keys.select("slot"), before))
+        slots = stored.withColumn("slot", F.explode(F.sequence(*self._reach())))
+        return self._live(slots.join(keys, keys.columns, "left_semi"))

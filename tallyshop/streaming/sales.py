@@ -5,12 +5,14 @@ Unlike in the batch model, an item counts once, however often it, its order or i
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double, ratio, total
+from tallyshop.functions.times import month_from_number, month_number
 from tallyshop.incremental.items import ItemStore
 from tallyshop.operators import model
 from tallyshop.operators.cleaning import add_order_month, min_volume
@@ -20,21 +22,15 @@ from tallyshop.operators.rfm import add_recency
 from tallyshop.operators.traffic import accounts
 from tallyshop.primitives.frames import named, stack_reports
 from tallyshop.primitives.skew import lookup
-from tallyshop.schemas import COUNT, DATE, ID, MONEY_SUM, TEXT, TIME, schema_of
+from tallyshop.schemas import COUNT, DATE, ID, INTEGER, MONEY_SUM, TEXT, TIME, schema_of
 from tallyshop.shop import Shop
-from tallyshop.sources.versioned import INITIAL_BATCH, AppendTable, KeyedTable, SnapshotTable
+from tallyshop.sources.versioned import INITIAL_BATCH, KeyedTable, SnapshotTable
 from tallyshop.streaming.job import StreamJob, add_up, first_arrivals
-from tallyshop.workspace import materialize
+from tallyshop.workspace import materialize, short_lived_tables
 
 _ITEM_COUNTS = dict(total_items=COUNT, returned_items=COUNT)
-_ARRIVAL_SCHEMA = schema_of(
-    order_id=ID,
-    user_id=ID,
-    order_created_at=TIME,
-    order_month=DATE,
-    revenue=MONEY_SUM,
-    **_ITEM_COUNTS,
-)
+_ORDER_KEY = schema_of(order_id=ID)
+_MONTHLY_BUYER_KEY = schema_of(month=INTEGER, user_id=ID)
 _MONTH_SCHEMA = schema_of(
     order_month=DATE, revenue=MONEY_SUM, orders=COUNT, users=COUNT, **_ITEM_COUNTS
 )
@@ -49,13 +45,6 @@ _BUYER_SCHEMA = schema_of(
 _CATEGORY_SCHEMA = schema_of(product_category=TEXT, **_ITEM_COUNTS)
 
 
-def _unseen(rows: DataFrame, history: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key the history lacks. A small batch probes it without shuffling it."""
-    keys = list(key)
-    known = lookup(history, rows.select(keys).distinct(), keys, "left_semi")
-    return rows.join(known.select(keys).distinct(), keys, "left_anti")
-
-
 class _SalesJob(StreamJob):
     """A job that turns items into sales with the standing orders, products and users."""
 
@@ -72,27 +61,33 @@ class _SalesJob(StreamJob):
 
 
 class _NewItemsJob(_SalesJob):
-    """A job on the stream of order items. It records which orders every batch added to."""
+    """A job on the stream of order items. It remembers which orders it has counted."""
 
     inputs = ("order_items",)
 
     def __init__(self, shop: Shop, folder: str):
         super().__init__(shop, folder)
-        self.arrivals = AppendTable(self.spark, f"{folder}/order_arrivals", _ARRIVAL_SCHEMA)
+        self.orders = KeyedTable(self.spark, f"{folder}/orders", _ORDER_KEY, _ORDER_KEY.names)
 
     def prepare(self, items: DataFrame) -> DataFrame:
         is_returned = F.isnotnull("returned_at").alias("is_returned")
         return first_arrivals(items.select("id", "order_id", "product_id", is_returned))
 
-    def _record(self, batch: int, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The batch's totals by order, and those of all earlier batches."""
-        orders = self._sold(items).groupBy("order_id", "user_id", "order_created_at", "order_month")
+    def apply(self, batch: int, rows: DataFrame) -> None:
+        orders = self._sold(rows).groupBy("order_id", "user_id", "order_created_at", "order_month")
         totals = orders.agg(
             total("product_retail_price").alias("revenue"),
             F.count("*").alias("total_items"),
             F.count_if("is_returned").alias("returned_items"),
         )
-        return self.arrivals.append(batch, totals), self.arrivals.read(before=batch)
+        with short_lived_tables(self.spark) as hold:
+            totals = hold(totals)
+            new = self.orders.add_new(batch, totals.select("order_id"))
+            self._add(batch, totals, totals.join(new, "order_id", "left_semi"))
+
+    @abstractmethod
+    def _add(self, batch: int, orders: DataFrame, new_orders: DataFrame) -> None:
+        """Take in a batch's totals by order, of which some orders are seen for the first time."""
 
 
 class MonthlyRevenue(_NewItemsJob):
@@ -101,12 +96,14 @@ class MonthlyRevenue(_NewItemsJob):
     def __init__(self, shop: Shop, folder: str):
         super().__init__(shop, folder)
         self.months = SnapshotTable(self.spark, f"{folder}/revenue_by_month", _MONTH_SCHEMA)
-
-    def apply(self, batch: int, rows: DataFrame) -> None:
-        orders, earlier = map(dated, self._record(batch, rows))
-        buyers = orders.select("user_id", "order_month").distinct()
-        new_orders = _unseen(orders, earlier, "order_id").select("order_month", "order_id")
-        new_buyers = _unseen(buyers, earlier, *buyers.columns)
+        key = _MONTHLY_BUYER_KEY
+        self.buyers = KeyedTable(self.spark, f"{folder}/monthly_buyers", key, key.names)
+
+    def _add(self, batch: int, orders: DataFrame, new_orders: DataFrame) -> None:
+        orders, new_orders = dated(orders), dated(new_orders).select("order_month", "order_id")
+        buyers = orders.select(month_number("order_month").alias("month"), "user_id").distinct()
+        new_buyers = self.buyers.add_new(batch, buyers)
+        new_buyers = new_buyers.withColumn("order_month", month_from_number(F.col("month")))
         additions = stack_reports([orders.drop("order_id", "user_id"), new_orders, new_buyers])
         increments = additions.groupBy("order_month").agg(
             *named(orders=F.count("order_id"), users=F.count("user_id")),
@@ -128,9 +125,8 @@ class CustomerTotals(_NewItemsJob):
         super().__init__(shop, folder)
         self.buyers = KeyedTable(self.spark, f"{folder}/buyers", _BUYER_SCHEMA, ["user_id"])
 
-    def apply(self, batch: int, rows: DataFrame) -> None:
-        orders, earlier = self._record(batch, rows)
-        new_orders = _unseen(orders, earlier, "order_id").select("user_id", "order_id")
+    def _add(self, batch: int, orders: DataFrame, new_orders: DataFrame) -> None:
+        new_orders = new_orders.select("user_id", "order_id")
         additions = stack_reports([orders.drop("order_id"), new_orders])
         increments = additions.groupBy("user_id").agg(
             F.max("order_created_at").alias("last_order_at"),

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.labels import is_label
-from tallyshop.functions.times import hour_start
+from tallyshop.functions.times import HOUR, hour_start, time_slot
 from tallyshop.operators.traffic import accounts, tag_event_users
 from tallyshop.primitives.frames import named, stack_reports
 from tallyshop.primitives.timeline import merge_spans
 from tallyshop.schemas import COUNT, ID, TEXT, TIME, schema_of
 from tallyshop.shop import Shop
-from tallyshop.sources.versioned import KeyedTable, SnapshotTable
+from tallyshop.sources.versioned import SnapshotTable, SpanTable
 from tallyshop.streaming.job import StreamJob, add_up, first_arrivals
 from tallyshop.workspace import short_lived_tables
 
@@ -25,7 +25,13 @@ _HOUR_SCHEMA = schema_of(
     hour_start=TIME, user_type=TEXT, n_events=COUNT, purchases=COUNT, late_events=COUNT
 )
 _VISIT_SCHEMA = schema_of(
-    user_id=ID, visit_start=TIME, visit_end=TIME, n_events=COUNT, purchases=COUNT
+    user_id=ID,
+    visit_start=TIME,
+    visit_end=TIME,
+    n_events=COUNT,
+    purchases=COUNT,
+    first_slot=COUNT,
+    last_slot=COUNT,
 )
 
 
@@ -49,7 +55,8 @@ class HourlyTraffic(StreamJob):
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         key = ["hour_start", "user_type"]
-        hours = tag_event_users(rows, accounts(self.shop.users)).groupBy(key)
+        active = self.shop.users.join(rows.select(F.col("user_id").alias("id")), "id", "left_semi")
+        hours = tag_event_users(rows, accounts(active)).groupBy(key)
         increments = hours.agg(
             F.count("*").alias("n_events"),
             F.count_if("is_purchase").alias("purchases"),
@@ -65,7 +72,8 @@ class UserVisits(StreamJob):
     """Each user's events, grouped into visits that end after more than ``VISIT_GAP`` of silence.
 
     Spark's session windows need a watermark, which drops late events. Here a batch's events are
-    merged with the stored visits of their users, so a late one can extend a visit or join two.
+    merged with their users' stored visits, so a late one can extend a visit or join two. A visit is
+    filed under the hours in which an event could join it, and only those of the batch are read.
     """
 
     inputs = ("web_events",)
@@ -73,7 +81,7 @@ class UserVisits(StreamJob):
     def __init__(self, shop: Shop, folder: str):
         super().__init__(shop, folder)
         key = ["user_id", "visit_start"]
-        self.visits = KeyedTable(self.spark, f"{folder}/visits", _VISIT_SCHEMA, key)
+        self.visits = SpanTable(self.spark, f"{folder}/visits", _VISIT_SCHEMA, key)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         purchases = is_label("event_type", "purchase").cast("int").alias("purchases")
@@ -86,12 +94,18 @@ class UserVisits(StreamJob):
             {"visit_start": time, "visit_end": time, "n_events": one, "new_events": one}
         )
         sums = ["n_events", "purchases", "new_events"]
+        active = rows.select("user_id", time_slot(time, HOUR).alias("slot")).distinct()
+        reach = {
+            "first_slot": time_slot(F.col("visit_start") - VISIT_GAP, HOUR),
+            "last_slot": time_slot(F.col("visit_end") + VISIT_GAP, HOUR),
+        }
         with short_lived_tables(self.spark) as hold:
-            known = hold(self.visits.matching(rows.select("user_id").distinct(), before=batch))
+            known = hold(self.visits.matching(active, before=batch))
             spans = stack_reports([known, instants])
             visits = hold(merge_spans(spans, *self.visits.key, "visit_end", VISIT_GAP, sums))
             outdated = known.join(visits, self.visits.key, "left_anti")
-            self.visits.merge(batch, visits.where(F.col("new_events") > 0), deletes=outdated)
+            changed = visits.where(F.col("new_events") > 0).withColumns(reach)
+            self.visits.merge(batch, changed, deletes=outdated)
 
     def result(self) -> DataFrame:
-        return self.visits.read()
+        return self.visits.read().drop("first_slot", "last_slot")

@@ -10,16 +10,38 @@ from tallyshop.plans import refresh
 from tallyshop.plans.catalog import JOBS
 from tallyshop.shop import Shop
 from tallyshop.sources.versioned import CommitLog
-from tests.support import assert_matches_sql, assert_rows, at, frame, statement_of, write_shop
+from tallyshop.streaming import job as stream_job
+from tests.odd_shop import odd_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    lose_everything_on_executors,
+    statement_of,
+    write_rows,
+    write_shop,
+)
+
+
+@pytest.fixture(scope="module")
+def shop_in_parts(tmp_path_factory) -> str:
+    """The odd tables, each as a folder of three files."""
+    folder = tmp_path_factory.mktemp("shop_in_parts")
+    for name, rows in odd_tables(seed=1).items():
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            write_rows(folder / f"{name}.parquet" / f"{part}.parquet", name, rows[part::3])
+    return str(folder)
 
 
 @pytest.mark.parametrize(
     ("job", "fatal_commits"),
     [
-        ("order_items_upsert", {2}),
-        ("incremental_mart_refresh", {2, 4, 8}),
+        ("order_items_upsert", {2, 3}),
+        ("incremental_mart_refresh", {2, 4, 5, 10}),
         ("stream_sales_csv_ingest", {4, 6}),
-        ("stream_revenue_by_month", {3, 4}),
+        ("stream_revenue_by_month", {4, 5, 6}),
         ("stream_fact_join", {3, 4}),
         ("stream_category_returns", {1, 5, 6}),
         ("stream_customer_rfm", {3, 4}),
@@ -28,7 +50,7 @@ from tests.support import assert_matches_sql, assert_rows, at, frame, statement_
     ],
 )
 def test_a_crash_right_after_a_commit_loses_and_repeats_nothing(
-    spark, odd_shop, tmp_path, monkeypatch, job, fatal_commits
+    spark, odd_shop, shop_in_parts, tmp_path, monkeypatch, job, fatal_commits
 ):
     add, commits = CommitLog.add, itertools.count(1)
 
@@ -38,18 +60,11 @@ def test_a_crash_right_after_a_commit_loses_and_repeats_nothing(
             raise RuntimeError("staged crash")
 
     monkeypatch.setattr(CommitLog, "add", add_and_crash)
+    monkeypatch.setattr(stream_job, "FILES_PER_BATCH", 1)
     for _ in fatal_commits:
         with pytest.raises(Exception, match="staged crash"):
-            JOBS[job](spark, odd_shop, str(tmp_path))
-    assert_matches_sql(JOBS[job](spark, odd_shop, str(tmp_path)), statement_of(job), odd_shop)
-
-
-def lose_everything_on_executors(spark) -> None:
-    """Discard all shuffle files and cached blocks, as if every executor had been replaced."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+            JOBS[job](spark, shop_in_parts, str(tmp_path))
+    assert_matches_sql(JOBS[job](spark, shop_in_parts, str(tmp_path)), statement_of(job), odd_shop)
 
 
 @pytest.mark.parametrize("job", ["rfm_scores", "order_attribution", "identity_stitching"])
@@ -79,13 +94,29 @@ def test_only_a_newer_change_revives_a_deleted_item(spark, tmp_path):
         assert_rows(store.read().select("status"), statuses)
 
 
-def test_a_week_that_has_grown_is_a_new_batch(spark):
-    days = ["2025-01-05 23:59:59.999999", "2025-01-06", "2025-01-07"]
+def test_a_week_that_has_grown_is_a_new_batch(spark, tmp_path):
+    days = ["2024-12-29", "2025-01-05 23:59:59.999999", "2025-01-06", "2025-01-01"]
     log = [change(n, "upsert", day, received=day) for n, day in enumerate(days)]
-    earlier = dict(weekly_batches(frame(spark, "order_item_updates", *log[:2])))
-    later = dict(weekly_batches(frame(spark, "order_item_updates", *log)))
-    assert [updates.count() for updates in later.values()] == [1, 2]
-    assert min(later) == min(earlier) and max(later) > max(earlier)
+
+    def sizes(rows):
+        batches = weekly_batches(frame(spark, "order_item_updates", *rows), str(tmp_path))
+        return [(number, updates.count()) for number, updates in batches]
+
+    assert sizes(log[:3]) == [(1, 1), (2, 1), (3, 1)]
+    assert sizes(log) == [(3, 1), (4, 2)]
+
+
+@pytest.mark.parametrize("job", ["order_items_upsert", "incremental_mart_refresh"])
+def test_a_resume_over_a_grown_log_equals_a_fresh_run(spark, tmp_path, job):
+    log = [
+        change(n, "upsert", "2025-01-01", f"2025-01-{day:02}", item_id=n, order_id=1, product_id=1)
+        for n, day in enumerate([7, 14, 8, 14])
+    ]
+    order = {"order_id": 1, "user_id": 1, "created_at": at("2024-01-01")}
+    standing = dict(shop_users=[{"id": 1}], products=[{"id": 1}], shop_orders=[order])
+    for length in (2, 4):
+        shop = write_shop(tmp_path / f"shop{length}", order_item_updates=log[:length], **standing)
+        assert_matches_sql(JOBS[job](spark, shop, f"{tmp_path}/out"), statement_of(job), shop)
 
 
 def test_a_refresh_rewrites_only_months_whose_sales_change(spark, tmp_path):

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tallyshop.schemas import ID, schema_of
+from tallyshop.sources import versioned
 from tallyshop.sources.versioned import AppendTable, CommitLog, KeyedTable, PartitionedTable
 from tests.support import assert_rows
 
@@ -69,3 +70,25 @@ def test_changes_are_folded_without_altering_the_table(spark, tmp_path, rows, ba
     assert_rows(table.read(), expected.items())
     wanted = spark.range(8).toDF("key")
     assert_rows(table.matching(wanted), [row for row in expected.items() if row[0] < 8])
+
+
+def test_a_lookup_opens_only_the_files_that_may_hold_its_keys(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 100)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.merge(0, spark.range(3000).selectExpr("id * 7 % 3000 AS key", "0 AS value"))
+    table.merge(1, rows((2999, 1)), deletes=rows((2998, None)))
+    wanted = rows(*((key, None) for key in (-5, 100, 199, 2998, 2999, None))).select("key")
+    found = table.matching(wanted)
+    assert_rows(found, [(100, 0), (199, 0), (2999, 1)])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (3, 31)
+
+
+def test_spans_are_looked_up_by_the_slots_that_they_cover(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 10)
+    spans = spark.range(100).selectExpr("id", "id AS first_slot", "id + 1 AS last_slot")
+    table = versioned.SpanTable(spark, str(tmp_path), spans.schema.toNullable(), ["id"])
+    table.merge(0, spans)
+    table.merge(1, spans.where("id = 3").replace(4, 60), deletes=spans.where("id = 55"))
+    found = table.matching(spark.range(55, 56).toDF("slot"))
+    assert_rows(found, [(3, 3, 60), (54, 54, 55)])
+    assert len(found.inputFiles()) == 2
