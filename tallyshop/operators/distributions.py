@@ -6,20 +6,24 @@ and infinities are skipped, and a column without values gives no rows.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyshop.functions.numbers import as_double, is_finite, ratio
 from tallyshop.operators.statistics import (
     FIVE_NUMBERS,
     beside_column_figures,
+    is_exact,
     numeric_cells,
     summarize,
+    without_rounding,
 )
-from tallyshop.primitives.frames import column, named
+from tallyshop.primitives.frames import column, named, stack_reports, with_every_label
 from tallyshop.primitives.normal import filliben_position, with_normal_quantile
 from tallyshop.primitives.quantiles import Distribution
 from tallyshop.primitives.skew import repeat_rows
@@ -27,64 +31,76 @@ from tallyshop.workspace import materialize
 
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
 KERNEL_REACH = 39
+# Points within this share of the highest tie for the peak, so that rounding cannot pick it.
+PEAK_SHARE = 0.999999
 
 
 def _values(df: DataFrame) -> Distribution:
     return Distribution(numeric_cells(df), "value", ["column_name"])
 
 
-def _span(smallest: Column, largest: Column) -> list[Column]:
-    """``lo`` and ``hi`` of a histogram. Those of a constant column lie 0.5 to either side."""
-    margin = F.when(smallest == largest, 0.5).otherwise(0.0)
-    return named(lo=smallest - margin, hi=largest + margin)
+def _bin_number(value: Column, lo: Column, hi: Column, bins: Column, kind: T.DataType) -> Column:
+    """The bin of a value among ``bins`` from ``lo`` to ``hi``; the last one includes ``hi``.
 
-
-def _bin_number() -> Column:
-    """The bin of ``value`` among ``bins`` from ``lo`` to ``hi``; the last one includes ``hi``."""
-    bins, lo, hi = F.col("bins"), F.col("lo"), F.col("hi")
-    return F.least(F.floor(ratio(bins * (F.col("value") - lo), hi - lo)), bins - 1).alias("bin_no")
+    Integers and decimals are divided as whole numbers, so that no value slips across an edge.
+    """
+    offset, span = value - lo, hi - lo
+    number = F.floor(ratio(bins * as_double(offset), span))
+    if isinstance(kind, T.DecimalType):
+        offset, span = ((each * 10**kind.scale).cast("decimal(38, 0)") for each in (offset, span))
+    if is_exact(kind):
+        number = F.coalesce(F.call_function("div", F.try_multiply(offset, bins), span), number)
+    return (
+        F.when(value < hi, F.least(number, bins - 1))
+        .when(value > lo, bins - 1)
+        .when(value == lo, F.shiftright(bins, 1))
+    )
 
 
 def _bin_edges() -> list[Column]:
-    lo, number = F.col("lo"), F.col("bin_no")
-    width = (F.col("hi") - lo) / F.col("bins")
-    return named(bin_start=lo + number * width, bin_end=lo + (number + 1) * width)
+    """The edges of ``bin_no``. Those of a constant column reach 0.5 to either side."""
+    lo, hi, number = F.col("lo"), F.col("hi"), F.col("bin_no")
+    margin = F.when(lo == hi, 0.5).otherwise(0.0)
+    start, width = as_double(lo) - margin, (as_double(hi - lo) + 2 * margin) / F.col("bins")
+    return named(bin_start=start + number * width, bin_end=start + (number + 1) * width)
+
+
+def _countable(field: T.StructField) -> Column:
+    """The column in a type in which it can be binned, with null for what is not finite."""
+    value = column(field.name)
+    if not is_exact(field.dataType):
+        return F.when(is_finite(as_double(value)), as_double(value))
+    return value.cast("long") if isinstance(field.dataType, T.IntegralType) else value
 
 
 def histogram(df: DataFrame, bins: int | Mapping[str, Sequence[int]] = 30) -> DataFrame:
-    """Equal-width histograms with their empty bins, in two passes and without shuffling values.
+    """Equal-width histograms with their empty bins, without shuffling values.
 
     ``bins`` is one number of bins for all columns, or lists for each column the numbers wanted.
     """
-    names, values, spans = [], [], []
-    for name in df.columns:
-        value = as_double(column(name))
-        finite = F.when(is_finite(value), value)
-        for count in [bins] if isinstance(bins, int) else bins[name]:
-            names.append(name)
-            values.append(finite)
-            spans.append(F.struct(*named(bins=F.lit(count), min=F.min(finite), max=F.max(finite))))
-    grids = (
-        df.agg(F.array(*spans).alias("spans"))
-        .select(F.posexplode("spans").alias("grid_no", "span"))
-        .select("grid_no", "span.bins", *_span(F.col("span.min"), F.col("span.max")))
-    )
-    grid = [F.any_value(name).alias(name) for name in ("bins", "lo", "hi")]
-    filled_bins = (
-        df.select(F.posexplode(F.array(*values)).alias("grid_no", "value"))
-        .where(F.isnotnull("value"))
-        .join(F.broadcast(grids), "grid_no")
-        .groupBy("grid_no", _bin_number())
-        .agg(F.count("*").alias("n"), *grid)
-    )
-    counts = F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("counts")
-    name = F.get(F.lit(names), F.col("grid_no")).alias("column_name")
+    table = materialize(df.select([_countable(field).alias(field.name) for field in df.schema]))
+    ranges = table.agg(*(F.array(F.min(c), F.max(c)) for c in map(column, df.columns))).first()
+    grids, numbers = [], []
+    for field, (lo, hi) in zip(table.schema, ranges):
+        wanted = [bins] if isinstance(bins, int) else bins[field.name]
+        for count in wanted if lo is not None else []:
+            overflows = isinstance(lo, int) and (hi - lo) * count >= 2**63
+            kind = T.DecimalType(20) if overflows else field.dataType
+            figures = (each.cast(kind) for each in (column(field.name), F.lit(lo), F.lit(hi)))
+            numbers.append(_bin_number(*figures, F.lit(count), kind))
+            grids.append(dict(column_name=field.name, bins=count, lo=float(lo), hi=float(hi)))
+    placed = F.posexplode(F.array(*numbers).cast("array<int>")).alias("grid_no", "bin_no")
+    filled_bins = table.select(placed).groupBy("grid_no", "bin_no").count().dropna()
+    counts = F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts")
+    layout = "array<struct<column_name: string, bins: int, lo: double, hi: double>>"
+    grid = F.from_json(F.lit(json.dumps(grids)), layout)[F.col("grid_no")].alias("grid")
     count = F.coalesce(F.try_element_at("counts", "bin_no"), F.lit(0)).alias("n")
     return (
         filled_bins.groupBy("grid_no")
-        .agg(counts, *grid)
+        .agg(counts, grid)
+        .select("grid.*", "counts")
         .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
-        .select(name, "bins", "bin_no", *_bin_edges(), count)
+        .select("column_name", "bins", "bin_no", *_bin_edges(), count)
     )
 
 
@@ -94,26 +110,31 @@ def log_histogram(df: DataFrame, bins: int = 50) -> DataFrame:
     return histogram(logarithms, bins).drop("bins")
 
 
-def auto_histogram(df: DataFrame) -> DataFrame:
-    """The non-empty bins of histograms as fine as the Sturges or Freedman-Diaconis rule asks."""
-    values = _values(df)
+def _automatic_bins(values: Distribution) -> DataFrame:
     count, smallest, largest = F.col("n"), F.col("min_value"), F.col("max_value")
     # The bit length is ceil(log2(n)) without the rounding error of a logarithm.
     sturges = F.length(F.bin(count - 1)) + 1
-    iqr = F.col("p75") - F.col("p25")
-    freedman_diaconis = F.ceil(ratio((largest - smallest) * F.cbrt(count), 2 * iqr))
+    iqr = as_double(F.col("p75") - F.col("p25"))
+    freedman_diaconis = F.ceil(ratio(as_double(largest - smallest) * F.cbrt(count), 2 * iqr))
     bins = F.when(smallest == largest, 1).otherwise(F.greatest(sturges, freedman_diaconis))
     grids = values.quantiles(FIVE_NUMBERS).select(
-        "column_name", *_span(smallest, largest), bins.alias("bins")
+        "column_name", *named(lo=smallest, hi=largest, bins=bins)
     )
+    kind = values.counts.schema["value"].dataType
+    number = _bin_number(*map(F.col, ("value", "lo", "hi", "bins")), kind)
     return (
         beside_column_figures(values.counts, grids)
-        .groupBy(*grids.columns, _bin_number())
+        .groupBy(*grids.columns, number.alias("bin_no"))
         .agg(F.sum("occurrences").alias("n"))
         .select("column_name", "bins", "bin_no", *_bin_edges(), "n")
     )
 
 
+def auto_histogram(df: DataFrame) -> DataFrame:
+    """The non-empty bins of histograms as fine as the Sturges or Freedman-Diaconis rule asks."""
+    return stack_reports(without_rounding(df, _automatic_bins))
+
+
 def density_curve(df: DataFrame, points: int = 200) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, at evenly spaced points of each range.
 
@@ -153,6 +174,7 @@ def density_curve(df: DataFrame, points: int = 200) -> DataFrame:
         "point_no",
         x.alias("x"),
         F.when(density >= 1e-30, density).otherwise(0.0).alias("density"),
+        "bandwidth",
     )
 
 
@@ -168,3 +190,29 @@ def normal_qq(df: DataFrame) -> DataFrame:
         F.regr_intercept("observed", "theoretical").alias("intercept"),
     )
     return beside_column_figures(pairs, lines)
+
+
+def plot_summary(
+    names: Sequence[str], curves: DataFrame, quantile_plots: DataFrame, boxes: DataFrame
+) -> DataFrame:
+    """One row for each named column, from its ``density_curve``, ``normal_qq`` and box."""
+    highest = F.max("density").over(Window.partitionBy("column_name"))
+    is_peak = F.col("density") >= PEAK_SHARE * F.col("peak_density")
+    peaks = curves.withColumn("peak_density", highest).where(is_peak).groupBy("column_name")
+    peaks = peaks.agg(
+        *named(bandwidth=F.max("bandwidth"), peak_x=F.min("x"), peak_density=F.max("peak_density"))
+    )
+    pair = "observed", "theoretical"
+    line = {
+        "qq_slope": F.max("slope"),
+        "qq_intercept": F.max("intercept"),
+        "qq_correlation": ratio(F.regr_sxy(*pair), F.sqrt(F.regr_sxx(*pair) * F.regr_syy(*pair))),
+    }
+    varies = F.max("observed") > F.min("observed")
+    fits = quantile_plots.groupBy("column_name").agg(
+        F.count("*").alias("n"), *(F.when(varies, each).alias(name) for name, each in line.items())
+    )
+    outlying = (F.col("points_below") + F.col("points_above")).alias("outlying_points")
+    summary = fits.join(peaks, "column_name", "left").join(boxes, "column_name")
+    summary = summary.select("column_name", "n", *peaks.columns[1:], *line, outlying)
+    return with_every_label(summary, "column_name", names, ["n", "outlying_points"])

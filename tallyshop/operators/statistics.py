@@ -6,18 +6,34 @@ and infinities are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
 from itertools import combinations
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyshop.functions.numbers import as_double, is_finite, ratio, total
-from tallyshop.functions.times import EPOCH, SECOND, elapsed, moment
+from tallyshop.functions.times import EPOCH, MICROSECOND, SECOND, elapsed, moment, whole_periods
 from tallyshop.operators.profiling import kind_of
-from tallyshop.primitives.frames import column, named, profile_to_rows, to_long, with_every_label
+from tallyshop.primitives.frames import (
+    column,
+    named,
+    profile_to_rows,
+    stack_reports,
+    to_long,
+    with_every_label,
+)
 from tallyshop.primitives.quantiles import Distribution, fences
-from tallyshop.workspace import materialize
+from tallyshop.workspace import concurrently, materialize
+
+Report = TypeVar("Report")
+
+# Holds every 64-bit integer, amount of money and time in seconds; and every quartile of those.
+EXACT = T.DecimalType(31, 12)
+_EXACT_QUARTILE = T.DecimalType(33, 14)
 
 FIVE_NUMBERS = {"min_value": 0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_value": 1}
 NINE_NUMBERS = {
@@ -55,6 +71,43 @@ def column_distribution(df: DataFrame) -> Distribution:
     return Distribution(cells, "value", ["column_name"])
 
 
+def is_exact(kind: T.DataType) -> bool:
+    """Whether ``EXACT`` holds all values of a numeric or time type."""
+    if isinstance(kind, T.DecimalType):
+        whole_digits = EXACT.precision - EXACT.scale
+        return kind.scale <= EXACT.scale and kind.precision - kind.scale <= whole_digits
+    return not isinstance(kind, T.FractionalType)
+
+
+def _exact_cells(df: DataFrame) -> DataFrame:
+    def number(field: T.StructField) -> Column:
+        value = column(field.name)
+        if kind_of(field.dataType) == "time":
+            microseconds = whole_periods(moment(EPOCH), value.cast("timestamp_ntz"), MICROSECOND)
+            value = microseconds * F.lit(Decimal("0.000001"))
+        return value.cast(EXACT)
+
+    return to_long(df, {field.name: number(field) for field in df.schema})
+
+
+def without_rounding(df: DataFrame, report: Callable[[Distribution], Report]) -> list[Report]:
+    """One report on the columns that fit ``EXACT`` and one on the doubles, if there are any.
+
+    For reports that decide on which side of a border a value lies.
+    """
+    families = {
+        cells: names
+        for cells, wanted in ((_exact_cells, True), (numeric_cells, False))
+        if (names := [column(f.name) for f in df.schema if is_exact(f.dataType) == wanted])
+    }
+    table = materialize(df) if len(families) > 1 else df
+
+    def report_on(cells: Callable[[DataFrame], DataFrame]) -> Report:
+        return report(Distribution(cells(table.select(families[cells])), "value", ["column_name"]))
+
+    return list(concurrently(df.sparkSession, report_on, families).values())
+
+
 def beside_column_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     """Join rows to figures of their column. These are a few rows per column, so are broadcast."""
     return rows.join(F.broadcast(figures), "column_name")
@@ -116,11 +169,13 @@ def outlier_summary(df: DataFrame) -> DataFrame:
     return with_every_label(summary, "column_name", df.columns, counts)
 
 
-def box_stats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The numbers behind a box plot of each column: the boxes, and the points beyond the fences."""
-    values = column_distribution(df)
+def _boxes_and_points(values: Distribution) -> tuple[DataFrame, DataFrame]:
     quartiles = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-    boxes = materialize(values.quantiles(quartiles).withColumns(fences()))
+    boxes = values.quantiles(quartiles)
+    if values.counts.schema["value"].dataType == EXACT:
+        # Without digits to spare, Spark would round the fences.
+        boxes = boxes.withColumns({name: F.col(name).cast(_EXACT_QUARTILE) for name in quartiles})
+    boxes = materialize(boxes.withColumns(fences()))
     value = F.col("value")
     below, above = value < F.col("lower_bound"), value > F.col("upper_bound")
     reach = dict(
@@ -137,6 +192,12 @@ def box_stats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def box_stats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbers behind a box plot of each column: the boxes, and the points beyond the fences."""
+    boxes, points = zip(*without_rounding(df, _boxes_and_points))
+    return stack_reports(boxes), stack_reports(points)
+
+
 def _centered_values_and_ranks(combinations_seen: DataFrame, names: list[str]) -> DataFrame:
     """Each different value of each variable, with its distances from the mean and the mean rank."""
     cells = to_long(combinations_seen, {name: F.col(name) for name in names}, keep=["weight"])

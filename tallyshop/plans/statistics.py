@@ -8,18 +8,26 @@ from tallyshop.operators import distributions, statistics
 from tallyshop.operators.model import MONEY_COLUMNS
 from tallyshop.operators.profiling import select_by_type
 from tallyshop.shop import Shop
-from tallyshop.sources.tables import store_table
-from tallyshop.workspace import output_folder
+from tallyshop.sources.tables import store_table, store_tables
+from tallyshop.workspace import concurrently, materialize, output_folder
 
+MONEY_AND_AGE = ",".join([*MONEY_COLUMNS, "user_age"])
 
-def _money(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
-    return Shop(spark, data_dir).sales.select(*MONEY_COLUMNS, *others)
+
+def _money(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Shop(spark, data_dir).sales.select(*MONEY_COLUMNS)
 
 
 def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_by_type(Shop(spark, data_dir).sales_view, "number")
 
 
+def _chosen(spark: SparkSession, data_dir: str, columns: str) -> DataFrame:
+    """The columns of the sales view in a list with commas. Centers are joined only if needed."""
+    shop, names = Shop(spark, data_dir), [name.strip() for name in columns.split(",")]
+    return (shop.sales if set(names) <= set(shop.sales.columns) else shop.sales_view).select(names)
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and quartiles of each numeric column."""
     return statistics.describe_numeric(_numbers(spark, data_dir))
@@ -60,14 +68,33 @@ def auto_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.auto_histogram(select_by_type(view, "number", "time"))
 
 
-def density_curve(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
-    """A smooth density curve for each money column and for the buyer's age."""
-    return distributions.density_curve(_money(spark, data_dir, "user_age"), points)
-
-
-def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every money value and buyer age against its normal quantile, to assess normality."""
-    return distributions.normal_qq(_money(spark, data_dir, "user_age"))
+def density_curve(
+    spark: SparkSession, data_dir: str, points: int = 200, columns: str = MONEY_AND_AGE
+) -> DataFrame:
+    """A smooth density curve for each money column and the buyer's age, or for other columns."""
+    return distributions.density_curve(_chosen(spark, data_dir, columns), points).drop("bandwidth")
+
+
+def normal_qq(spark: SparkSession, data_dir: str, columns: str = MONEY_AND_AGE) -> DataFrame:
+    """Every money value and buyer age, or other columns, against its normal quantile."""
+    return distributions.normal_qq(_chosen(spark, data_dir, columns))
+
+
+def distribution_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: str | None = None
+) -> DataFrame:
+    """Store histogram, density, Q-Q plot and box of every numeric column, and summarise them."""
+    table = materialize(_chosen(spark, data_dir, columns) if columns else _numbers(spark, data_dir))
+    plots = {
+        "histogram": distributions.histogram,
+        "density_curve": distributions.density_curve,
+        "normal_qq": distributions.normal_qq,
+        "box_stats": lambda df: statistics.box_stats(df)[0],
+    }
+    drawn = concurrently(spark, lambda name: plots[name](table), plots)
+    stored = store_tables(spark, drawn, output_folder(spark, output_dir, "distributions"))
+    _, curves, quantile_plots, boxes = stored.values()
+    return distributions.plot_summary(table.columns, curves, quantile_plots, boxes)
 
 
 def money_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

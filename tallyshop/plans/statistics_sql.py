@@ -5,23 +5,31 @@ from itertools import combinations
 
 from tallyshop.operators.model import MONEY_COLUMNS
 from tallyshop.plans.modelling_sql import SALES
-from tallyshop.schemas import SALES_SCHEMA, TEXT, TIME
+from tallyshop.schemas import REAL, SALES_SCHEMA, TEXT, TIME
 
 _NUMBERS_AND_TIMES = [field.name for field in SALES_SCHEMA if field.dataType != TEXT]
 _NUMBERS = [name for name in _NUMBERS_AND_TIMES if SALES_SCHEMA[name].dataType != TIME]
 
 
+def _units(name: str) -> str:
+    """A column in whole units of 1e-12, or null if it is a double."""
+    kind = SALES_SCHEMA[name].dataType
+    if kind == TIME:
+        return f"epoch_us({name})::HUGEINT * 1000000"
+    return "NULL" if kind == REAL else f"replace({name}::DECIMAL(31, 12)::TEXT, '.', '')::HUGEINT"
+
+
 def _cells(names: Iterable[str]) -> str:
-    """Common table expressions up to ``cells(column_name, x)``, where x is finite or null."""
+    """Common table expressions up to ``cells(column_name, x, units)``; x is finite or null."""
     numbers = " UNION ALL ".join(
         f"""
-        SELECT '{name}' AS column_name,
+        SELECT '{name}' AS column_name, {_units(name)} AS units,
                {"epoch" if SALES_SCHEMA[name].dataType == TIME else ""}({name})::DOUBLE AS number
-        FROM sales_view UNION ALL VALUES ('{name}', NULL)
+        FROM sales_view UNION ALL VALUES ('{name}', NULL, NULL)
         """
         for name in names
     )
-    finite = f"SELECT column_name, if(isfinite(number), number, NULL) AS x FROM ({numbers})"
+    finite = f"SELECT column_name, if(isfinite(number), number, NULL) AS x, units FROM ({numbers})"
     return f"{SALES}, cells AS ({finite})"
 
 
@@ -30,12 +38,16 @@ def _ranges(cells: str) -> str:
     return f"""
     SELECT column_name, min(x) = max(x) AS is_constant,
            min(x) - if(is_constant, 0.5, 0) AS lo, max(x) + if(is_constant, 0.5, 0) AS hi,
+           min(units) AS lo_units, nullif(max(units) - min(units), 0) AS span_units,
            count(x) AS m, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr
     FROM {cells} GROUP BY column_name HAVING m > 0
     """
 
 
-_BIN_OF_X = "least(floor(bins * (x - lo) / (hi - lo)), bins - 1)"
+_BIN_OF_X = """
+least(
+    coalesce(bins * (units - lo_units) // span_units, floor(bins * (x - lo) / (hi - lo))), bins - 1
+)"""
 _EDGES = """
 lo + bin_no * (hi - lo) / bins AS bin_start, lo + (bin_no + 1) * (hi - lo) / bins AS bin_end
 """
@@ -85,17 +97,34 @@ SELECT fenced.*, count(*) FILTER (x < lower_bound) AS n_outlier_low,
 FROM fenced JOIN cells USING (column_name) GROUP BY ALL
 """
 
+# Four times the first and the third quartile of the list `sorted`, which are whole numbers.
+_FOURFOLD_QUARTILES = ", ".join(
+    f"""
+    sorted[{k} * last // 4 + 1] * (4 - {k} * last % 4)
+    + sorted[({k} * last + 3) // 4 + 1] * ({k} * last % 4) AS four_q{k}
+    """
+    for k in (1, 3)
+)
+
 BOX_STATS = f"""
 WITH {_cells(_NUMBERS)},
 boxes AS (
-    SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2,
-           quantile_cont(x, 0.75) AS q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
-    FROM cells WHERE x IS NOT NULL GROUP BY column_name
+    SELECT column_name, q1, q2, q3, {_FOURFOLD_QUARTILES}
+    FROM (
+        SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2,
+               quantile_cont(x, 0.75) AS q3, list_sort(list(units)) AS sorted, count(*) - 1 AS last
+        FROM cells WHERE x IS NOT NULL GROUP BY column_name
+    )
+),
+sides AS (
+    SELECT *, coalesce(8 * units < 5 * four_q1 - 3 * four_q3, x < q1 - 1.5 * (q3 - q1)) AS is_below,
+           coalesce(8 * units > 5 * four_q3 - 3 * four_q1, x > q3 + 1.5 * (q3 - q1)) AS is_above
+    FROM boxes JOIN cells USING (column_name)
 )
 SELECT column_name, q1, q2, q3,
-       min(x) FILTER (x >= low) AS whisker_low, max(x) FILTER (x <= high) AS whisker_high,
-       count(*) FILTER (x < low) AS points_below, count(*) FILTER (x > high) AS points_above
-FROM boxes JOIN cells USING (column_name) GROUP BY ALL
+       min(x) FILTER (NOT is_below) AS whisker_low, max(x) FILTER (NOT is_above) AS whisker_high,
+       count(*) FILTER (is_below) AS points_below, count(*) FILTER (is_above) AS points_above
+FROM sides GROUP BY ALL
 """
 
 HISTOGRAM = f"""
@@ -109,7 +138,7 @@ grids AS (
 
 LOG_HISTOGRAM = f"""
 WITH {_cells(MONEY_COLUMNS)},
-logarithms AS (SELECT column_name, ln(1 + if(x > -1, x, NULL)) AS x FROM cells),
+logarithms AS (SELECT column_name, ln(1 + if(x > -1, x, NULL)) AS x, NULL::INT AS units FROM cells),
 grids AS (SELECT *, 50 AS bins FROM ({_ranges("logarithms")}))
 SELECT * EXCLUDE (bins) FROM ({_all_bins("logarithms")})
 """

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from decimal import Decimal
 from statistics import NormalDist
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyshop.operators import distributions, profiling, statistics
 from tallyshop.plans.profiles import duplicate_rows, sales_profile_report
-from tallyshop.plans.statistics import normal_qq
+from tallyshop.plans.statistics import distribution_report, normal_qq
 from tallyshop.primitives.normal import with_normal_quantile
 from tallyshop.shop import Shop
 from tests.support import assert_rows, records, tuples
@@ -69,6 +70,34 @@ def test_outliers_lie_strictly_beyond_interpolated_fences(spark):
     assert_rows(points, [("x", 10.0, 1)])
 
 
+def prices(spark, values):
+    """Exact prices beside a column of doubles."""
+    table = spark.createDataFrame(zip(map(Decimal, values)), "price decimal(28, 12)")
+    return table.withColumn("other", F.lit(0.1))
+
+
+def test_a_price_on_the_fence_is_no_outlier(spark):
+    table = prices(spark, ["9.99", "9.99", "14.99", "19.99", "34.99"])
+    boxes, points = statistics.box_stats(table)
+    assert_rows(boxes.select("whisker_high", "points_above"), [(34.99, 0), (0.1, 0)])
+    assert points.isEmpty()
+    assert_rows(statistics.outlier_summary(table.select("price")).select("n_outlier_high"), [(0,)])
+
+
+def test_a_price_on_the_edge_of_a_bin_opens_that_bin(spark):
+    table = prices(spark, [f"{whole}.99" for whole in range(9, 40)])
+    fixed = distributions.histogram(table).where("column_name = 'price'")
+    assert_rows(fixed.select("bin_no", "n"), enumerate([1] * 29 + [2]))
+    table = prices(spark, [f"0.{tenths}" for tenths in range(1, 6)])
+    automatic = distributions.auto_histogram(table).where("column_name = 'price'")
+    assert_rows(automatic.select("bin_no", "n"), enumerate([1, 1, 1, 2]))
+
+
+def test_ids_beyond_the_precision_of_doubles_are_binned_exactly(spark):
+    ids = spark.createDataFrame(zip([1 - 2**63, -1, 0, 2**63 - 1]), "id long")
+    assert_rows(distributions.histogram(ids, 2).select("bin_no", "n"), [(0, 2), (1, 2)])
+
+
 def test_the_deviation_of_large_ids_is_not_lost_to_rounding(spark):
     ids = spark.range(10**15, 10**15 + 3)
     assert_rows(statistics.describe_numeric(ids).select("std_dev"), [(1.0,)])
@@ -118,3 +147,27 @@ def test_the_qq_plot_equals_one_made_on_a_single_machine(request, wide_spark, sh
 
 def test_a_single_value_lies_at_zero_and_has_no_line(spark):
     assert tuples(distributions.normal_qq(numbers(spark, 7.0))) == [("x", 1, 7.0, 0.0, None, None)]
+
+
+def plots_summarised(values):
+    x = np.sort([float(v) for v in values if v is not None and math.isfinite(v)])
+    if len(set(x)) < 2:
+        return len(x), *[None] * 6, 0
+    n, (q1, q3) = len(x), np.quantile(x, [0.25, 0.75])
+    bandwidth, grid = x.std(ddof=1) * n**-0.2, np.linspace(x[0], x[-1], 200)
+    kernels = np.exp(-(((grid[:, None] - x) / bandwidth) ** 2) / 2)
+    density = kernels.mean(1) / (bandwidth * math.sqrt(math.tau))
+    positions = [1 - 0.5 ** (1 / n), *(np.arange(2, n) - 0.3175) / (n + 0.365), 0.5 ** (1 / n)]
+    normal = [NormalDist().inv_cdf(p) for p in positions]
+    peak = grid[density >= 0.999999 * density.max()][0], density.max()
+    fit = *np.polyfit(normal, x, 1), np.corrcoef(normal, x)[0, 1]
+    return n, bandwidth, *peak, *fit, int(np.sum(abs(x - (q1 + q3) / 2) > 2 * (q3 - q1)))
+
+
+@pytest.mark.parametrize("shop", ["small_shop", "empty_shop"])
+def test_the_distribution_report_equals_one_made_with_numpy(request, spark, tmp_path, shop):
+    folder = request.getfixturevalue(shop)
+    table = profiling.select_by_type(Shop(spark, folder).sales_view, "number").toArrow().to_pydict()
+    expected = [(name, *plots_summarised(values)) for name, values in table.items()]
+    assert_rows(distribution_report(spark, folder, str(tmp_path)), expected)
+    assert len(list(tmp_path.glob("*.parquet"))) == 4
