@@ -9,12 +9,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshop.functions.numbers import as_double, ratio
-from tallyshop.primitives.frames import top_k_per_group, whole_table
+from tallyshop.primitives.frames import named, top_k_per_group, whole_table
 from tallyshop.primitives.skew import lookup, with_group_figures
+from tallyshop.session import shuffle_partitions
 from tallyshop.workspace import materialize
 
 # In a basket up to this size a product has so few partners that listing them is the cheapest way.
 SMALL_BASKET = 16
+# The pairs of a large basket are listed for about so many of its products in each task.
+BLOCK_PRODUCTS = 64
+
+
+def _with_prospects(listed: DataFrame, lines: DataFrame, min_orders: int, small: int) -> DataFrame:
+    """Add ``has_prospects`` to each line whose product is in fewer baskets than this one's size.
+
+    For those it is cheaper to ask which of their other baskets hold another such product of this
+    one. Two of them can be a frequent pair only if each finds ``min_orders - 1``.
+    """
+    is_asked = (F.col("size") > small) & (F.col("support") < F.col("size"))
+    asked = listed.where(is_asked).select("order_id", "product_id")
+    elsewhere = asked.join(lines.selectExpr("product_id", "order_id AS other"), "product_id")
+    crossings = with_group_figures(elsewhere, ["order_id", "other"], products=F.count("*"))
+    # The basket itself is among the others here, which stands for one of the common baskets.
+    prospects = crossings.groupBy("order_id", "product_id").agg(
+        (F.count_if(F.col("products") > 1) >= min_orders).alias("has_prospects")
+    )
+    return listed.join(prospects, ["order_id", "product_id"], "left")
+
+
+def _listed_pairs(lines: DataFrame) -> DataFrame:
+    """The pairs within each basket, but for those that ``has_prospects`` rules out.
+
+    A line without prospects meets only the lines that were not asked; the others all meet.
+    """
+    blocks, is_apart = F.ceil(F.col("size") / BLOCK_PRODUCTS), F.col("is_apart")
+    own = lines.select(
+        "order_id",
+        F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
+        F.expr("has_prospects IS FALSE").alias("is_apart"),
+        F.col("product_id").alias("own"),
+    )
+    meets = F.expr("IF(has_prospects, array(false), array(false, true))")
+    partners = (
+        lines.where("has_prospects IS NOT FALSE")
+        .withColumn("is_apart", F.explode(meets))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("order_id", "block", "is_apart", F.col("product_id").alias("partner"))
+    )
+    key, partitions = ["order_id", "block", "is_apart"], shuffle_partitions(lines.sparkSession)
+    met = own.repartition(partitions, *key).join(partners.hint("shuffle_hash"), key)
+    pair = named(product_a=F.least("own", "partner"), product_b=F.greatest("own", "partner"))
+    return met.where(is_apart | (F.col("own") < F.col("partner"))).select(pair)
 
 
 def _pair_counts(lines: DataFrame, min_orders: int, small_basket: int) -> DataFrame:
@@ -26,19 +71,15 @@ def _pair_counts(lines: DataFrame, min_orders: int, small_basket: int) -> DataFr
     its common baskets is held back by neither product. The few held-back baskets are then checked
     one by one for the pairs that were found.
     """
-    sized = with_group_figures(lines, ["order_id"], size=F.count("*"))
+    sized = materialize(with_group_figures(lines, ["order_id"], size=F.count("*")))
     large = sized.where(F.col("size") > small_basket)
     largest = top_k_per_group(large, ["product_id"], min_orders - 1, F.desc("size"), "order_id")
     held = materialize(largest.select("order_id", "product_id"))
 
-    listed = lines.join(held, ["order_id", "product_id"], "left_anti")
-    pairs = (
-        listed.withColumnRenamed("product_id", "product_a")
-        .join(listed.withColumnRenamed("product_id", "product_b"), "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("listed"))
-    )
+    listed = sized.join(held, ["order_id", "product_id"], "left_anti")
+    listed = materialize(_with_prospects(listed, lines, min_orders, small_basket))
+    pairs = _listed_pairs(listed)
+    pairs = pairs.groupBy(pairs.columns).agg(F.count("*").alias("listed"))
 
     held_by_product = held.groupBy("product_id").agg(F.collect_list("order_id"))
     for side in "ab":
@@ -67,7 +108,7 @@ def cross_sell_pairs(
     lines = materialize(sales.select("order_id", "product_id").distinct())
     baskets = whole_table(lines, n=F.count_distinct("order_id"))["n"]
     support = materialize(lines.groupBy("product_id").count().where(F.col("count") >= min_orders))
-    frequent_lines = materialize(lines.join(support, "product_id", "left_semi"))
+    frequent_lines = materialize(lines.join(support.toDF("product_id", "support"), "product_id"))
     pairs = _pair_counts(frequent_lines, min_orders, small_basket)
     for side in "ab":
         pairs = pairs.join(support.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")

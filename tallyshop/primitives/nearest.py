@@ -1,66 +1,75 @@
-"""The exact distance from each of many positions on the globe to the nearest of some sites."""
+"""The exact distance from each of many positions on the globe to the nearest of some sites.
 
-from __future__ import annotations
+Space is cut into ever finer cubes, which have no poles and no date line. Each occupied cube
+inherits the candidate sites of the cube around it, and drops those that another beats everywhere in
+the box around its points (Kanungo et al., 2002). Only then are the points joined, once.
+"""
 
-import itertools
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshop.functions.geo import EARTH_RADIUS_KM, great_circle_km
-from tallyshop.primitives.frames import stack_reports, whole_table
+from tallyshop.functions.geo import great_circle_km
+from tallyshop.primitives.skew import lookup, with_group_figures
 from tallyshop.workspace import materialize
 
-# Up to this many sites are handed to every task; more are searched through a grid.
-MAX_LISTED_SITES = 256
+# Cubes are cut, into this many along each edge, until none has more than a few candidates.
+CUTS = 4
+FEW_SITES = 16
+# At this depth a cube's edge is a few metres, and the candidates that remain are all but tied.
+MAX_DEPTH = 11
 
-_FINEST_CUBE_KM = 0.1
-_CUBE_GROWTH = 4
+_AXES = "xyz"
+_ROUNDING = 1e-14
 
 
-def _cube(place: Column, edge_km: float) -> Column:
-    """The cube of a spatial grid that holds a position. Cubes have no poles and no date line."""
-    north, east = F.radians(place["latitude"]), F.radians(place["longitude"])
+def _unit_vector(place: str) -> Column:
+    north, east = F.radians(F.col(place)["latitude"]), F.radians(F.col(place)["longitude"])
     axes = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
-    return F.array(*(F.floor(axis * (EARTH_RADIUS_KM / edge_km)) for axis in axes))
+    return F.struct(*(axis.alias(name) for name, axis in zip(_AXES, axes)))
 
 
-def _search_grid(points: DataFrame, place: str, sites: DataFrame) -> DataFrame:
-    """Compare each point with the sites in its own and the adjoining cubes, in ever coarser grids.
+def _cube(depth: int) -> Column:
+    """The cube that holds ``_point``. At depth 0, one cube holds the globe."""
+    return F.struct(*(F.floor((F.col("_point")[a] + 1) * CUTS**depth / 4).alias(a) for a in _AXES))
 
-    A site no farther than a cube's edge must lie in one of those cubes, so such a find is final.
-    """
-    steps = F.lit([list(step) for step in itertools.product((-1, 0, 1), repeat=3)])
-    sites = materialize(sites.distinct()).withColumn("_step", F.explode(steps))
-    distance = F.when(F.isnotnull("_site"), great_circle_km(F.col(place), F.col("_site")))
-    settled, open_points, edge_km = [], points, _FINEST_CUBE_KM
-    while True:
-        reached = F.zip_with(_cube(F.col("_site"), edge_km), "_step", lambda own, step: own + step)
-        searched = materialize(
-            open_points.withColumn("_cube", _cube(F.col(place), edge_km))
-            .join(sites.withColumn("_cube", reached), "_cube", "left")
-            .groupBy(points.columns)
-            .agg(F.min(distance).alias("nearest_km"))
-        )
-        is_final = (F.col("nearest_km") <= edge_km).eqNullSafe(True)
-        settled.append(searched.where(is_final))
-        open_points = searched.where(~is_final).drop("nearest_km")
-        if edge_km > math.pi * EARTH_RADIUS_KM or open_points.isEmpty():
-            return stack_reports(settled)
-        edge_km *= _CUBE_GROWTH
+
+def _narrowed(points: DataFrame, candidates: DataFrame, depth: int) -> DataFrame:
+    """The ``(_cube, site, vector)`` candidates at a depth, given those of the depth before."""
+    corners = [
+        F.struct(*(extreme(F.col("_point")[axis]).alias(axis) for axis in _AXES)).alias(name)
+        for name, extreme in (("low", F.min), ("high", F.max))
+    ]
+    parts = points.groupBy(_cube(depth - 1).alias("_cube"), _cube(depth).alias("part"))
+    inherited = materialize(parts.agg(*corners).join(candidates, "_cube"))
+    low, high, vector = F.col("low"), F.col("high"), F.col("vector")
+    # On the unit sphere, the nearer of two sites has the greater dot product with a point.
+    central = F.max_by(vector, sum((low[axis] + high[axis]) * vector[axis] for axis in _AXES))
+    leads = {axis: vector[axis] - F.col("central")[axis] for axis in _AXES}
+    best_lead = sum(F.greatest(low[axis] * lead, high[axis] * lead) for axis, lead in leads.items())
+    kept = with_group_figures(inherited, ["part"], central=central).where(best_lead >= -_ROUNDING)
+    return kept.select(F.col("part").alias("_cube"), "site", "vector")
 
 
 def nearest_site_km(
-    points: DataFrame, place: str, sites: DataFrame, max_listed: int = MAX_LISTED_SITES
+    points: DataFrame, place: str, sites: DataFrame, few_sites: int = FEW_SITES
 ) -> DataFrame:
-    """Add ``nearest_km`` to ``points``, whose rows must be different and have a position.
+    """Add ``nearest_km`` to ``points``, which must all have a position.
 
     ``sites`` has a single column of positions. Without sites the distance is null.
     """
-    sites = sites.toDF("_site")
-    if sites.count() > max_listed:
-        return _search_grid(points, place, sites)
-    listed = points.withColumn("_sites", whole_table(sites, all=F.collect_list("_site"))["all"])
+    located, depth = points.withColumn("_point", _unit_vector(place)), 0
+    sites = sites.toDF("site").distinct().withColumn("_point", _unit_vector("site"))
+    candidates = sites.select(_cube(depth).alias("_cube"), "site", F.col("_point").alias("vector"))
+
+    def are_few(rows: DataFrame) -> bool:
+        return rows.groupBy("_cube").count().where(F.col("count") > few_sites).isEmpty()
+
+    while depth < MAX_DEPTH and not are_few(candidates):
+        depth += 1
+        candidates = materialize(_narrowed(located, candidates, depth))
+    listed = candidates.groupBy("_cube").agg(F.collect_list("site").alias("_sites"))
+    near = lookup(located.withColumn("_cube", _cube(depth)), listed, "_cube", "left")
     distances = F.transform("_sites", lambda site: great_circle_km(F.col(place), site))
-    return listed.withColumn("nearest_km", F.array_min(distances)).drop("_sites")
+    return near.select(*points.columns, F.array_min(distances).alias("nearest_km"))

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tallyshop.operators import baskets as basket_operators
 from tallyshop.operators.baskets import cross_sell_pairs, frequent_category_sets
 from tests.support import assert_rows
 
@@ -16,9 +17,11 @@ def sales_of(spark, baskets, column="product_id long"):
 
 
 @pytest.mark.parametrize(("min_orders", "small_basket"), [(3, 4), (3, 0), (1, 4), (5, 2)])
-def test_holding_back_large_baskets_loses_no_pair(spark, min_orders, small_basket):
+def test_holding_back_large_baskets_loses_no_pair(spark, monkeypatch, min_orders, small_basket):
+    monkeypatch.setattr(basket_operators, "BLOCK_PRODUCTS", 5)
     draw = random.Random(8)
     baskets = [draw.choices(range(40), k=draw.choice([1, 2, 3, 4, 9, 30])) for _ in range(40)]
+    baskets += [[0, *draw.choices(range(30, 200), k=15)] for _ in range(40)]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     pairs = cross_sell_pairs(sales_of(spark, baskets), min_orders, small_basket)
     assert_rows(
@@ -33,6 +36,13 @@ def test_baskets_with_billions_of_pairs_are_counted_without_listing_them(spark):
     assert_rows(pairs, [(1, 2, 3, 4, 3, 0.75, 1.0, 1.0)])
 
 
+def test_many_large_baskets_that_share_no_pair_are_not_listed(spark):
+    row, column, diagonal = "id div 400", "400 + id % 400", "800 + (id div 400 + id) % 400"
+    baskets = f"explode(array({row}, {column}, {diagonal})) AS order_id"
+    grid = spark.range(400 * 400).selectExpr(baskets, "id AS product_id")
+    assert cross_sell_pairs(grid).isEmpty()
+
+
 def test_a_set_is_frequent_from_exactly_the_threshold_on(spark):
     baskets = [["b", "a", "a"]] * 5 + [["a", "c"]] * 4 + [["rare"], [None]]
     sets = frequent_category_sets(sales_of(spark, baskets, "product_category string"))

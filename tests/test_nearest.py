@@ -1,4 +1,4 @@
-"""Nearest sites, from a list and through the grid, against brute force."""
+"""Nearest sites, with the globe cut finely or not at all, against brute force."""
 
 import math
 import random
@@ -20,8 +20,8 @@ def arc_km(a, b):
     return 2 * EARTH_RADIUS_KM * math.asin(math.dist(unit_vector(*a), unit_vector(*b)) / 2)
 
 
-@pytest.mark.parametrize("max_listed", [1000, 0])
-def test_the_nearest_site_is_found_across_poles_and_the_date_line(spark, max_listed):
+@pytest.mark.parametrize("few_sites", [1000, 2])
+def test_the_nearest_site_is_found_across_poles_and_the_date_line(spark, few_sites):
     draw = random.Random(2)
     town = [(draw.gauss(48, 0.01), draw.gauss(11, 0.01)) for _ in range(40)]
     sites = [*town[:20], (0.0, 179.99), (89.99, 0.0), (89.99, 0.0)]
@@ -32,7 +32,7 @@ def test_the_nearest_site_is_found_across_poles_and_the_date_line(spark, max_lis
         table = spark.createDataFrame(rows, "north double, east double")
         return table.select(position(F.col("north"), F.col("east")).alias("place"))
 
-    found = nearest_site_km(places(points), "place", places(sites), max_listed)
+    found = nearest_site_km(places(points), "place", places(sites), few_sites)
     distances = {row[:2]: row[2] for row in tuples(found.select("place.*", "nearest_km"))}
     expected = {point: min(arc_km(point, site) for site in sites) for point in points}
     assert distances == pytest.approx(expected, abs=1e-6)
