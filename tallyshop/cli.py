@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from tallyshop.plans.catalog import JOBS, TOOLS
@@ -17,7 +17,7 @@ COMMANDS = TOOLS | JOBS
 
 _CONVERTERS = {int: int, float: float, str: str, date: date.fromisoformat}
 _HELP = {
-    "data_dir": "folder of the shop's Parquet tables",
+    "data_dir": "folder of the Parquet tables",
     "output_dir": "folder for the files that are written",
     "marts_dir": "folder of the published marts; if left out, they are computed first",
 }
@@ -37,28 +37,28 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
         kind = (*typing.get_args(hints[option.name]), hints[option.name])[0]
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
-            type=_CONVERTERS[kind],
+            **({"action": "store_true"} if kind is bool else {"type": _CONVERTERS[kind]}),
             default=option.default,
             help=_HELP.get(option.name, "default: %(default)s"),
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """The parser, with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tallyshop", description="Retail analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tallyshop", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
     """Run the job that the arguments name, and print the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save_folder, rows = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyshop").setLevel(logging.INFO)
-    result = COMMANDS[name](build_session(), **options)
+    result = jobs[name](build_session(), **options)
     if save_folder:
         result = store_table(result, save_folder, name)
     result.show(rows, truncate=40)

@@ -11,14 +11,20 @@ from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshop.functions.numbers import total
+from tallyshop.functions.numbers import as_double, total
 from tallyshop.operators.cleaning import drop_missing, filter_date, in_date_range, repair_percents
-from tallyshop.operators.rfm import SEGMENT_THRESHOLDS
 from tallyshop.operators.statistics import FIVE_NUMBERS
-from tallyshop.primitives.frames import labelled, named, profile_to_rows, stack_reports, top_k
+from tallyshop.primitives.frames import (
+    labelled,
+    named,
+    profile_to_rows,
+    stack_reports,
+    to_long,
+    top_k,
+)
 
 Marts = Mapping[str, DataFrame]
 
@@ -88,6 +94,12 @@ def kpis(marts: Marts, ranges: Mapping[str, DateRange]) -> DataFrame:
     return profile_to_rows(stack_reports(_monthly_lines(marts)), aggregates, "range_name")
 
 
+def kpis_beside_all(marts: Marts, ranges: Mapping[str, DateRange]) -> DataFrame:
+    """``kpis`` for the named ranges, and as ``all`` for the first to the last month."""
+    whole_span = DateRange(*month_bounds(marts["revenue_by_month"]).first())
+    return kpis(marts, {"all": whole_span, **ranges})
+
+
 def monthly_series(marts: Marts, period: DateRange) -> DataFrame:
     """Revenue, return percentage and growth of each month of the revenue mart in the range."""
     revenue, returns, growth = _monthly_lines(marts)
@@ -114,23 +126,22 @@ def top_return_rates(mart: DataFrame, key: str, k: int = 10) -> DataFrame:
     return top_k(drop_missing(repaired, ["return_rate_pct"]), k, F.desc("return_rate_pct"), key)
 
 
-def _top_revenues(mart: DataFrame, key: str, k: int) -> DataFrame:
-    repaired = repair_percents(mart, {"return_rate_pct": "avg_return_rate"})
-    return top_k(repaired, k, F.desc("total_revenue"), key)
+def _with_return_percentage(mart: DataFrame) -> DataFrame:
+    return repair_percents(mart, {"return_rate_pct": "avg_return_rate"})
 
 
 def segment_ranking(mart: DataFrame) -> DataFrame:
     """All customer segments by falling revenue, with their return percentage."""
-    return _top_revenues(mart, "segment", len(SEGMENT_THRESHOLDS))
+    place = F.row_number().over(Window.orderBy(F.desc("total_revenue"), "segment"))
+    return _with_return_percentage(mart).select(place.alias("place"), "*")
 
 
 def top_rfm_codes(mart: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` customer codes with the highest revenue, with their return percentage."""
-    return _top_revenues(mart, "rfm_code", k)
+    return top_k(_with_return_percentage(mart), k, F.desc("total_revenue"), "rfm_code")
 
 
-def leaderboards(marts: Marts) -> DataFrame:
-    """The four rankings in one table. A figure that a mart lacks is null."""
+def _boards(marts: Marts) -> dict[str, DataFrame]:
     categories, brands, segments, codes = (marts[name] for name in LEADERBOARD_MARTS)
 
     def board(ranking: DataFrame, key: str) -> DataFrame:
@@ -141,10 +152,35 @@ def leaderboards(marts: Marts) -> DataFrame:
         ]
         return ranking.select("place", F.col(key).alias("label"), *figures)
 
-    boards = {
+    return {
         "category": board(top_return_rates(categories, "product_category"), "product_category"),
         "brand": board(top_return_rates(brands, "product_brand"), "product_brand"),
         "segment": board(segment_ranking(segments), "segment"),
         "rfm_code": board(top_rfm_codes(codes), "rfm_code"),
     }
-    return labelled(boards, "board")
+
+
+def leaderboards(marts: Marts) -> DataFrame:
+    """The four rankings in one table. A figure that a mart lacks is null."""
+    return labelled(_boards(marts), "board")
+
+
+def page(marts: Marts, period: DateRange = DateRange()) -> DataFrame:
+    """Every figure of the dashboard as a ``(panel, row_key, measure, amount)`` row.
+
+    The range applies to the headline figures, lines and checks, but not to the rankings.
+    """
+
+    def cells(panel: DataFrame, key: str) -> DataFrame:
+        figures = {name: as_double(name) for name in panel.columns if name != key}
+        keyed = panel.withColumn("row_key", F.col(key).cast("string"))
+        return to_long(keyed, figures, ["row_key"]).toDF("row_key", "measure", "amount")
+
+    headline = kpis(marts, {"chosen" if all(period) else "all": period})
+    panels = {
+        "kpis": cells(headline.drop("range_start", "range_end"), "range_name"),
+        "series": cells(monthly_series(marts, period), "order_month"),
+        "checks": cells(series_checks(marts, period), "series_name"),
+        **{name: cells(board, "label") for name, board in _boards(marts).items()},
+    }
+    return labelled(panels, "panel")

@@ -23,6 +23,7 @@ from tallyshop.plans import (
     refresh,
     returns,
     revenue,
+    saved_views,
     statistics,
     streams,
     tools,
@@ -43,6 +44,7 @@ MODULES = (
     logistics,
     traffic,
     publishing,
+    saved_views,
     refresh,
     incremental,
     streams,
@@ -50,7 +52,8 @@ MODULES = (
 )
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules
@@ -61,5 +64,5 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame
     }
 
 
-JOBS = _public_functions(*MODULES)
-TOOLS = _public_functions(tools)
+JOBS = public_functions(*MODULES)
+TOOLS = public_functions(tools)

@@ -1,12 +1,11 @@
 """Jobs that publish the marts as CSV files, and give the dashboard's figures from those files.
 
 A dashboard job reads the files in ``marts_dir``. Without one, it first publishes the marts that it
-needs to a scratch folder.
+needs to a scratch folder. Unless both a start and an end are given, it shows all months.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyshop.operators import dashboard, marts
 from tallyshop.operators.dashboard import DateRange
 from tallyshop.plans.cleaning import sales_csv_clean
+from tallyshop.plans.mart_source import published_marts
 from tallyshop.shop import Shop
-from tallyshop.sources.mart_files import export_marts, mart_cells, read_marts
-from tallyshop.workspace import output_folder, scratch_path
-
-# The ranges that the headline figures are given for, besides the whole span, unless one is chosen.
-PRESET_RANGES = {
-    "partial": DateRange(date(2023, 1, 15), date(2023, 12, 1)),
-    "open": DateRange(date(2023, 1, 15), None),
-    "empty": DateRange(date(2023, 3, 2), date(2023, 3, 30)),
-}
-SERIES_RANGE = DateRange(date(2023, 1, 15), date(2024, 6, 1))
-
-
-def _published(
-    spark: SparkSession,
-    data_dir: str,
-    marts_dir: str | None,
-    names: Sequence[str] = dashboard.MONTHLY_MARTS,
-    build: Callable[[DataFrame], dashboard.Marts] = marts.monthly_marts,
-) -> dashboard.Marts:
-    if marts_dir is None:
-        marts_dir = scratch_path(spark, "marts")
-        export_marts(spark, build(Shop(spark, data_dir).clean_sales), marts_dir)
-    return read_marts(spark, marts_dir, names)
+from tallyshop.sources.mart_files import LAYOUTS, export_marts, mart_cells
+from tallyshop.workspace import output_folder
 
 
 def bi_marts_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,10 +31,23 @@ def sales_csv_to_marts(
 ) -> DataFrame:
     """Clean raw sales CSV lines, publish their seven marts, and return the cells as read back."""
     folder = output_folder(spark, output_dir, "sales_csv_marts")
-    export_marts(spark, marts.all_marts(sales_csv_clean(spark, data_dir, folder)), folder)
+    sales = sales_csv_clean(spark, data_dir, folder)
+    export_marts(spark, marts.all_marts(sales, one_buyer_per_order=False), folder)
     return mart_cells(spark, folder)
 
 
+def dashboard_page(
+    spark: SparkSession,
+    data_dir: str,
+    marts_dir: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Everything that the dashboard shows: headline figures, lines, checks and rankings."""
+    published = published_marts(spark, data_dir, marts_dir, LAYOUTS, marts.all_marts)
+    return dashboard.page(published, DateRange(start, end))
+
+
 def dashboard_kpis(
     spark: SparkSession,
     data_dir: str,
@@ -63,33 +55,33 @@ def dashboard_kpis(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """The headline figures for all months, and for the chosen date range or the preset ones."""
-    published = _published(spark, data_dir, marts_dir)
-    whole_span = DateRange(*dashboard.month_bounds(published["revenue_by_month"]).first())
-    ranges = {"chosen": DateRange(start, end)} if start or end else PRESET_RANGES
-    return dashboard.kpis(published, {"all": whole_span, **ranges})
+    """The headline figures for all months, and for a date range if one is chosen."""
+    ranges = {"chosen": DateRange(start, end)} if start or end else {}
+    return dashboard.kpis_beside_all(published_marts(spark, data_dir, marts_dir), ranges)
 
 
 def dashboard_series(
     spark: SparkSession,
     data_dir: str,
     marts_dir: str | None = None,
-    start: date | None = SERIES_RANGE.start,
-    end: date | None = SERIES_RANGE.end,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """The monthly revenue, return and growth lines for a date range."""
-    return dashboard.monthly_series(_published(spark, data_dir, marts_dir), DateRange(start, end))
+    """The monthly revenue, return and growth lines."""
+    published = published_marts(spark, data_dir, marts_dir)
+    return dashboard.monthly_series(published, DateRange(start, end))
 
 
 def dashboard_checks(
     spark: SparkSession,
     data_dir: str,
     marts_dir: str | None = None,
-    start: date | None = SERIES_RANGE.start,
-    end: date | None = SERIES_RANGE.end,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """Summary statistics of the monthly percentages in a date range, as a quick quality check."""
-    return dashboard.series_checks(_published(spark, data_dir, marts_dir), DateRange(start, end))
+    """Summary statistics of the monthly percentages, as a quick quality check."""
+    published = published_marts(spark, data_dir, marts_dir)
+    return dashboard.series_checks(published, DateRange(start, end))
 
 
 def dashboard_leaderboards(
@@ -97,4 +89,4 @@ def dashboard_leaderboards(
 ) -> DataFrame:
     """Categories and brands ranked by return rate, and segments and codes by revenue."""
     names, build = dashboard.LEADERBOARD_MARTS, marts.leaderboard_marts
-    return dashboard.leaderboards(_published(spark, data_dir, marts_dir, names, build))
+    return dashboard.leaderboards(published_marts(spark, data_dir, marts_dir, names, build))

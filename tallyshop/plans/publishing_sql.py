@@ -67,38 +67,43 @@ lines AS (
 )
 """
 
-DASHBOARD_KPIS = f"""
-WITH {_MONTHLY_LINES},
-periods(range_name, range_start, range_end) AS (
-    SELECT 'all', min(order_month), max(order_month) FROM lines
-    UNION ALL VALUES
-        ('partial', DATE '2023-01-15', DATE '2023-12-01'),
-        ('open', DATE '2023-01-15', NULL),
-        ('empty', DATE '2023-03-02', DATE '2023-03-30')
-)
-SELECT periods.*, coalesce(sum(revenue), 0) AS total_revenue, avg(revenue) AS avg_monthly_revenue,
-       avg(mom_growth_pct) AS avg_mom_growth, avg(mom_growth_signed_pct) AS avg_mom_growth_signed,
-       avg(return_rate_pct) AS avg_return_rate
-FROM periods
-LEFT JOIN lines ON range_end IS NULL OR order_month BETWEEN range_start AND range_end
-GROUP BY ALL
-"""
 
-DASHBOARD_SERIES = f"""
-WITH {_MONTHLY_LINES}
-SELECT * FROM lines WHERE order_month BETWEEN DATE '2023-01-15' AND DATE '2024-06-01'
-"""
+def kpis_with(further_periods: str) -> str:
+    """A query for the headline figures of all months, and of the periods that a UNION adds."""
+    return f"""
+    WITH {_MONTHLY_LINES},
+    periods(range_name, range_start, range_end) AS (
+        SELECT 'all', min(order_month), max(order_month) FROM lines {further_periods}
+    )
+    SELECT periods.*, coalesce(sum(revenue), 0) AS total_revenue,
+           avg(revenue) AS avg_monthly_revenue, avg(mom_growth_pct) AS avg_mom_growth,
+           avg(mom_growth_signed_pct) AS avg_mom_growth_signed,
+           avg(return_rate_pct) AS avg_return_rate
+    FROM periods
+    LEFT JOIN lines ON range_end IS NULL OR order_month BETWEEN range_start AND range_end
+    GROUP BY ALL
+    """
+
+
+def checks_of(series: str) -> str:
+    """A query that describes each percentage of the query ``series``."""
+    return f"WITH shown AS ({series})" + " UNION ALL ".join(
+        f"SELECT '{name}' AS series_name, {SUMMARY_OF_X} FROM (SELECT {name} AS x FROM shown)"
+        for name in ("return_rate_pct", "mom_growth_pct", "mom_growth_signed_pct")
+    )
 
-DASHBOARD_CHECKS = f"WITH shown AS ({DASHBOARD_SERIES})" + " UNION ALL ".join(
-    f"SELECT '{name}' AS series_name, {SUMMARY_OF_X} FROM (SELECT {name} AS x FROM shown)"
-    for name in ("return_rate_pct", "mom_growth_pct", "mom_growth_signed_pct")
-)
+
+DASHBOARD_KPIS = kpis_with("")
+
+DASHBOARD_SERIES = f"WITH {_MONTHLY_LINES} SELECT * FROM lines"
+
+DASHBOARD_CHECKS = checks_of(DASHBOARD_SERIES)
 
 # Each board with its mart, the mart's rate column, the column it is ranked by and its length.
 _BOARDS = (
     ("category", "return_rate_by_category", "return_rate_pct", "repaired", 10),
     ("brand", "return_rate_by_brand", "return_rate_pct", "repaired", 10),
-    ("segment", "customer_segment_summary", "avg_return_rate", "total_revenue", 3),
+    ("segment", "customer_segment_summary", "avg_return_rate", "total_revenue", "place"),
     ("rfm_code", "rfm_summary", "avg_return_rate", "total_revenue", 15),
 )
 _RANKINGS = " UNION ALL BY NAME ".join(
@@ -117,3 +122,19 @@ SELECT board, place, label, repaired AS return_rate_pct,
        total_items, customers, avg_frequency, avg_recency
 FROM ({_RANKINGS})
 """
+
+# Each panel's name, the column that names its rows, its other columns without figures, its query.
+_PANELS = (
+    ("'kpis'", "range_name", ", range_start, range_end", DASHBOARD_KPIS),
+    ("'series'", "order_month", "", DASHBOARD_SERIES),
+    ("'checks'", "series_name", "", DASHBOARD_CHECKS),
+    ("board", "label", ", board", DASHBOARD_LEADERBOARDS),
+)
+
+DASHBOARD_PAGE = " UNION ALL ".join(
+    f"""
+    SELECT {panel} AS panel, {key}::TEXT AS row_key, measure, amount::DOUBLE AS amount
+    FROM ({rows}) UNPIVOT INCLUDE NULLS (amount FOR measure IN (COLUMNS(* EXCLUDE ({key}{others}))))
+    """
+    for panel, key, others, rows in _PANELS
+)

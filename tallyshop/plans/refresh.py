@@ -9,10 +9,10 @@ from tallyshop.functions.numbers import as_double
 from tallyshop.operators import cleaning, marts
 from tallyshop.plans.audits import raw_data_audit
 from tallyshop.plans.modelling import EXPORTED_TABLES, star_schema_build
-from tallyshop.plans.publishing import dashboard_kpis
+from tallyshop.plans.saved_views import saved_view_kpis
 from tallyshop.primitives.frames import labelled, named
 from tallyshop.schemas import SALES_SCHEMA
-from tallyshop.sources.csv_files import read_csv
+from tallyshop.sources.csv_files import read_export
 from tallyshop.sources.mart_files import export_marts, read_marts
 from tallyshop.sources.tables import store_table, table_path
 from tallyshop.sources.versioned import CommitLog
@@ -20,13 +20,13 @@ from tallyshop.workspace import output_folder
 
 
 def _publish_marts(spark: SparkSession, data_dir: str, folder: str) -> None:
-    exported = read_csv(spark, f"{folder}/sales_view", SALES_SCHEMA)
+    exported = read_export(spark, f"{folder}/sales_view", SALES_SCHEMA)
     sales = cleaning.add_order_month(cleaning.fill_missing(exported))
     export_marts(spark, marts.all_marts(sales), f"{folder}/marts")
 
 
 def _publish_kpis(spark: SparkSession, data_dir: str, folder: str) -> None:
-    store_table(dashboard_kpis(spark, data_dir, marts_dir=f"{folder}/marts"), folder, "kpis")
+    store_table(saved_view_kpis(spark, data_dir, marts_dir=f"{folder}/marts"), folder, "kpis")
 
 
 STAGES = (raw_data_audit, star_schema_build, _publish_marts, _publish_kpis)
@@ -66,7 +66,7 @@ class Refresh:
         exports = EXPORTED_TABLES.items()
         return [
             {"audit": spark.read.parquet(table_path(folder, "audit"))},
-            {name: read_csv(spark, f"{folder}/{name}", schema) for name, schema in exports},
+            {name: read_export(spark, f"{folder}/{name}", schema) for name, schema in exports},
             read_marts(spark, f"{folder}/marts"),
             {"kpis": spark.read.parquet(table_path(folder, "kpis"))},
         ]
@@ -93,11 +93,17 @@ def end_to_end_refresh(
 ) -> DataFrame:
     """Run audit, modelling, marts and dashboard figures, and return a receipt of what was written.
 
-    The run stops once the model is exported and is then picked up from its log alone, just as it
-    would be after a crash or by a later job of a schedule.
+    If the last run into ``output_dir`` was stopped, its finished stages are skipped.
     """
+    refresh = Refresh(spark, data_dir, output_folder(spark, output_dir, "refresh"))
+    refresh.run()
+    return refresh.receipt()
+
+
+def restart_drill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 2
+) -> DataFrame:
+    """Stop a refresh halfway and start it again, to prove recovery on a new file system."""
     folder = output_folder(spark, output_dir, "refresh")
-    Refresh(spark, data_dir, folder).run(stop_after=2)
-    resumed = Refresh(spark, data_dir, folder)
-    resumed.run()
-    return resumed.receipt()
+    Refresh(spark, data_dir, folder).run(stop_after)
+    return end_to_end_refresh(spark, data_dir, folder)

@@ -2,7 +2,8 @@
 
 from tallyshop.plans.audits_sql import RAW_DATA_AUDIT
 from tallyshop.plans.modelling_sql import FACT_ORDER_ITEMS, SALES
-from tallyshop.plans.publishing_sql import DASHBOARD_KPIS, PUBLISHED_MARTS
+from tallyshop.plans.publishing_sql import PUBLISHED_MARTS
+from tallyshop.plans.saved_views_sql import SAVED_VIEW_KPIS
 
 # Each output with its stage and its revenue column.
 _OUTPUTS = (
@@ -21,7 +22,7 @@ _OUTPUTS = (
 
 END_TO_END_REFRESH = f"""
 WITH {SALES}, {PUBLISHED_MARTS},
-audit AS ({RAW_DATA_AUDIT}), fact_order_items AS ({FACT_ORDER_ITEMS}), kpis AS ({DASHBOARD_KPIS})
+audit AS ({RAW_DATA_AUDIT}), fact_order_items AS ({FACT_ORDER_ITEMS}), kpis AS ({SAVED_VIEW_KPIS})
 """ + " UNION ALL ".join(
     f"""
     SELECT '{name}' AS output_name, {stage} AS stage_no, count(*) AS row_count,
@@ -30,3 +31,5 @@ audit AS ({RAW_DATA_AUDIT}), fact_order_items AS ({FACT_ORDER_ITEMS}), kpis AS (
     """
     for name, stage, revenue in _OUTPUTS
 )
+
+RESTART_DRILL = END_TO_END_REFRESH

@@ -7,19 +7,20 @@ from decimal import Decimal
 import pytest
 
 from tallyshop.folders import ARCHIVE
-from tallyshop.operators import dashboard, sales_csv
+from tallyshop.operators import dashboard
 from tallyshop.operators.dashboard import DateRange
-from tallyshop.plans.publishing import bi_marts_export, dashboard_kpis
+from tallyshop.plans.publishing import bi_marts_export, dashboard_kpis, dashboard_series
 from tallyshop.plans.tools import load_dump
-from tallyshop.schemas import SALES_SCHEMA, SCHEMAS
+from tallyshop.schemas import RAW_SCHEMAS, SCHEMAS
 from tallyshop.shop import Shop
-from tallyshop.sources.csv_files import export_csv, read_csv, read_sales_csv
+from tallyshop.sources.csv_files import export_csv, read_csv, read_export
 from tallyshop.sources.mart_files import LAYOUTS, read_mart, read_marts, write_mart
-from tests.support import assert_rows, at, tuples
+from tests.support import assert_rows, at, tuples, write_shop
 
 # Text that is hard on a CSV dialect, made up for the tests.
 SPACES_AND_BREAKS = [None, "", " a ", "a\nb", "a\r\nb", "\r"]
 AWKWARD_TEXTS = [*SPACES_AND_BREAKS, '"', '""', "a,b", "a\\", '\\"', "#", "007"]
+AWKWARD_TEXTS += ['x\0"y', '"\0\0"', "\0", "x\uffffy"]
 
 
 def test_an_export_reads_back_unchanged(spark, tmp_path):
@@ -30,7 +31,9 @@ def test_an_export_reads_back_unchanged(spark, tmp_path):
     ] + [(None,) * 5, ("é😀", at("0001-01-01"), Decimal(0), 1e300, "null")]
     schema = "a string, time timestamp_ntz, amount decimal(28, 12), x double, z string"
     table = spark.createDataFrame(rows, schema)
-    assert_rows(read_csv(spark, export_csv(table, str(tmp_path), "export"), table.schema), rows)
+    path = export_csv(table, str(tmp_path), "export")
+    for read in (read_export, read_csv):
+        assert_rows(read(spark, path, table.schema), rows)
 
 
 def test_a_dump_is_loaded_without_loss_and_a_rerun_replaces_the_tables(spark, odd_shop, tmp_path):
@@ -45,6 +48,19 @@ def test_a_dump_is_loaded_without_loss_and_a_rerun_replaces_the_tables(spark, od
         assert_rows(stored, tuples(tables[name]))
 
 
+@pytest.mark.parametrize("broken", ["id,name\n", "id,name,latitude,longitude\n1,North,far,2"])
+def test_a_refused_reload_leaves_all_tables_as_they_were(spark, tmp_path, broken):
+    shop = write_shop(tmp_path / "shop", **{n: [{s.names[0]: 1}] for n, s in RAW_SCHEMAS.items()})
+    for name, schema in RAW_SCHEMAS.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "dump.csv").write_text(",".join(schema.names))
+    # The broken file is made up for the test.
+    (tmp_path / "distribution_centers" / "dump.csv").write_text(broken)
+    with pytest.raises(Exception, match="CSV"):
+        load_dump(spark, str(tmp_path), shop)
+    assert [table.count() for table in Shop(spark, shop).raw_tables.values()] == [1] * 7
+
+
 @pytest.mark.parametrize("header", ["id,name,longitude,latitude", "id,name,latitude"])
 def test_a_file_with_another_header_is_refused(spark, tmp_path, header):
     (tmp_path / "centers.csv").write_text(f"{header}\n1,North,1.5,2.5\n")
@@ -52,15 +68,6 @@ def test_a_file_with_another_header_is_refused(spark, tmp_path, header):
         read_csv(spark, str(tmp_path), SCHEMAS["distribution_centers"]).collect()
 
 
-def test_a_foreign_sales_export_is_read_leniently(spark, tmp_path):
-    # The bad age is made up for the test.
-    sale = {"order_id": "7", "user_age": "adult", "product_name": '"two\nlines"', "user_city": '""'}
-    line = ",".join(sale.get(name, "") for name in SALES_SCHEMA.names)
-    (tmp_path / "sales.csv").write_text(f"{','.join(SALES_SCHEMA.names)}\n{line}\n")
-    sales = sales_csv.repair_sales(sales_csv.parse_fields(read_sales_csv(spark, str(tmp_path))))
-    assert_rows(sales.select(*sale), [(7, None, "two\nlines", "Unknown")])
-
-
 def test_a_mart_is_ordered_before_it_is_rounded(spark, tmp_path):
     name = "return_rate_by_brand"
     rows = [("", 0.10001, 3, None, 10.001), (' B, "b"', 0.10002, 2, 1.015, -0.001)]
@@ -121,3 +128,13 @@ def test_a_falling_month_keeps_its_signed_growth(spark, edited_marts):
     marts = read_marts(spark, edited_marts, dashboard.MONTHLY_MARTS)
     series = dashboard.monthly_series(marts, DateRange(date(2023, 1, 15), date(2023, 2, 1)))
     assert tuples(series) == [(date(2023, 2, 1), None, 25.0, None, -20.0)]
+
+
+def test_without_both_dates_the_dashboard_shows_all_months(spark, edited_marts):
+    assert dashboard_series(spark, "unused", edited_marts).count() == 4
+    assert dashboard_series(spark, "unused", edited_marts, start=date(2023, 3, 1)).count() == 4
+
+
+def test_every_segment_of_an_edited_mart_is_ranked(spark):
+    mart = spark.createDataFrame(zip("abcd", [1.0, 3.0, 3.0, 2.0]), ["segment", "total_revenue"])
+    assert_rows(dashboard.segment_ranking(mart).select("place", "segment"), enumerate("bcda", 1))
