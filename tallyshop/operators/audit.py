@@ -156,13 +156,15 @@ def audit_report(tables: Tables) -> DataFrame:
     return labelled(key_checks, "check_name").unionByName(labelled(value_checks, "subject"))
 
 
-def reconcile_counts(fact: DataFrame, sales: DataFrame, items: Column | None = None) -> DataFrame:
+def reconcile_counts(both: DataFrame, items: Column | None = None) -> DataFrame:
     """``n_fact`` beside ``n_sales_view``; they differ if the user join lost or multiplied rows.
 
-    If ``sales`` is already aggregated, ``items`` is the number of sales that a row stands for.
+    ``both`` is ``model.fact_and_sales``. If it is already aggregated, ``items`` is the number of
+    rows that each stands for.
     """
-    counted = sales.agg(total(F.lit(1) if items is None else items))
-    return fact.agg(F.count("*").alias("n_fact")).withColumn("n_sales_view", counted.scalar())
+    weight = F.lit(1) if items is None else items
+    in_fact, in_sales = (total(F.when(F.col(mark), weight)) for mark in ("in_fact", "in_sales"))
+    return both.agg(*named(n_fact=in_fact, n_sales_view=in_sales))
 
 
 def join_losses(

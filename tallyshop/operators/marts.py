@@ -5,6 +5,7 @@ Each builder takes cleaned sales and returns unrounded marts by name.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,9 @@ _NEEDED_COLUMNS = (
 )
 
 
-def monthly_marts(sales: DataFrame) -> dict[str, DataFrame]:
+def monthly_marts(sales: DataFrame, one_buyer_per_order: bool = True) -> dict[str, DataFrame]:
     """Revenue, growth and returns by month, from one pass over the sales."""
-    months = materialize(revenue.monthly_totals(sales))
+    months = materialize(revenue.monthly_totals(sales, one_buyer_per_order))
     return {
         "revenue_by_month": revenue.revenue_by_month(months),
         "mom_revenue_growth": revenue.mom_revenue_growth(months),
@@ -66,6 +67,7 @@ def leaderboard_marts(sales: DataFrame) -> dict[str, DataFrame]:
     return _together(sales, product_marts, customer_marts)
 
 
-def all_marts(sales: DataFrame) -> dict[str, DataFrame]:
-    """All seven marts."""
-    return _together(sales, monthly_marts, product_marts, customer_marts)
+def all_marts(sales: DataFrame, one_buyer_per_order: bool = True) -> dict[str, DataFrame]:
+    """All seven marts. ``revenue.monthly_totals`` explains ``one_buyer_per_order``."""
+    by_month = functools.partial(monthly_marts, one_buyer_per_order=one_buyer_per_order)
+    return _together(sales, by_month, product_marts, customer_marts)

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshop.functions.labels import normalize_gender
+from tallyshop.primitives.skew import lookup
 from tallyshop.schemas import FACT_SCHEMA, MONEY, SALES_SCHEMA
 
 # Each fulfilment flag with the item time that sets it.
@@ -106,17 +107,33 @@ def fact_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -
     return _units_sold(items, order_headers(orders), products).select(FACT_SCHEMA.names)
 
 
+def _buyers(users: DataFrame) -> DataFrame:
+    attributes = _prefixed("user", "gender", "age", "city", "state", "country", "traffic_source")
+    buyers = dim_users(users).select("user_id", "user_created_at", *attributes)
+    return buyers.withColumnsRenamed(attributes)
+
+
 def sales(items: DataFrame, orders: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """The units sold to known users, with the attributes of buyer and product.
 
     Users are joined to orders rather than to items, which saves one shuffle of the larger table.
     """
-    attributes = _prefixed("user", "gender", "age", "city", "state", "country", "traffic_source")
-    buyers = dim_users(users).select("user_id", "user_created_at", *attributes)
-    headers = order_headers(orders).join(buyers.withColumnsRenamed(attributes), "user_id")
+    headers = order_headers(orders).join(_buyers(users), "user_id")
     return _units_sold(items, headers, products).drop("order_status", "item_status")
 
 
+def fact_and_sales(
+    items: DataFrame, orders: DataFrame, products: DataFrame, users: DataFrame
+) -> DataFrame:
+    """The rows of both from one join: those ``in_fact`` are the fact, and those ``in_sales`` the
+    sales. Most are in both."""
+    copy = F.row_number().over(Window.partitionBy("user_id").orderBy("user_id"))
+    buyers = _buyers(users).withColumn("_copy", copy)
+    headers = lookup(order_headers(orders), buyers, "user_id", "left")
+    marks = {"in_fact": F.expr("coalesce(_copy, 1) = 1"), "in_sales": F.isnotnull("_copy")}
+    return _units_sold(items, headers, products).withColumns(marks).drop("_copy")
+
+
 def sales_view(sold: DataFrame, centers: DataFrame) -> DataFrame:
     """The 38-column sales view: ``sales`` with the product's center, where that is known."""
     located = sold.join(dim_distribution_centers(centers), "distribution_center_id", "left")

@@ -51,17 +51,19 @@ def top_categories(sales: DataFrame, k: int = 10) -> DataFrame:
     return best.withColumn("revenue", as_double("revenue"))
 
 
-def sanity_report(fact: DataFrame, sales: DataFrame) -> DataFrame:
-    """The sign-off figures of the sales view as ``(metric, place, label, amount)`` rows."""
+def sanity_report(both: DataFrame) -> DataFrame:
+    """Sign-off figures of ``model.fact_and_sales`` as ``(metric, place, label, amount)`` rows."""
     items = F.col("items")
     sums = named(items=F.count("*"), revenue=F.sum("revenue"), gross_margin=F.sum("gross_margin"))
-    cells = materialize(sales.groupBy("status", "product_category").agg(*sums))
+    groups = both.groupBy("in_fact", "in_sales", "status", "product_category")
+    summed = materialize(groups.agg(*sums))
+    cells = summed.where("in_sales")
     lists = {
         "status_items": status_distribution(cells, items),
         "category_revenue": top_categories(cells),
     }
     report = labelled({k: df.toDF("place", "label", "amount") for k, df in lists.items()}, "metric")
-    for figures in (reconcile_counts(fact, cells, items), sales_totals(cells)):
+    for figures in (reconcile_counts(summed, items), sales_totals(cells)):
         rows = figures.unpivot([], None, "metric", "amount").withColumn("place", F.lit(1))
         report = report.unionByName(rows, allowMissingColumns=True)
     return report
@@ -102,16 +104,28 @@ def add_trend(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return monthly.withColumns({"revenue_ma3": average, "mom_growth_pct": growth})
 
 
-def monthly_totals(sales: DataFrame) -> DataFrame:
-    """Exact revenue, orders, buyers, items and returns of each month with sales."""
+def monthly_sums(sales: DataFrame, *finer: str) -> DataFrame:
+    """Exact revenue, items and returns of each month with sales, or of finer groups within it."""
     figures = named(
-        revenue=total("revenue"),
-        orders=F.count_distinct("order_id"),
-        users=F.count_distinct("user_id"),
-        total_items=F.count("*"),
-        returned_items=F.sum("is_returned"),
+        revenue=total("revenue"), total_items=F.count("*"), returned_items=F.sum("is_returned")
     )
-    return dated(sales).groupBy("order_month").agg(*figures)
+    return dated(sales).groupBy("order_month", *finer).agg(*figures)
+
+
+def monthly_totals(sales: DataFrame, one_buyer_per_order: bool = True) -> DataFrame:
+    """``monthly_sums`` with the exact numbers of different ``orders`` and ``users``.
+
+    Sales are totalled by order, then by buyer. An export from elsewhere may name several buyers for
+    one order; without ``one_buyer_per_order`` both are counted apart, which triples the order rows.
+    """
+    revenue, *counts = (F.sum(c).alias(c) for c in ("revenue", "total_items", "returned_items"))
+    rows = monthly_sums(sales, "order_id", "user_id")
+    different = named(orders=F.count_distinct("order_id"), users=F.count_distinct("user_id"))
+    if one_buyer_per_order:
+        orders = F.count("order_id").alias("orders")
+        rows = rows.groupBy("order_month", "user_id").agg(revenue, orders, *counts)
+        different = named(orders=F.sum("orders"), users=F.count("user_id"))
+    return rows.groupBy("order_month").agg(revenue, *different, *counts)
 
 
 def revenue_by_month(months: DataFrame) -> DataFrame:
@@ -121,7 +135,7 @@ def revenue_by_month(months: DataFrame) -> DataFrame:
 
 
 def mom_revenue_growth(months: DataFrame) -> DataFrame:
-    """The growth of every month but the first, from ``monthly_totals``."""
+    """The growth of every month but the first, from ``monthly_sums``."""
     growth = months.select(
         "order_month",
         growth_pct("revenue").alias("mom_growth_pct"),
@@ -133,10 +147,12 @@ def mom_revenue_growth(months: DataFrame) -> DataFrame:
 def net_revenue_by_month(sales: DataFrame) -> DataFrame:
     """Each month's catalogue revenue, split into cancelled, returned and kept, with kept margin.
 
-    A sale that is marked cancelled counts as that even if it has a return time.
+    A sale that is marked cancelled counts as that even if it has a return time. Any other counts as
+    returned if its status or a return time says so, so that what is kept is never overstated.
     """
-    is_cancelled = is_label(F.trim("status"), "cancelled")
-    is_returned = ~is_cancelled & (F.col("is_returned") == 1)
+    status = F.trim("status")
+    is_cancelled = is_label(status, "cancelled")
+    is_returned = ~is_cancelled & (is_label(status, "returned") | (F.col("is_returned") == 1))
     is_kept = ~is_cancelled & ~is_returned
 
     def amount(condition: Column, name: str = "revenue") -> Column:
@@ -159,12 +175,12 @@ def _ranked_months(months: DataFrame, k: int, order: Column) -> DataFrame:
 
 
 def peak_months(months: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` months with the highest revenue, from ``monthly_totals``."""
+    """The ``k`` months with the highest revenue, from ``monthly_sums``."""
     return _ranked_months(months, k, F.desc_nulls_last("revenue"))
 
 
 def low_months(months: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` months with the lowest revenue, from ``monthly_totals``."""
+    """The ``k`` months with the lowest revenue, from ``monthly_sums``."""
     return _ranked_months(months, k, F.asc_nulls_last("revenue"))
 
 

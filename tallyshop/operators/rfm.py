@@ -18,7 +18,7 @@ from tallyshop.operators.revenue import dated
 from tallyshop.primitives.frames import named, top_k_per_group
 from tallyshop.primitives.ordering import ordinal_rank
 from tallyshop.primitives.skew import with_group_figures
-from tallyshop.workspace import materialize
+from tallyshop.workspace import concurrently, materialize
 
 # The least sum of the three scores that each segment needs, best segment first.
 SEGMENT_THRESHOLDS = {"High Value": 10, "Mid Value": 7, "Low Value": 3}
@@ -94,23 +94,47 @@ def rfm_segment(score: Column) -> Column:
     return F.coalesce(*(F.when(score >= least, name) for name, least in SEGMENT_THRESHOLDS.items()))
 
 
-def score_customers(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add recency, ranks, scores, code and segment to ``customer_totals``.
+def _with_quartile_from_cuts(
+    customers: DataFrame, ranked: DataFrame, value: str, score: str, by: Sequence[str]
+) -> DataFrame:
+    """Add the ``score`` that ``ranked`` has, by comparing with the first buyer of each quartile."""
+    standing = F.struct(value, "user_id")
+    firsts = F.array(*(F.min(F.when(F.col(score) > lower, standing)) for lower in (1, 2, 3)))
+    cuts = ranked.groupBy(*by).agg(firsts.alias("_cuts"))
+    if by:
+        compared = customers.join(F.broadcast(cuts), list(by))
+    else:
+        compared = customers.withColumn("_cuts", cuts.scalar())
+    reached = ((F.col("_cuts")[place] <= standing).eqNullSafe(True) for place in range(3))
+    return compared.withColumn(score, 1 + sum(each.cast("int") for each in reached)).drop("_cuts")
+
+
+def score_customers(
+    customers: DataFrame, by: Sequence[str] = (), with_ranks: bool = False
+) -> DataFrame:
+    """Add recency, scores, code and segment to ``customer_totals``, and on request the ranks.
 
     Ties in frequency or spend are broken by user id. That also spreads the many one-time buyers
-    over all tasks.
+    over all tasks. Only the ids and one measure are sorted, both measures side by side.
     """
     customers = add_recency(materialize(customers), by)
-    ranked = ordinal_rank(customers, "f_rank", ["frequency", "user_id"], by)
-    ranked = ordinal_rank(ranked, "m_rank", ["monetary", "user_id"], by)
-    scored = quartile_by_value(ranked, "recency", "r_score", by).withColumns(
-        {
-            "f_score": quartile_by_rank(F.col("f_rank"), F.col("f_rank_total")),
-            "m_score": quartile_by_rank(F.col("m_rank"), F.col("m_rank_total")),
-        }
-    )
+    measures = {"f": "frequency", "m": "monetary"}
+
+    def rank(letter: str) -> DataFrame:
+        order, name = [measures[letter], "user_id"], f"{letter}_rank"
+        ranked = ordinal_rank(customers.select(*by, *order), name, order, by)
+        score = quartile_by_rank(F.col(name), F.col(f"{name}_total"))
+        return ranked.withColumn(f"{letter}_score", score).drop(f"{name}_total")
+
+    scored = quartile_by_value(customers, "recency", "r_score", by)
+    for letter, ranked in concurrently(customers.sparkSession, rank, measures).items():
+        value = measures[letter]
+        if with_ranks:
+            scored = scored.join(ranked.drop(value), [*by, "user_id"])
+        else:
+            scored = _with_quartile_from_cuts(scored, ranked, value, f"{letter}_score", by)
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
-    return scored.drop("f_rank_total", "m_rank_total").withColumns(
+    return scored.withColumns(
         {
             "rfm_score": r + f + m,
             "rfm_code": (100 * r + 10 * f + m).cast("string"),

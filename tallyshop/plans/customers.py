@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshop.operators import customers, rfm
 from tallyshop.shop import Shop
-from tallyshop.sources.csv_files import export_csv, read_csv
+from tallyshop.sources.csv_files import export_csv, read_export
 from tallyshop.workspace import output_folder
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.score_customers(rfm.customer_totals(Shop(spark, data_dir).sales))
+def _scored(spark: SparkSession, data_dir: str, with_ranks: bool = False) -> DataFrame:
+    totals = rfm.customer_totals(Shop(spark, data_dir).sales)
+    return rfm.score_customers(totals, with_ranks=with_ranks)
 
 
 def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's scores from 1 to 4 on recency, frequency and spend, and their value segment."""
     scores = ("r_score", "f_score", "m_score", "rfm_score", "rfm_code", "segment")
-    return _scored(spark, data_dir).select("user_id", "f_rank", "m_rank", *scores)
+    return _scored(spark, data_dir, with_ranks=True).select("user_id", "f_rank", "m_rank", *scores)
 
 
 def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def reactivation_targets(
     shop = Shop(spark, data_dir)
     targets = rfm.reactivation_targets(shop.sales, shop.users)
     folder = output_folder(spark, output_dir, "campaign")
-    return read_csv(spark, export_csv(targets, folder, "reactivation_targets"), targets.schema)
+    return read_export(spark, export_csv(targets, folder, "reactivation_targets"), targets.schema)
 
 
 def order_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

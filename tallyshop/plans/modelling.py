@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import operator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshop.operators import audit, model
 from tallyshop.schemas import FACT_SCHEMA, SALES_SCHEMA
 from tallyshop.shop import Shop
-from tallyshop.sources.csv_files import export_csv, read_csv
+from tallyshop.sources.csv_files import export_csv, read_export
 from tallyshop.sources.tables import store_table
-from tallyshop.workspace import concurrently, output_folder
+from tallyshop.workspace import concurrently, materialize, output_folder
 
 EXPORTED_TABLES = {"fact_order_items": FACT_SCHEMA, "sales_view": SALES_SCHEMA}
 
@@ -37,12 +40,14 @@ def star_schema_build(
     Returns the sales view as read back from its export.
     """
     folder = output_folder(spark, output_dir, "star_schema")
-    tables = Shop(spark, data_dir).star_schema
-    model.register_views(tables)
-
-    def export(name: str) -> DataFrame:
-        return read_csv(spark, export_csv(tables[name], folder, name), EXPORTED_TABLES[name])
-
-    fact, view = concurrently(spark, export, EXPORTED_TABLES).values()
-    store_table(audit.reconcile_counts(fact, view), folder, "reconciliation")
-    return view
+    shop = Shop(spark, data_dir)
+    model.register_views(shop.star_schema)
+    both = materialize(shop.fact_and_sales)
+    exports = {
+        "fact_order_items": both.where("in_fact").select(FACT_SCHEMA.names),
+        "sales_view": model.sales_view(both.where("in_sales"), shop.centers),
+    }
+    steps = [partial(export_csv, rows, folder, name) for name, rows in exports.items()]
+    steps.append(partial(store_table, audit.reconcile_counts(both), folder, "reconciliation"))
+    concurrently(spark, operator.call, steps)
+    return read_export(spark, f"{folder}/sales_view", SALES_SCHEMA)

@@ -8,7 +8,7 @@ from tallyshop.operators import profiling
 from tallyshop.operators.cleaning import fill_missing
 from tallyshop.shop import Shop
 from tallyshop.sources.tables import store_table, store_tables
-from tallyshop.workspace import output_folder
+from tallyshop.workspace import materialize, output_folder
 
 
 def sales_profile_report(
@@ -16,7 +16,7 @@ def sales_profile_report(
 ) -> DataFrame:
     """Store a profile of every sales column, the ten most incomplete ones and a preview."""
     folder = output_folder(spark, output_dir, "sales_profile")
-    view = Shop(spark, data_dir).sales_view
+    view = materialize(Shop(spark, data_dir).sales_view)
     reports = {
         "profile": profiling.profile_report(view),
         "preview": profiling.preview(view, "order_item_id"),

@@ -16,7 +16,7 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mom_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth of revenue from each month to the next, in percent."""
-    return revenue.mom_revenue_growth(revenue.monthly_totals(Shop(spark, data_dir).clean_sales))
+    return revenue.mom_revenue_growth(revenue.monthly_sums(Shop(spark, data_dir).clean_sales))
 
 
 def net_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def net_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_and_low_months(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The months with the highest revenue and those with the lowest."""
-    months = revenue.monthly_totals(Shop(spark, data_dir).clean_sales)
+    months = revenue.monthly_sums(Shop(spark, data_dir).clean_sales)
     lists = {"peak": revenue.peak_months(months, k), "low": revenue.low_months(months, k)}
     return labelled(lists, "kind")
 

@@ -31,7 +31,8 @@ NET_REVENUE_BY_MONTH = f"""
 WITH {SALES},
 fated AS (
     SELECT *, CASE WHEN trim(status, ' ') = 'cancelled' THEN 'cancelled'
-                   WHEN is_returned = 1 THEN 'returned' ELSE 'kept' END AS fate
+                   WHEN is_returned = 1 OR trim(status, ' ') = 'returned' THEN 'returned'
+                   ELSE 'kept' END AS fate
     FROM sales WHERE order_month IS NOT NULL
 )
 SELECT order_month, sum(amount)::DOUBLE AS gross_revenue,

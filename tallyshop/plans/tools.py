@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyshop.operators import marts, model, sales_csv
+from tallyshop.incremental import history
+from tallyshop.operators import marts, model
 from tallyshop.shop import Shop
 from tallyshop.sources import loading
-from tallyshop.sources.csv_files import read_lines, read_sales_csv
+from tallyshop.sources.csv_records import read_lines
 from tallyshop.sources.database import Database
 from tallyshop.sources.mart_files import export_marts, mart_cells
-from tallyshop.sources.tables import store_table
+from tallyshop.sources.tables import store_table, table_path
 
 
 def load_dump(spark: SparkSession, dump_dir: str, data_dir: str) -> DataFrame:
@@ -42,10 +44,17 @@ def load_sales_lines(spark: SparkSession, csv_dir: str, data_dir: str) -> DataFr
     return store_table(read_lines(spark, csv_dir), data_dir, "sales_csv_lines")
 
 
+def load_sales_file(
+    spark: SparkSession, csv_path: str, output_dir: str, one_record_per_line: bool = False
+) -> DataFrame:
+    """Clean and store a CSV export of the sales view of any size, and quarantine broken records."""
+    return loading.load_sales_files(spark, {csv_path: not one_record_per_line}, output_dir)
+
+
 def marts_from_export(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
     """Publish the seven marts straight from a CSV export of the sales view made by another tool."""
-    sales = sales_csv.repair_sales(sales_csv.parse_fields(read_sales_csv(spark, csv_path)))
-    export_marts(spark, marts.all_marts(sales), output_dir)
+    sales = load_sales_file(spark, csv_path, output_dir)
+    export_marts(spark, marts.all_marts(sales, one_buyer_per_order=False), output_dir)
     return mart_cells(spark, output_dir)
 
 
@@ -54,6 +63,12 @@ def snapshot(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     return Shop(spark, data_dir).snapshot(output_dir).sales
 
 
+def items_as_of(spark: SparkSession, history_dir: str, time: str) -> DataFrame:
+    """The order items at an ISO time in UTC, from the output of ``order_item_history``."""
+    stored = spark.read.parquet(table_path(history_dir, "order_item_history"))
+    return history.items_as_of(stored, datetime.fromisoformat(time))
+
+
 def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement on the raw tables, the dimensions, the fact and the sales view."""
     shop = Shop(spark, data_dir)

@@ -63,6 +63,11 @@ class Shop:
             return self.spark.read.schema(schema).parquet(self._snapshot["sales"])
         return model.sales(self.items, self.orders, self.products, self.users)
 
+    @cached_property
+    def fact_and_sales(self) -> DataFrame:
+        """The rows of the fact and of the sales, for jobs that need both, from one join."""
+        return model.fact_and_sales(self.items, self.orders, self.products, self.users)
+
     @cached_property
     def clean_sales(self) -> DataFrame:
         """``sales`` with missing labels filled and the month of the order."""

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyshop.plans.catalog import JOBS
 from tests.support import final_plan
@@ -36,3 +37,34 @@ def test_whole_table_figures_need_no_cross_join_and_no_python(spark, small_shop,
 def test_top_values_are_cut_before_the_shuffle(wide_spark, small_shop):
     plan = final_plan(JOBS["top_values"](wide_spark, small_shop))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_monthly_revenue_counts_orders_and_buyers_without_multiplying_rows(wide_spark, small_shop):
+    assert "Expand" not in final_plan(JOBS["revenue_by_month"](wide_spark, small_shop))
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written during the test."""
+    frames, start = [], DataFrameWriter.__init__
+
+    def note_and_start(writer, df):
+        frames.append(df)
+        start(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_start)
+    return frames
+
+
+@pytest.mark.parametrize(
+    "job", ["star_schema_build", "sales_sanity_report", "histogram", "sales_profile_report"]
+)
+def test_the_items_are_joined_once(spark, small_shop, written, job):
+    result = JOBS[job](spark, small_shop)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in [*written, result]]
+    assert len(re.findall(r"Relation \[id#\d+L,order_id#", "".join(plans))) == 1
+
+
+def test_scoring_writes_the_whole_customer_table_once(spark, small_shop, written):
+    JOBS["customer_segment_summary"](spark, small_shop)
+    assert sum("total_items" in df.columns for df in written) == 1
