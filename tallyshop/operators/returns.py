@@ -10,11 +10,15 @@ from tallyshop.functions.times import DAY, elapsed
 from tallyshop.operators.cleaning import MIN_ITEMS, min_volume, returned_from_status
 from tallyshop.operators.model import FLAG_TIMES
 from tallyshop.operators.revenue import dated
-from tallyshop.primitives.frames import named, top_k
+from tallyshop.operators.rfm import customer_totals, score_customers
+from tallyshop.primitives.frames import named, stack_reports, to_long, top_k, with_every_label
 from tallyshop.primitives.quantiles import Distribution
 from tallyshop.primitives.skew import with_group_figures
 from tallyshop.workspace import materialize
 
+SALE_DIMENSIONS = ("product_category", "product_brand", "order_month")
+BUYER_DIMENSIONS = ("segment", "rfm_code")
+
 
 def return_rate_columns() -> dict[str, Column]:
     """The return rate, also in percent, of rows with ``returned_items`` and ``total_items``."""
@@ -40,7 +44,7 @@ def flag_combinations(sales: DataFrame, k: int = 5) -> DataFrame:
 
 
 def return_rate_by_month(months: DataFrame) -> DataFrame:
-    """Returns by the month of the order, not of the return, from ``revenue.monthly_totals``."""
+    """Returns by the month of the order, not of the return, from ``revenue.monthly_sums``."""
     return months.withColumns(return_rate_columns()).select(
         "order_month", "return_rate", "returned_items", "total_items", "return_rate_pct"
     )
@@ -136,3 +140,44 @@ def brand_category_returns(sales: DataFrame) -> DataFrame:
         others.alias("others_return_rate"),
         ratio(own, others).alias("rate_ratio"),
     )
+
+
+def _returns_by_level(sales: DataFrame) -> DataFrame:
+    """The ``m`` sales and ``r`` returns of each non-null value of each ``dimension``."""
+
+    def cells(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+        values = {name: F.col(name).cast("string") for name in names}
+        return to_long(rows, values, ["total_items", "return_items"]).where(F.isnotnull("value"))
+
+    needed = ("user_id", "order_id", "order_created_at", "revenue", "is_returned")
+    sales = materialize(sales.select(*SALE_DIMENSIONS, *needed))
+    items = sales.withColumns({"total_items": F.lit(1), "return_items": F.col("is_returned")})
+    buyers = score_customers(customer_totals(sales))
+    both = stack_reports([cells(items, SALE_DIMENSIONS), cells(buyers, BUYER_DIMENSIONS)])
+    levels = both.groupBy(F.col("column_name").alias("dimension"), "value")
+    return levels.agg(*named(m=F.sum("total_items"), r=F.sum("return_items")))
+
+
+def return_drivers(sales: DataFrame) -> DataFrame:
+    """How strongly returns depend on category, brand, month, customer segment and customer code.
+
+    Each gets Pearson's chi-square and Cramér's V, the latter also with Bergsma's (2013) correction
+    for the number of levels, which makes dimensions of very different sizes comparable.
+    """
+    levels = materialize(_returns_by_level(sales))
+    levels = with_group_figures(levels, ["dimension"], True, n=F.sum("m"), returned=F.sum("r"))
+    n, returned, count = F.col("n"), F.col("returned"), F.count("*")
+    # In whole numbers, a level with just the overall rate deviates by exactly 0.
+    deviation = F.col("r").cast("decimal(19, 0)") * n - F.col("m").cast("decimal(19, 0)") * returned
+    spread = as_double(returned) * (n - returned)
+    chi_square = F.when(count > 1, ratio(F.sum(as_double(deviation) ** 2 / F.col("m")), spread))
+    beyond_chance = F.greatest(chi_square / n - ratio(count - 1, n - 1), F.lit(0.0))
+    figures = named(
+        levels=count,
+        chi_square=chi_square,
+        cramers_v=F.sqrt(chi_square / n),
+        adjusted_v=F.when(chi_square.isNotNull(), F.sqrt(beyond_chance)),
+    )
+    report = levels.groupBy("dimension", "n", "returned").agg(*figures).drop("returned")
+    dimensions = SALE_DIMENSIONS + BUYER_DIMENSIONS
+    return with_every_label(report, "dimension", dimensions, ["n", "levels"])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyshop.operators import audit, revenue
+from tallyshop.operators import audit, repair, revenue
 from tallyshop.schemas import FOREIGN_KEYS
 from tallyshop.shop import Shop
-from tallyshop.sources.tables import store_table
+from tallyshop.sources.tables import store_table, store_tables
 from tallyshop.workspace import concurrently, output_folder
 
 
@@ -58,8 +58,7 @@ def price_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign off the sales view: rows against the fact, totals, status mix and top categories."""
-    shop = Shop(spark, data_dir)
-    return revenue.sanity_report(shop.fact, shop.sales)
+    return revenue.sanity_report(Shop(spark, data_dir).fact_and_sales)
 
 
 def sales_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +71,17 @@ def item_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose buyer, month or status is not their order's, or whose unit sold twice."""
     shop = Shop(spark, data_dir)
     return audit.item_conflicts(shop.items, shop.orders)
+
+
+def raw_tables_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the raw tables without repeats, unusable orphans or split spellings, with a receipt."""
+    folder = output_folder(spark, output_dir, "repaired")
+    if folder == data_dir.rstrip("/"):
+        raise ValueError("The repaired tables need a folder other than that of the raw ones.")
+    tables = Shop(spark, data_dir).raw_tables
+    repaired = repair.repair_tables(tables)
+    quarantine = {f"quarantined_{name}": rows for name, rows in repaired.quarantine.items()}
+    outputs = repaired.tables | quarantine | {"replaced_spellings": repaired.replacements}
+    return repair.receipt(tables, store_tables(spark, outputs, folder), repaired.counts)

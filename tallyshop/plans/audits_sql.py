@@ -109,3 +109,41 @@ FROM order_items item LEFT JOIN shop_orders header USING (order_id)
 WINDOW unit AS (PARTITION BY inventory_item_id)
 QUALIFY other_user OR other_month OR other_status OR shared_unit
 """
+
+_KNOWN_USER = "user_id IN (SELECT id FROM shop_users)"
+_KNOWN_PRODUCT = "product_id IN (SELECT id FROM products)"
+_KEPT_ORDER = f"order_id IN (SELECT order_id FROM shop_orders WHERE {_KNOWN_USER})"
+# For each table that a repair may alter: which of its rows are usable, and its label columns.
+_REPAIRS = {
+    "shop_users": ("true", ["city"]),
+    "products": ("true", ["brand", "category"]),
+    "shop_orders": (_KNOWN_USER, ["status"]),
+    "order_items": (f"{_KEPT_ORDER} AND {_KNOWN_PRODUCT}", ["status"]),
+    "inventory_items": (_KNOWN_PRODUCT, []),
+}
+
+
+def _repair_receipt(table: str, is_usable: str, labels: list[str]) -> str:
+    counts = "".join(f", count(*) OVER (PARTITION BY {name}) AS n_{name}" for name in labels)
+    changes = "".join(
+        f"""
+        OR {name} <> first({name})
+        OVER (PARTITION BY lower(trim({name}, ' ')) ORDER BY n_{name} DESC, {name})
+        """
+        for name in labels
+    )
+    return f"""
+    SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_in,
+           (SELECT count(*) - count(DISTINCT #1) FROM {table}) AS repeats_removed,
+           (SELECT count(DISTINCT #1) FROM {table}) - count(*) AS quarantined,
+           count(*) AS rows_out, count(*) FILTER (is_changed) AS relabelled
+    FROM (
+        SELECT false {changes} AS is_changed
+        FROM (SELECT * {counts} FROM (SELECT DISTINCT * FROM {table}) WHERE {is_usable})
+    )
+    """
+
+
+RAW_TABLES_REPAIR = " UNION ALL ".join(
+    _repair_receipt(table, *_REPAIRS.get(table, ("true", []))) for table in RAW_SCHEMAS
+)

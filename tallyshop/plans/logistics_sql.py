@@ -43,15 +43,16 @@ FROM sales JOIN distances USING (user_id, distribution_center_id) GROUP BY ALL
 """
 
 INVENTORY_AGING = """
-WITH units AS (
-    SELECT *,
-           unnest(generate_series(DATE '2020-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)) AS taken
+WITH
+months(taken) AS (FROM generate_series(DATE '2020-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)),
+units AS MATERIALIZED (
+    SELECT category, cost, created_at, sold_at
     FROM (SELECT DISTINCT * FROM inventory_items) JOIN products ON products.id = product_id
     WHERE category IS NOT NULL
 ),
 stock AS (
     SELECT *, (epoch_us(taken) - epoch_us(created_at)) / 864e8 AS age
-    FROM units WHERE created_at <= taken AND (sold_at IS NULL OR sold_at > taken)
+    FROM units JOIN months ON created_at <= taken AND taken < coalesce(sold_at, 'infinity')
 )
 SELECT category AS product_category, taken::DATE AS stock_date, count(*) AS units,
        coalesce(sum(cost), 0)::DOUBLE AS stock_cost, avg(age) AS avg_age_days,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshop.operators import returns
 from tallyshop.operators.cleaning import MIN_ITEMS
-from tallyshop.operators.revenue import monthly_totals
+from tallyshop.operators.revenue import monthly_sums
 from tallyshop.shop import Shop
 
 
@@ -22,7 +22,7 @@ def flag_combinations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 def return_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of items returned, by the month in which they were ordered."""
-    return returns.return_rate_by_month(monthly_totals(Shop(spark, data_dir).clean_sales))
+    return returns.return_rate_by_month(monthly_sums(Shop(spark, data_dir).clean_sales))
 
 
 def return_rate_by_category(
@@ -55,3 +55,8 @@ def returned_from_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's return rate in a category against the other brands', to find brand faults."""
     return returns.brand_category_returns(Shop(spark, data_dir).clean_sales)
+
+
+def return_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether returns depend more on the product, the kind of customer or the month."""
+    return returns.return_drivers(Shop(spark, data_dir).clean_sales)

@@ -1,5 +1,6 @@
 """What the return jobs return, in DuckDB SQL."""
 
+from tallyshop.plans.customers_sql import scored_customers
 from tallyshop.plans.modelling_sql import SALES
 
 # The statements whose names end in _OF_SALES read a table `sales` that the caller defines.
@@ -88,3 +89,23 @@ WINDOW rivals AS (
     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
 )
 """
+
+RETURN_DRIVERS = f"""
+WITH {SALES},
+segmented AS (
+    FROM sales JOIN (SELECT user_id, segment, rfm_code FROM ({scored_customers("sales")}))
+    USING (user_id)
+)
+""" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dimension, coalesce(sum(m), 0)::BIGINT AS n, count(*) AS levels,
+           if(levels > 1, sum((r - m * p) ** 2 / nullif(m * p * (1 - p), 0)), NULL) AS chi_square,
+           sqrt(chi_square / n) AS cramers_v,
+           0 * chi_square + sqrt(greatest(0, chi_square / n - (levels - 1) / (n - 1))) AS adjusted_v
+    FROM (
+        SELECT count(*) AS m, sum(is_returned) AS r, sum(r) OVER () / sum(m) OVER () AS p
+        FROM segmented WHERE {name} IS NOT NULL GROUP BY {name}
+    )
+    """
+    for name in ("product_category", "product_brand", "order_month", "segment", "rfm_code")
+)
