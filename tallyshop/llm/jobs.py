@@ -45,7 +45,8 @@ def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, holding a third of them out from training."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, 3))
-    predicted = language.identify_languages(docs, language.train_identifier(docs.where("!held_out")))
+    identifier = language.train_identifier(docs.where(~F.col("held_out")))
+    predicted = language.identify_languages(docs, identifier)
     return predicted.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
@@ -77,7 +78,9 @@ def document_shards(
     return sharding.write_shards(docs, table, folder, "documents")
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 20, every: int = 20
+) -> DataFrame:
     """Find the k largest inner products for each vector whose id is divisible by ``every``."""
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % every == 0)
@@ -94,7 +97,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) ->
     """Score every document under an n-gram model, holding a seventh of them out from training."""
     docs = read_table(spark, data_dir, "documents")
     scores = language_model.score_documents(docs, ~_in_fold(2, 7), order)
-    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), *scores.columns[2:])
 
 
 def piece_encodings(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

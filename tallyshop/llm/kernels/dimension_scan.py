@@ -82,13 +82,13 @@ class Tests:
         random = np.random.default_rng(seed)
         rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
         borders = list(range(block, dimensions, block))
-        draws = (random.beta(seen / 2, (dimensions - seen) / 2, _QUANTILE_DRAWS) for seen in borders)
+        draws = (random.beta(end / 2, (dimensions - end) / 2, _QUANTILE_DRAWS) for end in borders)
         shares = [float(np.quantile(each, 1 - significance)) for each in draws]
         return cls(rotation.astype(np.float32), borders, [*shares, 1.0])
 
 
 class Vectors:
-    """The ``(vec_id, embedding)`` rows of a task, with their rotated directions in column blocks."""
+    """Rows of ``(vec_id, embedding)``, with their rotated directions in column blocks."""
 
     def __init__(self, table: pa.Table, tests: Tests):
         self.ids = table["vec_id"].to_numpy()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """Wording that signals a license. Its part ``verbatim``, if any, must be found word for word."""
+    """Wording that signals a license. Its part ``verbatim``, if any, must be found as it is."""
 
     license: str
     text: str

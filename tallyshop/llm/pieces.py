@@ -2,8 +2,8 @@
 
 The ``sentencepiece`` package only reads the model file. A unigram model gives the ids that the
 package would give. A BPE model holds merge ranks instead of probabilities; these are turned into
-probabilities by Zipf's law. Its ids decode to the same text with any decoder, but some words are cut
-differently than by merging, so do not feed them to a network that was trained on merged ids.
+probabilities by Zipf's law. Its ids decode to the same text with any decoder, but some words are
+cut differently than by merging, so do not feed them to a network that was trained on merged ids.
 
 Text is never normalised. With byte fallback, decoding restores every text exactly.
 """

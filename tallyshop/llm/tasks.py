@@ -110,4 +110,5 @@ def where_derived(
     docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, for which what ``annotate`` derives meets the condition."""
-    return annotate(docs.select(F.struct("*").alias("row"), "text")).where(condition).select("row.*")
+    wrapped = docs.select(F.struct("*").alias("row"), "text")
+    return annotate(wrapped).where(condition).select("row.*")

@@ -101,7 +101,7 @@ def _sample(
 ) -> DataFrame:
     """At most ``max_rows`` rows of ``(family, labels, text)``.
 
-    Near copies are mostly of one family. Only one of them stays, or their words would pass for cues.
+    Near copies are mostly of one family. Only one stays, or their words would pass for cues.
     """
     verdicts = [F.max(column(name).cast("double") > 0).cast("double") for name in categories]
     labelled = labels.groupBy("doc_id").agg(F.array(*verdicts).alias("labels"))
@@ -121,7 +121,8 @@ def _screen_cues(sample: DataFrame, category_count: int, max_cues: int) -> np.nd
 
     def significance(name: str) -> Column:
         rate, base = F.col(name)["rate"], base_rates[name]
-        errors = F.try_divide((rate - base) * F.sqrt(F.col(name)["rows"]), F.sqrt(base * (1 - base)))
+        standard_error = F.sqrt(F.try_divide(base * (1 - base), F.col(name)["rows"]))
+        errors = F.try_divide(rate - base, standard_error)
         return F.when(rate * (1 - base) >= MIN_LIFT * base * (1 - rate), errors)
 
     def cues_of(texts: pa.Array) -> dict:
