@@ -1,5 +1,6 @@
 """Jobs that catch a streaming job up on the stored tables and return its result.
 
+Run again with the same ``output_dir``, they take in only the files that the tables have gained.
 To follow live input instead, call ``start`` on the job's class in ``tallyshop.streaming``.
 """
 
@@ -8,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshop.shop import Shop
-from tallyshop.streaming.backfill import backfill
 from tallyshop.streaming.csv_ingest import CsvIngest
 from tallyshop.streaming.fact_join import FactJoin
 from tallyshop.streaming.job import StreamJob
@@ -20,7 +20,7 @@ from tallyshop.workspace import output_folder
 def _caught_up(
     job: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
-    return backfill(job(Shop(spark, data_dir), output_folder(spark, output_dir, job.__name__)))
+    return job(Shop(spark, data_dir), output_folder(spark, output_dir, job.__name__)).catch_up()
 
 
 def stream_sales_csv_ingest(

@@ -19,6 +19,9 @@ from tallyshop.schemas import SCHEMAS
 from tallyshop.shop import Shop
 from tallyshop.workspace import short_lived_tables
 
+# While a job catches up on stored tables, it commits after so many files of each.
+FILES_PER_BATCH = 1000
+
 
 def table_stream(spark: SparkSession, inbox: str, name: str, **options: str) -> DataFrame:
     """The Parquet files that arrive anywhere below ``inbox``, as a stream of the table ``name``."""
@@ -96,3 +99,14 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .start()
         )
+
+    def catch_up(self) -> DataFrame:
+        """Take in the files of the shop's tables that the job has not seen, and give the result."""
+
+        def stream(name: str) -> DataFrame:
+            # Spark streams a table that is a single file only if a pattern names it.
+            pattern = f"{self.shop.folder}/{{{name}.parquet}}"
+            return table_stream(self.spark, pattern, name, maxFilesPerTrigger=str(FILES_PER_BATCH))
+
+        self.start(*map(stream, self.inputs)).awaitTermination()
+        return self.result()
