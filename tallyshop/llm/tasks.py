@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -34,6 +35,7 @@ SETTINGS = JOB_SETTINGS | {
 KERNEL_BYTES = 1 << 20
 
 _ARCHIVE = f"tallyshop-{tallyshop.__version__}.zip"
+_SENDING = threading.Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,11 +51,12 @@ def _zipped(package: Path) -> bytes:
 def prepare_workers(spark: SparkSession) -> SparkSession:
     """Add ``SETTINGS`` to the session, and send this package to its executors once."""
     package, context = Path(tallyshop.__file__).parent, spark.sparkContext
-    # A package that is not a folder came in an archive, which spark-submit has sent already.
-    if package.is_dir() and not any(file.endswith(_ARCHIVE) for file in context.listFiles):
-        folder = Folder(spark, scratch_path(spark, "code"))
-        folder.write_bytes(_ARCHIVE, _zipped(package))
-        context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    with _SENDING:
+        # A package that is not a folder came in an archive, which spark-submit has sent already.
+        if package.is_dir() and not any(file.endswith(_ARCHIVE) for file in context.listFiles):
+            folder = Folder(spark, scratch_path(spark, "code"))
+            folder.write_bytes(_ARCHIVE, _zipped(package))
+            context.addPyFile(f"{folder.path}/{_ARCHIVE}")
     return apply_job_settings(spark, SETTINGS)
 
 
