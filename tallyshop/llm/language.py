@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyshop.llm.kernels.gru import ByteTagger
 from tallyshop.llm.kernels.words import utf8
+from tallyshop.llm.lots import shortlist
 from tallyshop.llm.tasks import where_derived, with_text_columns
 from tallyshop.primitives.frames import top_k_per_group
 
@@ -75,12 +76,13 @@ class LanguageIdentifier:
 
 
 def _sample(docs: DataFrame, training: Training) -> pa.Table:
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern))
-    lot = F.xxhash64("doc_id", F.lit(training.seed))
-    start = F.pmod(lot, F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1)))
-    excerpt = F.substring("text", start.cast("int") + 1, training.excerpt_chars).alias("excerpt")
-    excerpts = labelled.select(F.col("lang").cast("string"), lot.alias("lot"), excerpt)
-    chosen = top_k_per_group(excerpts, ["lang"], training.rows_per_language, "lot", "excerpt")
+    labelled = docs.selectExpr("doc_id", "text", "string(lang) AS lang").dropna(subset="lang")
+    size, length = training.rows_per_language, training.excerpt_chars
+    drawn = shortlist(labelled, ["doc_id", "text"], size, training.seed, by=["lang"])
+    start = F.pmod(F.hash("lot"), F.greatest(F.length("text") - length + 1, F.lit(1))) + 1
+    excerpt = F.substring("text", start, length).alias("excerpt")
+    excerpts = drawn.where(F.col("text").rlike(_LETTER.pattern)).select("lang", "lot", excerpt)
+    chosen = top_k_per_group(excerpts, ["lang"], size, "lot", "excerpt")
     return chosen.orderBy("place", "lang").limit(training.max_rows).toArrow()
 
 

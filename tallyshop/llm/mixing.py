@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshop.llm.lots import lot
 from tallyshop.primitives.frames import whole_table
 from tallyshop.primitives.ordering import SortedSlices, ordinal_rank
 from tallyshop.workspace import materialize
 
-_DRAW_BITS = 53
-
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of anything but ASCII white space, which is 0 for a null text."""
@@ -54,7 +53,7 @@ def repetition_rates(sources: DataFrame, share: float = 1.0, max_rate: float = 3
     # A wrong guess at which are full can only give less, so the greatest of these is the true one.
     tokens_left = F.col("sizes_total") * share - (F.col("limits") - F.col("limit"))
     weight_left = F.col("weights_total") - F.col("weights") + F.col("weight")
-    level = F.max(F.when(F.col("weight") > 0, tokens_left / weight_left))
+    level = F.max(F.when(F.col("weight") > 0, F.try_divide(tokens_left, weight_left)))
     target = F.least("limit", whole_table(filling, level=level)["level"] * F.col("weight"))
     targets = filling.select("source", "source_size", "weight", target.alias("target"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -70,6 +69,5 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.col("source").alias("own_source"))
     rated = rows.join(rates.select("source", "rate"), F.expr("own_source <=> source"))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _DRAW_BITS) / 2**_DRAW_BITS
-    copies = F.floor("rate").cast("int") + (draw < F.col("rate") % 1).cast("int")
+    copies = F.floor("rate").cast("int") + (lot(["doc_id"], seed) < F.col("rate") % 1).cast("int")
     return rated.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

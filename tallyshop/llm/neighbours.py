@@ -29,6 +29,7 @@ from tallyshop.llm.kernels.dimension_scan import (
     nearest_lists,
 )
 from tallyshop.llm.kernels.ragged import Ragged, places_in
+from tallyshop.llm.lots import shortlist
 from tallyshop.llm.tasks import prepare_workers
 from tallyshop.primitives.frames import top_k_per_group
 from tallyshop.session import shuffle_partitions
@@ -75,7 +76,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _drawn(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(count)
+    drawn = shortlist(vectors, ["vec_id"], count, seed)
+    return drawn.orderBy("lot", "vec_id").limit(count).drop("lot")
 
 
 def _ranked_lists(embeddings: pa.Array, centroids: np.ndarray, count: int) -> np.ndarray:

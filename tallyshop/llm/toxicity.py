@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyshop.llm.kernels.classifier_chain import Examples, LinearModel, fit_chain, predict_chain
 from tallyshop.llm.kernels.ragged import Ragged, places_in
 from tallyshop.llm.kernels.words import Words, shingles, utf8
+from tallyshop.llm.lots import shortlist
 from tallyshop.llm.tasks import where_derived, with_text_columns
 from tallyshop.primitives.frames import column, whole_table
 from tallyshop.workspace import materialize
@@ -106,9 +107,9 @@ def _sample(
     verdicts = [F.max(column(name).cast("double") > 0).cast("double") for name in categories]
     labelled = labels.groupBy("doc_id").agg(F.array(*verdicts).alias("labels"))
     labelled = labelled.where(F.exists("labels", F.isnotnull))
-    present = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
-    lot = F.xxhash64("doc_id", F.lit(training.seed))
-    chosen = F.broadcast(present.orderBy(lot, "doc_id").limit(training.max_rows))
+    present = materialize(labelled.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    drawn = shortlist(present, ["doc_id"], training.max_rows, training.seed)
+    chosen = F.broadcast(drawn.orderBy("lot", "doc_id").limit(training.max_rows))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     families = with_text_columns(texts, _families, "family long").groupBy("family", "labels")
     return families.agg(F.min("text").alias("text"))
