@@ -85,7 +85,7 @@ def histogram(df: DataFrame, bins: int | Mapping[str, Sequence[int]] = 30) -> Da
         wanted = [bins] if isinstance(bins, int) else bins[field.name]
         for count in wanted if lo is not None else []:
             overflows = isinstance(lo, int) and (hi - lo) * count >= 2**63
-            kind = T.DecimalType(20) if overflows else field.dataType
+            kind = T.DecimalType(19) if overflows else field.dataType
             figures = (each.cast(kind) for each in (column(field.name), F.lit(lo), F.lit(hi)))
             numbers.append(_bin_number(*figures, F.lit(count), kind))
             grids.append(dict(column_name=field.name, bins=count, lo=float(lo), hi=float(hi)))
