@@ -1,14 +1,15 @@
-"""The likeliest way to cut a stream of characters into pieces, found as the characters arrive."""
+"""The best way to cut a stream of characters into pieces, found as the characters arrive."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 # How much less than the rarest piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
-# In the tree of pieces, this key holds the score and ids of the piece that ends at a node.
+# In the tree of pieces, this key holds the score and text of the piece that ends at a node.
 _ENDS_HERE = ""
 
 
@@ -18,7 +19,7 @@ class _Boundary:
 
     position: int
     score: float
-    ids: Sequence[int]
+    piece: str
     previous: _Boundary | None
 
 
@@ -31,55 +32,79 @@ def _meeting_point(survivors: set[_Boundary]) -> _Boundary:
     return survivors.pop()
 
 
-def _commit(end: _Boundary) -> list[int]:
-    """The ids on the path to ``end`` since the last commit. That path is then forgotten."""
+def _commit(end: _Boundary) -> Iterator[str]:
+    """The pieces on the path to ``end`` since the last commit. That path is then forgotten."""
     backwards, boundary = [], end
     while boundary.previous:
-        backwards += boundary.ids[::-1]
+        backwards.append(boundary.piece)
         boundary = boundary.previous
     end.previous = None
-    return backwards[::-1]
+    return reversed(backwards)
+
+
+def survive_merging(priorities: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether byte-pair encoding turns the text of two pieces into just those. ``left`` may be "".
+
+    The result of merging is the only cut in which all neighbours pass this test (Berglund and van
+    der Merwe, 2023).
+    """
+    symbols, border = list(left + right), len(left)
+    while len(symbols) > 1:
+        ranks = [priorities.get(a + b, -math.inf) for a, b in pairwise(symbols)]
+        first = ranks.index(max(ranks))
+        if ranks[first] == -math.inf:
+            break
+        if first + 1 == border:
+            return False
+        symbols[first] += symbols.pop(first + 1)
+        border -= first < border
+    return len(symbols) == 1 + bool(left)
 
 
 class StreamingViterbi:
-    """Cuts text into the ``pieces``, given with id and score, whose scores have the highest sum."""
+    """Cuts text into the pieces whose ``scores`` have the highest sum.
+
+    With ``may_follow``, only paths count in which each two neighbours pass that test. A character
+    that is no piece comes out by itself.
+    """
 
     def __init__(
-        self, pieces: Mapping[str, tuple[int, float]], spell: Callable[[str], Sequence[int]]
+        self, scores: Mapping[str, float], may_follow: Callable[[str, str], bool] | None = None
     ):
-        """``spell`` gives the ids for a character that is no piece."""
         self._tree: dict = {}
-        for piece, (number, score) in pieces.items():
+        for piece, score in scores.items():
             node = self._tree
             for character in piece:
                 node = node.setdefault(character, {})
-            node[_ENDS_HERE] = (score, (number,))
-        self._characters = {piece for piece in pieces if len(piece) == 1}
-        self._longest = max(map(len, pieces))
-        self._unknown_score = min(score for _, score in pieces.values()) - UNKNOWN_PENALTY
-        self._spell = spell
+            node[_ENDS_HERE] = (score, piece)
+        self._characters = {piece for piece in scores if len(piece) == 1}
+        self._longest = max(map(len, scores))
+        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self._may_follow = may_follow
 
-    def ids(self, characters: Iterable[str]) -> Iterator[int]:
-        """Yield ids that no later character can change. Ties go to the longer last piece.
+    def cut(self, characters: Iterable[str]) -> Iterator[str]:
+        """Yield pieces that no later character can change. Ties go to the longer last piece.
 
         The window holds the boundaries at which a piece that is still being read began, so it is
         no longer than the longest piece. Every future path runs through one of them, and whatever
         lies before the point where their paths meet is final. That point is sought once for each
         length of the window, and less often while paths stay apart, so the time stays linear.
         """
-        newest, window, due = _Boundary(0, 0.0, (), None), [], self._longest
+        may_follow = self._may_follow
+        newest, window, due = _Boundary(0, 0.0, "", None), [], self._longest
         for position, character in enumerate(characters, 1):
             window.append((newest, self._tree))
-            survivors, best = [], -math.inf
+            survivors, best, last, previous = [], -math.inf, character, newest
             for start, node in window:
                 if node := node.get(character):
                     survivors.append((start, node))
-                    if (piece := node.get(_ENDS_HERE)) and start.score + piece[0] > best:
-                        best, ids, previous = start.score + piece[0], piece[1], start
+                    score, piece = node.get(_ENDS_HERE) or (-math.inf, "")
+                    score += start.score
+                    if score > best and (not may_follow or may_follow(start.piece, piece)):
+                        best, last, previous = score, piece, start
             if character not in self._characters and newest.score + self._unknown_score > best:
-                best = newest.score + self._unknown_score
-                ids, previous = self._spell(character), newest
-            window, newest = survivors, _Boundary(position, best, ids, previous)
+                best, last, previous = newest.score + self._unknown_score, character, newest
+            window, newest = survivors, _Boundary(position, best, last, previous)
             if position == due:
                 met = _meeting_point({newest, *(start for start, _ in window)})
                 yield from _commit(met)

@@ -1,11 +1,12 @@
 """SentencePiece encoding by streaming Viterbi, and decoding, without a shuffle.
 
-The ``sentencepiece`` package only reads the model file. A unigram model gives the ids that the
-package would give. A BPE model holds merge ranks instead of probabilities; these are turned into
-probabilities by Zipf's law. Its ids decode to the same text with any decoder, but some words are
-cut differently than by merging, so do not feed them to a network that was trained on merged ids.
+The ``sentencepiece`` package only reads the model file. For a unigram model, the search finds the
+likeliest cut. A BPE model has merge priorities instead of probabilities; there a piece may only
+follow one that merging would leave beside it, and the single path that remains is the result of
+merging. Either way the ids are those that the package gives for the same text.
 
-Text is never normalised. With byte fallback, decoding restores every text exactly.
+Text is never normalised, and a literal space mark is spelled out rather than taken for a space. So
+with byte fallback, decoding restores every text exactly.
 """
 
 from __future__ import annotations
@@ -24,13 +25,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyshop.llm.kernels.ragged import Ragged
-from tallyshop.llm.kernels.viterbi import StreamingViterbi
+from tallyshop.llm.kernels.viterbi import StreamingViterbi, survive_merging
 from tallyshop.llm.kernels.words import utf8
 from tallyshop.llm.tasks import prepare_workers, with_text_columns
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
-# Each worker remembers the ids of so many short segments.
+# Each worker remembers the ids of so many short segments, and the test of so many pairs of pieces.
 CACHED_SEGMENTS = 1 << 19
+CACHED_PAIRS = 1 << 18
 MAX_CACHED_CHARS = 32
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -49,12 +51,12 @@ class PieceModel:
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)).read_bytes())
 
 
-def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """The scores of a unigram model as they are. Whole numbers are merge ranks, in id order."""
-    if np.any(scores % 1):
-        return scores
-    frequencies = 1 / np.arange(1, len(scores) + 1)
-    return np.log(frequencies / frequencies.sum())
+def _search(scores: dict[str, float]) -> StreamingViterbi:
+    """The search for a model's pieces. Scores that are all whole numbers are merge priorities."""
+    if not all(score.is_integer() for score in scores.values()):
+        return StreamingViterbi(scores)
+    may_follow = functools.lru_cache(CACHED_PAIRS)(functools.partial(survive_merging, scores))
+    return StreamingViterbi(dict.fromkeys(scores, 0.0), may_follow)
 
 
 def _byte_pairs(text: np.ndarray) -> np.ndarray:
@@ -67,10 +69,10 @@ class Codec:
     def __init__(self, model: PieceModel):
         source = SentencePieceProcessor(model_proto=model.content)
         numbers = list(range(len(source)))
-        scores = _log_probabilities(np.array(source.get_score(numbers))).tolist()
+        scores = source.get_score(numbers)
         self._unknown, self._byte_ids = source.unk_id(), {}
         self._prefix = " " if source.normalize("a").startswith(_SPACE_MARK) else ""
-        pieces, spellings = {}, [b""] * len(numbers)
+        self._ids, spellings = {}, [b""] * len(numbers)
         for number, piece in enumerate(source.id_to_piece(numbers)):
             if source.is_byte(number):
                 spellings[number] = bytes([int(piece.strip("<>"), 16)])
@@ -79,22 +81,23 @@ class Codec:
                 spellings[number] = "\N{REPLACEMENT CHARACTER}".encode()
             elif not source.is_control(number) and not source.is_unused(number):
                 piece = piece.replace(_SPACE_MARK, " ")
-                pieces[piece], spellings[number] = (number, scores[number]), piece.encode()
+                self._ids[piece], spellings[number] = number, piece.encode()
         self._spellings = pa.array(spellings, pa.large_binary())
-        self.viterbi = StreamingViterbi(pieces, self._spell)
+        self.viterbi = _search({piece: scores[number] for piece, number in self._ids.items()})
         self._remembered = functools.lru_cache(CACHED_SEGMENTS)(self._packed_ids)
         # Between two characters whose bytes meet in no piece, all paths converge at once.
         self._separates = np.arange(1 << 16) & 0xC0 != 0x80
-        for piece in pieces:
+        for piece in self._ids:
             self._separates[_byte_pairs(np.frombuffer(piece.encode(), np.uint8))] = False
 
-    def _spell(self, character: str) -> list[int]:
-        if not self._byte_ids:
-            return [self._unknown]
-        return [self._byte_ids[byte] for byte in character.encode()]
-
     def _packed_ids(self, segment: str) -> bytes:
-        return array("i", self.viterbi.ids(segment)).tobytes()
+        ids = array("i")
+        for piece in self.viterbi.cut(segment):
+            if piece in self._ids or not self._byte_ids:
+                ids.append(self._ids.get(piece, self._unknown))
+            else:
+                ids.extend(self._byte_ids[byte] for byte in piece.encode())
+        return ids.tobytes()
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut wherever no piece can reach across, and the first segment of each."""

@@ -50,8 +50,7 @@ def unigram_model(scores) -> PieceModel:
 def test_the_stream_finds_the_best_of_all_ways_to_cut():
     draw = random.Random(1)
     scores = random_scores(draw, "abc")
-    names = list(scores)
-    viterbi = StreamingViterbi({p: (n, scores[p]) for n, p in enumerate(names)}, lambda _: [])
+    viterbi = StreamingViterbi(scores)
 
     @functools.cache
     def best(text):
@@ -60,15 +59,15 @@ def test_the_stream_finds_the_best_of_all_ways_to_cut():
 
     for length in range(120):
         text = "".join(draw.choices("abc", k=length))
-        cut = [names[number] for number in viterbi.ids(text)]
+        cut = list(viterbi.cut(text))
         assert ("".join(cut), sum(map(scores.get, cut))) == (text, best(text))
 
 
-def test_ids_are_committed_while_the_stream_goes_on(codecs):
+def test_pieces_are_committed_while_the_stream_goes_on(codecs):
     read = itertools.count()
     endless = (character for character, _ in zip(itertools.cycle("internationalisation"), read))
-    ids = list(itertools.islice(codecs[0].viterbi.ids(endless), 1000))
-    assert next(read) - len(codecs[1].decode(ids)) < 64
+    committed = "".join(itertools.islice(codecs[0].viterbi.cut(endless), 1000))
+    assert next(read) - len(committed) < 64
 
 
 def test_a_unigram_model_gives_the_cuts_of_the_package():
@@ -79,12 +78,19 @@ def test_a_unigram_model_gives_the_cuts_of_the_package():
     assert Codec(model).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_bpe_model_gives_the_ids_of_the_package(codecs):
+    (codec, package), draw = codecs, random.Random(3)
+    texts = [package.decode(draw.choices(range(3, len(package)), k=30)) for _ in range(1000)]
+    texts += ["".join(draw.choices(" aae=-\n😀", k=300)) for _ in range(100)]
+    texts += [character * length for character in " a=" for length in range(70)]
+    assert codec.encode(pa.array(texts)).to_pylist() == package.encode(texts)
+
+
 @settings(deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text() | st.text("the quick ,\né")))
+@given(texts=st.lists(st.text() | st.text("a \N{LOWER ONE EIGHTH BLOCK}")))
 def test_any_text_comes_back_from_either_decoder(codecs, texts):
     codec, package = codecs
     ids = codec.encode(pa.array(["skipped", *texts])[1:])
-    assert ids.to_pylist() == [list(codec.viterbi.ids(text and f" {text}")) for text in texts]
     assert codec.decode(ids).to_pylist() == texts
     assert [package.decode(row) or "" for row in ids.to_pylist()] == texts
 
