@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from tallyshop.functions.times import moment
 from tallyshop.primitives.frames import stack_reports, top_k_per_group, whole_table
 from tallyshop.primitives.ordering import SortedSlices
-from tallyshop.primitives.skew import repeat_rows
+from tallyshop.primitives.skew import lookup, repeat_rows
 from tallyshop.workspace import materialize
 
 PRIOR_PURCHASES = 10
 
+# Nearly every customer asks for ranks up to this one. They are joined apart from the rest, as a
+# table that is small enough for Spark to broadcast, so that they make no hot keys.
+CROWDED_RANKS = 100
+
 # A shelf lists products by their buyers. Each category has one, and so has the shop as a whole.
 _WHOLE_SHOP = "shop"
 
@@ -51,13 +55,16 @@ def recommend(sales: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
     shelf_names = F.array(F.lit(_WHOLE_SHOP), F.concat(F.lit("category:"), "product_category"))
     purchases = owned.withColumn("shelf", F.explode(shelf_names)).where(F.isnotnull("shelf"))
 
-    tastes = purchases.groupBy("user_id", "shelf").agg(F.count("*").alias("bought"))
+    tastes = materialize(purchases.groupBy("user_id", "shelf").agg(F.count("*").alias("bought")))
+    depths = tastes.groupBy("shelf").agg((F.max("bought") + k).alias("depth"))
+    shelves = materialize(lookup(_shelves(purchases), depths, "shelf").where("rank <= depth"))
+    asked = repeat_rows(tastes, F.col("bought") + k, "rank")
+    is_crowded = F.col("rank") <= CROWDED_RANKS
     score = F.col("bought") * F.col("category_share") + PRIOR_PURCHASES * F.col("shop_share")
-    candidates = (
-        repeat_rows(tastes, F.col("bought") + k, "rank")
-        .join(materialize(_shelves(purchases)), ["shelf", "rank"])
-        .select("user_id", "product_id", score.alias("score"))
-    )
+    candidates = stack_reports(
+        asked.where(ranks).join(materialize(shelves.where(ranks)), ["shelf", "rank"])
+        for ranks in (is_crowded, ~is_crowded)
+    ).select("user_id", "product_id", score.alias("score"))
     offers = (
         stack_reports([candidates, owned.select("user_id", "product_id")])
         .groupBy("user_id", "product_id")

@@ -29,6 +29,9 @@ PRIOR_PRECISION = 20.0
 TYPICAL_PRICE = 40.0
 TYPICAL_AGE = 40.0
 
+# Baskets of this many items or more count alike, or a few bulk orders would decide the weight.
+LARGE_BASKET = 4
+
 
 def _number_features() -> dict[str, Column]:
     """Features that are 0 for a typical item, so that 0 can stand in for a missing value."""
@@ -37,7 +40,7 @@ def _number_features() -> dict[str, Column]:
     return {
         "price_level": F.when(price > 0, F.log2(price / TYPICAL_PRICE)),
         "age_level": F.when(age.between(0, 120), (age - TYPICAL_AGE) / 10),
-        "basket_level": F.log2(F.least(F.col("basket_items"), F.lit(4))),
+        "basket_level": F.log2(F.least(F.col("basket_items"), F.lit(LARGE_BASKET))),
     }
 
 
