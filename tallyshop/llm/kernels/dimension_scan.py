@@ -57,11 +57,11 @@ def nearest_lists(units: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
     return nearest
 
 
-def fit_centroids(units: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
+def fit_centroids(units: np.ndarray, count: int, iterations: int = 10) -> np.ndarray:
     """At most ``count`` centroids by spherical k-means, from directions in random order."""
     _, firsts = np.unique(units, axis=0, return_index=True)
     centroids = units[np.sort(firsts)[:count]]
-    for _ in range(rounds):
+    for _ in range(iterations):
         sums = centroids.astype(float)
         np.add.at(sums, nearest_lists(units, centroids, 1)[:, 0], units)
         centroids = directions(sums)

@@ -30,9 +30,8 @@ from tallyshop.llm.kernels.dimension_scan import (
 )
 from tallyshop.llm.kernels.ragged import Ragged, places_in
 from tallyshop.llm.lots import shortlist
-from tallyshop.llm.tasks import prepare_workers
+from tallyshop.llm.tasks import prepare_workers, spread_groups
 from tallyshop.primitives.frames import top_k_per_group
-from tallyshop.session import shuffle_partitions
 from tallyshop.workspace import materialize
 
 
@@ -153,11 +152,7 @@ def _scan_shards(index: VectorIndex, queries: DataFrame, k: int, probes: int | N
     asking = asking.withColumn("block", F.pmod(F.xxhash64("vec_id", "shard"), "blocks"))
     listed = index.rows.join(blocks, "shard")
     listed = listed.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    partitions = shuffle_partitions(queries.sparkSession)
-    asking, listed = (
-        side.drop("blocks").repartition(partitions, "shard", "block").groupBy("shard", "block")
-        for side in (asking, listed)
-    )
+    asking, listed = (spread_groups(side, "shard", "block") for side in (asking, listed))
     columns = "vec_id long, list int, query_id long, score double"
     hits = asking.cogroup(listed).applyInArrow(scan_shard, columns)
     best = top_k_per_group(hits, ["query_id"], k, F.desc("score"), "vec_id")

@@ -1,30 +1,28 @@
 """For every token of a corpus, how often the n-grams that end there occur in the training texts.
 
 Nothing is pruned and no table of counts is broadcast. Documents are stored as chunks of about a
-million tokens. A chunk sends each of its distinct n-grams once, with its own count, to the range of
-hashes that the n-gram falls in. Each range adds up what it got and answers every chunk in the order
-in which that asked. Questions and answers travel as packed arrays, at a few bytes for an n-gram.
-However frequent a word is, a chunk asks for it once, so no range is hot.
+million tokens. Each chunk counts its own n-grams and learns their overall counts through
+``count_exchange``, one length of n-gram after another, which keeps the disk use low.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshop.llm.count_exchange import QUESTIONS, counts_in, exchange, questions_of
 from tallyshop.llm.kernels.packing import pack, unpack
 from tallyshop.llm.kernels.ragged import Ragged
 from tallyshop.llm.kernels.words import Words, chain
-from tallyshop.llm.tasks import discarding_shuffles, prepare_workers, text_slices
-from tallyshop.primitives.frames import stack_reports
-from tallyshop.session import shuffle_partitions
+from tallyshop.llm.tasks import discarding_shuffles, prepare_workers, spread_groups, text_slices
+from tallyshop.primitives.frames import labelled
 from tallyshop.workspace import materialize
 
 CHUNK_TOKENS = 1 << 20
@@ -85,52 +83,19 @@ def _into_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield _chunk_row(documents, tokens)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, ranges: int) -> Iterator[pa.RecordBatch]:
-    """For each chunk and range, the gaps between its sorted n-grams and their training counts."""
-    for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-        chunk = Chunk(row)
-        ngrams = chunk.ngrams(order)
-        distinct, counts = np.unique(ngrams, return_counts=True)
-        unlearned, times = np.unique(ngrams[~chunk.is_training], return_counts=True)
-        counts[np.searchsorted(distinct, unlearned)] -= times
-        numbers, starts = np.unique((distinct >> 32) * ranges >> 32, return_index=True)
-        parts = [slice(*ends) for ends in pairwise([*starts, len(distinct)])]
-        yield pa.record_batch(
-            {
-                "range": numbers.astype(np.int64),
-                "chunk": pa.repeat(row["chunk"][0], len(parts)),
-                "gaps": [pack(np.diff(distinct[part], prepend=np.uint64(0))) for part in parts],
-                "counts": [pack(counts[part]) for part in parts],
-            }
-        )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """The total counts for each chunk that asked. The first row tells how many n-grams occur."""
-    asked = [unpack(gaps.as_py(), np.uint64).cumsum() for gaps in questions["gaps"]]
-    _, numbers = np.unique(np.hstack(asked), return_inverse=True)
-    totals = np.bincount(numbers, np.hstack([unpack(own.as_py()) for own in questions["counts"]]))
-    answers = Ragged.from_sizes(totals[numbers], np.array([len(each) for each in asked]))
-    return pa.table(
-        {
-            "range": questions["range"],
-            "chunk": questions["chunk"],
-            "counts": [pack(each) for each in answers],
-            "occurring": [np.count_nonzero(totals)] + [0] * (len(asked) - 1),
-        }
-    )
-
-
-def _grouped(df: DataFrame, key: str) -> GroupedData:
-    return df.repartition(shuffle_partitions(df.sparkSession), key).groupBy(key)
+def _questions(chunks: DataFrame, order: int, bits: int) -> DataFrame:
+    """Each chunk asks about all its n-grams, and brings the counts of its training texts."""
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            chunk = Chunk(row)
+            ngrams = chunk.ngrams(order)
+            distinct, counts = np.unique(ngrams, return_counts=True)
+            unlearned, times = np.unique(ngrams[~chunk.is_training], return_counts=True)
+            counts[np.searchsorted(distinct, unlearned)] -= times
+            yield from questions_of(row["chunk"][0], distinct, counts, bits).to_batches()
 
-def _answers(chunks: DataFrame, order: int, ranges: int) -> DataFrame:
-    question = "range long, chunk long, gaps binary, counts binary"
-    questions = chunks.mapInArrow(lambda batches: _ask(batches, order, ranges), question)
-    answer = "range long, chunk long, counts binary, occurring long"
-    answers = _grouped(questions, "range").applyInArrow(_answer, answer)
-    return materialize(answers).withColumn("order", F.lit(order))
+    return chunks.mapInArrow(ask, QUESTIONS)
 
 
 @dataclass(frozen=True)
@@ -158,14 +123,13 @@ class CountedCorpus:
         orders = range(1, self.order + 1)
 
         def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
-            chunk, answers, counts = Chunk(row), answers.sort_by("range"), []
+            chunk, counts = Chunk(row), []
             for order in orders:
-                packed = answers["counts"].filter(answers["order"].to_numpy() == order)
                 _, numbers = np.unique(chunk.ngrams(order), return_inverse=True)
-                counts.append(np.hstack([unpack(each.as_py()) for each in packed])[numbers])
+                counts.append(counts_in(answers.filter(pc.field("order") == order))[numbers])
             return function(chunk, counts)
 
-        chunks, answers = _grouped(self.chunks, "chunk"), _grouped(self.answers, "chunk")
+        chunks, answers = spread_groups(self.chunks, "chunk"), spread_groups(self.answers, "asker")
         return chunks.cogroup(answers).applyInArrow(apply, columns)
 
 
@@ -183,8 +147,8 @@ def count_ngrams(docs: DataFrame, training: Column, order: int) -> CountedCorpus
     sums = F.count_if("training"), F.sum(F.expr("IF(training, n_tokens, 0)")), F.sum("n_tokens")
     sums = chunks.select(F.inline("documents")).agg(*sums).first()
     texts, tokens, all_tokens = (value or 0 for value in sums)
-    ranges = math.ceil(all_tokens / RANGE_TOKENS)
+    bits = (all_tokens // RANGE_TOKENS).bit_length()
     with discarding_shuffles(spark):
-        answers = [_answers(chunks, length, ranges) for length in range(1, order + 1)]
-    vocabulary = answers[0].agg(F.sum("occurring")).first()[0] or 0
-    return CountedCorpus(order, Totals(texts, tokens, vocabulary), chunks, stack_reports(answers))
+        answers = {n: exchange(partial(_questions, chunks, n), bits) for n in range(1, order + 1)}
+    totals = Totals(texts, tokens, answers[1].agg(F.sum("occurring")).first()[0] or 0)
+    return CountedCorpus(order, totals, chunks, labelled(answers, "order"))

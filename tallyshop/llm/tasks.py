@@ -14,14 +14,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import tallyshop
 from tallyshop.folders import Folder
-from tallyshop.session import JOB_SETTINGS, apply_job_settings
+from tallyshop.session import JOB_SETTINGS, apply_job_settings, shuffle_partitions
 from tallyshop.workspace import scratch_path
 
 # Takes a batch of texts and returns, for each column that it derives, one value per text.
@@ -62,7 +62,7 @@ def prepare_workers(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as soon as it ends.
+    """Have Spark free the shuffle files of each query built in the block as soon as it ends.
 
     For steps that store their results, so that nothing reads those files again.
     """
@@ -74,6 +74,11 @@ def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def spread_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """Groups that each stand for much work, over partitions that Spark will not merge."""
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys).groupBy(*keys)
+
+
 def text_slices(texts: pa.Array, size: int = KERNEL_BYTES) -> list[slice]:
     """Cut a batch between texts into at least one run of about ``size`` bytes."""
     ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)), dtype=np.int64)

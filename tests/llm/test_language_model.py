@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyshop.llm import language_model, ngram_counts
+from tallyshop.llm import count_exchange, language_model, ngram_counts
 from tallyshop.llm.language_model import FREQUENCY_CLASSES, maximise_likelihood, score_documents
 from tests.llm.support import ODD_TEXTS, documents, words_of
 from tests.support import assert_rows, records
@@ -52,7 +52,8 @@ def markov_texts(count):
 
 def test_weights_and_scores_equal_those_of_dictionaries(wide_spark, monkeypatch):
     monkeypatch.setattr(ngram_counts, "CHUNK_TOKENS", 1000)
-    monkeypatch.setattr(ngram_counts, "RANGE_TOKENS", 5000)
+    monkeypatch.setattr(ngram_counts, "RANGE_TOKENS", 2000)
+    monkeypatch.setattr(count_exchange, "BITS_PER_STEP", 2)
     wide_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     texts = [*markov_texts(300), *ODD_TEXTS, "one"]
     training = [text for number, text in enumerate(texts) if number % 5]
@@ -75,6 +76,7 @@ def test_weights_and_scores_equal_those_of_dictionaries(wide_spark, monkeypatch)
         score = math.fsum(map(math.log10, mixed))
         return number, number % 5 != 0, len(seen), sum(map(bool, seen)), tokens, base, score
 
+    monkeypatch.setattr(count_exchange, "BITS_PER_STEP", 11)
     scores = score_documents(docs.withColumn("training", F.lit("own")), is_training).toArrow()
     assert_rows(scores.drop_columns("perplexity"), [expected(*row) for row in enumerate(texts)])
     unseen = [row for row in records(scores) if not row["training"] and row["doc_id"] < 300]
