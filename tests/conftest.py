@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyshop.primitives import ordering
-from tallyshop.session import apply_job_settings, build_session
+from tallyshop.session import build_session
 from tests.odd_shop import odd_tables
-from tests.support import write_shop
+from tests.support import widened, write_shop
 
 # Tests run many short queries, which end before the optimising compiler would pay off.
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -35,13 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def wide_spark(spark, monkeypatch):
-    """A session that treats small tables as a cluster does large ones: in many shuffled pieces."""
-    monkeypatch.setattr(ordering, "FINE_SLICE_ROWS", 16)
-    session = apply_job_settings(spark.newSession())
-    session.conf.set("spark.sql.shuffle.partitions", "4")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    return widened(spark, monkeypatch)
 
 
 @pytest.fixture(scope="session")

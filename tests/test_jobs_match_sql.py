@@ -1,17 +1,30 @@
 """Every job whose result SQL can state returns exactly that, on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyshop.plans.catalog import JOBS
-from tallyshop.workspace import concurrently
-from tests.support import assert_matches_sql, statement_of
+from tallyshop.workspace import MAX_CONCURRENT_ACTIONS
+from tests.support import assert_matches_sql, statement_of, widened
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if statement_of(name)])
-def test_job_returns_what_its_sql_states(spark, wide_spark, medium_shop, odd_shop, empty_shop, job):
-    sessions = {medium_shop: spark, odd_shop: wide_spark, empty_shop: spark}
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_shop, odd_shop, empty_shop):
+    """The running comparisons of each selected job. One alone would leave most cores idle."""
+    selected = [item for item in request.session.items if item.path == request.path]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        sessions = {medium_shop: spark, odd_shop: widened(spark, patch), empty_shop: spark}
+
+        def compare(job: str, folder: str) -> None:
+            assert_matches_sql(JOBS[job](sessions[folder], folder), statement_of(job), folder)
 
-    def check(folder: str) -> None:
-        assert_matches_sql(JOBS[job](sessions[folder], folder), statement_of(job), folder)
+        jobs = [item.callspec.params["job"] for item in selected]
+        yield {job: [pool.submit(compare, job, folder) for folder in sessions] for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
-    concurrently(spark, check, sessions)
+
+@pytest.mark.parametrize("job", [name for name in JOBS if statement_of(name)])
+def test_job_returns_what_its_sql_states(comparisons, job):
+    for comparison in comparisons[job]:
+        comparison.result()
