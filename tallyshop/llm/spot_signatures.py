@@ -107,7 +107,7 @@ def fingerprint(text: Column | str, settings: SpotSigs = SpotSigs()) -> Column:
         sets = (row for part in text_slices(texts) for row in settings.sets(texts[part]))
         return pa.array([base64.b64encode(row.astype("<u8")) for row in sets], pa.string())
 
-    return spot_signatures(text)
+    return spot_signatures(F.make_valid_utf8(text))
 
 
 def _jaccard(left: str | None, right: str | None) -> float | None:

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 import tallyshop
 from tallyshop.folders import Folder
+from tallyshop.primitives.frames import column
 from tallyshop.session import JOB_SETTINGS, apply_job_settings, shuffle_partitions
 from tallyshop.workspace import scratch_path
 
@@ -93,14 +94,15 @@ def with_fields(df: DataFrame, struct: Column, names: Iterable[str]) -> DataFram
     once.
     """
     replaced = {name.lower() for name in names}
-    others = [df[place] for place, name in enumerate(df.columns) if name.lower() not in replaced]
+    others = [column(name) for name in df.columns if name.lower() not in replaced]
     return df.select(*others, F.inline(F.array(struct)))
 
 
 def with_text_columns(docs: DataFrame, kernel: TextKernel, columns: str) -> DataFrame:
     """``docs`` with the ``columns``, given as DDL, that a kernel derives from ``text``.
 
-    Only the text travels to Python, and nothing is shuffled.
+    Only the text travels to Python, and nothing is shuffled. Bytes that are no valid UTF-8 reach
+    the kernel as replacement characters.
     """
     prepare_workers(docs.sparkSession)
     fields = T.StructType.fromDDL(columns)
@@ -111,7 +113,7 @@ def with_text_columns(docs: DataFrame, kernel: TextKernel, columns: str) -> Data
         parts = (pa.record_batch(kernel(texts[part]), schema) for part in text_slices(texts))
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    return with_fields(docs, derive(F.col("text").cast("string")), fields.names)
+    return with_fields(docs, derive(F.make_valid_utf8("text")), fields.names)
 
 
 def where_derived(
