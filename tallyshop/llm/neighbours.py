@@ -152,7 +152,8 @@ def _scan_shards(index: VectorIndex, queries: DataFrame, k: int, probes: int | N
     asking = asking.withColumn("block", F.pmod(F.xxhash64("vec_id", "shard"), "blocks"))
     listed = index.rows.join(blocks, "shard")
     listed = listed.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    asking, listed = (spread_groups(side, "shard", "block") for side in (asking, listed))
+    sides = asking.drop("blocks"), listed.drop("blocks")
+    asking, listed = (spread_groups(side, "shard", "block") for side in sides)
     columns = "vec_id long, list int, query_id long, score double"
     hits = asking.cogroup(listed).applyInArrow(scan_shard, columns)
     best = top_k_per_group(hits, ["query_id"], k, F.desc("score"), "vec_id")

@@ -58,10 +58,11 @@ def test_every_position_of_a_long_text_is_labelled_and_pooled(spark, identifier)
     mixed, missing = records(both)
     assert mixed["lang_pred"] == "aa"
     assert mixed["lang_score"] == pytest.approx(len(rest) / len(mixed["text"].encode()), abs=0.02)
-    first, *_, last = mixed["lang_spans"]
-    assert first == {"lang": "cc", "start": 0, "end": pytest.approx(len(start), abs=WINDOW)}
-    assert last["start"] == pytest.approx(len(start), abs=WINDOW)
-    assert (last["lang"], last["end"]) == ("aa", len(mixed["text"]))
+    spans = [tuple(span.values()) for span in mixed["lang_spans"]]
+    assert [begin for _, begin, _ in spans] == [0, *(end for *_, end in spans[:-1])]
+    labels = [lang for lang, begin, end in spans for _ in range(begin, end)]
+    truth = ["cc"] * len(start) + ["aa"] * (1 + len(rest))
+    assert sum(a != b for a, b in zip(labels, truth, strict=True)) <= WINDOW
     assert missing["lang_spans"] == []
 
 
