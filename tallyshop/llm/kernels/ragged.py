@@ -36,10 +36,10 @@ class Ragged:
         return cls(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
     @classmethod
-    def from_arrow(cls, lists: pa.Array | pa.ChunkedArray) -> Ragged:
+    def from_arrow(cls, lists: pa.Array | pa.ChunkedArray, dtype: type | None = None) -> Ragged:
         """The rows of an Arrow list column. A null list is an empty row."""
         sizes = np.asarray(pc.list_value_length(lists).fill_null(0))
-        return cls.from_sizes(np.asarray(pc.list_flatten(lists)), sizes)
+        return cls.from_sizes(np.asarray(pc.list_flatten(lists), dtype), sizes)
 
     def to_arrow(self) -> pa.ListArray:
         """An Arrow list column. Spark has no unsigned types, so hashes become signed."""

@@ -5,8 +5,9 @@
    with it (prefix filtering). A passage that many documents share sorts last and drops out.
 3. Each posted document is compared within a block of those that have the same pivot, the most
    central document in any of their lists. That joins most of a group of near copies, however large.
-4. A list that now lies within one class is done. In the others, each document outside the list's
-   largest class meets all the rest, block against block. So no link between classes is lost.
+4. A document is done if too little of its whole set occurs in other classes, and a list if it now
+   lies within one class. In the other lists, each document outside the largest class meets all the
+   rest, block against block. So no link between classes is lost.
 
 A task sees at most two blocks, and returns only as many links as it takes to join their classes.
 """
@@ -24,22 +25,21 @@ from pyspark.sql import functions as F
 
 from tallyshop.llm.kernels.ragged import Ragged
 from tallyshop.llm.kernels.words import scramble
-from tallyshop.llm.tasks import discarding_shuffles, with_text_columns
+from tallyshop.llm.tasks import discarding_shuffles, spread_groups, with_text_columns
 from tallyshop.primitives.graph import connected_components
 from tallyshop.primitives.skew import lookup, with_group_figures
-from tallyshop.session import shuffle_partitions
 from tallyshop.workspace import materialize
 
-# A block holds about this many bytes of text. Each document counts as somewhat longer than it is,
+# The sets of a block hold about this many hashes. Each set weighs somewhat more than its size,
 # which also bounds the number of documents in a block.
-BLOCK_BYTES = 4 << 20
-BYTES_PER_DOCUMENT = 2048
+BLOCK_WEIGHT = 1 << 19
+WEIGHT_PER_DOCUMENT = 512
 
 _DIGEST = ["digest_high", "digest_low"]
 
 
 class Matcher(Protocol):
-    """Compares the texts of one task, which it knows by their row numbers."""
+    """Compares the sets of one task, which it knows by their row numbers."""
 
     def candidates(self, row: int) -> np.ndarray:
         """The earlier rows that may be similar to ``row``, likeliest first."""
@@ -49,7 +49,9 @@ class Matcher(Protocol):
 
 
 class SetSimilarity(ABC):
-    """A way to turn texts into sets, and to tell which of the sets are similar."""
+    """A way to turn texts into sets, and to find those with a Jaccard similarity of ``percent``."""
+
+    percent: int
 
     @abstractmethod
     def sets(self, texts: pa.Array) -> Ragged:
@@ -84,30 +86,37 @@ def _summarise(similarity: SetSimilarity, texts: pa.Array) -> dict:
 
 def _summaries(texts: DataFrame, similarity: SetSimilarity) -> DataFrame:
     columns = "size long, digest_high long, digest_low long, keys array<long>"
-    weighed = texts.withColumn("weight", F.octet_length("text").cast("long") + BYTES_PER_DOCUMENT)
-    kernel = functools.partial(_summarise, similarity)
-    return with_text_columns(weighed, kernel, columns).drop("text")
+    return with_text_columns(texts, functools.partial(_summarise, similarity), columns).drop("text")
+
+
+def _sets(texts: DataFrame, members: DataFrame, similarity: SetSimilarity) -> DataFrame:
+    """The whole ``set`` of each member. Those of all documents would outweigh their texts."""
+
+    def sets_of(batch: pa.Array) -> dict:
+        return {"set": similarity.sets(batch).to_arrow()}
+
+    wanted = texts.join(members.select("doc_id").hint("shuffle_hash"), "doc_id")
+    return with_text_columns(wanted, sets_of, "set array<long>").drop("text")
 
 
 def _representatives(summaries: DataFrame) -> DataFrame:
     linkable = summaries.where("size > 0 AND doc_id IS NOT NULL")
-    first = F.min_by(F.struct("doc_id", "size", "weight", "keys"), "doc_id")
+    first = F.min_by(F.struct("doc_id", "size", "keys"), "doc_id")
     return linkable.groupBy(_DIGEST).agg(first.alias("first")).select(*_DIGEST, "first.*")
 
 
 def _prefixes(representatives: DataFrame, similarity: SetSimilarity) -> DataFrame:
     """The ``lists`` and ``centrality`` of each document that shares enough keys with others."""
-    postings = representatives.select("doc_id", F.explode("keys").alias("key"))
+    postings = representatives.select("doc_id", "size", F.explode("keys").alias("key"))
     frequencies = postings.groupBy("key").count().where("count > 1")
-    shared = lookup(postings, frequencies, "key").groupBy("doc_id")
+    shared = lookup(postings, frequencies, "key").groupBy("doc_id", "size")
     shared = shared.agg(
         F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("rarest_first"),
         F.sum("count").alias("centrality"),
     )
-    sized = shared.join(representatives.select("doc_id", "size", "weight"), "doc_id")
     length = (F.size("rarest_first") - similarity.shared_keys(F.col("size")) + 1).cast("int")
     lists = similarity.lists(F.slice("rarest_first", 1, length), F.col("size"))
-    return sized.where(length > 0).select("doc_id", "weight", "centrality", lists.alias("lists"))
+    return shared.where(length > 0).select("doc_id", "size", "centrality", lists.alias("lists"))
 
 
 def _members(prefixes: DataFrame) -> DataFrame:
@@ -117,7 +126,7 @@ def _members(prefixes: DataFrame) -> DataFrame:
     pivots = postings.groupBy("list").agg(most_central, F.count("*").alias("length"))
     posted = lookup(postings, pivots.where("length > 1").drop("length"), "list")
     return posted.groupBy("doc_id").agg(
-        F.max("weight").alias("weight"),
+        (F.max("size") + WEIGHT_PER_DOCUMENT).alias("weight"),
         F.max("pivot")["doc_id"].alias("pivot"),
         F.collect_list("list").alias("lists"),
     )
@@ -127,7 +136,7 @@ def _with_block(members: DataFrame, group: Column) -> DataFrame:
     """Deal the members of each group into as many blocks as their weight calls for."""
     grouped = members.withColumn("group", group)
     weighed = with_group_figures(grouped, ["group"], group_weight=F.sum("weight"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("group_weight") / BLOCK_BYTES))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("group_weight") / BLOCK_WEIGHT))
     return weighed.select(*members.columns, F.xxhash64("group", part).alias("block"))
 
 
@@ -139,11 +148,21 @@ def _seats_by_pivot(members: DataFrame) -> DataFrame:
     return seated.selectExpr(*seats).distinct()
 
 
+def _near_other_classes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members of whose set at least ``percent`` occurs in other classes, as any link needs."""
+    classed = sets.join(members.select("doc_id", "component").hint("shuffle_hash"), "doc_id")
+    entries = classed.selectExpr("doc_id", "component", "size(set) AS size", "explode(set) AS hash")
+    crosses = (F.min("component") != F.max("component")).alias("crosses")
+    crossing = lookup(entries, entries.groupBy("hash").agg(crosses).where("crosses"), "hash")
+    near = crossing.groupBy("doc_id", "size").count().where(f"100 * count >= {percent}L * size")
+    return members.join(near, "doc_id", "left_semi")
+
+
 def _seats_across_classes(members: DataFrame) -> DataFrame:
     """A tile for each two blocks in which documents of different classes share a list."""
     sized = with_group_figures(members, ["component"], class_weight=F.sum("weight"))
     # A large class gets blocks of its own, so that the few documents around it fill few blocks.
-    large_class = F.when(F.col("class_weight") > BLOCK_BYTES, F.col("component"))
+    large_class = F.when(F.col("class_weight") > BLOCK_WEIGHT, F.col("component"))
     group = F.xxhash64(F.coalesce(large_class, "pivot"), large_class.isNull())
     placed = materialize(_with_block(sized, group))
     standing = F.struct("class_weight", "component").alias("standing")
@@ -169,7 +188,7 @@ def _seats_across_classes(members: DataFrame) -> DataFrame:
 def _spanning_links(similarity: SetSimilarity, tile: pa.Table) -> pa.Table:
     """Compare each probing row with the earlier rows of other classes, and join what matches."""
     tile = tile.sort_by([("probes", "ascending"), ("doc_id", "ascending")])
-    matcher = similarity.matcher(similarity.sets(tile["text"].combine_chunks()))
+    matcher = similarity.matcher(Ragged.from_arrow(tile["set"], np.uint64))
     before = np.asarray(tile["component"])
     classes = before.copy()
     for row in np.flatnonzero(np.asarray(tile["probes"])):
@@ -182,11 +201,10 @@ def _spanning_links(similarity: SetSimilarity, tile: pa.Table) -> pa.Table:
 
 
 def _merge_classes(
-    members: DataFrame, seats: DataFrame, texts: DataFrame, similarity: SetSimilarity
+    members: DataFrame, seats: DataFrame, sets: DataFrame, similarity: SetSimilarity
 ) -> DataFrame:
     """``members`` with each ``component`` as it is after the links that the tiles hold."""
-    seated = texts.join(seats.hint("shuffle_hash"), "doc_id")
-    tiles = seated.repartition(shuffle_partitions(seats.sparkSession), "tile").groupBy("tile")
+    tiles = spread_groups(sets.join(seats.hint("shuffle_hash"), "doc_id"), "tile")
     links = tiles.applyInArrow(lambda tile: _spanning_links(similarity, tile), "a long, b long")
     merged = connected_components(links).toDF("component", "merged")
     renamed = members.join(merged, "component", "left")
@@ -207,11 +225,12 @@ def similarity_classes(docs: DataFrame, similarity: SetSimilarity) -> DataFrame:
         summaries = materialize(_summaries(texts, similarity))
         representatives = materialize(_representatives(summaries))
         members = materialize(_members(materialize(_prefixes(representatives, similarity))))
-        posted = members.select("doc_id").hint("shuffle_hash")
-        posted_texts = materialize(texts.join(posted, "doc_id"))
+        sets = materialize(_sets(texts, members, similarity))
         members = members.withColumn("component", F.col("doc_id"))
-        for seating in (_seats_by_pivot, _seats_across_classes):
-            members = _merge_classes(members, seating(members), posted_texts, similarity)
+        members = _merge_classes(members, _seats_by_pivot(members), sets, similarity)
+        undecided = materialize(_near_other_classes(members, sets, similarity.percent))
+        if not undecided.isEmpty():
+            members = _merge_classes(members, _seats_across_classes(undecided), sets, similarity)
 
     classed = members.select("doc_id", "component")
     named = with_group_figures(classed, ["component"], smallest=F.min("doc_id"))

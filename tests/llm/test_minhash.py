@@ -33,7 +33,7 @@ def hard_texts() -> list:
 
 
 def test_classes_equal_brute_force_also_after_executors_are_lost(wide_spark, monkeypatch):
-    monkeypatch.setattr(linking, "BLOCK_BYTES", 40_000)
+    monkeypatch.setattr(linking, "BLOCK_WEIGHT", 9000)
     texts = hard_texts()
     sets = [shingle_set(text) for text in texts]
     classes = classes_by_brute_force(sets)

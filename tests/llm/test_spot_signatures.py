@@ -60,7 +60,7 @@ def test_odd_texts_have_fingerprints_of_their_own_words(spark):
 
 
 def test_length_partitions_and_prefixes_lose_no_link(wide_spark, monkeypatch):
-    monkeypatch.setattr(linking, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(linking, "BLOCK_WEIGHT", 4000)
     draw, texts = random.Random(4), [None, "", "the", "the"]
     for phrases in range(1, 60):
         text = article(draw, phrases)
