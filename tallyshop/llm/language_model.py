@@ -24,7 +24,7 @@ FREQUENCY_CLASSES = 64
 # Held-out tokens of a bucket are pooled if their estimates, relative to the highest, lie within the
 # same powers of two. Only so many powers are told apart, so the pools are bounded for any corpus.
 POWERS = 16
-EM_ROUNDS = 60
+EM_ITERATIONS = 60
 # A bucket's weights are drawn towards those of all buckets of its order, as if by so many tokens.
 PRIOR_TOKENS = 4
 
@@ -68,7 +68,7 @@ def maximise_likelihood(
 ) -> np.ndarray:
     """Weights by order and bucket, from pools of ``tokens`` with their ``estimates`` by order."""
     weights = prior
-    for _ in range(EM_ROUNDS):
+    for _ in range(EM_ITERATIONS):
         credit = weights[:, buckets] * estimates
         credit *= tokens / credit.sum(0)
         earned = [np.bincount(buckets, each, prior.shape[1]) for each in credit]
@@ -83,9 +83,9 @@ def learn_weights(corpus: CountedCorpus) -> np.ndarray:
     names = [f"order_{order}" for order in range(orders)]
     columns = ", ".join(["pool long", "tokens long", *(f"{name} double" for name in names)])
     pools = corpus.map_chunks(functools.partial(_held_out_pools, corpus.totals), columns)
-    pools = pools.groupBy("pool").agg(*(F.sum(name).alias(name) for name in ("tokens", *names)))
+    sums = [F.sum(name).alias(name) for name in ("tokens", *names)]
     with discarding_shuffles(pools.sparkSession):
-        table = pools.toArrow().sort_by("pool")
+        table = pools.groupBy("pool").agg(*sums).toArrow().sort_by("pool")
     buckets, tokens = table["pool"].to_numpy() // POWERS**orders, table["tokens"].to_numpy()
     estimates = np.array([table[name].to_numpy() for name in names])
     even = np.triu(np.ones((orders, orders))) / np.arange(1, orders + 1)

@@ -1,6 +1,6 @@
 """For every token of a corpus, how often the n-grams that end there occur in the training texts.
 
-Nothing is pruned and no table of counts is broadcast. Documents are stored as chunks of about a
+Nothing is pruned and no table of counts is broadcast. Documents are stored as chunks of half a
 million tokens. Each chunk counts its own n-grams and learns their overall counts through
 ``count_exchange``, one length of n-gram after another, which keeps the disk use low.
 """
@@ -25,7 +25,7 @@ from tallyshop.llm.tasks import discarding_shuffles, prepare_workers, spread_gro
 from tallyshop.primitives.frames import labelled
 from tallyshop.workspace import materialize
 
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 19
 RANGE_TOKENS = 1 << 21
 
 # These stand in for hashes of words before a text, and at its end.
