@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +50,7 @@ def _bin_number(value: Column, lo: Column, hi: Column, bins: Column, kind: T.Dat
     number = F.floor(ratio(bins * as_double(offset), span))
     if isinstance(kind, T.DecimalType):
         offset, span = ((each * 10**kind.scale).cast("decimal(38, 0)") for each in (offset, span))
-    if is_exact(kind):
+    if not isinstance(kind, T.DoubleType):
         number = F.coalesce(F.call_function("div", F.try_multiply(offset, bins), span), number)
     return (
         F.when(value < hi, F.least(number, bins - 1))
@@ -68,9 +70,34 @@ def _bin_edges() -> list[Column]:
 def _countable(field: T.StructField) -> Column:
     """The column in a type in which it can be binned, with null for what is not finite."""
     value = column(field.name)
+    if is_exact(field.dataType):
+        return value
+    return F.when(is_finite(as_double(value)), as_double(value)).alias(field.name)
+
+
+def _in_units(field: T.StructField, ends: Sequence, bins: int) -> tuple[T.DataType, Column, list]:
+    """The cheapest type that bins a column exactly, with the column and its two ends in it."""
+    value = column(field.name)
     if not is_exact(field.dataType):
-        return F.when(is_finite(as_double(value)), as_double(value))
-    return value.cast("long") if isinstance(field.dataType, T.IntegralType) else value
+        return field.dataType, value, list(ends)
+    factor = 10 ** getattr(field.dataType, "scale", 0)
+    lo, hi = (int(Fraction(end) * factor) for end in ends)
+    kind = T.LongType() if max(-lo, hi, (hi - lo) * bins) < 2**63 else T.DecimalType(31)
+    return kind, (value * factor).cast(kind), [lo, hi]
+
+
+def _constants(rows: Sequence[Mapping], fields: str) -> Column:
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
+def _placed(table: DataFrame, kind: T.DataType, scales: Sequence[tuple[Column, dict]]) -> DataFrame:
+    """The ``grid_no`` and ``bin_no`` of all values of one type, each column with its scale."""
+    values, ranges = zip(*scales)
+    fields = f"grid_no: int, bins: int, lo: {kind.simpleString()}, hi: {kind.simpleString()}"
+    scale = _constants(ranges, fields)[F.col("pos")]
+    number = _bin_number(F.col("col"), scale["lo"], scale["hi"], scale["bins"], kind)
+    cells = table.select(F.posexplode(F.array(*values))).dropna()
+    return cells.select(*named(grid_no=scale["grid_no"], bin_no=number.cast("int")))
 
 
 def histogram(df: DataFrame, bins: int | Mapping[str, Sequence[int]] = 30) -> DataFrame:
@@ -78,26 +105,24 @@ def histogram(df: DataFrame, bins: int | Mapping[str, Sequence[int]] = 30) -> Da
 
     ``bins`` is one number of bins for all columns, or lists for each column the numbers wanted.
     """
-    table = materialize(df.select([_countable(field).alias(field.name) for field in df.schema]))
+    table = materialize(df.select([_countable(field) for field in df.schema]))
     ranges = table.agg(*(F.array(F.min(c), F.max(c)) for c in map(column, df.columns))).first()
-    grids, numbers = [], []
-    for field, (lo, hi) in zip(table.schema, ranges):
-        wanted = [bins] if isinstance(bins, int) else bins[field.name]
-        for count in wanted if lo is not None else []:
-            overflows = isinstance(lo, int) and (hi - lo) * count >= 2**63
-            kind = T.DecimalType(19) if overflows else field.dataType
-            figures = (each.cast(kind) for each in (column(field.name), F.lit(lo), F.lit(hi)))
-            numbers.append(_bin_number(*figures, F.lit(count), kind))
-            grids.append(dict(column_name=field.name, bins=count, lo=float(lo), hi=float(hi)))
-    placed = F.posexplode(F.array(*numbers).cast("array<int>")).alias("grid_no", "bin_no")
-    filled_bins = table.select(placed).groupBy("grid_no", "bin_no").count().dropna()
+    grids, scales = [], defaultdict(list)
+    for field, ends in zip(table.schema, ranges):
+        start, end = (each or 0 for each in ends)
+        for count in [bins] if isinstance(bins, int) else bins[field.name]:
+            kind, value, (lo, hi) = _in_units(field, (start, end), count)
+            scales[kind].append((value, dict(grid_no=len(grids), bins=count, lo=lo, hi=hi)))
+            grids.append(dict(column_name=field.name, bins=count, lo=float(start), hi=float(end)))
+    placed = stack_reports(_placed(table, *family) for family in scales.items())
     counts = F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts")
-    layout = "array<struct<column_name: string, bins: int, lo: double, hi: double>>"
-    grid = F.from_json(F.lit(json.dumps(grids)), layout)[F.col("grid_no")].alias("grid")
+    grid = _constants(grids, "column_name: string, bins: int, lo: double, hi: double")
     count = F.coalesce(F.try_element_at("counts", "bin_no"), F.lit(0)).alias("n")
     return (
-        filled_bins.groupBy("grid_no")
-        .agg(counts, grid)
+        placed.groupBy("grid_no", "bin_no")
+        .count()
+        .groupBy("grid_no")
+        .agg(counts, grid[F.col("grid_no")].alias("grid"))
         .select("grid.*", "counts")
         .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
         .select("column_name", "bins", "bin_no", *_bin_edges(), count)

@@ -46,10 +46,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """The accepted lines with ``line_text`` split into text fields. Empty fields are null."""
-    raw = {name: F.col("_fields")[place] for place, name in enumerate(SALES_SCHEMA.names)}
-    texts = {name: F.when(field != '""', unquoted(field)) for name, field in raw.items()}
-    split = _with_verdict(lines, "accepted").withColumn("_fields", raw_fields(F.col("line_text")))
-    return split.withColumns(texts).drop("line_text", "_fields")
+    fields = F.transform(raw_fields(F.col("line_text")), lambda f: F.when(f != '""', unquoted(f)))
+    texts = [f"_fields[{place}] AS {name}" for place, name in enumerate(SALES_SCHEMA.names)]
+    split = _with_verdict(lines, "accepted").withColumn("_fields", fields)
+    return split.selectExpr("*", *texts).drop("line_text", "_fields")
 
 
 def parse_fields(fields: DataFrame) -> DataFrame:
