@@ -31,7 +31,7 @@ from tallyshop.llm.tasks import prepare_workers, with_text_columns
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # Each worker remembers the ids of so many short segments, and the test of so many pairs of pieces.
-CACHED_SEGMENTS = 1 << 19
+CACHED_SEGMENTS = 1 << 18
 CACHED_PAIRS = 1 << 18
 MAX_CACHED_CHARS = 32
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
