@@ -58,13 +58,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 
 
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Mix the sources to their weights, and tell how many words the mix takes of each document."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    """Mix the sources to their weights, and tell how many words the mix takes of each document.
+
+    Every row is reported with its own copies, also one that shares its id or has none.
+    """
+    docs, size = read_table(spark, data_dir, "documents"), mixing.word_count("text").alias("size")
+    # Once stored, the row numbers no longer depend on how tasks are split or retried.
+    row_number = F.monotonically_increasing_id().alias("row_number")
+    sized = materialize(docs.select(row_number, "doc_id", "source", size))
     rates = mix_rates(sized, F.col("size"))
-    copies = mixing.mix(sized, rates, seed).groupBy("doc_id").agg(F.count("*").alias("copies"))
+    copies = mixing.mix(sized, rates, seed).groupBy("row_number").agg(F.count("*").alias("copies"))
     rated = sized.join(rates, sized["source"].eqNullSafe(rates["source"]))
-    counted = rated.join(copies, "doc_id", "left").fillna(0, "copies")
+    counted = rated.join(copies, "row_number", "left").fillna(0, "copies")
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return counted.select("doc_id", "size", "source_size", "target", taken, "copies")
 

@@ -1,6 +1,7 @@
 """The ready-made jobs and the pipeline, on sample tables, planted cases and empty tables."""
 
 import random
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tallyshop.llm import __main__ as command_line
 from tallyshop.llm import jobs, jobs_sql
 from tallyshop.llm.corpus import read_table
 from tallyshop.workspace import concurrently, materialize
-from tests.llm.support import DOCUMENTS, SYLLABLES, edited, prose
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, SYLLABLES, edited, prose
 from tests.support import assert_rows, records, tuples
 
 SCHEMAS = {
@@ -35,6 +36,30 @@ def test_every_job_and_the_pipeline_return_nothing_for_empty_tables(spark, tmp_p
     assert not any(concurrently(spark, lambda run: records(run(spark, folder)), runs).values())
 
 
+def test_every_job_on_documents_returns_one_row_for_each_odd_row(spark, tmp_path):
+    draw = random.Random(1)
+    texts = [*ODD_TEXTS, *(prose(draw, 40) for _ in range(20))]
+    choices = {"doc_id": [None, -(2**63), 2**63 - 1, *range(9)], "text": texts}
+    choices |= {"lang": [None, "", "aa"], "source": [None, "", "a"]}
+    rows = [{name: draw.choice(values) for name, values in choices.items()} for _ in range(80)] * 2
+    verdicts = zip(choices["doc_id"], [None, 0, 1] * 4, [None, 0, 0, 1] * 3)
+    labels = [dict(zip(SCHEMAS["labels"].names, verdict)) for verdict in verdicts] * 2
+    folder = write_corpus(tmp_path, documents=rows, labels=labels)
+    runs = [run for run in command_line.COMMANDS.values() if run is not jobs.nearest_neighbours]
+    results = concurrently(spark, lambda run: records(run(spark, folder)), runs)
+    given = Counter(row["doc_id"] for row in rows)
+    for run, result in results.items():
+        assert Counter(row["doc_id"] for row in result) == given, run.__name__
+
+
+def test_rows_that_share_or_lack_an_id_are_each_taken_at_their_own_rate(spark, tmp_path):
+    small = [{"doc_id": doc_id, "text": "one", "source": "a"} for doc_id in (1, 1, None)]
+    large = [{"doc_id": doc_id, "text": "word " * 30, "source": "b"} for doc_id in range(20)]
+    mixed = jobs.source_mix(spark, write_corpus(tmp_path, documents=small + large))
+    assert_rows(mixed.where("size = 1").select("doc_id", "taken"), [(1, 3), (1, 3), (None, 3)])
+    assert set(tuples(mixed.where("size = 30").select("taken"))) <= {(0,), (30,)}
+
+
 def test_near_duplicates_are_what_their_sql_states(spark, small_shop):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{small_shop}/documents.parquet'")
