@@ -90,12 +90,15 @@ def _summaries(texts: DataFrame, similarity: SetSimilarity) -> DataFrame:
 
 
 def _sets(texts: DataFrame, members: DataFrame, similarity: SetSimilarity) -> DataFrame:
-    """The whole ``set`` of each member. Those of all documents would outweigh their texts."""
+    """The whole ``set`` of each member. Those of all documents would outweigh their texts.
+
+    A repeated row gives one set, as its copies would all fall into the same block.
+    """
 
     def sets_of(batch: pa.Array) -> dict:
         return {"set": similarity.sets(batch).to_arrow()}
 
-    wanted = texts.join(members.select("doc_id").hint("shuffle_hash"), "doc_id")
+    wanted = texts.join(members.select("doc_id").hint("shuffle_hash"), "doc_id").distinct()
     return with_text_columns(wanted, sets_of, "set array<long>").drop("text")
 
 

@@ -49,6 +49,18 @@ def test_a_group_with_hundreds_of_millions_of_pairs_is_linked_without_listing_th
     assert_rows(near_duplicates(copies).groupBy("component_id").count(), [(0, 20_000)])
 
 
+def test_the_copies_of_a_repeated_row_do_not_crowd_one_task(spark):
+    class TwoAtMost(MinHash):
+        def matcher(self, sets):
+            if len(sets) > 2:
+                raise MemoryError(f"{len(sets)} sets met in one task.")
+            return super().matcher(sets)
+
+    docs = documents(spark, ["a b c d e f g", *["a b c d e f g h"] * 500], doc_id=[1, *[2] * 500])
+    found = near_duplicates(docs, TwoAtMost())
+    assert_rows(found, [(1, 3, 1, True), *[(2, 4, 1, False)] * 500])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(2, "a b"), (1, "A B"), (1, "A B"), (None, "a b"), (None, "a b"), (3, None), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
