@@ -23,6 +23,21 @@ MAX_GRADIENT_NORM = 1.0
 PAD = 256
 
 
+def _squash(sums: np.ndarray) -> None:
+    """Bring the sums between -1 and 1 by softsign, which needs only plain arithmetic.
+
+    On some processors, tanh would take more time than all the rest of the network.
+    """
+    scale = np.abs(sums)
+    scale += 1
+    sums /= scale
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of ``_squash`` where it gave these values."""
+    return np.square(1 - np.abs(squashed))
+
+
 @dataclass(frozen=True)
 class _Reader:
     """One direction. The first axis of the weights is: reset gate, update gate, proposed state."""
@@ -48,13 +63,12 @@ class _Reader:
         for position, (before, after) in enumerate(zip(states, states[1:])):
             gates, carried = self.inputs.take(symbols[position], axis=1), before @ self.recurrent
             switches, (reset, update, proposal) = gates[:2], gates
-            # The logistic function of twice the sum, by way of the faster tanh.
             switches += carried[:2]
-            np.tanh(switches, out=switches)
+            _squash(switches)
             switches += 1
             switches *= 0.5
             proposal += reset * carried[2]
-            np.tanh(proposal, out=proposal)
+            _squash(proposal)
             np.subtract(proposal, before, out=after)
             after *= update
             after += before
@@ -77,9 +91,9 @@ class _Reader:
             reset, update, proposal, carried = tape[position]
             by_state = by_state + by_states[position]
             by_change = by_state * update
-            by_proposal = by_change * (1 - proposal**2)
-            by_update = by_change * (proposal - states[position]) * 2 * (1 - update)
-            by_reset = by_proposal * carried * 2 * reset * (1 - reset)
+            by_proposal = by_change * _slope(proposal)
+            by_update = by_state * (proposal - states[position]) * _slope(2 * update - 1) / 2
+            by_reset = by_proposal * carried * _slope(2 * reset - 1) / 2
             by_gates[:, position] = by_reset, by_update, by_proposal
             by_carried[:, position] = by_reset, by_update, by_proposal * reset
             by_state = by_state - by_change + (by_carried[:, position] @ self.recurrent.mT).sum(0)
