@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,27 @@ TIME_RULES = {
 }
 
 
-def _different_keys(table: DataFrame) -> DataFrame:
-    """Each non-null primary key once. Checks in one query share the shuffle that this takes."""
-    key = table.columns[0]
-    return table.where(F.isnotnull(key)).select(key).distinct()
+def _stack_keys(frames: Sequence[DataFrame]) -> tuple[DataFrame, list[str]]:
+    """All rows with the ``place`` of their frame, and the columns that hold ``key``, one per type.
+
+    Spark merges partitions by their compressed size, which is tiny for keys, and shares the cores
+    out among the shuffles of a union. Grouped frame by frame, all keys of a large table would
+    meet in one or two tasks. Stacked first, they take one shuffle that is spread over all cores.
+    """
+    names = [f"key_{frame.schema['key'].dataType.typeName()}" for frame in frames]
+    stacked = stack_reports(
+        frame.withColumnRenamed("key", name).withColumn("place", F.lit(place))
+        for place, (frame, name) in enumerate(zip(frames, names))
+    )
+    return stacked, list(dict.fromkeys(names))
+
+
+def _at_place(labels: Iterable[str]) -> Column:
+    return F.lit(list(labels))[F.col("place")]
+
+
+def _primary_keys(table: DataFrame) -> DataFrame:
+    return table.select(F.col(table.columns[0]).alias("key")).where(F.isnotnull("key"))
 
 
 def _sum_by_table(rows: Tables, name: str) -> DataFrame:
@@ -52,27 +69,32 @@ def row_counts(tables: Tables) -> DataFrame:
 
 def duplicate_keys(tables: Tables) -> DataFrame:
     """For each table, ``dup_pk``: its rows minus its different keys, so a null key counts too."""
-    surplus = {
-        name: _weighing(table, 1).union(_weighing(_different_keys(table), -1))
-        for name, table in tables.items()
-    }
-    return _sum_by_table(surplus, "dup_pk")
+    keys, _ = _stack_keys([_primary_keys(table) for table in tables.values()])
+    different = keys.distinct().groupBy("place").agg(F.count("*").alias("keys"))
+    different = different.select(_at_place(tables).alias("table_name"), "keys")
+    surplus = F.sum(F.coalesce("n", -F.col("keys"))).alias("dup_pk")
+    return stack_reports([row_counts(tables), different]).groupBy("table_name").agg(surplus)
 
 
 def orphan_keys(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """Each foreign key value without a parent, null included, and the child rows that hold it.
 
-    Children are counted by key before the join, so that a hot or null key is a single row in it.
+    Children and parents are counted by key together, so each task sends a hot or null key once.
     """
 
-    def missing(link: ForeignKey) -> DataFrame:
-        used = tables[link.child].groupBy(F.col(link.column).alias("missing_key"))
-        parents = _different_keys(tables[link.parent]).toDF("missing_key")
-        where = named(child_table=F.lit(link.child), child_column=F.lit(link.column))
-        counts = used.agg(F.count("*").alias("child_rows"))
-        return counts.join(parents, "missing_key", "left_anti").select(*where, "*")
-
-    return stack_reports(missing(link) for link in links)
+    def keys_of(link: ForeignKey) -> DataFrame:
+        used = tables[link.child].select(*named(key=F.col(link.column), is_parent=F.lit(False)))
+        return used.union(_primary_keys(tables[link.parent]).withColumn("is_parent", F.lit(True)))
+
+    rows, keys = _stack_keys([keys_of(link) for link in links])
+    figures = named(child_rows=F.count("*"), has_parent=F.bool_or("is_parent"))
+    missing = rows.groupBy("place", *keys).agg(*figures).where(~F.col("has_parent"))
+    return missing.select(
+        _at_place(link.child for link in links).alias("child_table"),
+        _at_place(link.column for link in links).alias("child_column"),
+        F.coalesce(*keys).alias("missing_key"),
+        "child_rows",
+    )
 
 
 def orphan_counts(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import importlib.util
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
@@ -108,6 +109,22 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_shuffled_to_a_task(spark, action: Callable[[], object]) -> int:
+    """Run the action and return the most rows that any of its tasks read from a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.taskList(stage, 0, 10_000) for job in jobs for stage in job.stageIds]
+    tasks = [stage.apply(place) for stage in stages for place in range(stage.size())]
+    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks)
+
+
 def frame(spark, table: str, *rows: Mapping) -> DataFrame:
     """Rows of one of the shop's tables; columns that are not given are null."""
     return spark.createDataFrame(list(rows), SCHEMAS[table])
