@@ -1,8 +1,8 @@
 """The records of CSV files of any size, read by many tasks even if fields span lines.
 
 A task that starts in the middle of a file cannot know whether it is inside a quoted field. So each
-line is read both ways, and each split works out how it would end from either start. Those two bits
-per split then tell every split how it really starts.
+line is read both ways, and each block of lines works out how it would end from either start. Those
+two bits per block then tell every block how it really starts.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from tallyshop.workspace import materialize
 # A quote that is still open after so many bytes is taken for a mistake in its own line.
 MAX_RECORD_BYTES = 64 << 20
 
+# Whole splits are too few and too large to spread evenly by their hash, so they are cut in blocks.
+BLOCK_LINES = 16_384
+
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line with its carriage return, if any. ``split`` and ``number`` give their order."""
@@ -59,18 +62,19 @@ def _marked(lines: DataFrame) -> DataFrame:
         "from_outside": ends_inside_quotes(text),
         "from_inside": ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text)),
     }
-    in_split = Window.partitionBy("path", "split").orderBy("number")
-    lines = materialize(_with_history(lines.withColumns(endings), in_split))
+    block = ["path", "split", "block"]
+    lines = lines.withColumns({**endings, "block": F.expr(f"number div {BLOCK_LINES}")})
+    lines = materialize(_with_history(lines, Window.partitionBy(*block).orderBy("number")))
 
     def ending(start: bool) -> Column:
         after = F.when(_starts_inside(F.lit(start)), F.col("from_inside"))
         return F.max_by(after.otherwise(F.col("from_outside")), "number")
 
-    splits = lines.groupBy("path", "split")
-    splits = splits.agg(ending(False).alias("from_outside"), ending(True).alias("from_inside"))
-    splits = _with_history(splits, Window.partitionBy("path").orderBy("split"))
-    starts = splits.select("path", "split", _starts_inside(F.lit(False)).alias("start"))
-    placed = lines.join(F.broadcast(starts), ["path", "split"])
+    blocks = lines.groupBy(*block)
+    blocks = blocks.agg(ending(False).alias("from_outside"), ending(True).alias("from_inside"))
+    blocks = _with_history(blocks, Window.partitionBy("path").orderBy("split", "block"))
+    starts = blocks.select(*block, _starts_inside(F.lit(False)).alias("start"))
+    placed = lines.join(F.broadcast(starts), block)
     return placed.withColumn("continues", _starts_inside(F.col("start")))
 
 

@@ -12,7 +12,7 @@ from tallyshop.schemas import SALES_SCHEMA
 from tallyshop.sources import csv_records
 from tallyshop.sources.csv_files import read_csv
 from tallyshop.sources.csv_records import read_lines, read_records
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, most_rows_shuffled_to_a_task, tuples
 
 SCHEMA = T.StructType().add("id", "long").add("a", "string").add("b", "string")
 
@@ -52,6 +52,22 @@ def test_fields_may_span_lines_and_splits(splitting, tmp_path):
     assert_rows(read_csv(splitting, written(tmp_path, as_csv(rows)), SCHEMA), rows)
 
 
+def test_the_lines_of_a_large_split_are_spread_over_tasks(wide_spark, tmp_path):
+    count = 150_000
+    path = written(tmp_path, "1\n2\n3\n" * count + '4,"a\nb"\n')
+
+    def read():
+        assert read_records(wide_spark, path).count() == 3 * count + 1
+
+    assert most_rows_shuffled_to_a_task(wide_spark, read) < 2 * count
+
+
+def test_fields_may_span_blocks_within_and_across_splits(splitting, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "BLOCK_LINES", 3)
+    rows = [(number, '",\n' * (number % 5), "x\n" * (number % 8)) for number in range(100)]
+    assert_rows(read_csv(splitting, written(tmp_path, as_csv(rows)), SCHEMA), rows)
+
+
 def test_a_stray_or_unclosed_quote_spoils_only_its_own_line(splitting, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
     too_long = ['8,"open', *["9,plain"] * 20, 'closed",x']
