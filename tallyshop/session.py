@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,9 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Without it, one thread could take another's temporary value for the session's own and restore it.
+_OVERRIDING = threading.RLock()
+
 
 def _set_unless_chosen(spark: SparkSession, key: str, value: str) -> None:
     if spark.conf.get(key, None) is None:
@@ -43,6 +48,23 @@ def apply_job_settings(
     return spark
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Override settings during a block. Other threads see them too, so use it only for tuning."""
+    with _OVERRIDING:
+        chosen = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in chosen.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions.
 

@@ -109,8 +109,8 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def most_rows_shuffled_to_a_task(spark, action: Callable[[], object]) -> int:
-    """Run the action and return the most rows that any of its tasks read from a shuffle."""
+def task_metrics(spark, action: Callable[[], object]) -> list:
+    """Run the action and return Spark's metrics for each of its tasks."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -122,7 +122,12 @@ def most_rows_shuffled_to_a_task(spark, action: Callable[[], object]) -> int:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = [store.taskList(stage, 0, 10_000) for job in jobs for stage in job.stageIds]
     tasks = [stage.apply(place) for stage in stages for place in range(stage.size())]
-    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks)
+    return [task.taskMetrics().get() for task in tasks]
+
+
+def most_rows_shuffled_to_a_task(spark, action: Callable[[], object]) -> int:
+    """Run the action and return the most rows that any of its tasks read from a shuffle."""
+    return max(task.shuffleReadMetrics().recordsRead() for task in task_metrics(spark, action))
 
 
 def frame(spark, table: str, *rows: Mapping) -> DataFrame:
