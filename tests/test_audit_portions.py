@@ -51,3 +51,7 @@ def test_temporary_settings_are_taken_back_after_a_failure(spark):
 
 def test_orphan_keys_are_sought_in_portions(busiest_task):
     assert busiest_task(audits.orphan_keys) <= PORTION
+
+
+def test_orphans_are_counted_in_portions(busiest_task):
+    assert busiest_task(lambda *shop: audits.orphan_counts(*shop).collect()) <= PORTION
