@@ -95,7 +95,7 @@ def duplicate_keys(tables: Tables) -> DataFrame:
     """For each table, ``dup_pk``: its rows minus its different keys, so a null key counts too."""
     keys, _ = _stack_keys([_primary_keys(table) for table in tables.values()])
     different = keys.distinct().groupBy("place").agg(F.count("*").alias("keys"))
-    different = different.select(_at_place(tables).alias("table_name"), "keys")
+    different = _in_portions(different, keys).select(_at_place(tables).alias("table_name"), "keys")
     surplus = F.sum(F.coalesce("n", -F.col("keys"))).alias("dup_pk")
     return stack_reports([row_counts(tables), different]).groupBy("table_name").agg(surplus)
 

@@ -55,3 +55,7 @@ def test_orphan_keys_are_sought_in_portions(busiest_task):
 
 def test_orphans_are_counted_in_portions(busiest_task):
     assert busiest_task(lambda *shop: audits.orphan_counts(*shop).collect()) <= PORTION
+
+
+def test_the_audit_groups_keys_in_portions(busiest_task):
+    assert busiest_task(audits.raw_data_audit) <= PORTION
