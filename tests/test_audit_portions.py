@@ -59,3 +59,7 @@ def test_orphans_are_counted_in_portions(busiest_task):
 
 def test_the_audit_groups_keys_in_portions(busiest_task):
     assert busiest_task(audits.raw_data_audit) <= PORTION
+
+
+def test_a_refresh_groups_keys_in_portions(busiest_task, tmp_path):
+    assert busiest_task(lambda *shop: Refresh(*shop, str(tmp_path)).run()) <= PORTION
