@@ -7,7 +7,6 @@ key as the first column.
 from __future__ import annotations
 
 import functools
-import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from tallyshop.functions.numbers import total
 from tallyshop.functions.times import month_start
 from tallyshop.primitives.frames import labelled, named, stack_reports, with_every_label
+from tallyshop.primitives.portions import in_portions
 from tallyshop.primitives.skew import lookup
 from tallyshop.schemas import FOREIGN_KEYS, ForeignKey
-from tallyshop.session import shuffle_partitions, temporary_settings
 from tallyshop.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
@@ -50,24 +49,6 @@ def _stack_keys(frames: Sequence[DataFrame]) -> tuple[DataFrame, list[str]]:
     return stacked, list(dict.fromkeys(names))
 
 
-def _in_portions(summary: DataFrame, keys: DataFrame) -> DataFrame:
-    """Compute and store ``summary``, which groups ``keys``, with a task per ``KEYS_PER_TASK`` rows.
-
-    A key takes a few bytes in a file or shuffle but about a hundred in a hash table, so Spark's
-    usual splits and partitions are too large. ``repartition`` could fix the number of tasks too,
-    but would send every row of a hot or null key to one of them instead of counting them first.
-    """
-    spark = keys.sparkSession
-    tasks = max(shuffle_partitions(spark), math.ceil(keys.count() / KEYS_PER_TASK))
-    portions = {
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
-        "spark.sql.files.maxPartitionBytes": "16m",
-    }
-    with temporary_settings(spark, portions):
-        return materialize(summary)
-
-
 def _at_place(labels: Iterable[str]) -> Column:
     return F.lit(list(labels))[F.col("place")]
 
@@ -94,8 +75,9 @@ def row_counts(tables: Tables) -> DataFrame:
 def duplicate_keys(tables: Tables) -> DataFrame:
     """For each table, ``dup_pk``: its rows minus its different keys, so a null key counts too."""
     keys, _ = _stack_keys([_primary_keys(table) for table in tables.values()])
-    different = keys.distinct().groupBy("place").agg(F.count("*").alias("keys"))
-    different = _in_portions(different, keys).select(_at_place(tables).alias("table_name"), "keys")
+    with in_portions(keys, KEYS_PER_TASK) as portions:
+        counts = materialize(portions.distinct().groupBy("place").agg(F.count("*").alias("keys")))
+    different = counts.select(_at_place(tables).alias("table_name"), "keys")
     surplus = F.sum(F.coalesce("n", -F.col("keys"))).alias("dup_pk")
     return stack_reports([row_counts(tables), different]).groupBy("table_name").agg(surplus)
 
@@ -112,8 +94,10 @@ def orphan_keys(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> D
 
     rows, keys = _stack_keys([keys_of(link) for link in links])
     figures = named(child_rows=F.count("*"), has_parent=F.bool_or("is_parent"))
-    missing = rows.groupBy("place", *keys).agg(*figures).where(~F.col("has_parent"))
-    return _in_portions(missing, rows).select(
+    with in_portions(rows, KEYS_PER_TASK) as portions:
+        by_key = portions.groupBy("place", *keys).agg(*figures)
+        missing = materialize(by_key.where(~F.col("has_parent")))
+    return missing.select(
         _at_place(link.child for link in links).alias("child_table"),
         _at_place(link.column for link in links).alias("child_column"),
         F.coalesce(*keys).alias("missing_key"),

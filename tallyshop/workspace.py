@@ -62,19 +62,20 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return folder.rstrip("/")
 
 
-def _store_in(folder: Folder, df: DataFrame) -> DataFrame:
+def _store_in(folder: Folder, df: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     path = folder.unused_path("table")
-    df.write.parquet(path)
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    df.write.options(**limit).parquet(path)
     return folder.spark.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of that table.
 
     This cuts the lineage, lets several readers share one computation, and tells the planner the
     true size of the result, so that it is broadcast only if it really is small.
     """
-    return _store_in(_scratch(df.sparkSession), df)
+    return _store_in(_scratch(df.sparkSession), df, rows_per_file)
 
 
 @contextmanager
