@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyshop.operators import returns, revenue, rfm
+from tallyshop.operators import model, returns, revenue, rfm
+from tallyshop.primitives.portions import in_portions
 from tallyshop.workspace import concurrently, materialize
 
 _NEEDED_COLUMNS = (
@@ -57,8 +58,9 @@ def _together(
     sales: DataFrame, *builders: Callable[[DataFrame], dict[str, DataFrame]]
 ) -> dict[str, DataFrame]:
     """The marts of several builders. The joins or parsing behind ``sales`` run only once."""
-    stored = materialize(sales.select(*_NEEDED_COLUMNS))
-    families = concurrently(sales.sparkSession, lambda build: build(stored), builders)
+    stored = materialize(sales.select(*_NEEDED_COLUMNS), rows_per_file=model.SALES_PER_TASK)
+    with in_portions(stored, model.SALES_PER_TASK) as portions:
+        families = concurrently(sales.sparkSession, lambda build: build(portions), builders)
     return {name: mart for family in families.values() for name, mart in family.items()}
 
 

@@ -28,6 +28,9 @@ FLAG_TIMES = {
 
 MONEY_COLUMNS = ("unit_price", "revenue", "gross_margin", "unit_cost")
 
+# A task needs about 100 MB to join or group this many sales.
+SALES_PER_TASK = 250_000
+
 
 def _prefixed(prefix: str, *names: str) -> dict[str, str]:
     return {name: f"{prefix}_{name}" for name in names}

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshop.operators import audit, model
+from tallyshop.primitives.portions import small_partitions
 from tallyshop.schemas import FACT_SCHEMA, SALES_SCHEMA
 from tallyshop.shop import Shop
 from tallyshop.sources.csv_files import export_csv, read_export
@@ -42,7 +43,8 @@ def star_schema_build(
     folder = output_folder(spark, output_dir, "star_schema")
     shop = Shop(spark, data_dir)
     model.register_views(shop.star_schema)
-    both = materialize(shop.fact_and_sales)
+    with small_partitions(spark, shop.items.count(), model.SALES_PER_TASK):
+        both = materialize(shop.fact_and_sales)
     exports = {
         "fact_order_items": both.where("in_fact").select(FACT_SCHEMA.names),
         "sales_view": model.sales_view(both.where("in_sales"), shop.centers),

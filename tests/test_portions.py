@@ -2,9 +2,17 @@
 
 import pytest
 
-from tallyshop.operators import audit
+from tallyshop.operators import audit, model
 from tallyshop.plans import audits
-from tests.support import assert_matches_sql, statement_of, task_metrics, write_shop
+from tallyshop.plans.refresh import Refresh
+from tests.support import (
+    assert_matches_sql,
+    at,
+    most_rows_shuffled_to_a_task,
+    statement_of,
+    task_metrics,
+    write_shop,
+)
 
 PORTION = 1_000
 
@@ -17,6 +25,19 @@ def packed_shop(tmp_path_factory) -> str:
     return write_shop(folder, products=[{"id": 1}], inventory_items=stock)
 
 
+@pytest.fixture(scope="module")
+def busy_shop(tmp_path_factory) -> str:
+    """A shop with four portions of sales, each with an order and a buyer of its own."""
+    ids, day = range(4 * PORTION), at("2023-04-05")
+    return write_shop(
+        tmp_path_factory.mktemp("busy_shop"),
+        products=[{"id": n, "cost": 1, "retail_price": 2 + n % 7} for n in ids],
+        shop_users=[{"id": n} for n in ids],
+        shop_orders=[{"order_id": n, "user_id": n, "created_at": day} for n in ids],
+        order_items=[{"id": n, "order_id": n, "product_id": n} for n in ids],
+    )
+
+
 def most_groups_sent(spark, action) -> int:
     return max(task.shuffleWriteMetrics().recordsWritten() for task in task_metrics(spark, action))
 
@@ -29,3 +50,18 @@ def test_the_keys_of_a_large_row_group_are_shared_out(spark, packed_shop, monkey
         assert_matches_sql(job(spark, packed_shop), statement_of(job.__name__), packed_shop)
 
     assert most_groups_sent(spark, run) <= PORTION
+
+
+def test_a_refresh_joins_and_groups_sales_in_portions(spark, busy_shop, monkeypatch, tmp_path):
+    monkeypatch.setattr(audit, "KEYS_PER_TASK", PORTION)
+    monkeypatch.setattr(model, "SALES_PER_TASK", PORTION)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionNum", "1000")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    # As in a large shop, only the distribution centers are small enough to broadcast.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    refresh = Refresh(session, busy_shop, str(tmp_path))
+    # A task of a join gets about one portion from each side.
+    assert most_rows_shuffled_to_a_task(session, refresh.run) <= 2.5 * PORTION
+    assert_matches_sql(refresh.receipt(), statement_of("end_to_end_refresh"), busy_shop)
