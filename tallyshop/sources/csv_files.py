raw_tables_load: find headers and quoted line breaks in one pass

Symptom: Loading a CSV dump read every file three times.
Evidence: One pass sorted the lines to get each file's header, a second looked for quoted line breaks and a third parsed. At sf0.1 the job read 2,286,757 rows for tables of 452,410.
Fix: One hash aggregate over two flags now answers both questions, so a table without quoted line breaks goes straight to parsing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1986 -> 1661 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 18.47 -> 13.12 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 11033 -> 8996 s, shuffle 10.51 -> 10.27 GB, spill 5.85 -> 6.34 GB, read 113.92 -> 80.82 GB, longest task 73 -> 71 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1969 -> 1666 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 13.04 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -79,9 +79,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     record = F.col("line_text")
     names = ",".join(f'"?{re.escape(name)}"?' for name in schema.names)
-    is_header = record.rlike(rf"\A(?i){names}\z")
-    if refused := first_lines(spark, path).where(~is_header).first():
-        raise ValueError(f"The CSV header of {refused['path']} is not {','.join(schema.names)}.")
+    header = rf"\A(?i){names}\z"
+    unusual = first_lines(spark, path, header).where("NOT is_header OR spanning")
+    worst = unusual.orderBy("is_header").first()
+    if worst and not worst["is_header"]:
+        raise ValueError(f"The CSV header of {worst['path']} is not {','.join(schema.names)}.")
+    records = read_records(spark, path, spanning=worst is not None)
 
     def value(place: int, field: T.StructField) -> Column:
         raw = F.col("fields")[place]
@@ -90,5 +93,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return _or_refused(typed, is_sound, f"Bad {field.name}").alias(field.name)
 
     fields = _or_refused(raw_fields(record), is_record(record, len(schema)), "Wrong fields")
-    rows = read_records(spark, path).where(~is_header & (record != "")).withColumn("fields", fields)
+    rows = records.where(~record.rlike(header) & (record != "")).withColumn("fields", fields)
     return rows.select([value(place, field) for place, field in enumerate(schema)])

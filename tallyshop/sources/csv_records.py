@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyshop.functions.csv_text import ends_inside_quotes, is_record
-from tallyshop.primitives.frames import stack_reports
+from tallyshop.primitives.frames import named, stack_reports
 from tallyshop.primitives.ordering import SortedSlices, ordinal_rank
 from tallyshop.primitives.skew import with_group_figures
 from tallyshop.workspace import materialize
@@ -106,10 +106,17 @@ def read_records(spark: SparkSession, path: str, spanning: bool = True) -> DataF
     return lines.select("file_name", _without_return(F.col("text")).alias("line_text"))
 
 
-def first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and the first ``line_text`` of each file."""
-    files = _lines(spark, path).where("split = 0").groupBy("path")
-    return files.agg(_without_return(F.min_by("text", "number")).alias("line_text"))
+def first_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """The ``path`` of each file, and whether its first line ``is_header`` by the given pattern.
+
+    Spark reads the whole file to find that line, so the same pass tells whether the file is
+    ``spanning``: whether any of its lines ends inside quotes.
+    """
+    text = F.col("text")
+    # Only flags are aggregated. To keep a line's text, Spark would sort all the lines.
+    is_header = F.min_by(_without_return(text).rlike(header), F.expr("IF(split = 0, number, NULL)"))
+    spanning = F.bool_or(ends_inside_quotes(text))
+    return _lines(spark, path).groupBy("path").agg(*named(is_header=is_header, spanning=spanning))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

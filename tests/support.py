@@ -130,6 +130,11 @@ def most_rows_shuffled_to_a_task(spark, action: Callable[[], object]) -> int:
     return max(task.shuffleReadMetrics().recordsRead() for task in task_metrics(spark, action))
 
 
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """Run the action and return how many rows and lines its tasks read from files."""
+    return sum(task.inputMetrics().recordsRead() for task in task_metrics(spark, action))
+
+
 def frame(spark, table: str, *rows: Mapping) -> DataFrame:
     """Rows of one of the shop's tables; columns that are not given are null."""
     return spark.createDataFrame(list(rows), SCHEMAS[table])

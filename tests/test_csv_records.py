@@ -12,7 +12,7 @@ from tallyshop.schemas import SALES_SCHEMA
 from tallyshop.sources import csv_records
 from tallyshop.sources.csv_files import read_csv
 from tallyshop.sources.csv_records import read_lines, read_records
-from tests.support import assert_rows, most_rows_shuffled_to_a_task, tuples
+from tests.support import assert_rows, most_rows_shuffled_to_a_task, rows_read, tuples
 
 SCHEMA = T.StructType().add("id", "long").add("a", "string").add("b", "string")
 
@@ -83,6 +83,32 @@ def test_a_strict_read_fails_on_a_bad_value_or_record(spark, tmp_path, line):
         read_csv(spark, written(tmp_path, f"id,a,b\n{line}\n"), SCHEMA).collect()
 
 
+def test_a_strict_read_takes_one_pass_to_check_and_one_to_parse(splitting, tmp_path):
+    rows = [(number % 7 or None, "a, b", None if number % 2 else "") for number in range(400)]
+    path = written(tmp_path, as_csv(rows))
+
+    def read():
+        assert_rows(read_csv(splitting, path, SCHEMA), rows)
+
+    assert rows_read(splitting, read) == 2 * (len(rows) + 1)
+
+
+def test_blank_lines_empty_files_and_repeated_headers_are_skipped(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "plain.csv").write_bytes(b'\xef\xbb\xbfID,"a",b\r\n\n,,\n,,\nid,a,b\n"","",x\n')
+    (tmp_path / "spanning.csv").write_text('id,a,b\n1,"x\n\nid,a,b\n",y')
+    rows = [(None, None, None)] * 2 + [(None, "", "x"), (1, "x\n\nid,a,b\n", "y")]
+    assert_rows(read_csv(spark, str(tmp_path), SCHEMA), rows)
+
+
+@pytest.mark.parametrize("first", ["", "1,x,y", '1,"x\ny",z'])
+def test_a_header_must_be_the_first_line_of_every_file(splitting, tmp_path, first):
+    (tmp_path / "a.csv").write_text('id,a,b\n1,"x\ny",z\n')
+    (tmp_path / "late.csv").write_text(f"{first}\n" + "id,a,b\n" * 200)
+    with pytest.raises(ValueError, match="CSV header of .*late.csv"):
+        read_csv(splitting, str(tmp_path), SCHEMA)
+
+
 def test_broken_records_of_a_sales_file_are_quarantined(spark, tmp_path):
     sale = {"order_id": "7", "user_age": "adult", "product_name": '"two\nlines"', "user_city": '""'}
     sale |= {"product_sku": 'x\uffffy', "revenue": "5"}
