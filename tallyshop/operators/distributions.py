distribution_report: count each column once for all four plots

Symptom: The report read 52.8 million rows to describe 787,599 sales.
Evidence: The density, Q-Q and box plots each counted and sorted the same values. The histogram and the box plot each copied the stored input, and the summary read all 15.7 million Q-Q points back.
Fix: The plots share one exact count of the values and its five-number summary (CountedColumns). The Q-Q fit is computed once and serves both the plot and the summary, so plot_summary now takes the fits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1953 -> 1474 s, shuffle 3.03 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 3.05 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9792 -> 6751 s, shuffle 19.04 -> 13.15 GB, spill 3.59 -> 2.42 GB, read 39.28 -> 18.12 GB, longest task 118 -> 63 s, peak JVM execution memory of a task 884 -> 906 MB; with hot keys, at 1 GB of input CPU 1916 -> 1420 s, shuffle 2.95 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 2.99 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,7 +1,8 @@
 """The numbers behind distribution plots: histograms, density curves and normal Q-Q plots.
 
 Each function treats every column of the table it is given, so select the columns first. Nulls, NaN
-and infinities are skipped, and a column without values gives no rows.
+and infinities are skipped, and a column without values gives no rows. To draw several plots of one
+table, give each the same ``CountedColumns``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from tallyshop.functions.numbers import as_double, is_finite, ratio
 from tallyshop.operators.statistics import (
     FIVE_NUMBERS,
+    CountedColumns,
     beside_column_figures,
     is_exact,
     numeric_cells,
@@ -37,7 +39,9 @@ KERNEL_REACH = 39
 PEAK_SHARE = 0.999999
 
 
-def _values(df: DataFrame) -> Distribution:
+def _values(df: DataFrame | CountedColumns) -> Distribution | CountedColumns:
+    if isinstance(df, CountedColumns):
+        return df
     return Distribution(numeric_cells(df), "value", ["column_name"])
 
 
@@ -100,13 +104,23 @@ def _placed(table: DataFrame, kind: T.DataType, scales: Sequence[tuple[Column, d
     return cells.select(*named(grid_no=scale["grid_no"], bin_no=number.cast("int")))
 
 
-def histogram(df: DataFrame, bins: int | Mapping[str, Sequence[int]] = 30) -> DataFrame:
+def _countable_with_ranges(df: DataFrame | CountedColumns) -> tuple[DataFrame, Sequence]:
+    """A scan of the countable values, and the two ends of each of its columns."""
+    if isinstance(df, CountedColumns):
+        return df.table.select([_countable(field) for field in df.table.schema]), df.ranges()
+    table = materialize(df.select([_countable(field) for field in df.schema]))
+    ranges = table.agg(*(F.array(F.min(c), F.max(c)) for c in map(column, df.columns))).first()
+    return table, ranges
+
+
+def histogram(
+    df: DataFrame | CountedColumns, bins: int | Mapping[str, Sequence[int]] = 30
+) -> DataFrame:
     """Equal-width histograms with their empty bins, without shuffling values.
 
     ``bins`` is one number of bins for all columns, or lists for each column the numbers wanted.
     """
-    table = materialize(df.select([_countable(field) for field in df.schema]))
-    ranges = table.agg(*(F.array(F.min(c), F.max(c)) for c in map(column, df.columns))).first()
+    table, ranges = _countable_with_ranges(df)
     grids, scales = [], defaultdict(list)
     for field, ends in zip(table.schema, ranges):
         start, end = (each or 0 for each in ends)
@@ -160,7 +174,7 @@ def auto_histogram(df: DataFrame) -> DataFrame:
     return stack_reports(without_rounding(df, _automatic_bins))
 
 
-def density_curve(df: DataFrame, points: int = 200) -> DataFrame:
+def density_curve(df: DataFrame | CountedColumns, points: int = 200) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, at evenly spaced points of each range.
 
     Each different value is weighed once, and only against the points that its kernel reaches.
@@ -203,40 +217,58 @@ def density_curve(df: DataFrame, points: int = 200) -> DataFrame:
     )
 
 
-def normal_qq(df: DataFrame) -> DataFrame:
-    """Every sorted value beside its normal quantile, with the least-squares line of its column."""
-    copies = repeat_rows(_values(df).cumulative(), F.col("occurrences"), "copy")
+def _qq_pairs(values: Distribution | CountedColumns) -> DataFrame:
+    if isinstance(values, CountedColumns):
+        copies = values.copies
+    else:
+        copies = repeat_rows(values.cumulative(), F.col("occurrences"), "copy")
     placed = copies.withColumn("place", F.col("below") + F.col("copy"))
     position = filliben_position(F.col("place"), F.col("n"))
     pairs = with_normal_quantile(placed, "theoretical", position)
-    pairs = pairs.select("column_name", "place", F.col("value").alias("observed"), "theoretical")
-    lines = pairs.groupBy("column_name").agg(
-        F.regr_slope("observed", "theoretical").alias("slope"),
-        F.regr_intercept("observed", "theoretical").alias("intercept"),
+    return pairs.select("column_name", "place", F.col("value").alias("observed"), "theoretical")
+
+
+def _fitted(pairs: DataFrame) -> DataFrame:
+    pair = "observed", "theoretical"
+    figures = named(
+        n=F.count("*"),
+        varies=F.max("observed") > F.min("observed"),
+        slope=F.regr_slope(*pair),
+        intercept=F.regr_intercept(*pair),
+        correlation=ratio(F.regr_sxy(*pair), F.sqrt(F.regr_sxx(*pair) * F.regr_syy(*pair))),
     )
-    return beside_column_figures(pairs, lines)
+    return pairs.groupBy("column_name").agg(*figures)
+
+
+def qq_fits(df: DataFrame | CountedColumns) -> DataFrame:
+    """For each column's Q-Q plot: its size, whether its values vary, its line and correlation."""
+    return _fitted(_qq_pairs(_values(df)))
+
+
+def normal_qq(df: DataFrame | CountedColumns, fits: DataFrame | None = None) -> DataFrame:
+    """Every sorted value beside its normal quantile, with the least-squares line of its column.
+
+    A caller that has stored the ``qq_fits`` of ``df`` passes them as ``fits``.
+    """
+    pairs = _qq_pairs(_values(df))
+    lines = _fitted(pairs) if fits is None else fits
+    return beside_column_figures(pairs, lines.select("column_name", "slope", "intercept"))
 
 
 def plot_summary(
-    names: Sequence[str], curves: DataFrame, quantile_plots: DataFrame, boxes: DataFrame
+    names: Sequence[str], curves: DataFrame, fits: DataFrame, boxes: DataFrame
 ) -> DataFrame:
-    """One row for each named column, from its ``density_curve``, ``normal_qq`` and box."""
+    """One row for each named column, from its ``density_curve``, ``qq_fits`` and box."""
     highest = F.max("density").over(Window.partitionBy("column_name"))
     is_peak = F.col("density") >= PEAK_SHARE * F.col("peak_density")
     peaks = curves.withColumn("peak_density", highest).where(is_peak).groupBy("column_name")
     peaks = peaks.agg(
         *named(bandwidth=F.max("bandwidth"), peak_x=F.min("x"), peak_density=F.max("peak_density"))
     )
-    pair = "observed", "theoretical"
-    line = {
-        "qq_slope": F.max("slope"),
-        "qq_intercept": F.max("intercept"),
-        "qq_correlation": ratio(F.regr_sxy(*pair), F.sqrt(F.regr_sxx(*pair) * F.regr_syy(*pair))),
-    }
-    varies = F.max("observed") > F.min("observed")
-    fits = quantile_plots.groupBy("column_name").agg(
-        F.count("*").alias("n"), *(F.when(varies, each).alias(name) for name, each in line.items())
-    )
+    line = [
+        F.when(F.col("varies"), F.col(name)).alias(f"qq_{name}")
+        for name in ("slope", "intercept", "correlation")
+    ]
     outlying = (F.col("points_below") + F.col("points_above")).alias("outlying_points")
     summary = fits.join(peaks, "column_name", "left").join(boxes, "column_name")
     summary = summary.select("column_name", "n", *peaks.columns[1:], *line, outlying)

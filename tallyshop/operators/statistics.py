@@ -6,8 +6,9 @@ and infinities are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
+from functools import cached_property
 from itertools import combinations
 from typing import TypeVar
 
@@ -27,6 +28,7 @@ from tallyshop.primitives.frames import (
     with_every_label,
 )
 from tallyshop.primitives.quantiles import Distribution, fences
+from tallyshop.primitives.skew import repeat_rows
 from tallyshop.workspace import concurrently, materialize
 
 Report = TypeVar("Report")
@@ -35,7 +37,8 @@ Report = TypeVar("Report")
 EXACT = T.DecimalType(31, 12)
 _EXACT_QUARTILE = T.DecimalType(33, 14)
 
-FIVE_NUMBERS = {"min_value": 0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_value": 1}
+_BOX_NUMBERS = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+FIVE_NUMBERS = {"min_value": 0, **_BOX_NUMBERS, "max_value": 1}
 NINE_NUMBERS = {
     "min_value": 0,
     "p01": 0.01,
@@ -90,7 +93,9 @@ def _exact_cells(df: DataFrame) -> DataFrame:
     return to_long(df, {field.name: number(field) for field in df.schema})
 
 
-def without_rounding(df: DataFrame, report: Callable[[Distribution], Report]) -> list[Report]:
+def without_rounding(
+    df: DataFrame, report: Callable[[Distribution], Report], is_stored: bool = False
+) -> list[Report]:
     """One report on the columns that fit ``EXACT`` and one on the doubles, if there are any.
 
     For reports that decide on which side of a border a value lies.
@@ -100,7 +105,7 @@ def without_rounding(df: DataFrame, report: Callable[[Distribution], Report]) ->
         for cells, wanted in ((_exact_cells, True), (numeric_cells, False))
         if (names := [column(f.name) for f in df.schema if is_exact(f.dataType) == wanted])
     }
-    table = materialize(df) if len(families) > 1 else df
+    table = materialize(df) if len(families) > 1 and not is_stored else df
 
     def report_on(cells: Callable[[DataFrame], DataFrame]) -> Report:
         return report(Distribution(cells(table.select(families[cells])), "value", ["column_name"]))
@@ -108,12 +113,52 @@ def without_rounding(df: DataFrame, report: Callable[[Distribution], Report]) ->
     return list(concurrently(df.sparkSession, report_on, families).values())
 
 
+def _values_and_quantiles(
+    df: DataFrame, probabilities: Mapping[str, float], is_stored: bool = False
+) -> list[tuple[Distribution, DataFrame]]:
+    """The unrounded values of each family of columns, with their stored quantiles."""
+    return without_rounding(
+        df, lambda values: (values, materialize(values.quantiles(probabilities))), is_stored
+    )
+
+
+def _stacked_as_doubles(frames: Iterable[DataFrame], *names: str) -> DataFrame:
+    return stack_reports(df.withColumns({name: as_double(name) for name in names}) for df in frames)
+
+
+class CountedColumns:
+    """The values of each column of a stored table, counted and sorted once for several plots.
+
+    Give it to the plots in place of the table. ``families`` and ``ranges`` are unrounded, for
+    fences and bins; ``counts``, ``five_numbers`` and ``copies`` hold doubles.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+        self.families = _values_and_quantiles(table, FIVE_NUMBERS, is_stored=True)
+        self._values, self._quantiles = zip(*self.families)
+        self.counts = _stacked_as_doubles((each.counts for each in self._values), "value")
+        self.five_numbers = _stacked_as_doubles(self._quantiles, *FIVE_NUMBERS)
+
+    def ranges(self) -> list[tuple]:
+        """The smallest and largest value of each column in turn, or two nulls if it has none."""
+        rows = [row for quantiles in self._quantiles for row in quantiles.collect()]
+        ends = {row["column_name"]: (row["min_value"], row["max_value"]) for row in rows}
+        return [ends.get(name, (None, None)) for name in self.table.columns]
+
+    @cached_property
+    def copies(self) -> DataFrame:
+        """The cumulative counts, with a numbered ``copy`` for each occurrence of a value."""
+        cumulative = _stacked_as_doubles((each.cumulative() for each in self._values), "value")
+        return repeat_rows(cumulative, F.col("occurrences"), "copy", is_reused=True)
+
+
 def beside_column_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     """Join rows to figures of their column. These are a few rows per column, so are broadcast."""
     return rows.join(F.broadcast(figures), "column_name")
 
 
-def _regrouped(values: Distribution, figures: DataFrame) -> GroupedData:
+def _regrouped(values: Distribution | CountedColumns, figures: DataFrame) -> GroupedData:
     """The counted values grouped by column, with that column's ``figures`` in reach."""
     return beside_column_figures(values.counts, figures).groupBy(figures.columns)
 
@@ -126,16 +171,18 @@ def _occurrences_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("occurrences")))
 
 
-def summarize(values: Distribution) -> DataFrame:
+def summarize(values: Distribution | CountedColumns) -> DataFrame:
     """Count, mean, sample deviation and five-number summary of each column that has values.
 
     Deviations are summed around the median, which keeps large ids from swamping their own spread.
     """
+    is_shared = isinstance(values, CountedColumns)
+    five_numbers = values.five_numbers if is_shared else values.quantiles(FIVE_NUMBERS)
     deviation = as_double(F.col("value") - F.col("p50"))
     first, second = (F.sum(F.col("occurrences") * deviation**power) for power in (1, 2))
     variance = ratio(second - first * first / F.col("n"), F.col("n") - 1)
     moments = named(mean_value=F.col("p50") + first / F.col("n"), std_dev=F.sqrt(variance))
-    summary = _regrouped(values, values.quantiles(FIVE_NUMBERS)).agg(*moments)
+    summary = _regrouped(values, five_numbers).agg(*moments)
     return summary.select("column_name", "n", "mean_value", "std_dev", *_doubles(*FIVE_NUMBERS))
 
 
@@ -169,13 +216,13 @@ def outlier_summary(df: DataFrame) -> DataFrame:
     return with_every_label(summary, "column_name", df.columns, counts)
 
 
-def _boxes_and_points(values: Distribution) -> tuple[DataFrame, DataFrame]:
-    quartiles = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-    boxes = values.quantiles(quartiles)
+def _boxes_and_points(values: Distribution, quantiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    quartiles = {"q1": F.col("p25"), "q2": F.col("p50"), "q3": F.col("p75")}
+    boxes = quantiles.select("column_name", *named(**quartiles))
     if values.counts.schema["value"].dataType == EXACT:
         # Without digits to spare, Spark would round the fences.
         boxes = boxes.withColumns({name: F.col(name).cast(_EXACT_QUARTILE) for name in quartiles})
-    boxes = materialize(boxes.withColumns(fences()))
+    boxes = boxes.withColumns(fences())
     value = F.col("value")
     below, above = value < F.col("lower_bound"), value > F.col("upper_bound")
     reach = dict(
@@ -192,9 +239,11 @@ def _boxes_and_points(values: Distribution) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def box_stats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def box_stats(df: DataFrame | CountedColumns) -> tuple[DataFrame, DataFrame]:
     """The numbers behind a box plot of each column: the boxes, and the points beyond the fences."""
-    boxes, points = zip(*without_rounding(df, _boxes_and_points))
+    is_shared = isinstance(df, CountedColumns)
+    families = df.families if is_shared else _values_and_quantiles(df, _BOX_NUMBERS)
+    boxes, points = zip(*(_boxes_and_points(*family) for family in families))
     return stack_reports(boxes), stack_reports(points)
 
 

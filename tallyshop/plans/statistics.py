@@ -85,16 +85,18 @@ def distribution_report(
 ) -> DataFrame:
     """Store histogram, density, Q-Q plot and box of every numeric column, and summarise them."""
     table = materialize(_chosen(spark, data_dir, columns) if columns else _numbers(spark, data_dir))
+    counted = statistics.CountedColumns(table)
+    fits = materialize(distributions.qq_fits(counted))
     plots = {
         "histogram": distributions.histogram,
         "density_curve": distributions.density_curve,
-        "normal_qq": distributions.normal_qq,
+        "normal_qq": lambda df: distributions.normal_qq(df, fits),
         "box_stats": lambda df: statistics.box_stats(df)[0],
     }
-    drawn = concurrently(spark, lambda name: plots[name](table), plots)
+    drawn = concurrently(spark, lambda name: plots[name](counted), plots)
     stored = store_tables(spark, drawn, output_folder(spark, output_dir, "distributions"))
-    _, curves, quantile_plots, boxes = stored.values()
-    return distributions.plot_summary(table.columns, curves, quantile_plots, boxes)
+    curves, boxes = stored["density_curve"], stored["box_stats"]
+    return distributions.plot_summary(table.columns, curves, fits, boxes)
 
 
 def money_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

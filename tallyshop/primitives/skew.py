@@ -44,15 +44,18 @@ def with_group_figures(
     return df.join(materialize(figures), list(by)) if few_groups else lookup(df, figures, by)
 
 
-def repeat_rows(df: DataFrame, times: Column, number: str) -> DataFrame:
+def repeat_rows(df: DataFrame, times: Column, number: str, is_reused: bool = False) -> DataFrame:
     """Each row ``times`` times, its copies numbered from 1 in the column ``number``.
 
     The count is first cut into chunks, which are spread over the cluster, so that a row with
-    billions of copies is not expanded by a single task.
+    billions of copies is not expanded by a single task. If the result ``is_reused``, the spread
+    chunks are stored, which takes less room than their copies.
     """
     counted = df.withColumn("_times", times.cast("long")).where(F.col("_times") > 0)
     starts = F.sequence(F.lit(1).cast("long"), "_times", F.lit(ROWS_PER_CHUNK))
     chunks = counted.withColumn("_start", F.explode(starts))
     last = F.least(F.col("_start") + (ROWS_PER_CHUNK - 1), F.col("_times"))
     spread = chunks.repartition(shuffle_partitions(df.sparkSession))
+    if is_reused:
+        spread = materialize(spread)
     return spread.withColumn(number, F.explode(F.sequence("_start", last))).drop("_times", "_start")

@@ -3,6 +3,7 @@
 import math
 from datetime import date
 from decimal import Decimal
+from itertools import cycle
 from statistics import NormalDist
 
 import numpy as np
@@ -171,3 +172,35 @@ def test_the_distribution_report_equals_one_made_with_numpy(request, spark, tmp_
     expected = [(name, *plots_summarised(values)) for name, values in table.items()]
     assert_rows(distribution_report(spark, folder, str(tmp_path)), expected)
     assert len(list(tmp_path.glob("*.parquet"))) == 4
+
+
+@pytest.mark.parametrize("names", ["id price x same none", "id", "x"])
+def test_plots_of_shared_counts_equal_those_drawn_alone(wide_spark, names):
+    # Neighbouring ids of this size are one and the same double.
+    ids = [None, 2**62, 2**62, *range(2**62, 2**62 + 9000, 300)]
+    amounts = [None, *map(Decimal, ["9.99", "9.99", "14.99", "19.99", "34.99"])]
+    doubles = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 1.5, 2.5, 70.0]
+    rows = list(zip(ids * 2, cycle(amounts), cycle(doubles), cycle([7]), cycle([None])))
+    schema = "id long, price decimal(28, 12), x double, same int, none int"
+    table = wide_spark.createDataFrame(rows, schema).select(names.split())
+    counted = statistics.CountedColumns(table)
+    for plot in (distributions.histogram, distributions.density_curve, distributions.normal_qq):
+        shared, alone = plot(counted), plot(table)
+        assert shared.dtypes == alone.dtypes
+        # The ids are so large that their line depends on the order of summing.
+        assert_rows(shared.drop("slope"), tuples(alone.drop("slope")))
+    for shared, alone in zip(statistics.box_stats(counted), statistics.box_stats(table)):
+        assert_rows(shared, tuples(alone))
+
+
+def test_the_distribution_report_stores_the_plots_of_odd_sales(spark, odd_shop, tmp_path):
+    table = profiling.select_by_type(Shop(spark, odd_shop).sales_view, "number")
+    distribution_report(spark, odd_shop, str(tmp_path))
+    plots = {
+        "histogram": distributions.histogram(table),
+        "density_curve": distributions.density_curve(table),
+        "normal_qq": distributions.normal_qq(table),
+        "box_stats": statistics.box_stats(table)[0],
+    }
+    for name, alone in plots.items():
+        assert_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet"), tuples(alone))

@@ -68,3 +68,11 @@ def test_the_items_are_joined_once(spark, small_shop, written, job):
 def test_scoring_writes_the_whole_customer_table_once(spark, small_shop, written):
     JOBS["customer_segment_summary"](spark, small_shop)
     assert sum("total_items" in df.columns for df in written) == 1
+
+
+def test_the_distribution_report_counts_each_column_once(spark, small_shop, written):
+    summary = JOBS["distribution_report"](spark, small_shop)
+    assert sum("order_item_id" in df.columns for df in written) == 1
+    counted = [dict(df.dtypes)["value"] for df in written if "_slice" in df.columns]
+    assert sorted(counted) == ["decimal(31,12)", "double"]
+    assert not any("normal_qq" in file for file in summary.inputFiles())
