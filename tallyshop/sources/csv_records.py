@@ -7,14 +7,19 @@ two bits per block then tell every block how it really starts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyshop.functions.csv_text import ends_inside_quotes, is_record
 from tallyshop.primitives.frames import named, stack_reports
 from tallyshop.primitives.ordering import SortedSlices, ordinal_rank
+from tallyshop.primitives.portions import small_partitions
 from tallyshop.primitives.skew import with_group_figures
-from tallyshop.workspace import materialize
+from tallyshop.workspace import materialize, materialize_by
+
+Classifier = Callable[[DataFrame], DataFrame]
 
 # A quote that is still open after so many bytes is taken for a mistake in its own line.
 MAX_RECORD_BYTES = 64 << 20
@@ -22,6 +27,9 @@ MAX_RECORD_BYTES = 64 << 20
 # Whole splits are too few and too large to spread evenly by their hash, so they are cut in blocks.
 BLOCK_LINES = 16_384
 
+# Blocks are dealt by hash, so a task may get twice its share. It should still hold only one split.
+TASKS_PER_SPLIT = 2
+
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line with its carriage return, if any. ``split`` and ``number`` give their order."""
@@ -38,6 +46,17 @@ def _without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
+def _line_text() -> Column:
+    return _without_return(F.col("text")).alias("line_text")
+
+
+def _stored_by_class(lines: DataFrame, classify: Classifier | None, *flags: str) -> DataFrame:
+    """Store the lines apart by ``flags`` and by the columns that ``classify`` adds to them."""
+    classified = classify(lines.select("*", _line_text())).drop("line_text") if classify else lines
+    classes = [name for name in classified.columns if name not in lines.columns]
+    return materialize_by(classified, [*flags, *classes])
+
+
 def _with_history(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Sum up the earlier steps for ``_starts_inside``.
 
@@ -55,55 +74,75 @@ def _starts_inside(first_does: Column) -> Column:
     return (F.col("swaps") + F.coalesce("settled", first_does.cast("int"))) % 2 == 1
 
 
-def _marked(lines: DataFrame) -> DataFrame:
-    """The lines with whether each ``continues`` a quoted field."""
-    text = F.col("text")
+def _marked(lines: DataFrame, classify: Classifier | None) -> DataFrame:
+    """The lines, each classified as if it were a record, with whether it ``continues`` a field.
+
+    A line ``is_plain`` if it starts and ends outside quotes however its block starts. Such lines
+    are stored apart, as the others are enough to tell how each block ends.
+    """
+    text, tasks = F.col("text"), TASKS_PER_SPLIT * lines.rdd.getNumPartitions()
     endings = {
         "from_outside": ends_inside_quotes(text),
         "from_inside": ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text)),
     }
     block = ["path", "split", "block"]
     lines = lines.withColumns({**endings, "block": F.expr(f"number div {BLOCK_LINES}")})
-    lines = materialize(_with_history(lines, Window.partitionBy(*block).orderBy("number")))
+    lines = _with_history(lines, Window.partitionBy(*block).orderBy("number"))
+    may_continue = _starts_inside(F.lit(False)) | _starts_inside(F.lit(True))
+    lines = lines.withColumn("is_plain", ~may_continue & ~F.col("from_outside"))
+    with small_partitions(lines.sparkSession, tasks, 1):
+        lines = _stored_by_class(lines, classify, "is_plain")
 
     def ending(start: bool) -> Column:
         after = F.when(_starts_inside(F.lit(start)), F.col("from_inside"))
         return F.max_by(after.otherwise(F.col("from_outside")), "number")
 
-    blocks = lines.groupBy(*block)
+    blocks = lines.where("NOT is_plain").groupBy(*block)
     blocks = blocks.agg(ending(False).alias("from_outside"), ending(True).alias("from_inside"))
     blocks = _with_history(blocks, Window.partitionBy("path").orderBy("split", "block"))
-    starts = blocks.select(*block, _starts_inside(F.lit(False)).alias("start"))
+    starts = materialize(blocks.select(*block, _starts_inside(F.lit(False)).alias("start")))
     placed = lines.join(F.broadcast(starts), block)
     return placed.withColumn("continues", _starts_inside(F.col("start")))
 
 
-def _joined(lines: DataFrame) -> DataFrame:
-    """The lines, with those that together make one proper record joined."""
-    lines, is_part = _marked(lines), F.col("continues") | F.col("from_outside")
+def _joined(lines: DataFrame, classify: Classifier | None) -> DataFrame:
+    """The classified lines, with those that together make one proper record joined."""
+    lines = _marked(lines, classify)
+    is_part = ~F.col("is_plain") & (F.col("continues") | F.col("from_outside"))
     parts = SortedSlices(lines.where(is_part), ["split", "number"], by=["path"])
     parts = parts.running_sums({"record": (~F.col("continues")).cast("int")})
     parts = with_group_figures(parts, ["path", "record"], size=F.sum(F.octet_length("text") + 1))
-    fits = F.col("size") <= MAX_RECORD_BYTES
+    # Each line of a run that is too long makes a group of its own.
+    apart = F.when(F.col("size") > MAX_RECORD_BYTES, F.col("number"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "number", "text")))["text"]
-    runs = parts.where(fits).groupBy("path", "file_name", "record").agg(in_order.alias("lines"))
+    runs = parts.groupBy("path", "file_name", "record", apart).agg(in_order.alias("lines"))
     whole = F.array_join("lines", "\n")
     is_proper = is_record(_without_return(whole))
     records = F.explode(F.when(is_proper, F.array(whole)).otherwise(F.col("lines")))
-    found = [lines.where(~is_part), parts.where(~fits), runs.withColumn("text", records)]
-    return stack_reports(each.select("file_name", "text") for each in found)
+    from_parts = runs.select("file_name", records.alias("text"))
+    if classify:
+        from_parts = _stored_by_class(from_parts, classify)
+    return stack_reports([lines.where(~is_part), from_parts]).select("*", _line_text())
 
 
-def read_records(spark: SparkSession, path: str, spanning: bool = True) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, spanning: bool = True, classify: Classifier | None = None
+) -> DataFrame:
     """The records of CSV files, headers too, as ``(file_name, line_text)`` rows.
 
     If ``spanning``, a quoted field may hold line breaks; the lines after a quote that never closes
     properly stay records of their own. Otherwise every line is a record.
+
+    ``classify`` may add columns that sort each ``line_text`` into one of a few classes. Files whose
+    lines have to be joined are stored by class, so a filter for one class reads only its records.
     """
     lines = _lines(spark, path)
+    records = lines.select("file_name", _line_text())
+    if classify:
+        records = classify(records)
     if spanning and not lines.where(ends_inside_quotes(F.col("text"))).isEmpty():
-        lines = _joined(lines)
-    return lines.select("file_name", _without_return(F.col("text")).alias("line_text"))
+        return _joined(lines, classify).select(records.columns)
+    return records
 
 
 def first_lines(spark: SparkSession, path: str, header: str) -> DataFrame:

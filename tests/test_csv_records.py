@@ -62,6 +62,15 @@ def test_the_lines_of_a_large_split_are_spread_over_tasks(wide_spark, tmp_path):
     assert most_rows_shuffled_to_a_task(wide_spark, read) < 2 * count
 
 
+def test_more_splits_are_stored_by_more_tasks(splitting, tmp_path):
+    splitting.conf.set("spark.sql.shuffle.partitions", "1")
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionNum", "1000")
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    path = written(tmp_path, "1,a,b\n" * 1000 + '2,"a\nb"\n')
+    assert most_rows_shuffled_to_a_task(splitting, lambda: read_records(splitting, path)) < 700
+
+
 def test_fields_may_span_blocks_within_and_across_splits(splitting, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "BLOCK_LINES", 3)
     rows = [(number, '",\n' * (number % 5), "x\n" * (number % 8)) for number in range(100)]
@@ -120,6 +129,34 @@ def test_broken_records_of_a_sales_file_are_quarantined(spark, tmp_path):
     assert_rows(quarantine, [("export.csv", line) for line in broken])
 
 
+def sale_line(**fields):
+    return ",".join(str(fields.get(name, "")) for name in SALES_SCHEMA.names)
+
+
+def test_the_stored_lines_of_a_sales_file_are_read_once(spark, tmp_path):
+    lines = [sale_line(order_id=number, product_name='"a, b"') for number in range(2000)]
+    lines[5:5] = [sale_line(product_name='"two\nlines"'), "1,2,3"]
+    path = written(tmp_path, "\n".join(lines))
+    # One pass over the file and one over its stored lines, plus the few that are joined.
+    assert rows_read(spark, lambda: load_sales_file(spark, path, str(tmp_path))) < 2.1 * len(lines)
+
+
+def test_a_line_within_a_field_gets_no_verdict_of_its_own(splitting, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "BLOCK_LINES", 3)
+    header = ",".join(SALES_SCHEMA.names)
+    name = "\r\n".join(["a", sale_line(order_id=9), header, "", sale_line(), "b"])
+    records = [header, sale_line(order_id=1, product_name=f'"{name}"'), sale_line()]
+    records += [sale_line(order_id=1, product_name='"c, d"')]
+    broken = ["", '1,"too\nfew"', '2,"never closed']
+    path = written(tmp_path, "\r\n".join([*records * 3, *broken, sale_line(order_id=2)]))
+    sales = load_sales_file(splitting, path, str(tmp_path))
+    expected = [(1, name), (None, "unidentified"), (1, "c, d")] * 3 + [(2, "unidentified")]
+    assert sales.columns == ["file_name", *SALES_SCHEMA.names, "order_month"]
+    assert_rows(sales.select("order_id", "product_name"), expected)
+    quarantine = splitting.read.parquet(f"{tmp_path}/rejected_lines.parquet")
+    assert_rows(quarantine, [("export.csv", line) for line in broken])
+
+
 def test_line_ids_depend_neither_on_splits_nor_on_other_files(spark, splitting, tmp_path):
     alone = tuples(read_lines(spark, written(tmp_path, "same line\n" * 200)))
     (tmp_path / "another.csv").write_text("same line\n")
