@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
-from functools import cached_property
 from itertools import combinations
 from typing import TypeVar
 
@@ -130,15 +129,19 @@ class CountedColumns:
     """The values of each column of a stored table, counted and sorted once for several plots.
 
     Give it to the plots in place of the table. ``families`` and ``ranges`` are unrounded, for
-    fences and bins; ``counts``, ``five_numbers`` and ``copies`` hold doubles.
+    fences and bins. ``five_numbers``, ``counts`` and ``copies`` hold doubles; the last are the
+    cumulative counts with a numbered ``copy`` for each occurrence of a value.
     """
 
     def __init__(self, table: DataFrame):
         self.table = table
         self.families = _values_and_quantiles(table, FIVE_NUMBERS, is_stored=True)
-        self._values, self._quantiles = zip(*self.families)
-        self.counts = _stacked_as_doubles((each.counts for each in self._values), "value")
+        values, self._quantiles = zip(*self.families)
         self.five_numbers = _stacked_as_doubles(self._quantiles, *FIVE_NUMBERS)
+        cumulative = _stacked_as_doubles((each.cumulative() for each in values), "value")
+        self.copies = repeat_rows(cumulative, F.col("occurrences"), "copy", is_reused=True)
+        # Unlike the sorted counts, these are spread evenly over tasks and need no conversion.
+        self.counts = self.copies.where("copy = 1").select("column_name", "value", "occurrences")
 
     def ranges(self) -> list[tuple]:
         """The smallest and largest value of each column in turn, or two nulls if it has none."""
@@ -146,12 +149,6 @@ class CountedColumns:
         ends = {row["column_name"]: (row["min_value"], row["max_value"]) for row in rows}
         return [ends.get(name, (None, None)) for name in self.table.columns]
 
-    @cached_property
-    def copies(self) -> DataFrame:
-        """The cumulative counts, with a numbered ``copy`` for each occurrence of a value."""
-        cumulative = _stacked_as_doubles((each.cumulative() for each in self._values), "value")
-        return repeat_rows(cumulative, F.col("occurrences"), "copy", is_reused=True)
-
 
 def beside_column_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     """Join rows to figures of their column. These are a few rows per column, so are broadcast."""

@@ -177,7 +177,7 @@ def test_the_distribution_report_equals_one_made_with_numpy(request, spark, tmp_
 @pytest.mark.parametrize("names", ["id price x same none", "id", "x"])
 def test_plots_of_shared_counts_equal_those_drawn_alone(wide_spark, names):
     # Neighbouring ids of this size are one and the same double.
-    ids = [None, 2**62, 2**62, *range(2**62, 2**62 + 9000, 300)]
+    ids = [None, 2**62, 2**62, 2**62 + 1, *range(0, 2**62, 2**57)]
     amounts = [None, *map(Decimal, ["9.99", "9.99", "14.99", "19.99", "34.99"])]
     doubles = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 1.5, 2.5, 70.0]
     rows = list(zip(ids * 2, cycle(amounts), cycle(doubles), cycle([7]), cycle([None])))
@@ -187,8 +187,7 @@ def test_plots_of_shared_counts_equal_those_drawn_alone(wide_spark, names):
     for plot in (distributions.histogram, distributions.density_curve, distributions.normal_qq):
         shared, alone = plot(counted), plot(table)
         assert shared.dtypes == alone.dtypes
-        # The ids are so large that their line depends on the order of summing.
-        assert_rows(shared.drop("slope"), tuples(alone.drop("slope")))
+        assert_rows(shared, tuples(alone))
     for shared, alone in zip(statistics.box_stats(counted), statistics.box_stats(table)):
         assert_rows(shared, tuples(alone))
 

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyshop.operators.distributions import density_curve
+from tallyshop.operators.statistics import CountedColumns
 from tallyshop.plans.catalog import JOBS
 from tests.support import final_plan
 
@@ -43,6 +45,13 @@ def test_monthly_revenue_counts_orders_and_buyers_without_multiplying_rows(wide_
     assert "Expand" not in final_plan(JOBS["revenue_by_month"](wide_spark, small_shop))
 
 
+def test_density_kernels_are_summed_by_number_from_one_scan(wide_spark):
+    table = wide_spark.range(50).selectExpr("id", "sqrt(id) AS root")
+    plan = final_plan(density_curve(CountedColumns(table))).partition("Initial Plan")[0]
+    assert not re.search(r"HashAggregate\(keys=\[column_name", plan)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bvalue#", plan)) == 1
+
+
 @pytest.fixture
 def written(monkeypatch):
     """Every DataFrame that is written during the test."""
