raw_tables_load: convert each CSV value once

Symptom: Parsing the dump was the costliest step of the load.
Evidence: The plan unquoted and cast every field twice, once to see whether it was readable and once for its value. At ten times sf0.1, parsing and storing the five largest tables took 57 CPU seconds.
Fix: A field is cast once. Only a null result is looked at again, to tell an empty field from a bad one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1986 -> 1661 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 18.47 -> 13.12 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 11033 -> 8996 s, shuffle 10.51 -> 10.27 GB, spill 5.85 -> 6.34 GB, read 113.92 -> 80.82 GB, longest task 73 -> 71 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1969 -> 1666 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 13.04 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -88,9 +88,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     def value(place: int, field: T.StructField) -> Column:
         raw = F.col("fields")[place]
-        typed = unquoted(raw).try_cast(field.dataType)
-        is_sound = typed.isNotNull() | raw.isin("", '""')
-        return _or_refused(typed, is_sound, f"Bad {field.name}").alias(field.name)
+        missing = _or_refused(F.lit(None), raw.isin("", '""'), f"Bad {field.name}")
+        return F.coalesce(unquoted(raw).try_cast(field.dataType), missing).alias(field.name)
 
     fields = _or_refused(raw_fields(record), is_record(record, len(schema)), "Wrong fields")
     rows = records.where(~record.rlike(header) & (record != "")).withColumn("fields", fields)

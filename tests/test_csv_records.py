@@ -12,7 +12,7 @@ from tallyshop.schemas import SALES_SCHEMA
 from tallyshop.sources import csv_records
 from tallyshop.sources.csv_files import read_csv
 from tallyshop.sources.csv_records import read_lines, read_records
-from tests.support import assert_rows, most_rows_shuffled_to_a_task, rows_read, tuples
+from tests.support import assert_rows, final_plan, most_rows_shuffled_to_a_task, rows_read, tuples
 
 SCHEMA = T.StructType().add("id", "long").add("a", "string").add("b", "string")
 
@@ -102,6 +102,11 @@ def test_a_strict_read_takes_one_pass_to_check_and_one_to_parse(splitting, tmp_p
     assert rows_read(splitting, read) == 2 * (len(rows) + 1)
 
 
+def test_a_strict_read_converts_each_value_once(spark, tmp_path):
+    table = read_csv(spark, written(tmp_path, as_csv([(1, "a", "b")])), SCHEMA)
+    assert final_plan(table).count("try_cast(") == 1
+
+
 def test_blank_lines_empty_files_and_repeated_headers_are_skipped(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     (tmp_path / "plain.csv").write_bytes(b'\xef\xbb\xbfID,"a",b\r\n\n,,\n,,\nid,a,b\n"","",x\n')
